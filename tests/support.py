@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +70,22 @@ def write_archive(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def stopping(target: object, method: str, afterwards: bool = False) -> AbstractContextManager:
+    """Make a job stop when it reaches a method, or right after that has run."""
+    original = getattr(target, method)
+
+    def stop(*arguments: object) -> None:
+        if afterwards:
+            original(*arguments)
+        raise Stopped
+
+    return mock.patch.object(target, method, stop)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over an archive."""
     with duckdb.connect() as database:

@@ -1,7 +1,4 @@
-"""Typed access to single JSON values, held as ``variant`` columns.
-
-An absent key is SQL null and a JSON null is a variant, so the two can be told apart.
-"""
+"""Expressions on JSON text, and on single JSON values held as ``variant`` columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +12,8 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# JSON types by the first letters of the Spark types that variants report.
+_JSON_TYPES = "VOI:null,BOO:boolean,BIG:number,DEC:number,DOU:number,STR:string,ARR:array,OBJ:object"
 _NUMERIC_TEXT = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -22,45 +21,25 @@ _NEXT_NUMBER = rf'\G((?:{_STRING_TOKEN}|[^"\d-]++)*+)({_NUMBER_TOKEN})(?!\s*+:)'
 
 
 def json_type(value: Column) -> Column:
-    """'null', 'boolean', 'number', 'string', 'array' or 'object'; SQL null for an absent value."""
-    name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(name == "VOID", "null")
-        .when(name.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(name))
-        .when(name.isNotNull(), "number")
-    )
-
-
-def is_missing(value: Column) -> Column:
-    """True if the key is absent or holds JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def as_text(value: Column) -> Column:
-    """A JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_number(value: Column) -> Column:
-    """A JSON number as a double; null for any other type, numeric strings included."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    """A variant's type: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    return F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), F.left(F.schema_of_variant(value), F.lit(3)))
 
 
-def as_integer(value: Column) -> Column:
-    """A JSON number written as an integer that fits 64 bits; else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def fits_type(value: Column, spark_type: Column, numeric_strings: bool = False) -> Column:
+    """Whether a variant has the JSON type for 'string', 'bigint' or 'double'; null for any other name.
 
-
-def as_lenient_number(value: Column) -> Column:
-    """Like ``as_number``, but also taking decimal strings and the string 'NaN'."""
+    A bigint must be written as an integer that fits 64 bits. With ``numeric_strings``, decimal strings and
+    'NaN' pass as doubles.
+    """
     kind = F.schema_of_variant(value)
-    numeric = F.when(kind == "STRING", value.cast("string").rlike(_NUMERIC_TEXT)).otherwise(kind != "BOOLEAN")
-    return F.when(numeric, value.try_cast("double"))
-
-
-def as_type(value: Column, spark_type: str) -> Column:
-    """The value if its JSON type is the one for 'string', 'bigint' or 'double'; else null."""
-    return {"string": as_text, "bigint": as_integer, "double": as_number}[spark_type](value)
+    is_number = json_type(value) == "number"
+    if numeric_strings:
+        is_number |= (kind == "STRING") & value.cast("string").rlike(_NUMERIC_TEXT)
+    return (
+        F.when(spark_type == "string", kind == "STRING")
+        .when(spark_type == "bigint", kind == "BIGINT")
+        .when(spark_type == "double", is_number)
+    )
 
 
 def quote_numbers(text: ColumnOrName) -> Column:
@@ -71,6 +50,11 @@ def quote_numbers(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
+def file_options(file_format: str) -> dict[str, str]:
+    """The options with which files of a format are written and read."""
+    return JSON_OPTIONS if file_format == "json" else {}
+
+
 def encode(*fields: ColumnOrName) -> Column:
     """The given columns as one line of JSON."""
     return F.to_json(F.struct(*fields), JSON_OPTIONS)

@@ -1,4 +1,4 @@
-"""How unusual a live window is for its stock, judged by the mix of price range, volume, orders and news.
+"""How unusual a live window is for its stock, by its mix of price range, volume, orders and news.
 
 A stock's profile is the mean and covariance of these four over its past windows. A window's score is its
 Mahalanobis distance from that, so heavy volume without the usual price range stands out as well as plain extremes.
@@ -25,7 +25,9 @@ from tickloom.streaming.replay import replay
 
 MEASURES = ("price_range", "volume", "order_count", "news_weight")
 # The row with a null symbol is the whole market's, which stands in for stocks with too little history.
-PROFILES = "stock_symbol string, history_windows bigint, mean array<double>, spread array<double>, precision array<double>"
+PROFILES = (
+    "stock_symbol string, history_windows bigint, mean array<double>, spread array<double>, precision array<double>"
+)
 # Four normal measures exceed this distance once in a thousand windows.
 UNUSUAL_DISTANCE = 4.3
 # Added to each variance, so that a measure which never varied does not make every change infinitely unusual.

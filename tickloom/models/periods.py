@@ -22,7 +22,7 @@ def best_ema_periods(ticks: DataFrame, periods: Sequence[int] = PERIODS) -> Data
     change = F.coalesce(price_change(), F.lit(0.0))
     misses = {f"error_{period}": (change, 1 - smoothing_factor(period)) for period in periods}
     errors = (
-        with_decayed_sums(tick_series(usable_ticks(ticks).select(*PRICE_COLUMNS)), misses)
+        with_decayed_sums(tick_series(usable_ticks(ticks).select(*PRICE_COLUMNS)), misses, ["stock_symbol"])
         .groupBy("stock_symbol")
         .agg(
             F.count("*").alias("tick_count"),
@@ -32,11 +32,12 @@ def best_ema_periods(ticks: DataFrame, periods: Sequence[int] = PERIODS) -> Data
     )
     good_enough = F.array_min(F.array(*misses)) + TOLERANCE
     candidates = [
-        F.when(F.col(name) <= good_enough, F.struct(F.lit(period).alias("best_period"), F.col(name).alias("best_error")))
+        F.struct(F.lit(period).alias("best_period"), F.col(name).alias("best_error"))
         for period, name in zip(periods, misses)
     ]
+    best = F.coalesce(*(F.when(candidate["best_error"] <= good_enough, candidate) for candidate in candidates))
     default_error = F.col(f"error_{DEFAULT_PERIOD}").alias("default_error")
-    return errors.withColumn("best", F.coalesce(*candidates)).select("stock_symbol", "tick_count", "best.*", default_error)
+    return errors.withColumn("best", best).select("stock_symbol", "tick_count", "best.*", default_error)
 
 
 def fit_ema_period(spark: SparkSession, data_dir: str) -> DataFrame:

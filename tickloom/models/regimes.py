@@ -12,7 +12,7 @@ from tickloom.operators.bars import along_bars, bar_returns, latest_bars
 from tickloom.operators.context import with_later_returns
 from tickloom.operators.feeds import plausible_ticks
 from tickloom.operators.indicators import WINDOW_KEY
-from tickloom.plans.history import read_signals
+from tickloom.operators.records import valid_signals
 from tickloom.sources.archive import read_table
 
 CALM = "calm"
@@ -21,7 +21,7 @@ TURBULENT = "turbulent"
 
 
 def label_regimes(returns: DataFrame, length: int = 8) -> DataFrame:
-    """The ``regime`` of every bar, judged by the ``length`` returns that end with it.
+    """The ``regime`` of every bar, from the ``length`` returns that end with it.
 
     Two measures are clustered across all stocks. ``agitation`` sets the mean absolute return against the stock's
     own median of it, so that a jumpy stock is not always turbulent. ``efficiency`` is the net move as a share of
@@ -55,7 +55,7 @@ def regime_report(regimes: DataFrame, signals: DataFrame, ticks: DataFrame, minu
 
     A signal belongs to the regime of its stock's last bar that had ended, if that was within the hour.
     """
-    ended = regimes.select("stock_symbol", "regime", shift("window_start", FIVE_MINUTES).alias("ts"), F.lit(0).alias("seq"))
+    ended = regimes.withColumns({"ts": shift("window_start", FIVE_MINUTES), "seq": F.lit(0)})
     trades = trade_signals(signals).drop("reason")
     placed = asof_join(trades, ended, ["stock_symbol"], {"regime": "regime"}, max_age=HOUR)
     gains = (
@@ -81,4 +81,5 @@ def regime_report(regimes: DataFrame, signals: DataFrame, ticks: DataFrame, minu
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's calm, trending and turbulent phases, and the 15-minute gains of its signals in each."""
     ticks = plausible_ticks(read_table(spark, data_dir, "ticks"))
-    return regime_report(label_regimes(bar_returns(ticks)), read_signals(spark, data_dir), ticks)
+    signals = valid_signals(read_table(spark, data_dir, "signal_posts"))
+    return regime_report(label_regimes(bar_returns(ticks)), signals, ticks)

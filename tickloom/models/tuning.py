@@ -61,12 +61,13 @@ def walk_forward(ticks: DataFrame, news: DataFrame, grid: Grid = DEFAULT_GRID) -
         return [value.alias(f"{prefix}_{name}") for name, value in values.items()]
 
     tuned = F.struct(*DEFAULTS, "training_trades", "training_gain", *outcome("tuned"))
+    default = F.struct(*outcome("default"))
     return (
         daily_results(ticks, news, grid)
         .withColumns({"training_trades": F.sum("trades").over(past), "training_gain": F.sum("gain").over(past)})
         .where(F.col("training_gain").isNotNull())
         .groupBy("trade_date")
-        .agg(F.max_by(tuned, merit).alias("tuned"), F.max_by(F.struct(*outcome("default")), is_default).alias("default"))
+        .agg(F.max_by(tuned, merit).alias("tuned"), F.max_by(default, is_default).alias("default"))
         .select("trade_date", "tuned.*", "default.*")
     )
 
@@ -80,7 +81,9 @@ def daily_results(ticks: DataFrame, news: DataFrame, grid: Grid = DEFAULT_GRID)
     move = F.col("move")
     emas = {f"ema_{p}": one_step_ema(F.col("closing_price"), F.col("previous_close"), p) for p in grid.ema_period}
     votes = {
-        "by_news": [_vote("news", SignalRules(sentiment=cut).sentiment_rule(), sentiment=cut) for cut in grid.sentiment],
+        "by_news": [
+            _vote("news", SignalRules(sentiment=cut).sentiment_rule(), sentiment=cut) for cut in grid.sentiment
+        ],
         "by_rsi": [
             _vote("rsi", SignalRules(high, low).rsi_rule(), oversold=low, overbought=high)
             for low, high in product(grid.oversold, grid.overbought)
@@ -120,7 +123,9 @@ def _vote(name: str, rule: Rule, **settings: float) -> Column:
 def _bars(ticks: DataFrame, news: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
     """The rules' inputs and the ``move`` that followed, for windows of each length, rolled up from minutes."""
     by_minute = Strategy(window=MINUTE)
-    windows = [F.struct(F.lit(n).alias("window_minutes"), window_start("ts", n * MINUTE).alias("start")) for n in lengths]
+    windows = [
+        F.struct(F.lit(n).alias("window_minutes"), window_start("ts", n * MINUTE).alias("start")) for n in lengths
+    ]
     rises, falls = (F.sum(F.col(name) * F.col("tick_count")) for name in ("avg_gain", "avg_loss"))
     along_day = Window.partitionBy("stock_symbol", "window_minutes", "trade_date").orderBy("start")
     return (

@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import TOLERANCE
 from tickloom.operators.feeds import PRICE_COLUMNS, priced_ticks
-from tickloom.operators.series import SLICE, Series
+from tickloom.operators.series import Series
+from tickloom.operators.slicing import SLICE
 
 _RECORDS = f"stock_symbol string, {SLICE} bigint, number bigint, close double, final_anchor double"
 _ENTRIES = f"stock_symbol string, {SLICE} bigint, entry_anchor double"
 _BATCH_ROWS = 10_000
 
+_Slices = Iterator[tuple[tuple[str, int], Iterator[tuple]]]
+
 
 @dataclass(frozen=True)
 class _Band:
@@ -50,9 +53,10 @@ def price_move_alerts(ticks: DataFrame, move: float = 0.05) -> DataFrame:
     rows = series.rows.repartition(*series.groups).sortWithinPartitions(*series.groups, *series.order)
     entry_anchor = F.col("closing_price")
     if series.cuts:
+        cut_symbols = {symbol for symbol, *_ in series.cuts.positions}
         entries = (
             rows.select(*series.groups, "closing_price")
-            .mapInArrow(lambda batches: _to_batches(_records(_slices(batches), band)), _RECORDS)
+            .mapInArrow(lambda batches: _to_batches(_records(_slices(batches), cut_symbols, band)), _RECORDS)
             .repartition("stock_symbol")
             .sortWithinPartitions(*series.groups, "number")
             .mapInArrow(lambda batches: _to_batches(_entries(_slices(batches), band)), _ENTRIES)
@@ -66,7 +70,7 @@ def price_move_alerts(ticks: DataFrame, move: float = 0.05) -> DataFrame:
     return rows.mapInArrow(lambda batches: _alerts(batches, band), rows.schema).withColumn("direction", direction)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> _Slices:
     """Stream sorted batches as rows, grouped by their first two columns: symbol and slice."""
     rows = (zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch)) for batch in batches)
     return groupby(chain.from_iterable(rows), itemgetter(0, 1))
@@ -77,11 +81,12 @@ def _to_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({str(index): values for index, values in enumerate(zip(*chunk))})
 
 
-def _records(slices: Iterator[tuple[tuple, Iterator[tuple]]], band: _Band) -> Iterator[tuple]:
-    """Step 1: each slice's record closes, numbered in order, with the final anchor that each leads to."""
-    for key, rows in slices:
-        for number, outcome in enumerate(_final_anchors(map(itemgetter(2), rows), band)):
-            yield *key, number, *outcome
+def _records(slices: _Slices, symbols: set[str], band: _Band) -> Iterator[tuple]:
+    """Step 1: the record closes of the symbols' slices, numbered, with the final anchor that each leads to."""
+    for (symbol, slice_number), rows in slices:
+        if symbol in symbols:
+            for number, outcome in enumerate(_final_anchors(map(itemgetter(2), rows), band)):
+                yield symbol, slice_number, number, *outcome
 
 
 def _final_anchors(closes: Iterator[float], band: _Band) -> list[tuple[float, float]]:
@@ -120,7 +125,7 @@ def _final_anchors(closes: Iterator[float], band: _Band) -> list[tuple[float, fl
     return [(close, final[number]) for number, close in enumerate(records)]
 
 
-def _entries(slices: Iterator[tuple[tuple, Iterator[tuple]]], band: _Band) -> Iterator[tuple]:
+def _entries(slices: _Slices, band: _Band) -> Iterator[tuple]:
     """Step 2: the anchor with which a symbol enters each of its slices but the first."""
     current_symbol, anchor = None, math.nan
     for (symbol, slice_number), records in slices:

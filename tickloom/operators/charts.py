@@ -16,7 +16,8 @@ def _change(name: str) -> Column:
 
 
 def _smooth(bars: DataFrame, sums: DecayedSums) -> DataFrame:
-    return with_decayed_sums(Series.uncut(bars, ["stock_symbol"], ["window_start"]), sums)
+    keep = [name for name in bars.columns if name not in sums]
+    return with_decayed_sums(Series.uncut(bars, ["stock_symbol"], ["window_start"]), sums, keep)
 
 
 def _from_bar(bars: DataFrame, first: int, columns: dict[str, Column]) -> DataFrame:

@@ -1,57 +1,111 @@
-"""Strict parsing of posted JSON objects."""
+"""Strict, typed parsing of posted JSON objects.
 
-from collections.abc import Sequence
+Spark's typed parser is fast but cannot tell an absent key from a mistyped value, nor 404 from "404". So each
+text is parsed with it first, and only the few on which it leaves a doubt are parsed again as variants.
+
+Both parsers stop at the end of the first value and ignore what follows. Each is therefore given the text with
+a seal (the text's own hash) added at the end, which it can reach only if there is nothing else in between.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, column
-
-DOCUMENT = "document"
+from tickloom.functions.json_values import fits_type
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_malformed",
 }
-_WHITE_SPACE = " \t\r\n"
+
+
+def is_object() -> Column:
+    """Whether the text that was parsed is a standard JSON object."""
+    return F.col("_keys").isNotNull()
 
 
 def field(name: str) -> Column:
-    """A top-level value of the parsed document, as a variant; null if the key is absent."""
-    return F.col(DOCUMENT)[name]
+    """A top-level value of the parsed document; null if it is absent, null or of the wrong type."""
+    return F.col(f"_field_{name}")
 
 
-def is_object() -> Column:
-    """Whether the text that was parsed is a standard JSON object."""
-    return F.col(DOCUMENT).isNotNull()
+def has_key(name: str) -> Column:
+    """Whether the parsed document has a top-level key, whatever its value."""
+    return F.expr(f"_field_{name} is not null or array_contains(_keys, '{name}')")
+
 
+def is_mistyped(name: str) -> Column:
+    """Whether a key of the parsed document holds a value that is neither null nor of its type."""
+    return F.expr(f"array_contains(_mistyped, '{name}') is true")
 
-def with_document(rows: DataFrame, text: ColumnOrName, fields: Sequence[str]) -> DataFrame:
-    """Parse JSON text once, for ``field`` and ``is_object`` to use.
 
-    Only one object by RFC 8259 passes: no single quotes, bare NaN or trailing text. Keys match exactly, and a
-    repeated key stands for its last value, for which this sets ``spark.sql.variant.allowDuplicateKeys``.
+def with_members(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
+    """Add the text's top-level members as a map of variants; null unless it is one object by RFC 8259.
+
+    A repeated key stands for its last value, for which this sets ``spark.sql.variant.allowDuplicateKeys``.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    schema = ", ".join([*(f"`{name}` variant" for name in fields), "_seal string", "_malformed string"])
-    trimmed = F.col("_text")
-    seal = F.xxhash64(trimmed).cast("string")
-    whole = field("_malformed").isNull() & (field("_seal") == seal)
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_sealed = F.try_variant_get(name, "$[1]", "bigint") == seal
+    members = F.when(is_sealed, F.try_variant_get(name, "$[0]", "map<string, variant>"))
+    return rows.withColumn(name, pair).withColumn(name, members)
+
+
+def with_document(
+    rows: DataFrame, text: ColumnOrName, types: Mapping[str, str], numeric_strings: bool = False
+) -> DataFrame:
+    """Parse JSON text for ``is_object``, ``field``, ``has_key`` and ``is_mistyped`` to use.
+
+    ``types`` gives each wanted key's type: 'string', 'bigint' or 'double'. With ``numeric_strings``, a double
+    may also come as a decimal string or as 'NaN'. Keys match exactly, and only standard JSON passes: no single
+    quotes, bare NaN or trailing text.
+    """
+    declared = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    quick, doubted, members = F.col("_quick"), F.col("_doubted"), F.col("_members")
+    is_clean = quick["_malformed"].isNull() & quick["_seal"].eqNullSafe(F.xxhash64("_text"))
+    doubts = [_may_not_be_a_string(f"_quick.{name}") for name, kind in types.items() if kind == "string"]
+    wanted = F.str_to_map(F.lit(",".join(f"{name}:{kind}" for name, kind in types.items())))
+
+    def fits(key: Column, value: Column) -> Column:
+        return fits_type(value, F.try_element_at(wanted, key), numeric_strings)
+
+    sound = F.to_variant_object(F.map_filter(members, fits)).try_cast(f"struct<{declared}>")
+    unsound = F.map_filter(members, lambda key, value: ~fits(key, value) & ~F.is_variant_null(value))
+    none = F.array().cast("array<string>")
+    # In a clean text, a key without a value holds a literal null, so most texts need no list of their keys.
+    keys = F.when(doubted, F.map_keys(members)).when(F.col("_text").contains("null"), F.json_object_keys("_text"))
+    document = {
+        "_values": F.when(doubted, sound).otherwise(quick.dropFields("_seal", "_malformed")),
+        "_keys": keys.otherwise(none),
+        "_mistyped": F.when(doubted, F.map_keys(unsound)).otherwise(none),
+    }
+    fields = ", ".join(f"_values.{name} as _field_{name}" for name in types)
     return (
-        rows.withColumn("_text", F.rtrim(column(text), F.lit(_WHITE_SPACE)))
-        .withColumn(DOCUMENT, F.from_json(_sealed(trimmed, seal), schema, _STANDARD_JSON))
+        rows.withColumn("_text", column(text))
+        .withColumn("_quick", F.from_json(_sealed(), f"{declared}, _seal bigint, _malformed string", _STANDARD_JSON))
+        .withColumn("_doubted", reduce(or_, doubts, ~is_clean))
+        .transform(with_members, F.when(doubted, F.col("_text")), "_members")
+        .withColumns(document)
+        .select(*rows.columns, F.expr(f"array(struct({fields}, _keys, _mistyped))").alias("_document"))
         # Filters cannot be pushed through a generator, so they do not parse the text again per condition.
-        .select(*rows.columns, F.explode(F.array(F.when(whole, F.col(DOCUMENT)))).alias(DOCUMENT))
+        .select(*rows.columns, F.inline_outer("_document"))
     )
 
 
-def _sealed(text: Column, seal: Column) -> Column:
-    """The text with one more member before its final brace.
+def _sealed() -> Column:
+    """The text with the seal as one more member before its final brace."""
+    text = F.col("_text")
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.regexp_substr(text, F.lit(r"(?s)\A.*\}(?=[ \t\r\n]*\z)")))
+    unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
+    return F.concat(unclosed, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
 
-    Spark's parser stops at the end of the first value and ignores the rest. It sees this member only if that
-    value reaches to the end of the text.
-    """
-    members = F.rtrim(F.left(text, F.length(text) - 1), F.lit(_WHITE_SPACE))
-    opening = F.when(members.endswith("{"), '"_seal":"').otherwise(',"_seal":"')
-    return F.when(text.endswith("}"), F.concat(members, opening, seal, F.lit('"}')))
+
+def _may_not_be_a_string(name: str) -> Column:
+    """Whether the typed parser may have made this string from a number, boolean, array or object."""
+    return F.expr(f"{name} < 'A' or left({name}, 1) in ('[', '{{') or {name} in ('true', 'false')")

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import as_number, as_text, as_type, encode
+from tickloom.functions.json_values import encode
 from tickloom.functions.numbers import finite_or_null, is_finite
 from tickloom.functions.times import from_epoch_seconds, to_epoch_seconds
-from tickloom.operators.documents import field, is_object, with_document
+from tickloom.operators.documents import field, has_key, is_object, with_document
 from tickloom.schemas import (
     EVENT_FIELDS,
     EVENTS,
@@ -21,6 +21,7 @@ from tickloom.schemas import (
     column_names,
     feed_fields,
     field_type,
+    field_types,
 )
 
 # The answers that senders get.
@@ -33,30 +34,29 @@ MISSING_TICK_FIELD = "Invalid data: missing {field}"
 MISSING_FIELD = "Invalid data: missing {field} for {kind}"
 UNUSABLE_FIELD = "Unusable data: bad {field}"
 
+_ENVELOPE = ("timestamp", "data_type", "stock_symbol")
 
-def event_kind() -> Column:
-    """The kind of a parsed event; null if it has a ``data_type`` key that names none."""
-    tag = as_text(field("data_type"))
-    return F.when(field("data_type").isNull(), TICK).when(tag.isin(*TAGGED_KINDS), tag)
+
+def event_kind(is_tagged: Column, tag: Column) -> Column:
+    """An event's kind, from whether it has a ``data_type`` key and what that says; null if it names none."""
+    return F.when(~is_tagged, TICK).when(tag.isin(*TAGGED_KINDS), tag)
 
 
 def _typed(fields: Sequence[str]) -> list[Column]:
     """The event time and the given fields of a parsed event. A value of the wrong type becomes null."""
-    ts = from_epoch_seconds(as_number(field("timestamp"))).alias("ts")
-    return [ts, *(as_type(field(name), field_type(name)).alias(name) for name in fields)]
+    ts = from_epoch_seconds(field("timestamp")).alias("ts")
+    return [ts, *(field(name).alias(name) for name in fields)]
 
 
 def _first_missing_field() -> Column:
     """The message for the first key that an event of a known kind lacks; null if it has them all."""
-    messages = [
-        F.when(
-            (F.col("kind") == kind) & field(name).isNull(),
-            (MISSING_TICK_FIELD if kind == TICK else MISSING_FIELD).format(field=name, kind=kind),
-        )
-        for kind, names in KIND_FIELDS.items()
-        for name in names
-    ]
-    return F.coalesce(*messages)
+
+    def first_missing(kind: str) -> Column:
+        message = MISSING_TICK_FIELD if kind == TICK else MISSING_FIELD
+        checks = [F.when(~has_key(name), message.format(field=name, kind=kind)) for name in KIND_FIELDS[kind]]
+        return F.coalesce(*checks)
+
+    return F.coalesce(*(F.when(F.col("kind") == kind, first_missing(kind)) for kind in KIND_FIELDS))
 
 
 def with_listing(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -81,15 +81,15 @@ def check_events(
     the checks ask only that a key be there, whatever its value.
     """
     events = (
-        with_document(requests, "body", ["timestamp", "data_type", "stock_symbol", *EVENT_FIELDS])
-        .withColumns({"kind": event_kind(), "stock_symbol": as_text(field("stock_symbol"))})
-        .withColumn("_missing", _first_missing_field())
+        with_document(requests, "body", field_types(*_ENVELOPE, *EVENT_FIELDS))
+        .withColumn("kind", event_kind(has_key("data_type"), field("data_type")))
+        .withColumns({"stock_symbol": field("stock_symbol"), "_missing": _first_missing_field()})
         .transform(with_listing, listed)
     )
     exempt = F.coalesce(F.col("kind").isin(*symbol_exempt_kinds), F.lit(False))
     checks = {
         "not_object": (~is_object(), NOT_AN_OBJECT),
-        "timestamp": (field("timestamp").isNull(), MISSING_TIMESTAMP),
+        "timestamp": (~has_key("timestamp"), MISSING_TIMESTAMP),
         "symbol": (~F.col("listed") & ~exempt, BAD_SYMBOL),
         "data_type": (F.col("kind").isNull(), UNKNOWN_KIND),
         "field": (F.col("_missing").isNotNull(), F.col("_missing")),
@@ -135,12 +135,12 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     ``parsed`` tells whether it was a JSON object, and ``is_tick`` whether that had no ``data_type`` key.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    return with_document(messages, text, ["timestamp", "data_type", "stock_symbol", *fields]).select(
+    return with_document(messages, text, field_types(*_ENVELOPE, *fields)).select(
         "seq",
         is_object().alias("parsed"),
-        (is_object() & field("data_type").isNull()).alias("is_tick"),
-        as_text(field("data_type")).alias("data_type"),
-        as_text(field("stock_symbol")).alias("stock_symbol"),
+        (is_object() & ~has_key("data_type")).alias("is_tick"),
+        field("data_type").alias("data_type"),
+        field("stock_symbol").alias("stock_symbol"),
         *_typed(fields),
     )
 

@@ -4,6 +4,7 @@ These take ticks that have already been selected, usually by ``feeds.usable_tick
 measured from the symbol's previous tick however old that is, so changes cross window boundaries.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -35,20 +36,21 @@ def price_changes(ticks: DataFrame) -> DataFrame:
     )
 
 
-def with_ema(ticks: DataFrame, period: int = DEFAULT_PERIOD, recursive: bool = False) -> DataFrame:
-    """Add each tick's ``ema``, its ``previous_close`` and an ``ordinal`` that rises along its symbol.
+def _with_ema(series: Series, keep: Sequence[str], period: int, recursive: bool) -> DataFrame:
+    close = F.col("closing_price")
+    if recursive:
+        gaps = with_decayed_sums(series, {"gap": ema_gap(price_change(), period)}, keep)
+        return gaps.select(*keep, (close + F.col("gap")).alias("ema"))
+    return series.rows.select(*keep, one_step_ema(close, F.col("previous_close"), period).alias("ema"))
+
+
+def tick_emas(ticks: DataFrame, period: int = DEFAULT_PERIOD, recursive: bool = False) -> DataFrame:
+    """Each tick's ``ema``, which starts at the symbol's first close and never restarts.
 
     The one-step EMA, which the signal rules use by default, blends the close with the previous close. The
-    recursive one is the textbook EMA, which blends it with the previous EMA. Both start at the first close.
+    recursive one is the textbook EMA, which blends it with the previous EMA.
     """
-    series = tick_series(ticks).with_ordinal("ordinal")
-    if recursive:
-        rows = with_decayed_sums(series, {"gap": ema_gap(price_change(), period)})
-        ema = F.col("closing_price") + F.col("gap")
-    else:
-        rows = series.to_frame()
-        ema = one_step_ema(F.col("closing_price"), F.col("previous_close"), period)
-    return rows.select(*ticks.columns, "previous_close", "ordinal", ema.alias("ema"))
+    return _with_ema(tick_series(ticks), PRICE_COLUMNS, period, recursive).drop("closing_price")
 
 
 def moving_average(ticks: DataFrame, window: timedelta = FIVE_MINUTES) -> DataFrame:
@@ -69,7 +71,8 @@ def window_indicators(
     window's last tick its ``ema``, ``previous_close`` and every input column. A row with a null close
     interrupts the series: neither it nor the next row has a change.
     """
-    rows = with_ema(ticks, period, recursive)
+    series = tick_series(ticks).with_ordinal("ordinal")
+    rows = _with_ema(series, [*ticks.columns, "previous_close", "ordinal"], period, recursive)
     of_last_tick = [name for name in rows.columns if name not in ("stock_symbol", "ordinal")]
     return (
         rows.groupBy("stock_symbol", window_start("ts", window).alias("window_start"))

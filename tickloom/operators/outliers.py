@@ -61,7 +61,8 @@ def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
     return (
         levels.groupBy(*WINDOW_KEY)
         .agg(F.collect_list(F.struct("closing_price", "count")).alias("level"))
-        .select(*WINDOW_KEY, "level.closing_price", removal_passes("level.closing_price", "level.count").alias("removed_in"))
+        .select(*WINDOW_KEY, "level.closing_price", "level.count")
+        .withColumn("removed_in", removal_passes("closing_price", "count"))
         .select(*WINDOW_KEY, F.inline(F.arrays_zip("closing_price", "removed_in")))
         .where(F.col("removed_in") > 0)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.json_values import json_type
 from tickloom.functions.numbers import approximate_percentiles, is_positive, positive_part
 from tickloom.functions.times import HOUR, seconds_between, window_start
-from tickloom.operators.documents import is_object, with_document
+from tickloom.operators.documents import with_members
 from tickloom.operators.events import event_kind, union_all, with_listing
 from tickloom.operators.feeds import identified
 from tickloom.operators.series import Running, Series
@@ -38,12 +38,12 @@ def reject_report(checked: DataFrame) -> DataFrame:
 
 def schema_drift(requests: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that was posted, per kind of event: how often, from when to when."""
-    members = F.try_parse_json("body").try_cast("map<string, variant>")
+    tag = F.try_element_at("members", F.lit("data_type"))
     return (
-        with_document(requests, "body", ["data_type"])
-        .where(is_object())
-        .withColumn("kind", F.coalesce(event_kind(), F.lit("unknown")))
-        .select("kind", "received_at", F.explode(members).alias("field_name", "value"))
+        with_members(requests, "body", "members")
+        .withColumn("kind", F.coalesce(event_kind(tag.isNotNull(), tag.cast("string")), F.lit("unknown")))
+        .select("kind", "received_at", F.explode_outer("members").alias("field_name", "value"))
+        .where(F.col("field_name").isNotNull())
         .groupBy("kind", "field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("request_count"),

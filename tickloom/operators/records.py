@@ -1,10 +1,12 @@
 """Checks on what is posted to the later stages: indicator records, signals and cache writes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import as_integer, as_lenient_number, as_text, is_missing, quote_numbers
-from tickloom.operators.documents import field, is_object, with_document
+from tickloom.functions.json_values import quote_numbers
+from tickloom.operators.documents import field, has_key, is_mistyped, is_object, with_document
 from tickloom.operators.events import NOT_AN_OBJECT
 from tickloom.schemas import INTEGER_FIELDS, KIND_FIELDS, MACRO, NEWS, ORDER, TEXT_FIELDS, TICK, VALUATION
 
@@ -26,23 +28,27 @@ def check_indicator_records(posts: DataFrame) -> DataFrame:
     Numbers may come as decimal strings or 'NaN', counts must be whole, and ``moving_average`` stands in for
     an absent ``moving_avg``. Adds ``valid``, ``missing_fields``, ``mistyped_fields`` and the fields.
     """
-    raw = {name: field(name) for name in RECORD_FIELDS}
-    raw["moving_avg"] = F.coalesce(field("moving_avg"), field("moving_average"))
-    values = {name: (as_text if name in TEXT_FIELDS else as_lenient_number)(raw[name]) for name in raw}
+
+    def of_key(name: str, read: Callable[[str], Column]) -> Column:
+        if name == "moving_avg":
+            return F.when(has_key(name), read(name)).otherwise(read("moving_average"))
+        return read(name)
+
+    def missing(name: str) -> Column:
+        return F.col(name).isNull() & ~(is_object() & of_key(name, is_mistyped))
 
     def mistyped(name: str) -> Column:
-        unreadable = F.col(name).isNull() & ~is_missing(raw[name])
-        return unreadable | (F.col(name) % 1 != 0) if name in INTEGER_FIELDS else unreadable
+        return of_key(name, is_mistyped) | (F.col(name) % 1 != 0 if name in INTEGER_FIELDS else False)
 
     problems = {
-        "missing_fields": F.concat_ws(",", *(F.when(is_missing(raw[name]), name) for name in REQUIRED_FIELDS)),
+        "missing_fields": F.concat_ws(",", *(F.when(missing(name), name) for name in REQUIRED_FIELDS)),
         "mistyped_fields": F.concat_ws(",", *(F.when(mistyped(name), name) for name in RECORD_FIELDS)),
     }
-    counts = {name: F.coalesce(as_integer(raw[name]), F.col(name).try_cast("bigint")) for name in INTEGER_FIELDS}
+    types = {name: "string" if name in TEXT_FIELDS else "double" for name in (*RECORD_FIELDS, "moving_average")}
     return (
-        with_document(posts, "body", [*RECORD_FIELDS, "moving_average"])
-        .withColumns(values)
-        .withColumns(problems | counts)
+        with_document(posts, "body", types, numeric_strings=True)
+        .withColumns({name: of_key(name, field) for name in RECORD_FIELDS})
+        .withColumns(problems | {name: F.col(name).try_cast("bigint") for name in INTEGER_FIELDS})
         .withColumn("valid", (F.col("missing_fields") == "") & (F.col("mistyped_fields") == ""))
         .select(*posts.columns, "valid", *problems, *RECORD_FIELDS)
     )
@@ -68,12 +74,12 @@ def check_cache_writes(posts: DataFrame) -> DataFrame:
     """
     error = (
         F.when(~is_object(), NOT_AN_OBJECT)
-        .when(field("key").isNull() | field("value").isNull(), MISSING_KEY_OR_VALUE)
+        .when(~has_key("key") | ~has_key("value"), MISSING_KEY_OR_VALUE)
         .when(F.col("cache_key").isNull() | F.col("cache_value").isNull(), MISTYPED_KEY_OR_VALUE)
     )
     return (
-        with_document(posts, quote_numbers("body"), ["key", "value"])
-        .withColumns({"cache_key": as_text(field("key")), "cache_value": as_text(field("value"))})
+        with_document(posts, quote_numbers("body"), {"key": "string", "value": "string"})
+        .withColumns({"cache_key": field("key"), "cache_value": field("value")})
         .select(*posts.columns, "cache_key", "cache_value", error.alias("error"))
     )
 

@@ -10,10 +10,9 @@ from tickloom.functions.numbers import finite_or_null, positive_part
 from tickloom.functions.times import shift, window_start
 from tickloom.operators.bars import along_bars, bar_key
 from tickloom.operators.feeds import identified, tick_series
-from tickloom.operators.indicators import WINDOW_KEY, price_change
+from tickloom.operators.indicators import price_change
 from tickloom.operators.series import Running, Series
 from tickloom.schemas import INDICATORS, KIND_FIELDS, VALUATION
-from tickloom.sources.folders import materialize
 
 # Indicators with what it takes to recompute them from another previous close, without the window's ticks.
 REVISABLE_WINDOWS = (
@@ -81,7 +80,7 @@ def valuation_readings(valuations: DataFrame) -> DataFrame:
 def valuation_versions(readings: DataFrame) -> DataFrame:
     """One row per stretch of a symbol's readings with equal values. Of simultaneous ones the last counts."""
     valuation = F.max_by(F.struct(*_VALUES), "seq").alias("valuation")
-    moments = materialize(readings.groupBy("stock_symbol", "ts").agg(valuation))
+    moments = readings.groupBy("stock_symbol", "ts").agg(valuation)
     return (
         Series.of(moments, ["stock_symbol"], ["ts"], lag={"previous": "valuation"})
         .where(~F.col("valuation").eqNullSafe(F.col("previous")))

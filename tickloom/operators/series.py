@@ -6,8 +6,6 @@ a busy minute and a tick resent a billion times all simply span many slices. Wha
 the ones before it is one row per cut, so results are exact wherever the cuts fall.
 """
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -16,28 +14,13 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import ColumnOrName, column
+from tickloom.operators.slicing import SLICE, Cuts
 
 ROWS_PER_SLICE = "spark.tickloom.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
-# Bounds what is collected to place the cuts, and what is broadcast to carry values across them.
-MAX_SLICES = 2**15
-DRAWS_PER_SLICE = 24
-
-SLICE = "_slice"
-_POSITION = "_position"
-
-
-def even_cuts(positions: DataFrame, row_count: int, parts: int) -> list[tuple]:
-    """Rows of ``positions``, in ascending order, that divide it into about ``parts`` equal ranges."""
-    parts = min(parts, MAX_SLICES)
-    if parts < 2 or row_count == 0:
-        return []
-    draws = positions.sample(min(1.0, parts * DRAWS_PER_SLICE / row_count), seed=0).collect()
-    draws = sorted(map(tuple, draws))
-    return sorted({draws[len(draws) * part // parts] for part in range(1, parts)}) if draws else []
 
 
 @dataclass(frozen=True)
@@ -84,8 +67,7 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: list[tuple]
-    cut_type: StructType
+    cuts: Cuts
 
     @classmethod
     def of(
@@ -101,23 +83,25 @@ class Series:
         ``lag`` names new columns that hold the previous row's value of existing ones. It requires that no two
         rows of a key are equal in ``order``.
 
-        Placing the cuts reads the key and order columns at once, twice at most. If the rows are costly to
-        compute, materialize them first, or give cheaper rows with a similar spread as ``shaped_like``.
+        Placing the cuts scans the key and order columns right away. If the rows are costly to compute,
+        materialize them first, or give cheaper rows with a similar spread as ``shaped_like``.
         """
         if lag and shaped_like is not None:
             raise ValueError("a lag needs cuts that are rows of the series itself")
-        positions = (rows if shaped_like is None else shaped_like).select(_position(rows, [*keys, *order]))
-        row_count = positions.count()
+        sampled, names = rows if shaped_like is None else shaped_like, [*keys, *order]
         slice_size = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
-        # Without keys, only the slices spread the rows over tasks.
-        slices = max(math.ceil(row_count / slice_size), 1 if keys else 2)
-        series = cls(rows, tuple(keys), tuple(order), even_cuts(positions, row_count, slices), positions.schema)
-        return replace(series, rows=series._sliced(lag or {}))
+        if keys:
+            cuts = Cuts.by_size(sampled, names, slice_size)
+        else:
+            # Without keys only the slices spread the rows over tasks, so there are always several.
+            row_count = sampled.count()
+            cuts = Cuts.into_parts(sampled, names, row_count, max(2, row_count // slice_size))
+        return cls(cuts.number(rows), tuple(keys), tuple(order), cuts)._with_lags(lag or {})
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """A series in a single slice, for rows such as bars of which no key can have very many."""
-        return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order), [], StructType())
+        return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order), Cuts(StructType()))
 
     @property
     def groups(self) -> list[str]:
@@ -160,34 +144,20 @@ class Series:
         """The rows without their slice numbers."""
         return self.rows.drop(SLICE)
 
-    def _literal(self, cuts: list[tuple]) -> Column:
-        """Cuts as an array of structs. Spark folds the parsing into a constant."""
-        text = json.dumps([dict(zip(self.keys + self.order, cut)) for cut in cuts])
-        return F.from_json(F.lit(text), ArrayType(self.cut_type))
-
-    def _sliced(self, lag: Mapping[str, str]) -> DataFrame:
-        """Number the slices by binary search in the cuts, and add the lags."""
-        position, index = F.col(_POSITION), F.col(SLICE)
-        rows = self.rows.withColumns(
-            {_POSITION: F.struct(*_position(self.rows, self.keys + self.order)), SLICE: F.lit(0)}
-        )
-        # One projection per level of the search tree stays in generated code, unlike a loop over an array.
-        for level in reversed(range(len(self.cuts).bit_length())):
-            nodes = self._literal(self.cuts[2**level - 1 :: 2 ** (level + 1)])
-            rows = rows.withColumn(SLICE, 2 * index + F.when(position > F.get(nodes, index), 1).otherwise(0))
-        lags = {name: F.lag(source).over(self.window) for name, source in lag.items()}
+    def _with_lags(self, sources: Mapping[str, str]) -> "Series":
+        lags = {name: F.lag(source).over(self.window) for name, source in sources.items()}
         if not (lags and self.cuts):
-            return rows.drop(_POSITION).withColumns(lags)
-        # A cut is the last row of its slice. It also visits the next slice, to be seen by its first row.
-        is_cut = position == F.get(self._literal(self.cuts), index)
-        return (
-            rows.withColumn("_visiting", F.explode(F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
-            .withColumn(SLICE, index + F.col("_visiting"))
-            .drop(_POSITION)
+            return replace(self, rows=self.rows.withColumns(lags))
+        # A cut is the last row of its slice. It also visits the next slice, to be seen by the first row there.
+        visits = F.when(self.cuts.ends_slice(), F.lit([0, 1])).otherwise(F.lit([0]))
+        rows = (
+            self.rows.withColumn("_visiting", F.explode(visits))
+            .withColumn(SLICE, F.col(SLICE) + F.col("_visiting"))
             .withColumns(lags)
             .where(F.col("_visiting") == 0)
             .drop("_visiting")
         )
+        return replace(self, rows=rows)
 
     def _carried(self, values: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         """What each key that spans a cut brings into the slices on either side: two rows per cut at most."""
@@ -198,22 +168,11 @@ class Series:
             .agg(*(running.total(name, self.order).alias(name) for name, running in items))
         )
         beside_cuts = (
-            values.sparkSession.range(1, numPartitions=1)
-            .select(F.posexplode(self._literal(self.cuts)).alias("index", "cut"))
-            .select("cut.*", F.explode(F.array("index", F.col("index") + 1)).alias(SLICE))
-            .select(*(F.timestamp_micros(n).alias(n) if _is_time(values, n) else n for n in self.groups))
+            self.cuts.to_frame(values.sparkSession)
+            .select(*self.keys, F.explode(F.array(SLICE, F.col(SLICE) + 1)).alias(SLICE))
             .distinct()
         )
         carried = [running.over(name, self.keys, [SLICE], False).alias(name) for name, running in items]
         return beside_cuts.join(totals, self.groups, "left").select(
             *self.groups, F.struct(*carried).alias("_carried")
         )
-
-
-def _is_time(rows: DataFrame, name: str) -> bool:
-    return isinstance(rows.schema[name].dataType, TimestampType)
-
-
-def _position(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    """The columns in a form that Python and Spark sort alike."""
-    return [F.unix_micros(name).alias(name) if _is_time(rows, name) else F.col(name) for name in names]

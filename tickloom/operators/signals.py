@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import DEFAULT_PERIOD, one_step_ema
-from tickloom.functions.json_values import as_number
 from tickloom.functions.rules import DEFAULT_RULES, EXACT_RULES, SignalRules
 from tickloom.functions.times import FIVE_MINUTES
 from tickloom.operators.asof import asof_join
 from tickloom.operators.documents import field, with_document
 from tickloom.operators.feeds import PRICE_COLUMNS, identified, scored_news, usable_ticks
 from tickloom.operators.indicators import WINDOW_KEY, window_indicators
-from tickloom.schemas import KIND_FIELDS, NEWS, ORDER, TICK, VALUATION, WINDOW_SIGNALS, column_names
+from tickloom.schemas import KIND_FIELDS, NEWS, ORDER, TICK, VALUATION, WINDOW_SIGNALS, column_names, field_types
 
 
 @dataclass(frozen=True)
@@ -89,8 +88,8 @@ def compare_ema_variants(ticks: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
 def rule_conflicts(posts: DataFrame, rules: SignalRules = EXACT_RULES) -> DataFrame:
     """How often posted records draw each combination of the three rules' votes, and which action results."""
     required = ["closing_price", "ema", "rsi"]
-    inputs = [*required, "sentiment_score"]
-    records = with_document(posts, "body", inputs).select(*(as_number(field(n)).alias(n) for n in inputs))
+    inputs = field_types(*required, "sentiment_score")
+    records = with_document(posts, "body", inputs).select(*(field(name).alias(name) for name in inputs))
     votes = [rule.vote.alias(f"{name}_vote") for name, rule in rules.by_priority().items()]
     counts = (
         records.dropna(subset=required)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import as_text
 from tickloom.functions.times import DAY, HOUR, window_start
 from tickloom.operators.documents import field, with_document
 from tickloom.operators.feeds import usable_ticks
@@ -50,8 +49,8 @@ def hot_cache_keys(posts: DataFrame, share: float = 0.002) -> DataFrame:
     Counting within each task first leaves one row per key and task to shuffle, so the counts can be exact.
     """
     counts = (
-        with_document(posts, "body", ["key"])
-        .groupBy(as_text(field("key")).alias("cache_key"))
+        with_document(posts, "body", {"key": "string"})
+        .groupBy(field("key").alias("cache_key"))
         .agg(F.count("*").alias("write_estimate"))
         .where(F.col("cache_key").isNotNull())
     )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import smoothing_factor
-from tickloom.operators.series import SLICE, Series
+from tickloom.operators.series import Series
+from tickloom.operators.slicing import SLICE
 
 # How many steps of decay lie between a row and the one before it; infinitely many where a series starts.
 _DISTANCE = "_distance"
@@ -31,8 +32,11 @@ def ema_gap(change: Column, period: int) -> tuple[Column, float]:
     return -decay * F.coalesce(change, F.lit(0.0)), decay
 
 
-def with_decayed_sums(series: Series, sums: DecayedSums) -> DataFrame:
-    """For each ``name: (x, decay)``, add the column ``y = decay * previous y + x``, starting from 0."""
+def with_decayed_sums(series: Series, sums: DecayedSums, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and, for each ``name: (x, decay)``, the sum ``y = decay * previous y + x`` from 0 on.
+
+    Spark cannot prune the columns that pass through Python, so keep only those that are needed.
+    """
     decays = {name: decay for name, (_, decay) in sums.items()}
     rows = series.rows.withColumns({name: value for name, (value, _) in sums.items()})
     rows = rows.withColumn("_step", F.row_number().over(series.window))
@@ -44,8 +48,8 @@ def with_decayed_sums(series: Series, sums: DecayedSums) -> DataFrame:
         }
         seeds = _seeds(series, rows, decays)
         rows = rows.join(F.broadcast(seeds), series.groups, "left").withColumns(seeded).drop("_seed")
-    rows = rows.withColumn(_DISTANCE, F.when(starts, math.inf).otherwise(1.0)).drop("_step")
-    return _scan(rows, [*series.groups, *series.order], decays).drop(SLICE)
+    rows = rows.withColumn(_DISTANCE, F.when(starts, math.inf).otherwise(1.0))
+    return _scan(rows.sortWithinPartitions(*series.groups, *series.order), decays, keep)
 
 
 def _seeds(series: Series, rows: DataFrame, decays: Mapping[str, float]) -> DataFrame:
@@ -62,13 +66,14 @@ def _seeds(series: Series, rows: DataFrame, decays: Mapping[str, float]) -> Data
     slices = Window.partitionBy(*series.keys).orderBy(SLICE)
     distance = F.when(F.row_number().over(slices) == 1, math.inf).otherwise(F.col(_DISTANCE))
     passed_on = totals.withColumns({_DISTANCE: distance, "_next": F.lead(SLICE).over(slices)})
-    return _scan(passed_on.where(F.col("_next").isNotNull()), series.groups, decays).select(
+    passed_on = passed_on.where(F.col("_next").isNotNull()).sortWithinPartitions(*series.groups)
+    return _scan(passed_on, decays, [*series.keys, "_next"]).select(
         *series.keys, F.col("_next").alias(SLICE), F.struct(*decays).alias("_seed")
     )
 
 
-def _scan(rows: DataFrame, order: Sequence[str], decays: Mapping[str, float]) -> DataFrame:
-    """Replace each named column by its decayed sum. A window must have brought each series together."""
+def _scan(rows: DataFrame, decays: Mapping[str, float], keep: Sequence[str]) -> DataFrame:
+    """Replace each named column by its decayed sum. Each series must lie in one partition, in order."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = dict.fromkeys(decays, 0.0)
@@ -80,7 +85,7 @@ def _scan(rows: DataFrame, order: Sequence[str], decays: Mapping[str, float]) ->
                 batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(sums))
             yield batch.drop_columns(_DISTANCE)
 
-    return rows.sortWithinPartitions(*order).mapInArrow(scan, rows.drop(_DISTANCE).schema.toNullable())
+    return rows.select(*keep, *decays, _DISTANCE).mapInArrow(scan, rows.select(*keep, *decays).schema.toNullable())
 
 
 def _solve_recurrence(factors: np.ndarray, terms: np.ndarray, start: float) -> np.ndarray:

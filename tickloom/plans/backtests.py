@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import backtests
-from tickloom.plans.history import read_signals
-from tickloom.sources.archive import read_table
+from tickloom.operators.records import valid_signals
+from tickloom.sources.archive import read_table, read_tables
 
 
 def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reason, how often the price went the signalled way within 5, 15 and 60 minutes."""
-    return backtests.hit_rates(read_signals(spark, data_dir), read_table(spark, data_dir, "ticks"))
+    posts, ticks = read_tables(spark, data_dir, "signal_posts", "ticks")
+    return backtests.hit_rates(valid_signals(posts), ticks)
 
 
 def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that following the BUY and SELL signals would have made, and their returns."""
-    return backtests.round_trips(read_signals(spark, data_dir), read_table(spark, data_dir, "ticks"))
+    posts, ticks = read_tables(spark, data_dir, "signal_posts", "ticks")
+    return backtests.round_trips(valid_signals(posts), ticks)
 
 
 def rsi_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def recursive_ema_of(ticks: str, periods: str = "[14]") -> str:
 
 def json_number(key: str) -> str:
     """A top-level value of ``doc`` if it is a JSON number."""
-    return f"if(json_type(doc, '$.{key}') in ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(doc ->> '{key}' as double), null)"
+    is_number = f"json_type(doc, '$.{key}') in ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"if({is_number}, try_cast(doc ->> '{key}' as double), null)"
 
 
 def json_text(key: str) -> str:
@@ -90,7 +91,8 @@ def json_text(key: str) -> str:
 
 def documents_of(table: str, text: str = "body") -> str:
     """A query that adds ``doc``: the text as JSON if it is an object, else null."""
-    return f"select *, if(json_type(try_cast({text} as json)) = 'OBJECT', try_cast({text} as json), null) as doc from {table}"
+    parsed = f"try_cast({text} as json)"
+    return f"select *, if(json_type({parsed}) = 'OBJECT', {parsed}, null) as doc from {table}"
 
 
 TICK_ORDER = "partition by stock_symbol order by ts, seq"

@@ -27,8 +27,7 @@ class SignalStates:
         self.table.accumulate(history.as_states(signals), load, lambda rows: history.combine_states(rows, self.order))
 
 
-def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's valid signals."""
+def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_signals(read_table(spark, data_dir, "signal_posts"))
 
 
@@ -38,55 +37,55 @@ def _now(spark: SparkSession, data_dir: str, now: datetime | None) -> Column:
 
 def signal_stats(spark: SparkSession, data_dir: str, hours: int = 1, now: datetime | None = None) -> DataFrame:
     """Each stock's signals, buys, sells and latest reason in the hours before ``now``, or the last arrival."""
-    return history.signal_stats(read_signals(spark, data_dir), _now(spark, data_dir, now), hours)
+    return history.signal_stats(_signals(spark, data_dir), _now(spark, data_dir, now), hours)
 
 
 def recent_signals(spark: SparkSession, data_dir: str, hours: int = 1, now: datetime | None = None) -> DataFrame:
     """The single signals behind the numbers of ``signal_stats``."""
     recent = history.in_lookback(_now(spark, data_dir, now), hours)
-    return read_signals(spark, data_dir).where(recent).select("seq", *SIGNAL_FIELDS)
+    return _signals(spark, data_dir).where(recent).select("seq", *SIGNAL_FIELDS)
 
 
 def signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's lifetime numbers of buys and sells."""
-    return history.signal_counts(read_signals(spark, data_dir))
+    return history.signal_counts(_signals(spark, data_dir))
 
 
 def latest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's last signal to arrive."""
-    return history.latest_signals(read_signals(spark, data_dir).drop("received_at"))
+    return history.latest_signals(_signals(spark, data_dir).drop("received_at"))
 
 
 def signal_stats_backfill(spark: SparkSession, data_dir: str, hours: int = 1) -> DataFrame:
     """The statistics report as it would have been served at the end of every hour."""
-    return history.hourly_stats(read_signals(spark, data_dir), hours)
+    return history.hourly_stats(_signals(spark, data_dir), hours)
 
 
 def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's signals numbered in arrival order, with the counters after each."""
-    return history.signal_history(read_signals(spark, data_dir))
+    return history.signal_history(_signals(spark, data_dir))
 
 
 def signal_history_pages(
     spark: SparkSession, data_dir: str, page_size: int = 100, now: datetime | None = None
 ) -> DataFrame:
     """Every stock's history as nested pages of bounded size."""
-    return history.history_pages(read_signals(spark, data_dir), _now(spark, data_dir, now), page_size)
+    return history.history_pages(_signals(spark, data_dir), _now(spark, data_dir, now), page_size)
 
 
 def signal_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each recommendation stood: every stock's runs of signals with the same action."""
-    return history.signal_runs(read_signals(spark, data_dir))
+    return history.signal_runs(_signals(spark, data_dir))
 
 
 def signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal counts by day and stock, with subtotals and a grand total."""
-    return history.signal_rollup(read_signals(spark, data_dir))
+    return history.signal_rollup(_signals(spark, data_dir))
 
 
 def signal_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored counters and latest signal of every stock from daily loads."""
     states = SignalStates(spark, output or scratch_folder(spark))
-    for signals, day in daily_loads(read_signals(spark, data_dir)):
+    for signals, day in daily_loads(_signals(spark, data_dir)):
         states.apply(signals, day)
     return states.table.read()

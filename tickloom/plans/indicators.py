@@ -42,13 +42,11 @@ class IndicatorStore:
         dates = self.closes.partitions(load)
         if not dates:
             return
-        touched = self.closes.read(load).select(*WINDOW_KEY).distinct()
-        with cached(touched):
-            # Counting fills the cache, and with it the size by which Spark decides whether to broadcast.
-            touched.count()
+        # Caching also gives the true size by which Spark decides whether to broadcast the touched windows.
+        with cached(self.closes.read(load).select(*WINDOW_KEY).distinct()) as touched:
             closes = self.closes.read().where(F.col("event_date").isin(dates)).join(touched, WINDOW_KEY, "left_semi")
             summaries = revisions.summarize_windows(closes.select(*PRICE_COLUMNS), self.window)
-            with cached(revisions.revise_windows(self.windows.read(), summaries, self.period)) as changed:
+            with cached(revisions.revise_windows(self.windows.read(), summaries, self.period), fill=False) as changed:
                 if outlet:
                     outlet.send(changed, load)
                 self.windows.upsert(changed, load, WINDOW_KEY)
@@ -69,13 +67,12 @@ def tick_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema_one_step(spark: SparkSession, data_dir: str, period: int = DEFAULT_PERIOD) -> DataFrame:
     """Each tick's close blended with the previous close: the EMA that the signal rules use."""
-    return indicators.with_ema(_prices(spark, data_dir), period).select("seq", "stock_symbol", "ts", "ema")
+    return indicators.tick_emas(_prices(spark, data_dir), period)
 
 
 def ema_recursive(spark: SparkSession, data_dir: str, period: int = DEFAULT_PERIOD) -> DataFrame:
     """Each tick's textbook EMA over its symbol's whole history."""
-    emas = indicators.with_ema(_prices(spark, data_dir), period, recursive=True)
-    return emas.select("seq", "stock_symbol", "ts", "ema")
+    return indicators.tick_emas(_prices(spark, data_dir), period, recursive=True)
 
 
 def moving_average(spark: SparkSession, data_dir: str, window: timedelta = FIVE_MINUTES) -> DataFrame:

@@ -75,12 +75,15 @@ class FeedTables:
         checked = events.check_events(requests, self.listed, EVENT_FIELDS, symbol_exempt_kinds=[MACRO])
         with cached(events.drop_accepted_bodies(events.reject_unusable(checked))) as checked:
             accepted, rejected = events.split_by_error(checked)
-            writes = [partial(table.append, accepted.where(F.col("kind") == kind), load) for kind, table in self.tables.items()]
+            writes = [
+                partial(table.append, accepted.where(F.col("kind") == kind), load)
+                for kind, table in self.tables.items()
+            ]
             together(*writes, lambda: self.quarantine.append(rejected, load))
 
     def summary(self) -> DataFrame:
         """The number of stored events and their first and last time, per kind and date."""
-        stored = [table.read().select(F.lit(kind).alias("kind"), "event_date", "ts") for kind, table in self.tables.items()]
+        stored = [table.read().withColumn("kind", F.lit(kind)) for kind, table in self.tables.items()]
         return (
             events.union_all(stored)
             .groupBy("kind", "event_date")

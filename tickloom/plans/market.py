@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import correlation, market
 from tickloom.operators.bars import bar_closes, bar_returns, with_returns
-from tickloom.plans.history import read_signals
+from tickloom.operators.records import valid_signals
 from tickloom.sources.archive import read_table, read_tables
 
 
 def stock_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's row for every listed stock: latest price, valuation, sentiment, signal and size rank."""
     tables = read_tables(spark, data_dir, "listed_symbols", "ticks", "fundamentals", "news_scores")
-    return market.stock_overview(*tables, read_signals(spark, data_dir))
+    return market.stock_overview(*tables, valid_signals(read_table(spark, data_dir, "signal_posts")))
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ from tickloom.plans.history_sql import LATEST_SIGNAL
 
 
 def _latest_finite(value: str, table: str) -> str:
-    return f"{latest(value, table, f'r.stock_symbol = s.stock_symbol and r.ts is not null and isfinite({value})')} as {value}"
+    condition = f"r.stock_symbol = s.stock_symbol and r.ts is not null and isfinite({value})"
+    return f"{latest(value, table, condition)} as {value}"
 
 
 _HAS_CAP = "r.stock_symbol = b.stock_symbol and r.ts <= window_start and isfinite(market_cap) and market_cap > 0"
 _PAIRS = f"""{RETURNS}, pairs as materialized (
-    select a.stock_symbol, b.stock_symbol as peer_symbol, count(*) as shared_windows, corr(a.move, b.move) as correlation
+    select a.stock_symbol, b.stock_symbol as peer_symbol, count(*) as shared_windows,
+        corr(a.move, b.move) as correlation
     from bar_returns a join bar_returns b on a.window_start = b.window_start and a.stock_symbol <> b.stock_symbol
     group by all having count(*) >= 30 and min(a.move) < max(a.move) and min(b.move) < max(b.move)
 )"""

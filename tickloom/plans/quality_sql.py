@@ -26,11 +26,13 @@ group by 1, 2, 3
 TICK_VERDICTS = """
 select seq, verdict, if(verdict = 'resend', first_seq, null) as original_seq
 from (
-    select seq, min(seq) over (partition by stock_symbol, ts, opening_price, closing_price, high, low, volume) as first_seq,
+    select seq,
+        min(seq) over (partition by stock_symbol, ts, opening_price, closing_price, high, low, volume) as first_seq,
         case when ts is null then 'time'
              when stock_symbol is null or stock_symbol not in (from listed_symbols) then 'symbol'
              when len([p for p in [opening_price, closing_price, high, low] if isfinite(p) and p > 0]) < 4 then 'price'
-             when high < opening_price or high < closing_price or low > opening_price or low > closing_price then 'range'
+             when high < opening_price or high < closing_price then 'range'
+             when low > opening_price or low > closing_price then 'range'
              when volume is null or volume < 0 then 'volume'
              when seq > first_seq then 'resend'
              else 'clean' end as verdict
@@ -45,7 +47,8 @@ with recursive {CLOSES}, passes as (
     union all
     select * from (
         select seq, stock_symbol, ts, closing_price, hour_start, pass + 1,
-            abs(closing_price - avg(closing_price) over peers) > 4 * stddev_pop(closing_price) over peers + 1e-6 as too_far
+            abs(closing_price - avg(closing_price) over peers)
+                > 4 * stddev_pop(closing_price) over peers + 1e-6 as too_far
         from passes where not removed window peers as (partition by stock_symbol, hour_start)
     ) qualify bool_or(too_far) over (partition by stock_symbol, hour_start)
 )

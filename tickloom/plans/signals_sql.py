@@ -30,7 +30,8 @@ def posted_signals(condition: str = "true") -> str:
     """A query for the signals from the accepted requests that meet a condition."""
     return f"""
     with {REQUESTS}, events as (
-        select seq, kind, stock_symbol, ts, {json_number("closing_price")} as close, {json_number("sentiment_score")} as score
+        select seq, kind, stock_symbol, ts,
+            {json_number("closing_price")} as close, {json_number("sentiment_score")} as score
         from checked where outcome = 'accepted' and ts is not null and {condition}
     ), closes as (select *, close as closing_price from events where kind = 'tick' and isfinite(close)),
     news as (select *, score as sentiment_score from events where kind = 'news_sentiment' and isfinite(score))

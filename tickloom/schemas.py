@@ -53,6 +53,11 @@ def field_type(field: str) -> str:
     return "bigint" if field in INTEGER_FIELDS else "double"
 
 
+def field_types(*fields: str) -> dict[str, str]:
+    """The Spark types of the given fields, by name."""
+    return {field: field_type(field) for field in fields}
+
+
 def declare(*fields: str) -> str:
     """The schema of the given fields, as a DDL string."""
     return ", ".join(f"{field} {field_type(field)}" for field in fields)

@@ -1,5 +1,6 @@
-"""Scratch space on the cluster's shared file system, and listing of folders."""
+"""Folders and scratch space on the cluster's shared file system, and ways of reusing computed rows."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,12 +18,30 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted, on any file system that Spark can read."""
-    file_system, path = _locate(spark, pattern)
+def literally(path: str) -> str:
+    """The path in the form for Spark's readers, which would take brackets or stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, sorted, on any file system that Spark can read."""
+    file_system, path = _locate(spark, f"{literally(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it exists."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a new path that is not yet in use."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not move {folder} to {target}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -50,17 +69,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literally(path))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached while several actions use them. Lost blocks are recomputed."""
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
+    """Keep the rows cached while several actions use them. Lost blocks are recomputed.
+
+    ``fill`` computes them first, so that actions which run at the same time do not each do so.
+    """
     if rows.is_cached:
         yield rows
         return
     rows.persist()
     try:
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,10 +1,14 @@
-"""Landing folders, into which a feed's files are dropped as they arrive and from which streams read."""
+"""Landing folders, into which a feed's files are dropped as they arrive and from which jobs read."""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.json_values import file_options
 from tickloom.functions.times import instant
+from tickloom.sources.folders import find, literally, make_folder, move
 
 # 9000-01-01 in epoch microseconds: later than any real arrival.
 END_OF_INPUT = 221_845_392_000_000_000
@@ -16,27 +20,46 @@ def is_heartbeat() -> Column:
 
 
 class Landing:
-    """A folder of Parquet files with a declared schema."""
+    """A folder of Parquet or JSON-lines files with a declared schema, in subfolders or not."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.file_format = file_format
+        self._options = {"recursiveFileLookup": "true", **file_options(file_format)}
+        make_folder(spark, path)
+
+    def read(self) -> DataFrame:
+        """All that has landed so far."""
+        return self.spark.read.load(literally(self.path), self.file_format, self.schema, **self._options)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The folder as a stream, optionally with a limit on the size of each micro-batch."""
+        """The folder as a stream. Limit the files per micro-batch only if each file is a drop of its own."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.schema(self.schema).options(**limit).parquet(self.path)
+        reader = self.spark.readStream.options(**self._options, **limit)
+        return reader.load(literally(self.path), self.file_format, self.schema)
+
+    def put(self, rows: DataFrame, name: str | None = None) -> None:
+        """Land more rows, unless a drop of this name has landed already.
+
+        They are written under a hidden name and then moved, so a stream sees all of them or none.
+        """
+        if name and find(self.spark, self.path, literally(f"drop-{name}")):
+            return
+        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        rows.write.save(hidden, self.file_format, **self._options)
+        self.take_over(hidden, name)
 
-    def put(self, rows: DataFrame) -> None:
-        """Land more rows."""
-        rows.write.mode("append").parquet(self.path)
+    def take_over(self, folder: str, name: str | None = None) -> None:
+        """Land a folder of finished files from the same file system."""
+        move(self.spark, folder, f"{self.path}/drop-{name or uuid.uuid4().hex}")
 
     def heartbeat(self, epoch_micros: int) -> DataFrame:
         """A row to land which says that the feed has sent all it received before this time.
 
-        Streams learn the time only from their rows, so a quiet feed needs this for its windows to close. A
-        heartbeat at ``END_OF_INPUT`` closes all of them for good.
+        Jobs that wait for windows to close learn the time only from their rows, so a quiet feed needs this. A
+        heartbeat at ``END_OF_INPUT`` closes all windows for good.
         """
         values = {"received_at": instant(epoch_micros), "ts": instant(epoch_micros)}
         columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema]

@@ -14,10 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import JSON_OPTIONS
+from tickloom.functions.json_values import file_options
 from tickloom.functions.times import utc_date
 from tickloom.schemas import column_names
-from tickloom.sources.folders import cached, find
+from tickloom.sources.folders import cached, find, literally
 
 _LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _ANY_NUMBER = "?" * 10
@@ -62,7 +62,7 @@ class _Table:
         self.file_format = file_format
         self.columns = column_names(schema)
         self._schema = f"{schema}, {partitioning.name} {partitioning.type}" if partitioning else schema
-        self._options = JSON_OPTIONS if file_format == "json" else {}
+        self._options = file_options(file_format)
 
     def has(self, load: str) -> bool:
         """Whether the load has been stored completely."""
@@ -71,7 +71,7 @@ class _Table:
         return bool(self._commits(load))
 
     def _commits(self, load: str = "*") -> list[str]:
-        markers = find(self.spark, f"{self.path}/commit={_ANY_NUMBER}_{load}_{_ANY_ATTEMPT}/_SUCCESS")
+        markers = find(self.spark, self.path, f"commit={_ANY_NUMBER}_{load}_{_ANY_ATTEMPT}/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
     def _write(self, rows: DataFrame, load: str) -> None:
@@ -92,7 +92,8 @@ class _Table:
         schema = f"{self._schema}, commit string"
         if not folders:
             return self.spark.sql(f"select inline(cast(array() as array<struct<{schema}>>)) limit 0")
-        return self.spark.read.load(list(folders), self.file_format, schema, basePath=self.path, **self._options)
+        paths = [literally(folder) for folder in folders]
+        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self._options)
 
 
 class AppendTable(_Table):
@@ -108,7 +109,7 @@ class AppendTable(_Table):
 
     def partitions(self, load: str) -> list[str]:
         """The values of the partition column that a load has rows for, from the folder names alone."""
-        folders = [find(self.spark, f"{commit}/{self.partitioning.name}=*") for commit in self._commits(load)]
+        folders = [find(self.spark, commit, f"{self.partitioning.name}=*") for commit in self._commits(load)]
         return [path.rpartition("=")[2] for paths in folders for path in paths]
 
     def read_latest(self, keys: Sequence[str], condition: Column) -> DataFrame:
@@ -122,7 +123,7 @@ class MergeTable(_Table):
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
-        current = self._current()
+        current = dict(self._versions())
         wanted = current.keys() if partitions is None else current.keys() & set(map(str, partitions))
         return self._scan([current[partition] for partition in sorted(wanted)]).select(*self.columns)
 
@@ -137,7 +138,7 @@ class MergeTable(_Table):
         if not self.partitioning:
             self.replace(combine(self.read(), rows.select(*self.columns)), load)
             return
-        with cached(rows):
+        with cached(rows, fill=False):
             touched = [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
             merged = combine(self.read(touched), rows.select(*self.columns))
             name, _, value = self.partitioning
@@ -151,11 +152,20 @@ class MergeTable(_Table):
         """Fold the rows into the table with an aggregation whose output has the columns of its input."""
         self.merge(rows, load, lambda old, new: aggregate(old.unionByName(new)))
 
-    def _current(self) -> dict[str, str]:
-        """The newest complete folder of each partition, by partition value."""
+    def obsolete_folders(self) -> list[str]:
+        """The folders that later loads have replaced, which a retention job may clear once no one reads them.
+
+        It must leave the ``_SUCCESS`` files, by which repeated loads are recognized.
+        """
+        versions = self._versions()
+        current = set(dict(versions).values())
+        return [folder for _, folder in versions if folder not in current]
+
+    def _versions(self) -> list[tuple[str, str]]:
+        """Each complete folder with its partition value, oldest first."""
         commits = self._commits()
         if not self.partitioning:
-            return {"": commit for commit in commits[-1:]}
+            return [("", commit) for commit in commits]
         complete = set(commits)
-        folders = find(self.spark, f"{self.path}/commit=*/{self.partitioning.name}=*")
-        return {path.rpartition("=")[2]: path for path in folders if path.rpartition("/")[0] in complete}
+        folders = find(self.spark, self.path, f"commit=*/{self.partitioning.name}=*")
+        return [(path.rpartition("=")[2], path) for path in folders if path.rpartition("/")[0] in complete]

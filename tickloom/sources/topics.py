@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import ARRIVAL
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.landing import Landing
 
 MESSAGES = f"{ARRIVAL}, kind string, message_key string, payload binary"
 
@@ -16,15 +16,19 @@ class FolderTopic:
     """A topic kept in a folder, which takes each load exactly once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, MESSAGES)
+        self._folder = Landing(spark, path, MESSAGES)
 
     def publish(self, messages: DataFrame, load: str) -> None:
         """Add rows that have ``seq``, ``received_at``, ``kind``, ``message_key`` and the JSON ``message``."""
-        self.table.append(messages.withColumn("payload", F.col("message").cast("binary")), load)
+        self._folder.put(messages.withColumn("payload", F.col("message").cast("binary")), load)
 
     def read(self) -> DataFrame:
         """All messages, with each ``payload`` also decoded as ``message``."""
-        return self.table.read().withColumn("message", F.col("payload").cast("string"))
+        return self._folder.read().withColumn("message", F.col("payload").cast("string"))
+
+    def stream(self) -> DataFrame:
+        """The messages as a stream, from the first on."""
+        return self._folder.stream()
 
 
 class KafkaTopic:

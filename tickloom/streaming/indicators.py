@@ -9,14 +9,14 @@ from tickloom.functions.indicators import DEFAULT_PERIOD
 from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES
 from tickloom.operators.events import price_records
 from tickloom.operators.feeds import last_rows, usable_ticks
-from tickloom.operators.indicators import WINDOW_KEY, moving_average, with_ema
+from tickloom.operators.indicators import WINDOW_KEY, moving_average, tick_emas
 from tickloom.plans.indicators import IndicatorStore
 from tickloom.schemas import INDICATORS
 from tickloom.sources.archive import read_table
 from tickloom.sources.delivery import Outlet, Sender
 from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, MergeTable, by_date
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StatefulJob, StreamJob
 from tickloom.streaming.replay import replay
 from tickloom.streaming.settling import SettlingJob
 
@@ -49,7 +49,7 @@ class LiveIndicators(StreamJob):
         return self.outlet.last_delivered(WINDOW_KEY)
 
 
-class LiveMovingAverage(StreamJob):
+class LiveMovingAverage(StatefulJob):
     """Keeps a table of mean closes in which a window is updated whenever a tick falls into it, however late.
 
     Its state is a sum and a count per symbol and window, and is never evicted.
@@ -64,16 +64,13 @@ class LiveMovingAverage(StreamJob):
             "stock_symbol string, window_start timestamp, window_end timestamp, "
             "tick_count bigint, moving_average double"
         )
-        self.averages = MergeTable(spark, f"{output}/averages", schema, by_date("window_start"))
+        self.table = MergeTable(spark, f"{output}/averages", schema, by_date("window_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return moving_average(usable_ticks(stream), self.window)
 
     def store(self, batch: DataFrame, load: str) -> None:
-        self.averages.upsert(batch, load, WINDOW_KEY)
-
-    def result(self) -> DataFrame:
-        return self.averages.read()
+        self.table.upsert(batch, load, WINDOW_KEY)
 
 
 class LiveEma(SettlingJob):
@@ -94,7 +91,7 @@ class LiveEma(SettlingJob):
 
     def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> DataFrame:
         ts = F.col("ts")
-        self.emas.append(with_ema(rows.where(ts < until), self.period, recursive=True).where(ts >= since), load)
+        self.emas.append(tick_emas(rows.where(ts < until), self.period, recursive=True).where(ts >= since), load)
         # An EMA starts at its first close, so a last tick with its EMA as the close resumes the series.
         reached = self.emas.read(load).withColumnRenamed("ema", "closing_price")
         return last_rows(rows.where(ts < since).unionByName(reached)).unionByName(rows.where(ts >= until))

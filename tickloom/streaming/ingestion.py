@@ -13,7 +13,7 @@ from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, by_date
 from tickloom.sources.topics import FolderTopic, KafkaTopic
-from tickloom.streaming.job import StreamJob, watermarked
+from tickloom.streaming.job import StatefulJob, StreamJob, watermarked
 from tickloom.streaming.replay import replay
 
 
@@ -31,13 +31,13 @@ class EventPublisher(StreamJob):
         return self.ingestion.topic.read().select("seq", F.col("message_key").alias("stock_symbol"), "kind", "message")
 
 
-class TickDeduplicator(StreamJob):
+class TickDeduplicator(StatefulJob):
     """Appends each distinct on-time tick once, as it arrives, and forgets it when no resend can be on time."""
 
     def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output)
         self.delay = delay
-        self.ticks = AppendTable(spark, f"{output}/ticks", TABLES["ticks"], by_date("ts"))
+        self.table = AppendTable(spark, f"{output}/ticks", TABLES["ticks"], by_date("ts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # The state store compares bytes, in which two NaNs or two zeros may differ.
@@ -50,11 +50,8 @@ class TickDeduplicator(StreamJob):
             .drop("prices")
         )
 
-    def store(self, batch: DataFrame, load: str) -> None:
-        self.ticks.append(batch, load)
-
     def result(self) -> DataFrame:
-        return self.ticks.read().select(*TICK_CONTENT)
+        return self.table.read().select(*TICK_CONTENT)
 
 
 def stream_publish_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

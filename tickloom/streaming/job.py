@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import ALLOWED_DELAY, interval, shift
-from tickloom.sources.folders import cached
 from tickloom.sources.landing import is_heartbeat
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import AppendTable, MergeTable
 
 
 class StreamJob(ABC):
@@ -35,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, load: str) -> None:
-        """Write what a micro-batch of ``transform`` gives. It is cached and not empty."""
+        """Write what a micro-batch of ``transform`` gives."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -46,7 +45,7 @@ class StreamJob(ABC):
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda batch, number: self._on_batch(batch, f"batch-{number}"))
             .trigger(**(trigger or {"processingTime": "1 second"}))
             .start(checkpointLocation=checkpoint or f"{self.output}/checkpoint")
         )
@@ -55,15 +54,31 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(*streams, checkpoint=checkpoint, availableNow=True).awaitTermination()
 
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Counting also runs every partition, which stateful operators need in order to commit.
-            if batch.count():
-                self.store(batch, f"batch-{number}")
+    def _on_batch(self, batch: DataFrame, load: str) -> None:
+        self.store(batch, load)
 
 
-class ClosedWindowJob(StreamJob):
-    """A watermarked aggregation whose windows are appended to one table as they close."""
+class StatefulJob(StreamJob):
+    """A job whose state Spark keeps, and whose output goes into one ``table``, by default by appending."""
+
+    table: AppendTable | MergeTable
+
+    def store(self, batch: DataFrame, load: str) -> None:
+        self.table.append(batch, load)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _on_batch(self, batch: DataFrame, load: str) -> None:
+        if self.table.has(load):
+            # The state advances only by running the batch, even if its output is no longer needed.
+            batch.count()
+        else:
+            self.store(batch, load)
+
+
+class ClosedWindowJob(StatefulJob):
+    """A watermarked aggregation whose windows are appended as they close."""
 
     waits_for_time = True
     schema: str
@@ -71,13 +86,7 @@ class ClosedWindowJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output)
         self.delay = delay
-        self.windows = AppendTable(spark, f"{output}/windows", self.schema)
-
-    def store(self, batch: DataFrame, load: str) -> None:
-        self.windows.append(batch, load)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
+        self.table = AppendTable(spark, f"{output}/windows", self.schema)
 
 
 def too_late(delay: timedelta) -> Column:

@@ -13,7 +13,7 @@ from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.delivery import Outlet, Sender
 from tickloom.sources.folders import scratch_folder, together
 from tickloom.sources.tables import AppendTable, MergeTable
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StatefulJob, StreamJob
 from tickloom.streaming.replay import replay
 
 _LATEST = "stock string, seq bigint, action string, reason string, ts timestamp"
@@ -22,7 +22,7 @@ _LATEST = "stock string, seq bigint, action string, reason string, ts timestamp"
 class Notifier(StreamJob):
     """Sends every valid signal to the subscribers connected when it arrives, and to the aggregator.
 
-    ``sessions`` is read anew for each batch. A refusal by the aggregator becomes a dead letter and stops nothing.
+    A refusal by the aggregator becomes a dead letter and stops nothing.
     """
 
     def __init__(self, sessions: DataFrame, output: str, aggregator: Sender | None = None):
@@ -45,27 +45,24 @@ class Notifier(StreamJob):
         return self.outbox.read()
 
 
-class SnapshotPublisher(StreamJob):
+class SnapshotPublisher(StatefulJob):
     """Publishes the latest signal of every stock as one JSON snapshot, at most once a second."""
 
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.snapshot = MergeTable(spark, f"{output}/snapshot", _LATEST, file_format="json")
+        self.table = MergeTable(spark, f"{output}/snapshot", _LATEST, file_format="json")
         self._next_due = 0.0
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return latest_signals(valid_signals(stream).select(*self.snapshot.columns))
+        return latest_signals(valid_signals(stream).select(*self.table.columns))
 
     def store(self, batch: DataFrame, load: str) -> None:
         # The default trigger already keeps this pace, but catching up runs batches back to back.
         time.sleep(max(0.0, self._next_due - time.monotonic()))
         self._next_due = time.monotonic() + 1.0
-        self.snapshot.replace(batch, load)
-
-    def result(self) -> DataFrame:
-        return self.snapshot.read()
+        self.table.replace(batch, load)
 
 
 class ChangeAlerts(StreamJob):

@@ -1,44 +1,45 @@
 """Running archived tables through a streaming job, for backfills and for trying a job out."""
 
 import math
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant
 from tickloom.operators.events import union_all
-from tickloom.operators.series import even_cuts
-from tickloom.sources.folders import find
+from tickloom.operators.slicing import SLICE, Cuts
+from tickloom.sources.folders import find, together
 from tickloom.sources.landing import END_OF_INPUT, Landing
 from tickloom.streaming.job import StreamJob
 
-ROWS_PER_CORE_AND_BATCH = 500_000
+ROWS_PER_CORE_AND_BATCH = 1_000_000
 
 
 def replay(job: StreamJob, *tables: DataFrame, order: str = "received_at", batches: int | None = None) -> DataFrame:
     """Feed the tables to a new job in ``order`` ('received_at' or 'seq'), and give its final result.
 
-    The rows land in a few instalments of about equal size, by default as many as keep a batch within what the
-    cluster can hold. The job stops after each and resumes from its checkpoint for the next.
+    The rows land in instalments of about equal size: by default as many as keep a batch within what the cluster
+    can hold, and two at least. The job stops after each and resumes from its checkpoint for the next.
     """
-    spark = job.spark
-    if find(spark, f"{job.output}/landing"):
+    spark, folder = job.spark, f"{job.output}/replay"
+    if find(spark, job.output, "replay"):
         raise FileExistsError(f"{job.output} already holds a replay, whose rows would count twice")
-    position, literal = (F.col, F.lit) if order == "seq" else (F.unix_micros, instant)
-    arrivals = union_all([table.select(position(order).alias(order)) for table in tables])
+    arrivals = union_all([table.select(order) for table in tables])
     rows = arrivals.count()
     batches = batches or max(2, math.ceil(rows / (ROWS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)))
-    cuts = [cut for (cut,) in even_cuts(arrivals, rows, batches)]
-    landings = [Landing(spark, f"{job.output}/landing/{index}", table.schema) for index, table in enumerate(tables)]
-    for start, end in pairwise([None, *cuts, None]):
-        for table, landing in zip(tables, landings):
-            if start is not None:
-                table = table.where(F.col(order) >= literal(start))
-            if end is not None:
-                table = table.where(F.col(order) < literal(end))
-            elif job.waits_for_time:
-                table = table.unionByName(landing.heartbeat(END_OF_INPUT))
-            landing.put(table)
+    cuts = Cuts.into_parts(arrivals, [order], rows, batches)
+    landings = [Landing(spark, f"{folder}/landing-{index}", table.schema) for index, table in enumerate(tables)]
+
+    def stage(table: DataFrame, landing: Landing) -> None:
+        due = cuts.number(table)
+        if job.waits_for_time:
+            due = due.unionByName(landing.heartbeat(END_OF_INPUT).withColumn(SLICE, F.lit(len(cuts))))
+        due.withColumnRenamed(SLICE, "instalment").write.parquet(f"{landing.path}-due", partitionBy="instalment")
+
+    together(*(partial(stage, *feed) for feed in zip(tables, landings)))
+    for number in range(len(cuts) + 1):
+        for landing in landings:
+            for instalment in find(spark, f"{landing.path}-due", f"instalment={number}"):
+                landing.take_over(instalment)
         job.catch_up(*(landing.stream() for landing in landings))
     return job.result()

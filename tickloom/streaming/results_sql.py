@@ -24,7 +24,8 @@ def _live(rows: str) -> str:
 
 def _sliding(rows: str, steps: int) -> str:
     return f"""(
-    select *, {window_of("ts")} - to_minutes(5 * back) as window_start, window_start + to_minutes({5 * steps}) as window_end
+    select *, {window_of("ts")} - to_minutes(5 * back) as window_start,
+        window_start + to_minutes({5 * steps}) as window_end
     from (select *, unnest(range({steps})) as back from {rows}))"""
 
 

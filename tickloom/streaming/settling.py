@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import ALLOWED_DELAY, instant, micros
 from tickloom.operators.events import union_all
+from tickloom.sources.folders import cached
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import MergeTable
 from tickloom.streaming.job import StreamJob, on_time, too_early, too_late
@@ -63,12 +64,12 @@ class SettlingJob(StreamJob):
         since = self._settled(before)
         # Only a feed that breaks arrival order can bring a row that is on time and yet before ``since``.
         missed = F.col("ts") < since
-        progress = self._advance(before, batch, missed)
-        if not self.held.has(load):
-            admitted = self.admit(batch.where(on_time(self.delay) & ~missed & ~is_heartbeat()))
-            rows = self.held.read().unionByName(admitted.select(*self.held.columns))
-            self.held.replace(self.release(rows, since, self._settled(progress), load), load)
-        self.progress.replace(progress, load)
+        with cached(self._advance(before, batch, missed).coalesce(1), fill=False) as progress:
+            if not self.held.has(load):
+                admitted = self.admit(batch.where(on_time(self.delay) & ~missed & ~is_heartbeat()))
+                rows = self.held.read().unionByName(admitted.select(*self.held.columns))
+                self.held.replace(self.release(rows, since, self._settled(progress), load), load)
+            self.progress.replace(progress, load)
 
     def _advance(self, before: DataFrame, batch: DataFrame, missed: Column) -> DataFrame:
         real = ~is_heartbeat()

@@ -15,7 +15,7 @@ from tickloom.operators.signals import DEFAULT_STRATEGY, Strategy
 from tickloom.plans.history import SignalStates
 from tickloom.schemas import NEWS, REJECTS, TICK, WINDOW_SIGNALS, column_names
 from tickloom.sources.archive import last_arrival, read_tables
-from tickloom.sources.folders import scratch_folder, together
+from tickloom.sources.folders import cached, scratch_folder, together
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import AppendTable, by_date, dated_from
 from tickloom.streaming.job import too_early, too_late
@@ -94,7 +94,8 @@ class LivePipeline(LiveSignals):
 
     def store(self, batch: DataFrame, load: str) -> None:
         _, rejected = split_by_error(batch.where(~is_heartbeat()))
-        together(lambda: self.quarantine.append(rejected, load), partial(super().store, batch, load))
+        with cached(batch):
+            together(lambda: self.quarantine.append(rejected, load), partial(super().store, batch, load))
         self.states.apply(self.signals.read(load), load)
 
     def result(self, hours: int = 1) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, frame, run_sql, signal, stopping, tick, values
+from tickloom.functions.times import ALLOWED_DELAY, MINUTE
+from tickloom.operators.signals import Strategy, trading_signals
 from tickloom.schemas import TABLES
 from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.landing import END_OF_INPUT, Landing
 from tickloom.streaming import results_sql
 from tickloom.streaming.indicators import LiveEma, LiveIndicators, LiveMovingAverage
 from tickloom.streaming.ingestion import EventPublisher, TickDeduplicator
+from tickloom.streaming.job import on_time
 from tickloom.streaming.monitors import OrderBursts, StaleAlerts
 from tickloom.streaming.notification import ChangeAlerts, Notifier
 from tickloom.streaming.replay import replay
@@ -75,6 +78,13 @@ def test_signals_do_not_depend_on_how_batches_fall(spark, odd_archive, tmp_path,
         replay(LiveSignals(spark, str(tmp_path)), *feeds)
 
 
+def test_live_signals_equal_batch_signals_under_another_strategy(spark, odd_archive, tmp_path):
+    strategy = Strategy(window=2 * MINUTE, period=40, recursive_ema=True, news_age=20 * MINUTE)
+    feeds = read_tables(spark, odd_archive, "ticks", "news_scores")
+    in_batch = trading_signals(*(feed.where(on_time(ALLOWED_DELAY)) for feed in feeds), strategy)
+    assert_same_rows(replay(LiveSignals(spark, str(tmp_path), strategy), *feeds, batches=3), in_batch)
+
+
 def test_the_whole_pipeline_survives_a_stop_between_signals_and_counters(spark, odd_archive, tmp_path):
     job = LivePipeline(read_table(spark, odd_archive, "listed_symbols"), str(tmp_path))
     requests = run_sql("from feed_requests order by seq", odd_archive).to_pylist()

@@ -20,7 +20,7 @@ from tickloom.operators.feeds import identified
 from tickloom.sources.archive import WHOLE_ARCHIVE, last_day_start, read_tables
 from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import MergeTable
-from tickloom.streaming.job import ClosedWindowJob, on_time, watermarked
+from tickloom.streaming.job import ClosedWindowJob, on_time, watermarked, without_copies
 from tickloom.streaming.replay import replay
 
 MEASURES = ("price_range", "volume", "order_count", "news_weight")
@@ -41,13 +41,12 @@ def window_activity(ticks: DataFrame, orders: DataFrame, news: DataFrame) -> Dat
     """
     price = F.when(is_positive("closing_price"), F.col("closing_price")).alias("price")
     strength = F.abs(finite_or_null("sentiment_score")).alias("strength")
-    events = [
-        ticks.select("stock_symbol", "ts", price, "volume"),
-        orders.select("seq", "stock_symbol", "ts", F.lit(1).alias("order")).distinct(),
-        news.select("seq", "stock_symbol", "ts", strength).distinct(),
+    others = [
+        orders.select("seq", "stock_symbol", "ts", F.lit(1).alias("order")),
+        news.select("seq", "stock_symbol", "ts", strength),
     ]
     return (
-        union_all(events)
+        union_all([ticks.select("stock_symbol", "ts", price, "volume"), without_copies(union_all(others))])
         .groupBy("stock_symbol", F.window("ts", interval(FIVE_MINUTES)))
         .agg(
             positive_part(1e4 * log_return(F.min("price"), F.max("price"))).alias("price_range"),

@@ -18,6 +18,8 @@ from tickloom.operators.series import Running, Series
 from tickloom.operators.smoothing import ema_gap, with_decayed_sums
 
 WINDOW_KEY = ["stock_symbol", "window_start"]
+# An optional input column. Set on a symbol's first tick, it makes a recursive EMA resume from that value.
+KNOWN_EMA = "known_ema"
 
 
 def price_change() -> Column:
@@ -39,7 +41,10 @@ def price_changes(ticks: DataFrame) -> DataFrame:
 def _with_ema(series: Series, keep: Sequence[str], period: int, recursive: bool) -> DataFrame:
     close = F.col("closing_price")
     if recursive:
-        gaps = with_decayed_sums(series, {"gap": ema_gap(price_change(), period)}, keep)
+        step, decay = ema_gap(price_change(), period)
+        if KNOWN_EMA in series.rows.columns:
+            step = F.coalesce(F.col(KNOWN_EMA) - close, step)
+        gaps = with_decayed_sums(series, {"gap": (step, decay)}, keep)
         return gaps.select(*keep, (close + F.col("gap")).alias("ema"))
     return series.rows.select(*keep, one_step_ema(close, F.col("previous_close"), period).alias("ema"))
 

@@ -1,6 +1,6 @@
 """Revising stored results when late rows arrive, without going through the whole history again."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +46,25 @@ def summarize_windows(ticks: DataFrame, window: timedelta) -> DataFrame:
     )
 
 
+def dates_around(days: DataFrame, known_days: DataFrame) -> list[date]:
+    """The dates of some symbols' days, and of each of these symbols' known days just before and after them."""
+    along_days = Window.partitionBy("stock_symbol").orderBy("event_date").rowsBetween(-1, 1)
+    wanted = (
+        days.withColumn("asked", F.lit(True))
+        .unionByName(known_days, allowMissingColumns=True)
+        .groupBy("stock_symbol", "event_date")
+        .agg(F.max("asked").alias("asked"))
+        .select("event_date", F.max("asked").over(along_days).alias("near"))
+        .where("near")
+    )
+    return [row.event_date for row in wanted.distinct().collect()]
+
+
 def revise_windows(stored: DataFrame, summaries: DataFrame, period: int) -> DataFrame:
-    """The indicators of freshly summarized windows, and of stored ones whose previous close they change."""
+    """The indicators of freshly summarized windows, and of stored ones whose previous close they change.
+
+    ``stored`` must hold at least the windows just before and after each fresh one.
+    """
     is_fresh = F.col("rsi").isNull()
     stored_then_fresh = Window.partitionBy("stock_symbol").orderBy("window_start", F.desc_nulls_last("rsi"))
     before = F.col("close_before")
@@ -59,7 +76,8 @@ def revise_windows(stored: DataFrame, summaries: DataFrame, period: int) -> Data
         .withColumn("superseded", F.lead("window_start").over(stored_then_fresh).eqNullSafe(F.col("window_start")))
         .where(~F.col("superseded"))
         .withColumn("close_before", F.lag("last_close").over(along_bars()))
-        .where(is_fresh | ~before.eqNullSafe(F.col("previous_close")))
+        .withColumn("follows_fresh", F.lag(is_fresh).over(along_bars()))
+        .where(is_fresh | (F.col("follows_fresh") & ~before.eqNullSafe(F.col("previous_close"))))
         .withColumns(
             {
                 "previous_close": before,

@@ -12,7 +12,7 @@ from tickloom.functions.times import FIVE_MINUTES
 from tickloom.operators.asof import asof_join
 from tickloom.operators.documents import field, with_document
 from tickloom.operators.feeds import PRICE_COLUMNS, identified, scored_news, usable_ticks
-from tickloom.operators.indicators import WINDOW_KEY, window_indicators
+from tickloom.operators.indicators import KNOWN_EMA, WINDOW_KEY, window_indicators
 from tickloom.schemas import KIND_FIELDS, NEWS, ORDER, TICK, VALUATION, WINDOW_SIGNALS, column_names, field_types
 
 
@@ -28,7 +28,7 @@ class Strategy:
 
     def indicators(self, ticks: DataFrame) -> DataFrame:
         """The indicators per symbol and window, with the ``seq``, ``ts`` and close of its last tick."""
-        prices = usable_ticks(ticks).select(*PRICE_COLUMNS)
+        prices = usable_ticks(ticks).select(*PRICE_COLUMNS, *({KNOWN_EMA} & set(ticks.columns)))
         return window_indicators(prices, self.window, self.period, self.recursive_ema)
 
     def with_news(self, indicators: DataFrame, news: DataFrame) -> DataFrame:

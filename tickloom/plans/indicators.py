@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import DEFAULT_PERIOD
-from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, window_start
+from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, utc_date, window_start
 from tickloom.operators import indicators, revisions
 from tickloom.operators.events import price_records
 from tickloom.operators.feeds import PRICE_COLUMNS, usable_ticks
@@ -14,15 +14,16 @@ from tickloom.operators.indicators import WINDOW_KEY
 from tickloom.schemas import INDICATORS, column_names
 from tickloom.sources.archive import daily_loads, read_table
 from tickloom.sources.delivery import Outlet
-from tickloom.sources.folders import cached, materialize, scratch_folder
+from tickloom.sources.folders import cached, materialize, materialized, scratch_folder, together
 from tickloom.sources.tables import AppendTable, MergeTable, by_date
 
 
 class IndicatorStore:
     """The indicator table, kept equal to one computation over all ticks however late some of them come.
 
-    A late tick may fall between any two others, so the closes are stored too. A load reads back only those
-    of the windows that it touches, and rewrites only the dates on which a window has changed.
+    A late tick may fall between any two others, so the closes are stored too. A load reads back only the
+    dates that it touches and their neighbours, and rewrites only those on which a window has changed, so its
+    cost does not grow with the length of the history.
     """
 
     def __init__(
@@ -32,6 +33,7 @@ class IndicatorStore:
         self.period = period
         closes = "seq bigint, stock_symbol string, ts timestamp, closing_price double, window_start timestamp"
         self.closes = AppendTable(spark, f"{output}/closes", closes, by_date("window_start"))
+        self.trading_days = AppendTable(spark, f"{output}/trading_days", "stock_symbol string, event_date date")
         self.windows = MergeTable(spark, f"{output}/indicators", revisions.REVISABLE_WINDOWS, by_date("window_start"))
 
     def apply(self, ticks: DataFrame, load: str, outlet: Outlet | None = None) -> None:
@@ -42,11 +44,15 @@ class IndicatorStore:
         dates = self.closes.partitions(load)
         if not dates:
             return
-        # Caching also gives the true size by which Spark decides whether to broadcast the touched windows.
-        with cached(self.closes.read(load).select(*WINDOW_KEY).distinct()) as touched:
+        with materialized(self.closes.read(load).select(*WINDOW_KEY).distinct()) as touched:
             closes = self.closes.read().where(F.col("event_date").isin(dates)).join(touched, WINDOW_KEY, "left_semi")
-            summaries = revisions.summarize_windows(closes.select(*PRICE_COLUMNS), self.window)
-            with cached(revisions.revise_windows(self.windows.read(), summaries, self.period), fill=False) as changed:
+            days = touched.select("stock_symbol", utc_date("window_start").alias("event_date")).distinct()
+            summaries, stored, _ = together(
+                lambda: revisions.summarize_windows(closes.select(*PRICE_COLUMNS), self.window),
+                lambda: self.windows.read(revisions.dates_around(days, self.trading_days.read())),
+                lambda: self.trading_days.append(days, load),
+            )
+            with cached(revisions.revise_windows(stored, summaries, self.period), fill=False) as changed:
                 if outlet:
                     outlet.send(changed, load)
                 self.windows.upsert(changed, load, WINDOW_KEY)

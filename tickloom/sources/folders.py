@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +67,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it tells Spark the true size of
     the rows, so that they are broadcast in a later join only if they are small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literally(path))
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for jobs that run too long to leave scratch folders behind."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        file_system, made_above = _locate(rows.sparkSession, folder)
+        file_system.cancelDeleteOnExit(made_above)
+        file_system.delete(made_above, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{literally(folder)}/rows")
 
 
 @contextmanager
@@ -90,12 +105,11 @@ def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def together(*actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time, so that small writes do not wait for each other.
+def together(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that small ones do not wait for each other.
 
-    All of them end before the first failure is raised.
+    Gives their results. All of them end before the first failure is raised.
     """
     inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(actions)) as pool:
-        for running in [pool.submit(inheriting(action)) for action in actions]:
-            running.result()
+        return [running.result() for running in [pool.submit(inheriting(action)) for action in actions]]

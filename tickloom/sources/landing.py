@@ -1,6 +1,7 @@
 """Landing folders, into which a feed's files are dropped as they arrive and from which jobs read."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +48,15 @@ class Landing:
         """
         if name and find(self.spark, self.path, literally(f"drop-{name}")):
             return
-        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        rows.write.save(hidden, self.file_format, **self._options)
-        self.take_over(hidden, name)
+        self._reveal(self._write_hidden(rows), name)
 
-    def take_over(self, folder: str, name: str | None = None) -> None:
-        """Land a folder of finished files from the same file system."""
-        move(self.spark, folder, f"{self.path}/drop-{name or uuid.uuid4().hex}")
+    def put_in_instalments(self, rows: DataFrame, number: str, count: int) -> Iterator[None]:
+        """Write all rows at once, then at each step land those whose ``number`` column is the next from 0 on."""
+        hidden = self._write_hidden(rows.withColumnRenamed(number, "instalment"), ["instalment"])
+        for instalment in range(count):
+            for folder in find(self.spark, hidden, f"instalment={instalment}"):
+                self._reveal(folder)
+            yield
 
     def heartbeat(self, epoch_micros: int) -> DataFrame:
         """A row to land which says that the feed has sent all it received before this time.
@@ -64,3 +67,13 @@ class Landing:
         values = {"received_at": instant(epoch_micros), "ts": instant(epoch_micros)}
         columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema]
         return self.spark.range(1, numPartitions=1).select(*columns)
+
+    def _write_hidden(self, rows: DataFrame, partitions: list[str] | None = None) -> str:
+        hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        rows.select(*self.schema.names, *(partitions or ())).write.save(
+            hidden, self.file_format, partitionBy=partitions, **self._options
+        )
+        return hidden
+
+    def _reveal(self, hidden: str, name: str | None = None) -> None:
+        move(self.spark, hidden, f"{self.path}/drop-{name or uuid.uuid4().hex}")

@@ -89,12 +89,13 @@ class LiveEma(SettlingJob):
     def admit(self, batch: DataFrame) -> DataFrame:
         return usable_ticks(batch)
 
-    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> DataFrame:
+    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> None:
         ts = F.col("ts")
         self.emas.append(tick_emas(rows.where(ts < until), self.period, recursive=True).where(ts >= since), load)
         # An EMA starts at its first close, so a last tick with its EMA as the close resumes the series.
         reached = self.emas.read(load).withColumnRenamed("ema", "closing_price")
-        return last_rows(rows.where(ts < since).unionByName(reached)).unionByName(rows.where(ts >= until))
+        last_ticks = last_rows(rows.where(ts < since).unionByName(reached))
+        self.held.replace(last_ticks.unionByName(rows.where(ts >= until)), load)
 
     def result(self) -> DataFrame:
         return self.emas.read()

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import varies
 from tickloom.functions.times import ALLOWED_DELAY
 from tickloom.operators.quality import TICK_CONTENT
 from tickloom.plans.ingestion import Ingestion
-from tickloom.schemas import KIND_FIELDS, TABLES, TICK, field_type
+from tickloom.schemas import KIND_FIELDS, TICK, declare
 from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, by_date
@@ -32,22 +33,27 @@ class EventPublisher(StreamJob):
 
 
 class TickDeduplicator(StatefulJob):
-    """Appends each distinct on-time tick once, as it arrives, and forgets it when no resend can be on time."""
+    """Appends each distinct on-time tick once, as it arrives, and forgets it when no resend can be on time.
+
+    This is an aggregation, because ``dropDuplicates`` would send a storm of resends through a single task.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output)
         self.delay = delay
-        self.table = AppendTable(spark, f"{output}/ticks", TABLES["ticks"], by_date("ts"))
+        schema = f"stock_symbol string, ts timestamp, {declare(*KIND_FIELDS[TICK])}"
+        self.table = AppendTable(spark, f"{output}/ticks", schema, by_date("ts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The state store compares bytes, in which two NaNs or two zeros may differ.
-        prices = [name for name in KIND_FIELDS[TICK] if field_type(name) == "double"]
-        canonical = F.struct(*(F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in prices))
         return (
             watermarked(stream, self.delay)
-            .withColumn("prices", canonical)
-            .dropDuplicates(["stock_symbol", "ts", "prices", "volume"])
-            .drop("prices")
+            # On a stream this is the time of the micro-batch, which the checkpoint keeps for when that runs again.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*TICK_CONTENT)
+            .agg(varies("batch_time").alias("seen_before"))
+            .where(~F.col("seen_before"))
         )
 
     def result(self) -> DataFrame:

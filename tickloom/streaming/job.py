@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import ALLOWED_DELAY, interval, shift
+from tickloom.session import overridden
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import AppendTable, MergeTable
 
@@ -40,19 +41,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, *streams: DataFrame, checkpoint: str | None = None, **trigger: object) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        return (
+    def start(
+        self, *streams: DataFrame, checkpoint: str | None = None, state_partitions: int | None = None, **trigger: object
+    ) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        ``state_partitions`` matters to jobs whose state Spark keeps, and only when they first start: from then on
+        the checkpoint fixes it. The default is the session's number of shuffle partitions.
+        """
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self._on_batch(batch, f"batch-{number}"))
             .trigger(**(trigger or {"processingTime": "1 second"}))
-            .start(checkpointLocation=checkpoint or f"{self.output}/checkpoint")
         )
+        sizes_state = state_partitions and isinstance(self, StatefulJob)
+        # A query copies the session's settings as it starts.
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if sizes_state else {}):
+            return writer.start(checkpointLocation=checkpoint or f"{self.output}/checkpoint")
 
-    def catch_up(self, *streams: DataFrame, checkpoint: str | None = None) -> None:
-        """Process all that has arrived, then stop."""
-        self.start(*streams, checkpoint=checkpoint, availableNow=True).awaitTermination()
+    def catch_up(self, *streams: DataFrame, **options: object) -> None:
+        """Process all that has arrived, then stop. Takes the options of ``start``."""
+        self.start(*streams, **options, availableNow=True).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, load: str) -> None:
         self.store(batch, load)
@@ -115,3 +125,11 @@ def watermarked(stream: DataFrame, delay: timedelta, keep: Column | None = None)
     trailing = interval(2 * delay + timedelta(seconds=1))
     # The last filter mentions ts only to keep the optimizer from moving it below the watermark.
     return stream.where(wanted).withWatermark("ts", trailing).where(~is_heartbeat() | F.col("ts").isNull())
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once; on a watermarked stream, as soon as the watermark has passed it.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them first.
+    """
+    return rows.groupBy(*rows.columns).count().drop("count")

@@ -14,9 +14,9 @@ from tickloom.operators.feeds import identified
 from tickloom.operators.orders import side_quantities
 from tickloom.schemas import NEWS, TICK
 from tickloom.sources.archive import read_table, read_tables
-from tickloom.sources.folders import materialize, scratch_folder
+from tickloom.sources.folders import cached, scratch_folder
 from tickloom.sources.tables import AppendTable
-from tickloom.streaming.job import ClosedWindowJob, watermarked
+from tickloom.streaming.job import ClosedWindowJob, watermarked, without_copies
 from tickloom.streaming.replay import replay
 from tickloom.streaming.settling import SettlingJob
 
@@ -38,7 +38,7 @@ class OrderBursts(ClosedWindowJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             watermarked(stream, self.delay, F.col("stock_symbol").isNotNull())
-            .dropDuplicates(["seq", "ts"])
+            .transform(without_copies)
             .groupBy("stock_symbol", F.session_window("ts", interval(self.gap)))
             .agg(
                 F.min("ts").alias("first_ts"),
@@ -74,7 +74,7 @@ class SlidingSentiment(ClosedWindowJob):
         weight = F.when(is_positive("sentiment_magnitude"), F.col("sentiment_magnitude"))
         return (
             watermarked(stream, self.delay, F.col("stock_symbol").isNotNull() & is_finite(score))
-            .dropDuplicates(["seq", "ts"])
+            .transform(without_copies)
             .groupBy("stock_symbol", F.window("ts", interval(self.length), interval(self.step)))
             .agg(
                 F.count("*").alias("news_count"),
@@ -106,22 +106,22 @@ class StaleAlerts(SettlingJob):
     def admit(self, batch: DataFrame) -> DataFrame:
         return identified(batch).withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
 
-    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> DataFrame:
+    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> None:
         # No silence fits between the ticks of a window of its own length, so only their span matters.
-        spans = materialize(
-            rows.groupBy("stock_symbol", window_start("last_ts", self.silence).alias("window_start")).agg(
-                F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-            )
+        spans = rows.groupBy("stock_symbol", window_start("last_ts", self.silence).alias("window_start")).agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
         )
         deadline = shift("last_ts", self.silence)
-        decided = deadline < F.least(until, spans.agg(F.max("last_ts")).scalar())
-        silences = (
-            spans.withColumn("resumed", F.lead("first_ts").over(along_bars()))
-            .where(decided & (F.col("resumed").isNull() | (F.col("resumed") > deadline)))
-            .select("stock_symbol", F.col("last_ts").alias("last_tick_ts"), deadline.alias("alert_ts"))
-        )
-        self.alerts.append(silences, load)
-        return spans.where(~decided)
+        with cached(spans, fill=False):
+            newest = instant(spans.agg(F.unix_micros(F.max("last_ts"))).first()[0] or 0)
+            decided = deadline < F.least(until, newest)
+            silences = (
+                spans.withColumn("resumed", F.lead("first_ts").over(along_bars()))
+                .where(decided & (F.col("resumed").isNull() | (F.col("resumed") > deadline)))
+                .select("stock_symbol", F.col("last_ts").alias("last_tick_ts"), deadline.alias("alert_ts"))
+            )
+            self.alerts.append(silences, load)
+            self.held.replace(spans.where(~decided), load)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -142,11 +142,11 @@ class NewsVolume(SettlingJob):
     def admit(self, batch: DataFrame) -> DataFrame:
         return identified(batch)
 
-    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> DataFrame:
+    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> None:
         is_news, complete = F.col("feed") == NEWS, F.col("ts") <= shift(until, -self.span)
         news = rows.where(is_news & complete).distinct()
         self.items.append(trading_after(news, rows.where(~is_news), self.span), load)
-        return rows.where(~complete)
+        self.held.replace(rows.where(~complete), load)
 
     def result(self) -> DataFrame:
         return self.items.read()

@@ -1,18 +1,20 @@
 """Running archived tables through a streaming job, for backfills and for trying a job out."""
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.events import union_all
 from tickloom.operators.slicing import SLICE, Cuts
-from tickloom.sources.folders import find, together
+from tickloom.sources.folders import find
 from tickloom.sources.landing import END_OF_INPUT, Landing
 from tickloom.streaming.job import StreamJob
 
 ROWS_PER_CORE_AND_BATCH = 1_000_000
+# With fewer rows per batch than this, a state partition costs more in files than it saves in time.
+_ROWS_PER_STATE_PARTITION = 25_000
 
 
 def replay(job: StreamJob, *tables: DataFrame, order: str = "received_at", batches: int | None = None) -> DataFrame:
@@ -21,25 +23,22 @@ def replay(job: StreamJob, *tables: DataFrame, order: str = "received_at", batch
     The rows land in instalments of about equal size: by default as many as keep a batch within what the cluster
     can hold, and two at least. The job stops after each and resumes from its checkpoint for the next.
     """
-    spark, folder = job.spark, f"{job.output}/replay"
-    if find(spark, job.output, "replay"):
+    spark = job.spark
+    if find(spark, job.output, "replay-*"):
         raise FileExistsError(f"{job.output} already holds a replay, whose rows would count twice")
     arrivals = union_all([table.select(order) for table in tables])
-    rows = arrivals.count()
-    batches = batches or max(2, math.ceil(rows / (ROWS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)))
+    rows, cores = arrivals.count(), spark.sparkContext.defaultParallelism
+    batches = batches or max(2, math.ceil(rows / (ROWS_PER_CORE_AND_BATCH * cores)))
     cuts = Cuts.into_parts(arrivals, [order], rows, batches)
-    landings = [Landing(spark, f"{folder}/landing-{index}", table.schema) for index, table in enumerate(tables)]
+    state_partitions = min(cores, 1 + rows // (batches * _ROWS_PER_STATE_PARTITION))
+    landings = [Landing(spark, f"{job.output}/replay-{index}", table.schema) for index, table in enumerate(tables)]
 
-    def stage(table: DataFrame, landing: Landing) -> None:
+    def instalments(table: DataFrame, landing: Landing) -> Iterator[None]:
         due = cuts.number(table)
         if job.waits_for_time:
             due = due.unionByName(landing.heartbeat(END_OF_INPUT).withColumn(SLICE, F.lit(len(cuts))))
-        due.withColumnRenamed(SLICE, "instalment").write.parquet(f"{landing.path}-due", partitionBy="instalment")
-
-    together(*(partial(stage, *feed) for feed in zip(tables, landings)))
-    for number in range(len(cuts) + 1):
-        for landing in landings:
-            for instalment in find(spark, f"{landing.path}-due", f"instalment={number}"):
-                landing.take_over(instalment)
-        job.catch_up(*(landing.stream() for landing in landings))
+        return landing.put_in_instalments(due, SLICE, len(cuts) + 1)
+
+    for _ in zip(*map(instalments, tables, landings)):
+        job.catch_up(*(landing.stream() for landing in landings), state_partitions=state_partitions)
     return job.result()

@@ -43,11 +43,11 @@ class SettlingJob(StreamJob):
 
     @abstractmethod
     def admit(self, batch: DataFrame) -> DataFrame:
-        """Of a batch's rows that are on time, those that the job uses, in the columns of ``held_schema``."""
+        """Of a batch's rows that are on time, those that the job uses. Only the held columns are kept."""
 
     @abstractmethod
-    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> DataFrame:
-        """Store the results that have become final, and return the rows to hold for later batches.
+    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> None:
+        """Store the results that have become final, then replace ``held`` with the rows that later batches need.
 
         ``rows`` are the held and the newly admitted ones. Times before ``since`` had settled before this
         batch, and times before ``until`` have now.
@@ -67,8 +67,8 @@ class SettlingJob(StreamJob):
         with cached(self._advance(before, batch, missed).coalesce(1), fill=False) as progress:
             if not self.held.has(load):
                 admitted = self.admit(batch.where(on_time(self.delay) & ~missed & ~is_heartbeat()))
-                rows = self.held.read().unionByName(admitted.select(*self.held.columns))
-                self.held.replace(self.release(rows, since, self._settled(progress), load), load)
+                rows = union_all([self.held.read(), admitted]).select(*self.held.columns)
+                self.release(rows, since, self._settled(progress), load)
             self.progress.replace(progress, load)
 
     def _advance(self, before: DataFrame, batch: DataFrame, missed: Column) -> DataFrame:

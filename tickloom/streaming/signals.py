@@ -11,9 +11,10 @@ from tickloom.functions.times import ALLOWED_DELAY, HOUR, shift, window_start
 from tickloom.operators.events import check_signal_inputs, drop_accepted_bodies, split_by_error, union_all
 from tickloom.operators.feeds import PRICE_COLUMNS, identified, last_rows
 from tickloom.operators.history import with_recent_stats
+from tickloom.operators.indicators import KNOWN_EMA
 from tickloom.operators.signals import DEFAULT_STRATEGY, Strategy
 from tickloom.plans.history import SignalStates
-from tickloom.schemas import NEWS, REJECTS, TICK, WINDOW_SIGNALS, column_names
+from tickloom.schemas import NEWS, REJECTS, TICK, WINDOW_SIGNALS, column_names, declare
 from tickloom.sources.archive import last_arrival, read_tables
 from tickloom.sources.folders import cached, scratch_folder, together
 from tickloom.sources.landing import is_heartbeat
@@ -31,7 +32,7 @@ class LiveSignals(SettlingJob):
 
     feeds = (TICK, NEWS)
     # A held row is a tick if it has a close, and news if it has a score.
-    held_schema = "seq bigint, stock_symbol string, ts timestamp, closing_price double, sentiment_score double"
+    held_schema = f"seq bigint, ts timestamp, {declare('stock_symbol', 'closing_price', 'sentiment_score', KNOWN_EMA)}"
 
     def __init__(
         self,
@@ -40,8 +41,6 @@ class LiveSignals(SettlingJob):
         strategy: Strategy = DEFAULT_STRATEGY,
         delay: timedelta = ALLOWED_DELAY,
     ):
-        if strategy.recursive_ema:
-            raise ValueError("live signals use the one-step EMA; see LiveEma for the recursive one")
         super().__init__(spark, output, delay)
         self.strategy = strategy
         schema = f"{WINDOW_SIGNALS}, seq bigint, ts timestamp"
@@ -50,17 +49,17 @@ class LiveSignals(SettlingJob):
     def admit(self, batch: DataFrame) -> DataFrame:
         return identified(batch).where(is_finite("closing_price") | is_finite("sentiment_score"))
 
-    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> DataFrame:
+    def release(self, rows: DataFrame, since: Column, until: Column, load: str) -> None:
         strategy, ts = self.strategy, F.col("ts")
         was_closed, is_closed = (ts < window_start(time, strategy.window) for time in (since, until))
         closed = rows.where(is_closed)
         self.signals.append(strategy.signals(strategy.indicators(closed), closed).where(~was_closed), load)
         # Open windows need each symbol's last close before them, however old, and the news still in force.
         is_tick = F.col("closing_price").isNotNull()
-        window_ends = self.signals.read(load).withColumnRenamed("stock", "stock_symbol").select(*PRICE_COLUMNS)
-        last_ticks = last_rows(union_all([rows.where(is_tick & was_closed), window_ends]))
+        signals = self.signals.read(load).withColumnsRenamed({"stock": "stock_symbol", "ema": KNOWN_EMA})
+        last_ticks = last_rows(union_all([rows.where(is_tick & was_closed), signals.select(*PRICE_COLUMNS, KNOWN_EMA)]))
         in_force = ~is_tick & (ts >= shift(window_start(until, strategy.window), -strategy.news_age))
-        return rows.where(~is_closed | in_force).unionByName(last_ticks)
+        self.held.replace(rows.where(~is_closed | in_force).unionByName(last_ticks), load)
 
     def result(self) -> DataFrame:
         return self.signals.read().select(*column_names(WINDOW_SIGNALS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, is_positive
 from tickloom.functions.rules import EXACT_RULES
-from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, MINUTE, interval, shift, window_start
+from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, MINUTE, instant, interval, shift, window_start
 from tickloom.operators.bars import along_bars
 from tickloom.operators.context import trading_after
 from tickloom.operators.feeds import identified

@@ -29,7 +29,7 @@ from tickloom.models.factor import factor_loadings
 from tickloom.models.kmeans import cluster
 from tickloom.models.regimes import label_regimes, market_regimes, regime_report
 from tickloom.models.stock_types import TRAITS, cluster_symbols
-from tickloom.models.tuning import DEFAULTS, Grid, daily_results, walk_forward
+from tickloom.models.tuning import DEFAULTS, LARGEST_MOVE, Grid, daily_results, walk_forward
 from tickloom.models.volume import forecast_volume, volume_forecasts
 from tickloom.operators.bars import bar_returns
 from tickloom.operators.feeds import plausible_ticks
@@ -129,11 +129,18 @@ def test_the_factor_is_the_top_singular_vector(spark):
     assert_strongest_factor(bar_returns(read_table(spark, sample_archive("0.01"), "ticks")))
 
 
-def test_a_factor_of_opposite_moves_is_found_too(spark):
-    series = {"UP": [1, -2, 3], "DOWN": [-1, 2, -3], "OTHER": [2, 1, 0], "STILL": [0, 0, 0]}
+@pytest.mark.parametrize(
+    "series",
+    [
+        pytest.param([[1, -2, 3], [-1, 2, -3], [2, 1, 0], [0, 0, 0]], id="opposite moves"),
+        pytest.param([[1, -2]], id="one stock"),
+        pytest.param(np.eye(16) + np.random.default_rng(0).normal(0, 1e-3, (16, 16)), id="hardly any factor"),
+    ],
+)
+def test_the_factor_of_awkward_markets(spark, series):
     rows = [
-        {"stock_symbol": symbol, "window_start": at(300 * n), "bar_return": move}
-        for symbol, moves in series.items()
+        {"stock_symbol": f"S{number}", "window_start": at(300 * n), "bar_return": move}
+        for number, moves in enumerate(series)
         for n, move in enumerate(moves)
     ]
     assert_strongest_factor(frame(spark, RETURNS, rows))
@@ -157,7 +164,7 @@ def test_tuning_equals_running_the_strategies_one_by_one(spark, odd_archive):
         bars = table(trading_signals(ticks, news, strategy).orderBy("window_start"))
         bars = bars[bars.window_start.dt.date == last["trade_date"]]
         moves = np.log(bars.groupby("stock").closing_price.shift(-1) / bars.closing_price)
-        gains = (moves * bars.action.map({"BUY": 1, "SELL": -1})).dropna()
+        gains = (moves.clip(-LARGEST_MOVE, LARGEST_MOVE) * bars.action.map({"BUY": 1, "SELL": -1})).dropna()
         reported = [last[f"{prefix}_{name}"] for name in ("trades", "hit_rate", "gain")]
         assert reported == pytest.approx([len(gains), (gains > 0).mean(), gains.sum()])
 

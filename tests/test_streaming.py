@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, frame, run_sql, signal, stopping, tick, values
-from tickloom.functions.times import ALLOWED_DELAY, MINUTE
+from tickloom.functions.times import MINUTE, on_time
 from tickloom.operators.signals import Strategy, trading_signals
 from tickloom.schemas import TABLES
 from tickloom.sources.archive import read_table, read_tables
@@ -15,7 +15,6 @@ from tickloom.sources.landing import END_OF_INPUT, Landing
 from tickloom.streaming import results_sql
 from tickloom.streaming.indicators import LiveEma, LiveIndicators, LiveMovingAverage
 from tickloom.streaming.ingestion import EventPublisher, TickDeduplicator
-from tickloom.streaming.job import on_time
 from tickloom.streaming.monitors import OrderBursts, StaleAlerts
 from tickloom.streaming.notification import ChangeAlerts, Notifier
 from tickloom.streaming.replay import replay
@@ -69,19 +68,33 @@ def test_a_signal_is_emitted_once_when_its_window_closes(spark, tmp_path):
     assert values(job.progress.read(), "feed", "too_late", "too_early") == [("news_sentiment", 0, 0), ("tick", 1, 1)]
 
 
-@pytest.mark.parametrize("batches", [1, 5])
+@pytest.mark.parametrize("batches", [1, 4])
 def test_signals_do_not_depend_on_how_batches_fall(spark, odd_archive, tmp_path, batches):
     feeds = read_tables(spark, odd_archive, "ticks", "news_scores")
     signals = replay(LiveSignals(spark, str(tmp_path)), *feeds, batches=batches)
     assert_same_rows(signals, run_sql(results_sql.LIVE_SIGNALS, odd_archive))
-    with pytest.raises(FileExistsError):
-        replay(LiveSignals(spark, str(tmp_path)), *feeds)
+
+
+def test_a_stopped_replay_goes_on_and_a_finished_one_adds_nothing(spark, odd_archive, tmp_path):
+    posts, job = read_table(spark, odd_archive, "signal_posts"), SignalAggregator(spark, str(tmp_path))
+    with stopping(job.states, "apply"), pytest.raises(StreamingQueryException):
+        replay(job, posts, order="seq", batches=3)
+    for _ in range(2):
+        assert_same_rows(replay(job, posts, order="seq"), run_sql(results_sql.AGGREGATED_SIGNALS, odd_archive))
+
+
+def test_a_new_checkpoint_on_old_tables_is_refused(spark, tmp_path):
+    job = ChangeAlerts(spark, str(tmp_path))
+    feeder = Feeder(job, "signal_posts")
+    feeder.send([signal(1, "A", "BUY")])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.catch_up(feeder.landings["signal_posts"].stream(), checkpoint=str(tmp_path / "new"))
 
 
 def test_live_signals_equal_batch_signals_under_another_strategy(spark, odd_archive, tmp_path):
     strategy = Strategy(window=2 * MINUTE, period=40, recursive_ema=True, news_age=20 * MINUTE)
     feeds = read_tables(spark, odd_archive, "ticks", "news_scores")
-    in_batch = trading_signals(*(feed.where(on_time(ALLOWED_DELAY)) for feed in feeds), strategy)
+    in_batch = trading_signals(*(feed.where(on_time()) for feed in feeds), strategy)
     assert_same_rows(replay(LiveSignals(spark, str(tmp_path), strategy), *feeds, batches=3), in_batch)
 
 

@@ -62,3 +62,18 @@ def from_epoch_seconds(seconds: Column) -> Column:
 def to_epoch_seconds(ts: ColumnOrName) -> Column:
     """A wire timestamp, as a decimal so that it is true to the microsecond."""
     return (F.unix_micros(ts).cast("decimal(19,0)") / 1_000_000).cast("decimal(19,6)")
+
+
+def too_late(delay: timedelta = ALLOWED_DELAY) -> Column:
+    """Whether a row arrived more than ``delay`` after its event time."""
+    return F.col("ts") < shift("received_at", -delay)
+
+
+def too_early(delay: timedelta = ALLOWED_DELAY) -> Column:
+    """Whether a row is dated more than ``delay`` ahead of its arrival."""
+    return F.col("ts") > shift("received_at", delay)
+
+
+def on_time(delay: timedelta = ALLOWED_DELAY) -> Column:
+    """Whether a row has an event time within ``delay`` of its arrival."""
+    return ~too_late(delay) & ~too_early(delay)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import log_return
 from tickloom.functions.numbers import finite_or_null, is_positive, positive_part
-from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, interval
+from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, interval, on_time
 from tickloom.operators.events import union_all
 from tickloom.operators.feeds import identified
 from tickloom.sources.archive import WHOLE_ARCHIVE, last_day_start, read_tables
 from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import MergeTable
-from tickloom.streaming.job import ClosedWindowJob, on_time, watermarked, without_copies
+from tickloom.streaming.job import ClosedWindowJob, watermarked, without_copies
 from tickloom.streaming.replay import replay
 
 MEASURES = ("price_range", "volume", "order_count", "news_weight")
@@ -137,7 +137,7 @@ def unusual_activity_scores(spark: SparkSession, data_dir: str, output: str | No
     output = output or scratch_folder(spark)
     feeds = read_tables(spark, data_dir, "ticks", "book_orders", "news_scores")
     is_past = F.col("ts") < last_day_start(feeds[0])
-    history = window_activity(*(identified(feed).where(is_past & on_time(ALLOWED_DELAY)) for feed in feeds))
+    history = window_activity(*(identified(feed).where(is_past & on_time()) for feed in feeds))
     profiles = MergeTable(spark, f"{output}/profiles", PROFILES)
     profiles.replace(learn_profiles(history), WHOLE_ARCHIVE)
     return replay(ActivityMonitor(profiles.read(), output), *(feed.where(~is_past) for feed in feeds))

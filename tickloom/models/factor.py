@@ -1,8 +1,9 @@
 """The strongest common movement in returns: the top singular vector of the windows-by-symbols matrix.
 
 The matrix stays a table of its entries and the trial vectors a table with a row per symbol, so a product is a
-join and a sum, and no symbols-by-symbols matrix is ever formed. Subspace iteration improves several vectors at
-once; only their inner products, a small matrix of fixed size, are collected to pick the best combination.
+join and a sum, and no symbols-by-symbols matrix is ever formed. Only the vectors' inner products, a small matrix
+of fixed size, are collected to choose the next trials. The method is LOBPCG; see Knyazev, "Toward the Optimal
+Preconditioned Eigensolver" (2001).
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,9 @@ from tickloom.operators.bars import bar_returns
 from tickloom.sources.archive import read_table
 from tickloom.sources.folders import materialize
 
-_WIDTH = 8
+# The trials of each step are the best vectors so far, their residuals, and the steps that led to them.
+_LEADERS = 3
+_WIDTH = 3 * _LEADERS
 _TRIALS = [f"trial_{index}" for index in range(_WIDTH)]
 _IMAGES = [f"image_{index}" for index in range(_WIDTH)]
 _VECTORS = _TRIALS + _IMAGES
@@ -33,6 +36,7 @@ def factor_loadings(returns: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     # The market tends to move as one, so equal weights are a good first trial. The others are noise.
     noise = [F.xxhash64("stock_symbol", F.lit(index)) / 2.0**63 for index in range(1, _WIDTH)]
     trials = entries.select("stock_symbol").distinct().withColumns(dict(zip(_TRIALS, [F.lit(1.0), *noise])))
+    earlier = np.zeros((2 * _WIDTH, 0))
     while True:
         vectors = materialize(_with_images(entries, trials))
         products = _inner_products(vectors.withColumn("one", F.lit(1.0)), [*_VECTORS, "one"])
@@ -41,18 +45,18 @@ def factor_loadings(returns: DataFrame, tolerance: float = 1e-6) -> DataFrame:
                 {"loading": F.lit(0.0), "explained_share": F.lit(0.0)}
             )
         gram, sums, symbols = products[:-1, :-1], products[-1, :-1], products[-1, -1]
-        strengths, mixes = _ritz_pairs(gram)
-        ritz, images = np.vstack([mixes, 0 * mixes]), np.vstack([0 * mixes, mixes])
-        residual = images[:, -1] - strengths[-1] * ritz[:, -1]
+        strengths, mixes = _best_in_span(gram)
+        leaders = np.vstack([mixes, 0 * mixes])
+        residuals = np.vstack([-strengths * mixes, mixes])
         gap = max(strengths[-1] - strengths[0], tolerance * strengths[-1])
-        if residual @ gram @ residual <= tolerance * strengths[-1] * gap:
+        if residuals[:, -1] @ gram @ residuals[:, -1] <= tolerance * strengths[-1] * gap:
             break
-        # Shifting by half the weakest strength damps the unwanted directions faster.
-        following = images - strengths[0] / 2 * ritz
-        following = following @ _orthonormalizer(following.T @ gram @ following)
+        last_steps = leaders - earlier @ (earlier.T @ gram @ leaders)
+        following = _orthonormal(np.hstack([leaders, residuals / strengths[-1], last_steps]), gram)
         following = np.pad(following, ((0, 0), (0, _WIDTH - following.shape[1])))
+        earlier = np.pad(following.T @ gram @ leaders, ((0, _WIDTH), (0, 0)))
         trials = vectors.select("stock_symbol", *(_mix(mix).alias(name) for name, mix in zip(_TRIALS, following.T)))
-    best = ritz[:, -1] if sums @ ritz[:, -1] >= 0 else -ritz[:, -1]
+    best = leaders[:, -1] if sums @ leaders[:, -1] >= 0 else -leaders[:, -1]
     share = F.lit(float(strengths[-1] / symbols))
     return vectors.select("stock_symbol", "return_count", _mix(best).alias("loading"), share.alias("explained_share"))
 
@@ -83,18 +87,20 @@ def _inner_products(vectors: DataFrame, names: Sequence[str]) -> np.ndarray | No
     return np.array(sorted(rows))[:, 1:] if rows else None
 
 
-def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
-    """Mixes that turn vectors with these inner products into orthonormal ones, dropping dependent ones."""
-    values, directions = np.linalg.eigh(gram)
-    independent = values > 1e-10 * values[-1]
-    return directions[:, independent] / np.sqrt(values[independent])
+def _orthonormal(mixes: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Mixes of the stored vectors that are orthonormal and span what the given ones span."""
+    squares = np.einsum("ij,ik,kj->j", mixes, gram, mixes)
+    mixes = mixes[:, squares > 1e-14] / np.sqrt(squares[squares > 1e-14])
+    values, directions = np.linalg.eigh(mixes.T @ gram @ mixes)
+    independent = values > 1e-8 * values[-1]
+    return mixes @ directions[:, independent] / np.sqrt(values[independent])
 
 
-def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best eigenvalue estimates within the trials' span, ascending, and the mixes that reach them."""
-    basis = _orthonormalizer(gram[:_WIDTH, :_WIDTH])
+def _best_in_span(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leading eigenvalue estimates within the trials' span, ascending, and the mixes of trials behind them."""
+    basis = _orthonormal(np.eye(_WIDTH), gram[:_WIDTH, :_WIDTH])
     strengths, rotation = np.linalg.eigh(basis.T @ gram[:_WIDTH, _WIDTH:] @ basis)
-    return strengths, basis @ rotation
+    return strengths[-_LEADERS:], basis @ rotation[:, -_LEADERS:]
 
 
 def _mix(weights: np.ndarray) -> Column:

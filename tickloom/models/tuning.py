@@ -1,7 +1,7 @@
 """Walk-forward tuning of the signal rules: choose on the days so far, then trade the next day.
 
 A trade enters at a window's close in the signalled direction and leaves at the close of the stock's next window
-of the same UTC day. Its gain is the log return, without costs.
+of the same UTC day. Its gain is the log return, without costs, and counts for at most ``LARGEST_MOVE`` either way.
 """
 
 from dataclasses import dataclass
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import DEFAULT_PERIOD, log_return, one_step_ema, relative_strength_index
 from tickloom.functions.rules import DEFAULT_RULES, Rule, SignalRules
-from tickloom.functions.times import MINUTE, utc_date, window_start
+from tickloom.functions.times import MINUTE, on_time, utc_date, window_start
 from tickloom.operators.feeds import plausible_ticks
 from tickloom.operators.signals import DEFAULT_STRATEGY, Strategy
 from tickloom.sources.archive import read_tables
 
+# A larger move within one window is nearly always a tick under the wrong symbol, and a few would decide the tuning.
+LARGEST_MOVE = 0.1
+
 DEFAULTS = {
     "window_minutes": DEFAULT_STRATEGY.window // MINUTE,
     "ema_period": DEFAULT_PERIOD,
@@ -138,10 +141,14 @@ def _bars(ticks: DataFrame, news: DataFrame, lengths: tuple[int, ...]) -> DataFr
         )
         .withColumn("trade_date", utc_date("start"))
         .withColumn("move", log_return(F.col("closing_price"), F.lead("closing_price").over(along_day)))
+        .withColumn("move", F.signum("move") * F.least(F.abs("move"), F.lit(LARGEST_MOVE)))
     )
 
 
 def walk_forward_rule_tuning(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Tune window, EMA period and thresholds on past days, and compare the next day's trades with the defaults."""
-    ticks, news = read_tables(spark, data_dir, "ticks", "news_scores")
+    """Tune window, EMA period and thresholds on past days, and compare the next day's trades with the defaults.
+
+    Only ticks and news that arrived on time count, since live trading would not have seen the others.
+    """
+    ticks, news = (feed.where(on_time()) for feed in read_tables(spark, data_dir, "ticks", "news_scores"))
     return walk_forward(plausible_ticks(ticks), news, grid)

@@ -21,6 +21,8 @@ MIN_SHARED_WINDOWS = 30
 # A block is sized to stay under both limits, which bounds the memory of a task.
 SYMBOLS_PER_BLOCK = 512
 RETURNS_PER_BLOCK = 8_000_000
+# Spreads even a small market over six tasks.
+_LEAST_BLOCKS = 3
 _WINDOWS_PER_PRODUCT = 4096
 _RANKING_DECIMALS = 9
 # Below this share of the sum of squares, a variance has lost too many digits to cancellation.
@@ -113,7 +115,7 @@ def _map_tiles(
     """Correlate every block with itself and every other block, and return what ``extract`` keeps."""
     series = series.where(F.size("windows") >= min_shared)
     symbols, returns = series.agg(F.count("*"), F.sum(F.size("windows"))).first()
-    blocks = max(1, math.ceil(symbols / block_size), math.ceil((returns or 0) / RETURNS_PER_BLOCK))
+    blocks = max(_LEAST_BLOCKS, math.ceil(symbols / block_size), math.ceil((returns or 0) / RETURNS_PER_BLOCK))
 
     def correlate(key: tuple, rows: pa.Table) -> pa.Table:
         left = _Block.of(rows.filter(rows["is_left"]))

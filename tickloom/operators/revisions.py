@@ -1,6 +1,6 @@
 """Revising stored results when late rows arrive, without going through the whole history again."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,18 +46,19 @@ def summarize_windows(ticks: DataFrame, window: timedelta) -> DataFrame:
     )
 
 
-def dates_around(days: DataFrame, known_days: DataFrame) -> list[date]:
+def dates_around(days: DataFrame, known_days: DataFrame) -> list[str]:
     """The dates of some symbols' days, and of each of these symbols' known days just before and after them."""
     along_days = Window.partitionBy("stock_symbol").orderBy("event_date").rowsBetween(-1, 1)
     wanted = (
         days.withColumn("asked", F.lit(True))
         .unionByName(known_days, allowMissingColumns=True)
+        .repartition("stock_symbol")
         .groupBy("stock_symbol", "event_date")
         .agg(F.max("asked").alias("asked"))
-        .select("event_date", F.max("asked").over(along_days).alias("near"))
+        .select(F.col("event_date").cast("string").alias("day"), F.max("asked").over(along_days).alias("near"))
         .where("near")
     )
-    return [row.event_date for row in wanted.distinct().collect()]
+    return [row.day for row in wanted.distinct().collect()]
 
 
 def revise_windows(stored: DataFrame, summaries: DataFrame, period: int) -> DataFrame:

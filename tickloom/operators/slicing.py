@@ -18,6 +18,7 @@ SLICE = "_slice"
 # Bounds what is collected to place the cuts, and what is broadcast to carry values across them.
 MAX_SLICES = 2**15
 DRAWS_PER_SLICE = 24
+SLICES_PER_CORE = 16
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,15 @@ class Cuts:
 
     @classmethod
     def by_size(cls, rows: DataFrame, names: Sequence[str], slice_size: int) -> "Cuts":
-        """Cuts for slices of a given size, from a single scan unless that would make over ``MAX_SLICES``."""
+        """Cuts for slices of up to a given size, from a single scan unless that would make over ``MAX_SLICES``."""
         uncut = cls(rows.select(*names).schema)
         draws = uncut._draw(rows, slice_size)
         parts = len(draws) // min(DRAWS_PER_SLICE, slice_size)
         if parts > MAX_SLICES:
             return cls.into_parts(rows, names, rows.count(), MAX_SLICES)
-        return uncut._among(draws, parts)
+        # A few large slices would hash unevenly to tasks, so a table that is cut at all is cut finely.
+        many = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MAX_SLICES)
+        return uncut._among(draws, max(parts, many)) if parts > 1 else uncut
 
     def __len__(self) -> int:
         return len(self.positions)

@@ -46,11 +46,11 @@ class IndicatorStore:
             return
         with materialized(self.closes.read(load).select(*WINDOW_KEY).distinct()) as touched:
             closes = self.closes.read().where(F.col("event_date").isin(dates)).join(touched, WINDOW_KEY, "left_semi")
-            days = touched.select("stock_symbol", utc_date("window_start").alias("event_date")).distinct()
+            days = touched.select("stock_symbol", utc_date("window_start").alias("event_date"))
             summaries, stored, _ = together(
                 lambda: revisions.summarize_windows(closes.select(*PRICE_COLUMNS), self.window),
                 lambda: self.windows.read(revisions.dates_around(days, self.trading_days.read())),
-                lambda: self.trading_days.append(days, load),
+                lambda: self.trading_days.append(days.distinct(), load),
             )
             with cached(revisions.revise_windows(stored, summaries, self.period), fill=False) as changed:
                 if outlet:

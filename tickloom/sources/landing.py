@@ -1,7 +1,6 @@
 """Landing folders, into which a feed's files are dropped as they arrive and from which jobs read."""
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +45,20 @@ class Landing:
 
         They are written under a hidden name and then moved, so a stream sees all of them or none.
         """
-        if name and find(self.spark, self.path, literally(f"drop-{name}")):
-            return
-        self._reveal(self._write_hidden(rows), name)
+        self._write_once(rows, f"drop-{name or uuid.uuid4().hex}")
+
+    def stage(self, rows: DataFrame) -> list[int]:
+        """Write rows out of the stream's sight by their ``instalment`` column, unless that was done before.
+
+        Gives the instalments that are yet to be released.
+        """
+        self._write_once(rows, "_staged", "instalment")
+        return [int(folder.rpartition("=")[2]) for folder in find(self.spark, self.path, "_staged/instalment=*")]
 
-    def put_in_instalments(self, rows: DataFrame, number: str, count: int) -> Iterator[None]:
-        """Write all rows at once, then at each step land those whose ``number`` column is the next from 0 on."""
-        hidden = self._write_hidden(rows.withColumnRenamed(number, "instalment"), ["instalment"])
-        for instalment in range(count):
-            for folder in find(self.spark, hidden, f"instalment={instalment}"):
-                self._reveal(folder)
-            yield
+    def release(self, instalment: int) -> None:
+        """Land a staged instalment, if there is one with this number."""
+        for folder in find(self.spark, self.path, f"_staged/instalment={instalment}"):
+            move(self.spark, folder, f"{self.path}/instalment-{instalment}")
 
     def heartbeat(self, epoch_micros: int) -> DataFrame:
         """A row to land which says that the feed has sent all it received before this time.
@@ -68,12 +70,10 @@ class Landing:
         columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema]
         return self.spark.range(1, numPartitions=1).select(*columns)
 
-    def _write_hidden(self, rows: DataFrame, partitions: list[str] | None = None) -> str:
+    def _write_once(self, rows: DataFrame, name: str, *partitions: str) -> None:
+        if find(self.spark, self.path, literally(name)):
+            return
         hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names, *(partitions or ())).write.save(
-            hidden, self.file_format, partitionBy=partitions, **self._options
-        )
-        return hidden
-
-    def _reveal(self, hidden: str, name: str | None = None) -> None:
-        move(self.spark, hidden, f"{self.path}/drop-{name or uuid.uuid4().hex}")
+        writer = rows.select(*self.schema.names, *partitions).write.options(**self._options)
+        writer.save(hidden, self.file_format, partitionBy=list(partitions))
+        move(self.spark, hidden, f"{self.path}/{name}")

@@ -9,6 +9,7 @@ A table has one writer at a time and any number of readers.
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,7 +98,7 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table to which each load adds rows: a log, a history, a topic or a quarantine."""
+    """A table to which each load adds rows: a log, a history or a quarantine."""
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the rows, unless this load is already stored."""
@@ -138,11 +139,14 @@ class MergeTable(_Table):
         if not self.partitioning:
             self.replace(combine(self.read(), rows.select(*self.columns)), load)
             return
-        with cached(rows, fill=False):
-            touched = [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
+        name, _, partition = self.partitioning
+        with ExitStack() as caches:
+            touched = []
+            if self._commits():
+                caches.enter_context(cached(rows, fill=False))
+                touched = [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]
             merged = combine(self.read(touched), rows.select(*self.columns))
-            name, _, value = self.partitioning
-            self.replace(merged.withColumn(name, value).hint("rebalance", name), load)
+            self.replace(merged.withColumn(name, partition).hint("rebalance", name), load)
 
     def upsert(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:
         """Insert the rows, in place of stored ones with the same keys."""

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import ALLOWED_DELAY, interval, shift
+from tickloom.functions.times import ALLOWED_DELAY, interval, on_time
 from tickloom.session import overridden
+from tickloom.sources.folders import find, make_folder
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import AppendTable, MergeTable
 
@@ -17,8 +18,8 @@ class StreamJob(ABC):
     """A streaming query that stores each micro-batch as one load of its tables.
 
     After a stop, Spark runs the unfinished batch again under the same number, and every table that already
-    has that load skips it. The checkpoint and the output folder therefore belong together: replace both or
-    neither.
+    has that load skips it. The checkpoint and the output folder therefore belong together, and a job refuses to
+    go on if only the checkpoint has been replaced.
     """
 
     output_mode = "append"
@@ -52,7 +53,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self._on_batch(batch, f"batch-{number}"))
+            .foreachBatch(lambda batch, number: self._on_batch(batch, self._load_name(number)))
             .trigger(**(trigger or {"processingTime": "1 second"}))
         )
         sizes_state = state_partitions and isinstance(self, StatefulJob)
@@ -64,6 +65,16 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop. Takes the options of ``start``."""
         self.start(*streams, **options, availableNow=True).awaitTermination()
 
+    def _load_name(self, batch_number: int) -> str:
+        # Under a new checkpoint, batches would count from 0 again and be skipped as already stored.
+        owner = f"_query-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        owners = find(self.spark, self.output, "_query-*")
+        if not owners:
+            make_folder(self.spark, f"{self.output}/{owner}")
+        elif not owners[0].endswith(owner):
+            raise RuntimeError(f"{self.output} was written under another checkpoint")
+        return f"batch-{batch_number}"
+
     def _on_batch(self, batch: DataFrame, load: str) -> None:
         self.store(batch, load)
 
@@ -99,21 +110,6 @@ class ClosedWindowJob(StatefulJob):
         self.table = AppendTable(spark, f"{output}/windows", self.schema)
 
 
-def too_late(delay: timedelta) -> Column:
-    """Whether a row arrived more than ``delay`` after its event time."""
-    return F.col("ts") < shift("received_at", -delay)
-
-
-def too_early(delay: timedelta) -> Column:
-    """Whether a row is dated more than ``delay`` ahead of its arrival."""
-    return F.col("ts") > shift("received_at", delay)
-
-
-def on_time(delay: timedelta) -> Column:
-    """Whether a row has an event time within ``delay`` of its arrival."""
-    return ~too_late(delay) & ~too_early(delay)
-
-
 def watermarked(stream: DataFrame, delay: timedelta, keep: Column | None = None) -> DataFrame:
     """The rows that are on time and meet ``keep``, with a watermark on ``ts`` that none of them can miss.
 

@@ -1,14 +1,12 @@
 """Running archived tables through a streaming job, for backfills and for trying a job out."""
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.events import union_all
 from tickloom.operators.slicing import SLICE, Cuts
-from tickloom.sources.folders import find
 from tickloom.sources.landing import END_OF_INPUT, Landing
 from tickloom.streaming.job import StreamJob
 
@@ -18,27 +16,28 @@ _ROWS_PER_STATE_PARTITION = 25_000
 
 
 def replay(job: StreamJob, *tables: DataFrame, order: str = "received_at", batches: int | None = None) -> DataFrame:
-    """Feed the tables to a new job in ``order`` ('received_at' or 'seq'), and give its final result.
+    """Feed the tables to a job in ``order`` ('received_at' or 'seq'), and give its final result.
 
     The rows land in instalments of about equal size: by default as many as keep a batch within what the cluster
-    can hold, and two at least. The job stops after each and resumes from its checkpoint for the next.
+    can hold, and two at least. The job stops after each and resumes from its checkpoint for the next. A replay that
+    was itself stopped goes on where it was.
     """
     spark = job.spark
-    if find(spark, job.output, "replay-*"):
-        raise FileExistsError(f"{job.output} already holds a replay, whose rows would count twice")
     arrivals = union_all([table.select(order) for table in tables])
     rows, cores = arrivals.count(), spark.sparkContext.defaultParallelism
     batches = batches or max(2, math.ceil(rows / (ROWS_PER_CORE_AND_BATCH * cores)))
     cuts = Cuts.into_parts(arrivals, [order], rows, batches)
     state_partitions = min(cores, 1 + rows // (batches * _ROWS_PER_STATE_PARTITION))
     landings = [Landing(spark, f"{job.output}/replay-{index}", table.schema) for index, table in enumerate(tables)]
-
-    def instalments(table: DataFrame, landing: Landing) -> Iterator[None]:
+    remaining = set()
+    for table, landing in zip(tables, landings):
         due = cuts.number(table)
         if job.waits_for_time:
             due = due.unionByName(landing.heartbeat(END_OF_INPUT).withColumn(SLICE, F.lit(len(cuts))))
-        return landing.put_in_instalments(due, SLICE, len(cuts) + 1)
-
-    for _ in zip(*map(instalments, tables, landings)):
+        remaining.update(landing.stage(due.withColumnRenamed(SLICE, "instalment")))
+    # The last step is taken in any case, for a replay that was stopped after all had landed.
+    for instalment in sorted(remaining or {len(cuts)}):
+        for landing in landings:
+            landing.release(instalment)
         job.catch_up(*(landing.stream() for landing in landings), state_partitions=state_partitions)
     return job.result()

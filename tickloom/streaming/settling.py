@@ -11,12 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import ALLOWED_DELAY, instant, micros
+from tickloom.functions.times import ALLOWED_DELAY, instant, micros, on_time, too_early, too_late
 from tickloom.operators.events import union_all
 from tickloom.sources.folders import cached
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import MergeTable
-from tickloom.streaming.job import StreamJob, on_time, too_early, too_late
+from tickloom.streaming.job import StreamJob
 
 # 0001-01-01 in epoch microseconds: what has settled before every feed has been heard from.
 _NOTHING_SETTLED = -62_135_596_800_000_000

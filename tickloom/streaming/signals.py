@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import ALLOWED_DELAY, HOUR, shift, window_start
+from tickloom.functions.times import ALLOWED_DELAY, HOUR, shift, too_early, too_late, window_start
 from tickloom.operators.events import check_signal_inputs, drop_accepted_bodies, split_by_error, union_all
 from tickloom.operators.feeds import PRICE_COLUMNS, identified, last_rows
 from tickloom.operators.history import with_recent_stats
@@ -19,7 +19,6 @@ from tickloom.sources.archive import last_arrival, read_tables
 from tickloom.sources.folders import cached, scratch_folder, together
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import AppendTable, by_date, dated_from
-from tickloom.streaming.job import too_early, too_late
 from tickloom.streaming.replay import replay
 from tickloom.streaming.settling import SettlingJob
 

@@ -50,11 +50,6 @@ def quote_numbers(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
-def file_options(file_format: str) -> dict[str, str]:
-    """The options with which files of a format are written and read."""
-    return JSON_OPTIONS if file_format == "json" else {}
-
-
 def encode(*fields: ColumnOrName) -> Column:
     """The given columns as one line of JSON."""
     return F.to_json(F.struct(*fields), JSON_OPTIONS)

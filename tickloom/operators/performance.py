@@ -42,34 +42,28 @@ def daily_performance(ticks: DataFrame) -> DataFrame:
 def max_drawdown(ticks: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak: when it began, bottomed out and was made good."""
     prices = priced_ticks(ticks).select(*PRICE_COLUMNS)
-    close, moment = F.col("closing_price"), F.struct("ts", "seq")
-    # Of equal closes the earliest is the peak, and of equal falls the earliest is the trough.
-    high = F.struct(close, (-F.unix_micros("ts")).alias("earliness"), "ts")
-    depth = 1 - close / F.col("peak.closing_price")
-    troughs = (
+    close, peak, moment = F.col("closing_price"), F.col("peak"), F.struct("ts", "seq")
+    depth = 1 - close / peak
+    troughs = materialize(
         Series.of(prices, ["stock_symbol"], ["ts", "seq"])
-        .with_running(peak=Running("max", high))
+        .with_running(peak=Running("max", close))
         .to_frame()
         .groupBy("stock_symbol")
-        .agg(
-            F.max(depth).alias("max_drawdown"),
-            F.min(F.struct(-depth, moment.alias("trough"), "peak")).alias("worst"),
-        )
+        # Of equally deep falls, the earliest is the trough.
+        .agg(F.max(depth).alias("max_drawdown"), F.min(F.struct(-depth, moment.alias("trough"), peak)).alias("worst"))
         .select("stock_symbol", "max_drawdown", "worst.trough", "worst.peak")
     )
-    troughs = materialize(troughs)
-    recoveries = (
-        prices.join(troughs, "stock_symbol")
-        .where((close >= F.col("peak.closing_price")) & (moment > F.col("trough")))
+    times = (
+        prices.join(troughs.where(F.col("max_drawdown") > 0), "stock_symbol")
+        .where(close >= peak)
         .groupBy("stock_symbol")
-        .agg(F.min("ts").alias("recovered_ts"))
-    )
-    times = {"peak_ts": "peak.ts", "trough_ts": "trough.ts", "recovered_ts": "recovered_ts"}
-    return troughs.join(recoveries, "stock_symbol", "left").select(
-        "stock_symbol",
-        "max_drawdown",
-        *(F.when(F.col("max_drawdown") > 0, F.col(source)).alias(name) for name, source in times.items()),
+        .agg(
+            F.min("ts").alias("peak_ts"),
+            F.min("trough.ts").alias("trough_ts"),
+            F.min(F.when(moment > F.col("trough"), F.col("ts"))).alias("recovered_ts"),
+        )
     )
+    return troughs.select("stock_symbol", "max_drawdown").join(times, "stock_symbol", "left")
 
 
 def top_movers(ticks: DataFrame, places: int = 10) -> DataFrame:

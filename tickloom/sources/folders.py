@@ -11,8 +11,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.json_values import JSON_OPTIONS
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+FILE_OPTIONS = {
+    "json": JSON_OPTIONS,
+    # Narrow rows fit into a default row group by the million, and only one task can read a row group.
+    "parquet": {"parquet.block.row.count.limit": "250000"},
+}
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -83,7 +91,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.options(**FILE_OPTIONS["parquet"]).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{literally(folder)}/rows")
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.json_values import file_options
 from tickloom.functions.times import instant
-from tickloom.sources.folders import find, literally, make_folder, move
+from tickloom.sources.folders import FILE_OPTIONS, find, literally, make_folder, move
 
 # 9000-01-01 in epoch microseconds: later than any real arrival.
 END_OF_INPUT = 221_845_392_000_000_000
@@ -27,7 +26,7 @@ class Landing:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
-        self._options = {"recursiveFileLookup": "true", **file_options(file_format)}
+        self._options = {"recursiveFileLookup": "true", **FILE_OPTIONS[file_format]}
         make_folder(spark, path)
 
     def read(self) -> DataFrame:

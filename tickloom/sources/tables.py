@@ -15,10 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import file_options
 from tickloom.functions.times import utc_date
 from tickloom.schemas import column_names
-from tickloom.sources.folders import cached, find, literally
+from tickloom.sources.folders import FILE_OPTIONS, cached, find, literally
 
 _LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _ANY_NUMBER = "?" * 10
@@ -63,7 +62,7 @@ class _Table:
         self.file_format = file_format
         self.columns = column_names(schema)
         self._schema = f"{schema}, {partitioning.name} {partitioning.type}" if partitioning else schema
-        self._options = file_options(file_format)
+        self._options = FILE_OPTIONS[file_format]
 
     def has(self, load: str) -> bool:
         """Whether the load has been stored completely."""

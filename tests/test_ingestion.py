@@ -57,6 +57,14 @@ def test_the_first_failing_check_gives_the_message(spark):
     assert values(checked, "error", order="seq") == [error and f"Invalid data: {error}" for _, error in cases]
 
 
+def test_a_list_too_long_to_broadcast_gives_the_same_answers(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tickloom.operators.frames.BROADCAST_ROWS", 1)
+    checked = check_events(requests(spark, [A_TICK, {**A_TICK, "stock_symbol": "XXXX"}, "{"]), listed(spark))
+    checked.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+    assert values(checked, "failed_check", order="seq") == [None, "symbol", "not_object"]
+
+
 def test_only_exempt_kinds_may_lack_a_symbol(spark):
     rows = requests(spark, [A_READING, without(A_TICK, "stock_symbol"), {"timestamp": 1, "data_type": None}])
     checked = check_events(rows, listed(spark), symbol_exempt_kinds=[MACRO])

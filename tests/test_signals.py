@@ -9,8 +9,9 @@ from tests.support import assert_same_rows, at, event, frame, signal, tick, valu
 from tickloom.functions.rules import DEFAULT_RULES, EXACT_RULES, SignalRules
 from tickloom.functions.times import HOUR
 from tickloom.operators import history
-from tickloom.operators.indicators import WINDOW_KEY, join_indicators, moving_average, tick_emas, window_indicators
+from tickloom.operators.indicators import join_indicators, moving_average, tick_emas, window_indicators
 from tickloom.operators.signals import Strategy, trading_signals
+from tickloom.schemas import WINDOW_KEY
 
 TICKS = [
     tick(1, "A", 0, 100.0),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.indicators import log_return
 from tickloom.functions.numbers import finite_or_null, is_positive, positive_part
 from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, interval, on_time
-from tickloom.operators.events import union_all
 from tickloom.operators.feeds import identified
+from tickloom.operators.frames import union_all
 from tickloom.sources.archive import WHOLE_ARCHIVE, last_day_start, read_tables
 from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import MergeTable

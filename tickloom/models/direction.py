@@ -4,13 +4,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.numbers import finite_or_null
 from tickloom.models.linear import LinearModel
 from tickloom.operators.bars import along_bars, bar_key, latest_bars, with_returns
 from tickloom.operators.feeds import priced_ticks, scored_news
-from tickloom.operators.indicators import WINDOW_KEY, join_indicators, window_indicators
+from tickloom.operators.indicators import join_indicators, window_indicators
+from tickloom.schemas import WINDOW_KEY
 from tickloom.sources.archive import WHOLE_ARCHIVE, last_day_start, read_tables
-from tickloom.sources.folders import materialize, scratch_folder
+from tickloom.sources.folders import scratch_folder
 
 
 def _features() -> dict[str, Column]:

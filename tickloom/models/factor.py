@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.operators.bars import bar_returns
 from tickloom.sources.archive import read_table
-from tickloom.sources.folders import materialize
 
 # The trials of each step are the best vectors so far, their residuals, and the steps that led to them.
 _LEADERS = 3

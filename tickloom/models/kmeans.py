@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.folders import cached, materialize
+from tickloom.execution import cached, materialize
 
 _ROWS_PER_TASK = 100_000
 # A spread below this is the noise of summation, not a difference between rows.

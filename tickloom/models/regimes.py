@@ -11,8 +11,8 @@ from tickloom.operators.backtests import gain_summary, trade_signals
 from tickloom.operators.bars import along_bars, bar_returns, latest_bars
 from tickloom.operators.context import with_later_returns
 from tickloom.operators.feeds import plausible_ticks
-from tickloom.operators.indicators import WINDOW_KEY
 from tickloom.operators.records import valid_signals
+from tickloom.schemas import WINDOW_KEY
 from tickloom.sources.archive import read_table
 
 CALM = "calm"

@@ -8,14 +8,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.numbers import positive_part
 from tickloom.functions.times import DAY, HOUR, seconds_between, shift, window_start
 from tickloom.models.linear import LinearModel
 from tickloom.operators.bars import along_bars, bar_key, traded_volume
 from tickloom.operators.feeds import usable_ticks
-from tickloom.operators.indicators import WINDOW_KEY
+from tickloom.schemas import WINDOW_KEY
 from tickloom.sources.archive import last_day_start, read_table
-from tickloom.sources.folders import materialize
 
 # A time of day seen in few bars is drawn toward "no effect" as if this many ordinary bars had been seen too.
 _PRIOR_BARS = 10

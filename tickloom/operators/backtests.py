@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.indicators import log_return
 from tickloom.functions.numbers import exceeds
 from tickloom.functions.rules import BUY, SELL, direction
@@ -15,7 +16,6 @@ from tickloom.operators.context import with_later_returns
 from tickloom.operators.feeds import priced_ticks
 from tickloom.operators.indicators import window_indicators
 from tickloom.operators.series import Running, Series
-from tickloom.sources.folders import materialize
 
 
 def trade_signals(signals: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.indicators import DEFAULT_PERIOD, relative_strength_index
 from tickloom.functions.numbers import exceeds, positive_part
 from tickloom.operators.bars import along_bars, latest_bars
-from tickloom.operators.indicators import WINDOW_KEY
 from tickloom.operators.series import Series
 from tickloom.operators.smoothing import DecayedSums, ema_gap, with_decayed_sums
+from tickloom.schemas import WINDOW_KEY
 
 
 def _change(name: str) -> Column:

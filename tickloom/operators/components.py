@@ -7,7 +7,7 @@ logarithm of a component's size rather than with its diameter, and the number of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.folders import materialize
+from tickloom.execution import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.operators.components import connected_components
-from tickloom.sources.folders import materialize
 
 MIN_SHARED_WINDOWS = 30
 # A block is sized to stay under both limits, which bounds the memory of a task.

@@ -1,7 +1,6 @@
 """Market events on the wire: validating, decoding, encoding and merging them."""
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from tickloom.functions.json_values import encode
 from tickloom.functions.numbers import finite_or_null, is_finite
 from tickloom.functions.times import from_epoch_seconds, to_epoch_seconds
 from tickloom.operators.documents import field, has_key, is_object, with_document
+from tickloom.operators.frames import broadcast_if_small, union_all
 from tickloom.schemas import (
     EVENT_FIELDS,
     EVENTS,
@@ -60,12 +60,9 @@ def _first_missing_field() -> Column:
 
 
 def with_listing(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add ``listed``: whether the row's ``stock_symbol`` is in the list, which may repeat symbols.
-
-    Spark broadcasts the list if it is under its size limit for that, and shuffles otherwise.
-    """
+    """Add ``listed``: whether the row's ``stock_symbol`` is in the list, which may repeat symbols."""
     listings = listed.select("stock_symbol", F.lit(True).alias("listed")).distinct()
-    return rows.join(listings, "stock_symbol", "left").fillna(False, ["listed"])
+    return rows.join(broadcast_if_small(listings), "stock_symbol", "left").fillna(False, ["listed"])
 
 
 def check_events(
@@ -171,11 +168,6 @@ def encode_feed(kind: str, feed: DataFrame) -> DataFrame:
     )
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the frames, with null where a frame lacks a column."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Typed feeds, given by kind, as one wide event table. Nothing is checked or dropped."""
     merged = union_all([feed.withColumn("kind", F.lit(kind)) for kind, feed in feeds.items()])

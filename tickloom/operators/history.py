@@ -9,10 +9,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.rules import BUY, HOLD, SELL
 from tickloom.functions.times import FIVE_MINUTES, HOUR, micros, shift, utc_date, window_start
 from tickloom.operators.series import Running, Series
-from tickloom.sources.folders import materialize
 
 STATE = (
     "stock string, signal_count bigint, buy_count bigint, sell_count bigint, "

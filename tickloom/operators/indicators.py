@@ -16,8 +16,8 @@ from tickloom.functions.times import FIVE_MINUTES, shift, window_start
 from tickloom.operators.feeds import PRICE_COLUMNS, tick_series
 from tickloom.operators.series import Running, Series
 from tickloom.operators.smoothing import ema_gap, with_decayed_sums
+from tickloom.schemas import WINDOW_KEY
 
-WINDOW_KEY = ["stock_symbol", "window_start"]
 # An optional input column. Set on a symbol's first tick, it makes a recursive EMA resume from that value.
 KNOWN_EMA = "known_ema"
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.numbers import is_finite, is_positive, varies
 from tickloom.operators.asof import asof_join
 from tickloom.operators.feeds import identified
 from tickloom.operators.history import latest_signals
 from tickloom.operators.series import Running, Series
-from tickloom.sources.folders import materialize
 
 
 def latest_values(feed: DataFrame, *fields: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tickloom.functions.numbers import is_positive, positive_part
 from tickloom.functions.times import FIVE_MINUTES, utc_date
 from tickloom.operators.bars import bar_key
 from tickloom.operators.feeds import identified
-from tickloom.operators.indicators import WINDOW_KEY
+from tickloom.schemas import WINDOW_KEY
 
 SIDES = ("buy", "sell")
 

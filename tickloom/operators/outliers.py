@@ -9,11 +9,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.times import HOUR, window_start
-from tickloom.operators.events import union_all
 from tickloom.operators.feeds import PRICE_COLUMNS, usable_ticks
-from tickloom.operators.indicators import WINDOW_KEY
-from tickloom.sources.folders import materialize
+from tickloom.operators.frames import union_all
+from tickloom.schemas import WINDOW_KEY
 
 LEVELS_PER_TASK = 100_000
 # Keeps groups of equal closes whole although their computed mean is off in the last digit.

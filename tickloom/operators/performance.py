@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.columns import first_in_time, last_in_time
 from tickloom.functions.indicators import log_return
 from tickloom.functions.numbers import approximate_percentiles
@@ -12,7 +13,6 @@ from tickloom.functions.times import DAY, HOUR, utc_date, window_start
 from tickloom.operators.bars import traded_volume
 from tickloom.operators.feeds import PRICE_COLUMNS, priced_ticks, tick_series
 from tickloom.operators.series import Running, Series
-from tickloom.sources.folders import materialize
 
 
 def daily_performance(ticks: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.json_values import json_type
 from tickloom.functions.numbers import approximate_percentiles, is_positive, positive_part
 from tickloom.functions.times import HOUR, seconds_between, window_start
 from tickloom.operators.documents import with_members
-from tickloom.operators.events import event_kind, union_all, with_listing
+from tickloom.operators.events import event_kind, with_listing
 from tickloom.operators.feeds import identified
+from tickloom.operators.frames import union_all
 from tickloom.operators.series import Running, Series
 from tickloom.schemas import KIND_FIELDS, TICK
-from tickloom.sources.folders import materialize
 
 CLEAN = "clean"
 # Ticks that agree in all of these are the same tick.

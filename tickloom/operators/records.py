@@ -35,7 +35,7 @@ def check_indicator_records(posts: DataFrame) -> DataFrame:
         return read(name)
 
     def missing(name: str) -> Column:
-        return F.col(name).isNull() & ~(is_object() & of_key(name, is_mistyped))
+        return F.col(name).isNull() & ~of_key(name, is_mistyped)
 
     def mistyped(name: str) -> Column:
         return of_key(name, is_mistyped) | (F.col(name) % 1 != 0 if name in INTEGER_FIELDS else False)

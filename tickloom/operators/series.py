@@ -90,12 +90,10 @@ class Series:
             raise ValueError("a lag needs cuts that are rows of the series itself")
         sampled, names = rows if shaped_like is None else shaped_like, [*keys, *order]
         slice_size = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
-        if keys:
-            cuts = Cuts.by_size(sampled, names, slice_size)
-        else:
-            # Without keys only the slices spread the rows over tasks, so there are always several.
-            row_count = sampled.count()
-            cuts = Cuts.into_parts(sampled, names, row_count, max(2, row_count // slice_size))
+        cuts = Cuts.by_size(sampled, names, slice_size)
+        if not keys and not cuts:
+            # Without keys only the slices spread the rows over tasks, so even a small table is cut.
+            cuts = Cuts.into_parts(sampled, names, sampled.count(), 2)
         return cls(cuts.number(rows), tuple(keys), tuple(order), cuts)._with_lags(lag or {})
 
     @classmethod

@@ -12,8 +12,18 @@ from tickloom.functions.times import FIVE_MINUTES
 from tickloom.operators.asof import asof_join
 from tickloom.operators.documents import field, with_document
 from tickloom.operators.feeds import PRICE_COLUMNS, identified, scored_news, usable_ticks
-from tickloom.operators.indicators import KNOWN_EMA, WINDOW_KEY, window_indicators
-from tickloom.schemas import KIND_FIELDS, NEWS, ORDER, TICK, VALUATION, WINDOW_SIGNALS, column_names, field_types
+from tickloom.operators.indicators import KNOWN_EMA, window_indicators
+from tickloom.schemas import (
+    KIND_FIELDS,
+    NEWS,
+    ORDER,
+    TICK,
+    VALUATION,
+    WINDOW_KEY,
+    WINDOW_SIGNALS,
+    column_names,
+    field_types,
+)
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.execution import cached, together
 from tickloom.operators import sketches
 from tickloom.operators.events import drop_accepted_bodies, split_by_error
 from tickloom.operators.records import check_cache_writes, last_writes
 from tickloom.schemas import REJECTS
 from tickloom.sources.archive import daily_loads, read_table
-from tickloom.sources.folders import cached, scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, MergeTable, by_hash
 
 

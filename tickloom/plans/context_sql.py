@@ -1,15 +1,6 @@
 """DuckDB SQL for the results of ``context``."""
 
-from tickloom.plans.common_sql import (
-    CLOSES,
-    IS_IDENTIFIED,
-    NEWS,
-    PRICES,
-    just_before,
-    later_return,
-    latest,
-    window_of,
-)
+from tickloom.plans.common_sql import CLOSES, IS_IDENTIFIED, NEWS, PRICES, just_before, later_return, latest, window_of
 
 _ORDERS = f"""placed as (
     select distinct *, {window_of("ts")} as window_start from book_orders

@@ -5,16 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import cached, materialize, materialized, together
 from tickloom.functions.indicators import DEFAULT_PERIOD
 from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, utc_date, window_start
 from tickloom.operators import indicators, revisions
 from tickloom.operators.events import price_records
 from tickloom.operators.feeds import PRICE_COLUMNS, usable_ticks
-from tickloom.operators.indicators import WINDOW_KEY
-from tickloom.schemas import INDICATORS, column_names
+from tickloom.schemas import INDICATORS, WINDOW_KEY, column_names
 from tickloom.sources.archive import daily_loads, read_table
 from tickloom.sources.delivery import Outlet
-from tickloom.sources.folders import cached, materialize, materialized, scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, MergeTable, by_date
 
 

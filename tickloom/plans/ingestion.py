@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import cached, together
 from tickloom.operators import events
 from tickloom.schemas import ARRIVAL, EVENT_FIELDS, FEED_TABLES, MACRO, REJECTS, TABLES
 from tickloom.sources.archive import WHOLE_ARCHIVE, daily_loads, read_distinct, read_feeds, read_table, read_tables
-from tickloom.sources.folders import cached, scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, by_date
 from tickloom.sources.topics import FolderTopic, KafkaTopic
 

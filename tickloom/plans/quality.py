@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import together
 from tickloom.operators import outliers, quality, sketches
-from tickloom.operators.events import check_events, union_all
+from tickloom.operators.events import check_events
+from tickloom.operators.frames import union_all
 from tickloom.schemas import FEED_TABLES, TABLES
 from tickloom.sources.archive import WHOLE_ARCHIVE, read_distinct, read_table, read_tables
-from tickloom.sources.folders import scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, by_date
 
 

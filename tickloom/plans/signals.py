@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import cached, together
 from tickloom.functions.rules import EXACT_RULES, SignalRules
 from tickloom.operators import records, signals
-from tickloom.operators.events import check_signal_inputs, drop_accepted_bodies, split_by_error, union_all
+from tickloom.operators.events import check_signal_inputs, drop_accepted_bodies, split_by_error
+from tickloom.operators.frames import union_all
 from tickloom.operators.history import latest_signals
 from tickloom.operators.signals import DEFAULT_STRATEGY, Strategy
 from tickloom.schemas import (
@@ -26,7 +28,7 @@ from tickloom.schemas import (
 )
 from tickloom.sources.archive import WHOLE_ARCHIVE, read_table, read_tables
 from tickloom.sources.delivery import Outlet, Sender
-from tickloom.sources.folders import cached, scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, MergeTable, by_date
 
 _INVALID_RECORDS = f"{POSTS}, missing_fields string, mistyped_fields string"
@@ -56,7 +58,8 @@ class SignalDesk:
     def apply(self, posts: DataFrame, load: str) -> None:
         """Decide one load of posted records."""
         decided = _checked_records(posts).withColumns({**self.rules.decision(), "stock": F.col("stock_symbol")})
-        with cached(decided.select(*dict.fromkeys(["valid", *self.log.columns, *self.quarantine.columns]))) as decided:
+        needed = sorted({"valid", *self.log.columns, *self.quarantine.columns})
+        with cached(decided.select(*needed)) as decided:
             made = decided.where("valid").select(*self.log.columns)
             together(
                 lambda: self.quarantine.append(decided.where(~F.col("valid")), load),

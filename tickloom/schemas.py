@@ -30,6 +30,9 @@ FEED_TABLES = {
     MACRO: "macro_readings",
 }
 
+# Identifies a row in every table of bars or of indicators per window.
+WINDOW_KEY = ["stock_symbol", "window_start"]
+
 # Set by the receiver on every row. The row with the greatest seq is the last to arrive.
 ARRIVAL = "seq bigint, received_at timestamp"
 POSTS = f"{ARRIVAL}, body string"

@@ -15,9 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import cached
 from tickloom.functions.times import utc_date
 from tickloom.schemas import column_names
-from tickloom.sources.folders import FILE_OPTIONS, cached, find, literally
+from tickloom.sources.folders import FILE_OPTIONS, find, literally
 
 _LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _ANY_NUMBER = "?" * 10

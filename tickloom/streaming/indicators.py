@@ -9,9 +9,9 @@ from tickloom.functions.indicators import DEFAULT_PERIOD
 from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES
 from tickloom.operators.events import price_records
 from tickloom.operators.feeds import last_rows, usable_ticks
-from tickloom.operators.indicators import WINDOW_KEY, moving_average, tick_emas
+from tickloom.operators.indicators import moving_average, tick_emas
 from tickloom.plans.indicators import IndicatorStore
-from tickloom.schemas import INDICATORS
+from tickloom.schemas import INDICATORS, WINDOW_KEY
 from tickloom.sources.archive import read_table
 from tickloom.sources.delivery import Outlet, Sender
 from tickloom.sources.folders import scratch_folder

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import cached
 from tickloom.functions.numbers import is_finite, is_positive
 from tickloom.functions.rules import EXACT_RULES
 from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, MINUTE, instant, interval, shift, window_start
@@ -14,7 +15,7 @@ from tickloom.operators.feeds import identified
 from tickloom.operators.orders import side_quantities
 from tickloom.schemas import NEWS, TICK
 from tickloom.sources.archive import read_table, read_tables
-from tickloom.sources.folders import cached, scratch_folder
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.job import ClosedWindowJob, watermarked, without_copies
 from tickloom.streaming.replay import replay

@@ -5,13 +5,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import together
 from tickloom.operators.history import action_changes, latest_signals
 from tickloom.operators.records import invalid_signals, valid_signals
 from tickloom.operators.subscribers import deliveries
 from tickloom.schemas import INVALID_SIGNALS, SIGNALS
 from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.delivery import Outlet, Sender
-from tickloom.sources.folders import scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, MergeTable
 from tickloom.streaming.job import StatefulJob, StreamJob
 from tickloom.streaming.replay import replay

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.events import union_all
+from tickloom.operators.frames import union_all
 from tickloom.operators.slicing import SLICE, Cuts
 from tickloom.sources.landing import END_OF_INPUT, Landing
 from tickloom.streaming.job import StreamJob

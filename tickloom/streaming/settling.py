@@ -11,9 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import cached
 from tickloom.functions.times import ALLOWED_DELAY, instant, micros, on_time, too_early, too_late
-from tickloom.operators.events import union_all
-from tickloom.sources.folders import cached
+from tickloom.operators.frames import union_all
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import MergeTable
 from tickloom.streaming.job import StreamJob

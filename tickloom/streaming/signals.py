@@ -6,17 +6,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import cached, together
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import ALLOWED_DELAY, HOUR, shift, too_early, too_late, window_start
-from tickloom.operators.events import check_signal_inputs, drop_accepted_bodies, split_by_error, union_all
+from tickloom.operators.events import check_signal_inputs, drop_accepted_bodies, split_by_error
 from tickloom.operators.feeds import PRICE_COLUMNS, identified, last_rows
+from tickloom.operators.frames import union_all
 from tickloom.operators.history import with_recent_stats
 from tickloom.operators.indicators import KNOWN_EMA
 from tickloom.operators.signals import DEFAULT_STRATEGY, Strategy
 from tickloom.plans.history import SignalStates
 from tickloom.schemas import NEWS, REJECTS, TICK, WINDOW_SIGNALS, column_names, declare
 from tickloom.sources.archive import last_arrival, read_tables
-from tickloom.sources.folders import cached, scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import AppendTable, by_date, dated_from
 from tickloom.streaming.replay import replay

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.execution import together
 from tickloom.functions.times import FIVE_MINUTES, HOUR, shift
 from tickloom.operators.history import STAT_COUNTS, combine_stats, sliding_stats, with_recent_stats
 from tickloom.operators.records import invalid_signals, valid_signals
 from tickloom.plans.history import SignalStates
 from tickloom.schemas import INVALID_SIGNALS, SIGNALS
 from tickloom.sources.archive import read_table
-from tickloom.sources.folders import scratch_folder, together
+from tickloom.sources.folders import scratch_folder
 from tickloom.sources.tables import AppendTable, MergeTable, by_date, dated_from
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.replay import replay

@@ -1,6 +1,9 @@
 """Streaming jobs emit while they run, and neither lose nor repeat rows when they are stopped in mid-batch."""
 
 import json
+import time
+from itertools import pairwise
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,15 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, frame, run_sql, signal, stopping, tick, values
 from tickloom.functions.times import MINUTE, on_time
+from tickloom.operators.history import signal_counts
 from tickloom.operators.signals import Strategy, trading_signals
 from tickloom.schemas import TABLES
 from tickloom.sources.archive import read_table, read_tables
-from tickloom.sources.landing import END_OF_INPUT, Landing
+from tickloom.sources.landing import END_OF_INPUT, Landing, read_event_lines
 from tickloom.streaming import results_sql
 from tickloom.streaming.indicators import LiveEma, LiveIndicators, LiveMovingAverage
 from tickloom.streaming.ingestion import EventPublisher, TickDeduplicator
 from tickloom.streaming.monitors import OrderBursts, StaleAlerts
-from tickloom.streaming.notification import ChangeAlerts, Notifier
+from tickloom.streaming.notification import ChangeAlerts, Notifier, SnapshotPublisher
 from tickloom.streaming.replay import replay
 from tickloom.streaming.signals import LivePipeline, LiveSignals
 from tickloom.streaming.statistics import SignalAggregator
@@ -179,6 +183,42 @@ def test_indicators_follow_the_published_topic_and_outlive_a_failed_delivery(spa
     assert values(job.outlet.dead_letters(), "stock_symbol") == ["B"]
 
 
+def test_bare_json_lines_are_taken_in_alike_in_batch_and_on_a_stream(spark, tmp_path):
+    valuation = {"data_type": "market_data", "stock_symbol": "A", "timestamp": 1, "market_cap": 1, "pe_ratio": 1}
+    (tmp_path / "lines" / "north").mkdir(parents=True)
+    # The second line is broken on purpose.
+    (tmp_path / "lines" / "north" / "events.txt").write_text(json.dumps({"seq": 7, **valuation}) + "\n{oops\n")
+    job = EventPublisher(frame(spark, "listed_symbols", [{"stock_symbol": "A"}]), str(tmp_path / "out"))
+    job.catch_up(read_event_lines(spark.readStream, str(tmp_path / "lines")))
+    assert values(job.ingestion.audit_log.read(), "seq", "sender", "kind") == [(7, "north", "market_data")]
+    in_batch = read_event_lines(spark.read, str(tmp_path / "lines"))
+    assert values(job.ingestion.answers(), "seq") == values(in_batch, "seq")
+
+
+def test_snapshots_are_whole_and_a_second_apart(spark, tmp_path):
+    job, published = SnapshotPublisher(spark, str(tmp_path)), []
+    landing = Landing(spark, str(tmp_path / "in"), TABLES["signal_posts"])
+    for row in (signal(1, "A", "BUY", 9), signal(2, "B", "SELL", 9), signal(3, "A", "HOLD", 0)):
+        landing.put(frame(spark, "signal_posts", [row]).coalesce(1))
+
+    def publish(rows, load):
+        published.append((time.monotonic(), values(rows, "stock", "action")))
+
+    with mock.patch.object(job.table, "replace", publish):
+        job.catch_up(landing.stream(files_per_batch=1))
+    times, snapshots = zip(*published)
+    assert snapshots == ([("A", "BUY")], [("A", "BUY"), ("B", "SELL")], [("A", "HOLD"), ("B", "SELL")])
+    assert all(later - earlier > 0.99 for earlier, later in pairwise(times))
+
+
+def test_counters_also_run_as_a_plain_streaming_aggregation(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path / "in"), TABLES["signal_posts"])
+    landing.put(frame(spark, "signal_posts", [signal(1, "A", "BUY"), signal(2, "A", "BUY"), signal(3, "B", "HOLD")]))
+    writer = signal_counts(landing.stream()).writeStream.outputMode("complete").trigger(availableNow=True)
+    writer.start(format="memory", queryName="counters", checkpointLocation=str(tmp_path / "at")).awaitTermination()
+    assert values(spark.table("counters"), "stock", "buy_count", "sell_count") == [("A", 2, 0), ("B", 0, 0)]
+
+
 def test_subscribers_are_served_although_the_aggregator_refuses(spark, tmp_path):
     def refuse_sells(message):
         if json.loads(message)["action"] == "SELL":

@@ -32,7 +32,8 @@ def asof_join(
     matter for the cuts, and is computed only once. Set ``copies`` if the same row may be in ``right`` many
     times; copies are then folded before the shuffle.
     """
-    match = F.struct(F.col("ts").alias("_ts"), *(F.col(source).alias(name) for name, source in values.items()))
+    carried = values if max_age is None else {**values, "_ts": "ts"}
+    match = F.struct(*(F.col(source).alias(name) for name, source in carried.items()))
     offers = right.select(
         *keys, F.col("ts").alias("_at"), F.lit(False).alias("_asks"), F.col("seq").alias("_id"), match.alias("_match")
     )

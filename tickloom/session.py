@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One load or micro-batch generates more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

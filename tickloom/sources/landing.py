@@ -2,8 +2,9 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import instant
@@ -18,6 +19,22 @@ def is_heartbeat() -> Column:
     return F.col("seq").isNull()
 
 
+def read_event_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Requests from text files with a bare JSON event per line. Pass ``spark.read`` or ``spark.readStream``.
+
+    No receiver has stamped these, so ``received_at`` is the file's modification time, ``sender`` the name of its
+    folder, and ``seq`` the event's own key of that name. Without one it is a hash of file and line, which breaks
+    ties the same way in every run, though not by arrival.
+    """
+    stated = F.get_json_object("value", "$.seq").try_cast("bigint")
+    return reader.text(literally(path), recursiveFileLookup=True).select(
+        F.coalesce(stated, F.xxhash64("_metadata.file_path", "value")).alias("seq"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("sender"),
+        F.col("value").alias("body"),
+    )
+
+
 class Landing:
     """A folder of Parquet or JSON-lines files with a declared schema, in subfolders or not."""
 

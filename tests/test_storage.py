@@ -54,6 +54,16 @@ def test_an_upsert_rewrites_only_the_dates_it_touches(spark, tmp_path):
     assert "_b_" in obsolete and obsolete.endswith("event_date=2024-01-02")
 
 
+def test_the_newest_of_many_versions_is_read_past_a_failed_one(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "id bigint")
+    for version in range(12):
+        table.replace(spark.range(version, version + 1, numPartitions=1), f"load-{99 - version}")
+    with pytest.raises(Exception, match="lost"):
+        table.replace(spark.range(1).select(F.raise_error("lost").cast("bigint").alias("id")), "failing")
+    assert values(table.read(), "id") == [11]
+    assert len(table.obsolete_folders()) == 11
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark).startswith(shared.rstrip("/"))

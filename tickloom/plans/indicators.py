@@ -23,7 +23,7 @@ class IndicatorStore:
 
     A late tick may fall between any two others, so the closes are stored too. A load reads back only the
     dates that it touches and their neighbours, and rewrites only those on which a window has changed, so its
-    cost does not grow with the length of the history.
+    cost hardly grows with the length of the history.
     """
 
     def __init__(

@@ -20,7 +20,7 @@ FILE_OPTIONS = {
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -29,10 +29,15 @@ def literally(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def find_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in a folder that match a glob pattern, last name first, fetched from the JVM only as needed."""
+    file_system, path = _locate(spark, f"{literally(folder)}/{pattern}")
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or ()))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a glob pattern, sorted, on any file system that Spark can read."""
-    file_system, path = _locate(spark, f"{literally(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return sorted(find_backwards(spark, folder, pattern))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -8,7 +8,7 @@ A table has one writer at a time and any number of readers.
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.execution import cached
 from tickloom.functions.times import utc_date
 from tickloom.schemas import column_names
-from tickloom.sources.folders import FILE_OPTIONS, find, literally
+from tickloom.sources.folders import FILE_OPTIONS, find, find_backwards, literally
 
 _LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _ANY_NUMBER = "?" * 10
@@ -71,6 +71,15 @@ class _Table:
             raise ValueError(f"a load's name may hold letters, digits, '_', '.' and '-', unlike {load!r}")
         return bool(self._commits(load))
 
+    def _attempts(self) -> Iterator[str]:
+        """Every attempt's folder, complete or not, newest first."""
+        return find_backwards(self.spark, self.path, "commit=*")
+
+    def _partition_folders(self, commit: str) -> dict[str, str]:
+        if not self.partitioning:
+            return {"": commit}
+        return {path.rpartition("=")[2]: path for path in find(self.spark, commit, f"{self.partitioning.name}=*")}
+
     def _commits(self, load: str = "*") -> list[str]:
         markers = find(self.spark, self.path, f"commit={_ANY_NUMBER}_{load}_{_ANY_ATTEMPT}/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
@@ -78,8 +87,8 @@ class _Table:
     def _write(self, rows: DataFrame, load: str) -> None:
         if self.has(load):
             return
-        commits = self._commits()
-        number = int(commits[-1].rpartition("commit=")[2][: len(_ANY_NUMBER)]) + 1 if commits else 0
+        newest = next(self._attempts(), None)
+        number = int(newest.rpartition("commit=")[2][: len(_ANY_NUMBER)]) + 1 if newest else 0
         if self.partitioning:
             name, _, value = self.partitioning
             writer = rows.select(*self.columns, value.alias(name)).write.partitionBy(name)
@@ -110,8 +119,7 @@ class AppendTable(_Table):
 
     def partitions(self, load: str) -> list[str]:
         """The values of the partition column that a load has rows for, from the folder names alone."""
-        folders = [find(self.spark, commit, f"{self.partitioning.name}=*") for commit in self._commits(load)]
-        return [path.rpartition("=")[2] for paths in folders for path in paths]
+        return [partition for commit in self._commits(load) for partition in self._partition_folders(commit)]
 
     def read_latest(self, keys: Sequence[str], condition: Column) -> DataFrame:
         """For each key, its row in the last load that had one which meets the condition."""
@@ -122,11 +130,16 @@ class AppendTable(_Table):
 class MergeTable(_Table):
     """A table in which each load replaces the partitions that it touches, or all of an unpartitioned one."""
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
-        current = dict(self._versions())
-        wanted = current.keys() if partitions is None else current.keys() & set(map(str, partitions))
-        return self._scan([current[partition] for partition in sorted(wanted)]).select(*self.columns)
+        wanted = partitions if self.partitioning else [""]
+        current: dict[str, str] = {}
+        for partition, folder in self._versions():
+            if wanted is None or partition in wanted:
+                current.setdefault(partition, folder)
+            if wanted is not None and current.keys() >= set(wanted):
+                break
+        return self._scan(list(current.values())).select(*self.columns)
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make the rows the new content of their partitions, unless this load is already stored."""
@@ -142,7 +155,7 @@ class MergeTable(_Table):
         name, _, partition = self.partitioning
         with ExitStack() as caches:
             touched = []
-            if self._commits():
+            if any(self._attempts()):
                 caches.enter_context(cached(rows, fill=False))
                 touched = [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]
             merged = combine(self.read(touched), rows.select(*self.columns))
@@ -161,15 +174,12 @@ class MergeTable(_Table):
 
         It must leave the ``_SUCCESS`` files, by which repeated loads are recognized.
         """
-        versions = self._versions()
-        current = set(dict(versions).values())
+        versions = list(self._versions())
+        current = set(dict(reversed(versions)).values())
         return [folder for _, folder in versions if folder not in current]
 
-    def _versions(self) -> list[tuple[str, str]]:
-        """Each complete folder with its partition value, oldest first."""
-        commits = self._commits()
-        if not self.partitioning:
-            return [("", commit) for commit in commits]
-        complete = set(commits)
-        folders = find(self.spark, self.path, f"commit=*/{self.partitioning.name}=*")
-        return [(path.rpartition("=")[2], path) for path in folders if path.rpartition("/")[0] in complete]
+    def _versions(self) -> Iterator[tuple[str, str]]:
+        """Each complete folder with its partition value, newest first, so that a load rarely looks far back."""
+        for attempt in self._attempts():
+            if find(self.spark, attempt, "_SUCCESS"):
+                yield from self._partition_folders(attempt).items()

@@ -23,7 +23,8 @@ _LATEST = "stock string, seq bigint, action string, reason string, ts timestamp"
 class Notifier(StreamJob):
     """Sends every valid signal to the subscribers connected when it arrives, and to the aggregator.
 
-    A refusal by the aggregator becomes a dead letter and stops nothing.
+    A refusal by the aggregator becomes a dead letter and stops nothing. ``sessions`` is queried for every batch, so
+    a database table shows new connections at once; of a folder, Spark sees only the files that it first listed.
     """
 
     def __init__(self, sessions: DataFrame, output: str, aggregator: Sender | None = None):

@@ -113,6 +113,12 @@ def test_four_distinct_points_make_four_clusters(spark, partitions):
     assert values(clustered, "cluster_id", order="id") == [0] * 20 + [1, 2, 3]
 
 
+def test_fewer_symbols_than_clusters_each_get_their_own(spark, tmp_path):
+    ticks = [tick(n, "AB"[n % 2], n, 1.0 + n % 2 * n) for n in range(40)] + [tick(99, "THIN", 0, 1.0)]
+    typed = cluster_symbols(spark, write_archive(tmp_path, ticks=ticks))
+    assert values(typed, "stock_symbol", "cluster_id") == [("A", 0), ("B", 1)]
+
+
 def assert_strongest_factor(returns):
     matrix = table(returns).pivot(index="window_start", columns="stock_symbol", values="bar_return")
     matrix = matrix.loc[:, matrix.abs().sum() > 0]

@@ -16,7 +16,7 @@ _LEAST_SPREAD = 1e-12
 
 
 def cluster(
-    points: DataFrame, key: Sequence[str], features: Sequence[str], k: int, starts: int = 1, tolerance: float = 0.0
+    points: DataFrame, key: Sequence[str], features: Sequence[str], k: int, starts: int = 1, tolerance: float = 1e-9
 ) -> tuple[DataFrame, list[tuple[float, ...]]]:
     """Add a ``cluster_id`` to the points, which ``key`` identifies, and give the standardized centres.
 
@@ -34,8 +34,10 @@ def cluster(
     vectors = points.withColumn("features", array_to_vector(F.array(*scaled)))
     # The random start is drawn by position, so the rows are put into a fixed arrangement first.
     arranged = vectors.repartition(math.ceil(count / _ROWS_PER_TASK), *key).sortWithinPartitions(*key)
+    # The block solver, which Spark may pick by itself, fails on fewer than k distinct points.
+    kmeans = KMeans(k=k, initSteps=4, tol=tolerance, maxIter=300, solver="row")
     with cached(arranged.select("features")) as training:
-        fits = [KMeans(k=k, seed=seed, initSteps=4, tol=tolerance, maxIter=300).fit(training) for seed in range(starts)]
+        fits = [kmeans.fit(training, {kmeans.seed: seed}) for seed in range(starts)]
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))
     centres = [tuple(map(float, centre)) for centre in best.clusterCenters()]
     ordered = sorted(centres)

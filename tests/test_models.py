@@ -175,12 +175,13 @@ def test_tuning_equals_running_the_strategies_one_by_one(spark, odd_archive):
         assert reported == pytest.approx([len(gains), (gains > 0).mean(), gains.sum()])
 
 
-def test_planted_regimes_are_recovered(spark):
+@pytest.mark.parametrize("trend", [1.5, 20])
+def test_planted_regimes_are_recovered(spark, trend):
     chance, rows, planted = random.Random(4), [], {}
     for symbol, scale in (("QUIET", 1e-4), ("JUMPY", 1e-2)):
         for n in range(360):
             regime = ("calm", "trending", "turbulent")[n // 40 % 3]
-            typical = {"calm": (-1) ** n, "trending": 1.5, "turbulent": 8 * (-1) ** n}[regime]
+            typical = {"calm": (-1) ** n, "trending": trend, "turbulent": 8 * (-1) ** n}[regime]
             move = scale * typical * chance.uniform(0.5, 1.5)
             rows.append({"stock_symbol": symbol, "window_start": at(300 * n), "bar_return": move})
             if n % 40 >= 8:

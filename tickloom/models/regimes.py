@@ -25,7 +25,8 @@ def label_regimes(returns: DataFrame, length: int = 8) -> DataFrame:
 
     Two measures are clustered across all stocks. ``agitation`` sets the mean absolute return against the stock's
     own median of it, so that a jumpy stock is not always turbulent. ``efficiency`` is the net move as a share of
-    the path travelled. The most agitated cluster is turbulent, and the less efficient of the other two is calm.
+    the path travelled. The most efficient cluster is trending, and the more agitated of the other two turbulent.
+    A price that has not moved at all is always calm.
     """
     recent, volatility = latest_bars(length), F.col("volatility")
     usual = F.median(volatility).over(Window.partitionBy("stock_symbol"))
@@ -44,10 +45,17 @@ def label_regimes(returns: DataFrame, length: int = 8) -> DataFrame:
         .withColumns(measures)
     )
     clustered, centres = cluster(bars, WINDOW_KEY, list(measures), k=3, tolerance=1e-2)
-    names = [TURBULENT] * 3
-    for number, name in zip(sorted(range(len(centres))[:2], key=lambda n: centres[n][1]), (CALM, TRENDING)):
-        names[number] = name
-    return clustered.select(*WINDOW_KEY, volatility, *measures, F.get(F.lit(names), "cluster_id").alias("regime"))
+    regime = F.when(volatility == 0, CALM).otherwise(F.get(F.lit(_names(centres)), "cluster_id"))
+    return clustered.select(*WINDOW_KEY, volatility, *measures, regime.alias("regime"))
+
+
+def _names(centres: list[tuple[float, ...]]) -> list[str]:
+    """The regime of each cluster, given the centres in order of agitation."""
+    names = [CALM, TURBULENT]
+    if len(centres) > len(names):
+        efficiencies = [efficiency for _, efficiency in centres]
+        names.insert(efficiencies.index(max(efficiencies)), TRENDING)
+    return names
 
 
 def regime_report(regimes: DataFrame, signals: DataFrame, ticks: DataFrame, minutes: int = 15) -> DataFrame:

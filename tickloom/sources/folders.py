@@ -29,6 +29,12 @@ def literally(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of the file system on which Spark finds it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def find_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths in a folder that match a glob pattern, last name first, fetched from the JVM only as needed."""
     file_system, path = _locate(spark, f"{literally(folder)}/{pattern}")

@@ -92,7 +92,7 @@ def exact_duplicates(
     routed = materialize(join_groups(digests, repeated, ["fingerprint"], "occurrences"))
     is_unique = F.col("occurrences").isNull()
     unique = routed.where(is_unique).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    suspects = materialize(join_documents(texts, routed.where(~is_unique).drop("text_sha256")))
+    suspects = materialize(join_documents(texts, routed.where(~is_unique).drop("text_sha256").distinct()))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     columns = ["doc_id", "keep_id", "group_size", kept, "text_sha256", "fingerprint"]
     return unique.select(columns).union(_verified(suspects, keep_largest).select(columns))

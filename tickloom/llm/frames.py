@@ -49,19 +49,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     return rows.join(hot, keys, "left_anti").join(groups, keys, "left").unionByName(rows.join(hot, keys))
 
 
-def part_of(member: str) -> Column:
-    """The part of its group that a member is dealt to, given the group's number of ``parts``."""
-    return F.pmod(F.xxhash64(member), F.col("parts")).cast("int").alias("part")
-
-
-def tiles(members: DataFrame) -> DataFrame:
-    """Send each member, which has its ``part`` of its group's ``parts``, to every tile (``low``, ``high``) of that part.
-
-    A tile holds one or two parts. Two members of a group meet in the tile that is named by their two parts, so a
-    group of any size can be compared with itself in tasks of bounded size, and no pairs are ever written.
-    """
-    return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("other")
-    )
+def bounded_sample(rows: DataFrame, key: str, count: int, size: int) -> DataFrame:
+    """Up to ``size`` of ``count`` rows, chosen by a hash of ``key`` and so the same in every run."""
+    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(count, 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)

@@ -1,22 +1,27 @@
 """The corpus operators with production settings, applied to the tables of a folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``embeddings`` (vec_id,
-embedding) and ``conversations`` (conv_id, turn, role, text), each as ``<table>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and ``embeddings``
+(vec_id, embedding), each as ``<table>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.embedding_dedup import similar_vectors
 from tickloom.llm.exact_dedup import exact_duplicates
 from tickloom.llm.frames import in_fold
+from tickloom.llm.jaccard_join import near_duplicates
 from tickloom.llm.language import identify_languages, train_language_model
+from tickloom.llm.masked_lm import score_documents, train_masked_model
 from tickloom.llm.mixing import cycled_weights, plan_mix
 from tickloom.llm.packing import cut_pieces, pack_pieces
+from tickloom.llm.quality import score_quality, train_quality_model
 from tickloom.llm.token_files import read_token_files, write_token_files
 from tickloom.sources.folders import scratch_folder
 
 SEQUENCE_TOKENS, PACKING_END_ID = 1024, 2
 FILE_END_ID = 0
+QUALITY_CUT = 0.3
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_COPIES = (3, 1, 2), 1.5, 2
 
 
@@ -63,3 +68,27 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     folder = output or scratch_folder(spark)
     write_token_files(read_corpus(spark, data_dir), folder, FILE_END_ID)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and name their classes."""
+    return near_duplicates(read_corpus(spark, data_dir)).drop("fingerprint")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of 0.9 or more, and name their components."""
+    return similar_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model that a fifth of the labels are held out from."""
+    documents, held_out = read_corpus(spark, data_dir), in_fold(5, 0)
+    weights = train_quality_model(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted")
+    return score_quality(documents, weights).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its pseudo-likelihood under a network trained on all of them."""
+    documents = read_corpus(spark, data_dir)
+    return score_documents(documents, train_masked_model(documents))

@@ -1,13 +1,15 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps grows with the
-logarithm of a component's size rather than with its diameter, and the number of edges never grows.
+logarithm of a component's size rather than with its diameter, and the number of edges never grows. A hub's
+edges never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
+from tickloom.operators.frames import join_groups
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,36 +17,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    while True:
+        nodes = materialize(_neighbourhoods(links))
+        # In a forest of stars, a node that points to a root has no other neighbour.
+        if nodes.where(F.col("least").isNotNull() & (F.col("degree") > 1)).isEmpty():
+            return links
+        links = materialize(_small_star(materialize(_large_star(links, nodes))))
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    # An aggregate to be joined back rather than a window, so that a hub's edges need not meet in one task.
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's ``degree``, and the ``least`` of its lesser neighbours if it has any."""
+    ends = links.select(F.explode(F.array("node", "root")).alias("end"), "root")
+    least = F.min(F.when(F.col("root") != F.col("end"), F.col("root")))
+    return ends.groupBy(F.col("end").alias("node")).agg(least.alias("least"), F.count("*").alias("degree"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     upward = links.select(F.col("root").alias("node"), F.col("node").alias("greater"))
-    return upward.join(_least_neighbours(links), "node", "left").select(
+    return join_groups(upward, nodes, ["node"], "degree").select(
         F.col("greater").alias("node"), F.coalesce("least", "node").alias("root")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
+    nodes = links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("degree"))
     return (
-        links.join(_least_neighbours(links), "node")
+        join_groups(links, nodes, ["node"], "degree")
         .select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root does so once and is no root itself."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "name"))
-    uses = ends.groupBy("name").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return uses.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
+SALTS = 64
+# The largest groups of a join, at most this many and each of over so many rows, are broadcast rather than shuffled.
+HOT_GROUPS, HOT_ROWS = 10_000, 100
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -20,3 +23,24 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Spark's own estimate misses rows that a generator adds, and is unknown for a table from a database.
     """
     return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup.hint("merge")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a ``seq`` to a narrow table, however many of them have one key.
+
+    The table is counted, and broadcast if it is small. If not, each key's rows are spread over ``SALTS`` tasks.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+    return rows.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(SALTS))).join(salted, [key, "_salt"], how).drop("_salt")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Left-join rows to the one row of their group, whose column ``size`` tells how many rows the group has.
+
+    Rows of the largest groups are not shuffled at all, and no other group holds over a ``HOT_GROUPS``-th of the rows.
+    """
+    keys = list(keys)
+    hot = F.broadcast(groups.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_GROUPS))
+    return rows.join(hot, keys, "left_anti").join(groups, keys, "left").unionByName(rows.join(hot, keys))

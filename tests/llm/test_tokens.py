@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, plain_tokenizer, prose, tokenizer_path
-from tests.support import records, values
+from tests.support import records
 from tickloom.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack_pieces
 from tickloom.llm.token_files import TokenFile, read_token_files, write_token_files
 from tickloom.llm.tokenizing import Encoder, share_tokenizer

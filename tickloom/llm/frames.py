@@ -1,15 +1,10 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.frames import broadcast_if_small
 
-# The largest groups of a join, at most this many and each of over so many rows, are broadcast rather than shuffled.
-HOT_GROUPS, HOT_ROWS = 10_000, 100
-
 
 def whole_text() -> Column:
     """The column ``text`` with null as empty, and U+FFFD for bytes that are not UTF-8."""
@@ -39,16 +34,6 @@ def join_documents(documents: DataFrame, facts: DataFrame, how: str = "inner") -
     return documents.join(facts, same, how).select("documents.*", *added)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Left-join rows to the one row of their group, whose column ``size`` tells how many rows the group has.
-
-    Rows of the largest groups are not shuffled at all, and no other group holds over a ``HOT_GROUPS``-th of the rows.
-    """
-    keys = list(keys)
-    hot = F.broadcast(groups.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_GROUPS))
-    return rows.join(hot, keys, "left_anti").join(groups, keys, "left").unionByName(rows.join(hot, keys))
-
-
 def bounded_sample(rows: DataFrame, key: str, count: int, size: int) -> DataFrame:
     """Up to ``size`` of ``count`` rows, chosen by a hash of ``key`` and so the same in every run."""
     draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(count, 1)))

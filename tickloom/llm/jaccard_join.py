@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
 from tickloom.llm.arrays import binary_column, matrix, merge_labels, mix, owners, ranges, text_slices, whole_groups
-from tickloom.llm.frames import join_documents, join_groups, text_fingerprint, whole_text
+from tickloom.llm.frames import join_documents, text_fingerprint, whole_text
 from tickloom.llm.linking import TILE, Pairs, deal_parts, distinct_items, link_tiles, tiles, with_classes
 from tickloom.llm.words import Words, ngrams
 from tickloom.operators.components import connected_components
-from tickloom.operators.frames import broadcast_if_small
+from tickloom.operators.frames import broadcast_if_small, join_groups
 
 TOKENS, SKETCH_BITS = 128, 256
 # Buckets are split this many levels at a time, and this many times at most. What is still large then is tiled.

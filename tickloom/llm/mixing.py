@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.llm.frames import join_documents, text_fingerprint
+from tickloom.llm.frames import text_fingerprint
 from tickloom.operators.frames import BROADCAST_ROWS, broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"

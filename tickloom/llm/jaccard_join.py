@@ -113,7 +113,7 @@ def _signatures(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _split(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Follow each set from its ``groups`` down ``LEVELS`` levels, to one row per bucket that it reaches.
+    """Follow each set from its ``buckets`` down ``LEVELS`` levels, to one row per bucket that it reaches.
 
     A bucket's name decides which tokens it samples, 1 / threshold on average, so that a pair at the threshold is
     expected to stay together in one child. A set can therefore find its way without seeing the others.
@@ -122,23 +122,24 @@ def _split(members: DataFrame, join: JaccardJoin) -> DataFrame:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in filter(len, batches):
             tokens = matrix(rows["tokens"], np.uint16)
-            row = pc.list_parent_indices(rows["groups"]).to_numpy()
-            buckets = rows["groups"].flatten().to_numpy().view(np.uint64)
+            row = pc.list_parent_indices(rows["buckets"]).to_numpy()
+            buckets = rows["buckets"].flatten().to_numpy().view(np.uint64)
             for _ in range(LEVELS):
                 children = (1 / join.threshold + mix(~buckets) / 2.0**64).astype(np.int64)
                 samples = mix(np.repeat(mix(buckets), children) ^ ranges(np.ones_like(children), children).view("u8"))
                 row = np.repeat(row, children)
                 buckets = mix(samples + tokens[row, (samples % TOKENS).astype(np.int64)])
-            yield rows.select(["id", *_SKETCH]).take(row).add_column(0, "group", pa.array(buckets.view(np.int64)))
+            yield rows.select(["id", *_SKETCH]).take(row).add_column(0, "bucket", pa.array(buckets.view(np.int64)))
 
-    return members.select("groups", "id", "tokens", *_SKETCH).mapInArrow(descend, f"group long, id long, {_SKETCH_SCHEMA}")
+    members = members.select("buckets", "id", "tokens", *_SKETCH)
+    return members.mapInArrow(descend, f"bucket long, id long, {_SKETCH_SCHEMA}")
 
 
 def _brute_force(members: DataFrame, limit: int) -> DataFrame:
-    """Edges that connect, within each ``group``, the members whose sketches differ in at most ``limit`` bits."""
+    """Edges that connect, within each ``bucket``, the members whose sketches differ in at most ``limit`` bits."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_groups(batches, ["group"]):
+        for rows, bounds in whole_groups(batches, ["bucket"]):
             ids, sketches = rows["id"].to_numpy(), [rows[name].to_numpy().view(np.uint64) for name in _SKETCH]
             labels = left = np.arange(len(rows))
             ends = bounds[1:][owners(bounds)]
@@ -150,28 +151,29 @@ def _brute_force(members: DataFrame, limit: int) -> DataFrame:
                 labels = merge_labels(labels, near, near + gap)
             yield pa.record_batch({"id": ids, "root": ids[labels]}).filter(ids != ids[labels])
 
-    return members.repartition("group").sortWithinPartitions("group", "id").mapInArrow(connect, "id long, root long")
+    return members.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(connect, "id long, root long")
 
 
 def _candidate_edges(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Edges that connect each pair of sets which share a final bucket and have similar sketches."""
     limit = join.sketch_distance()
-    crowded, small = sets.withColumn("groups", F.lit(list(range(join.runs()))).cast("array<long>")), None
+    crowded, small = sets.withColumn("buckets", F.lit(list(range(join.runs()))).cast("array<long>")), None
     for _ in range(SPLITS):
         members = _split(crowded, join)
-        large = materialize(members.groupBy("group").count().where(F.col("count") > join.bucket_size).select("group"))
-        settled = members.join(broadcast_if_small(large), "group", "left_anti")
+        large = materialize(members.groupBy("bucket").count().where(F.col("count") > join.bucket_size).select("bucket"))
+        settled = members.join(broadcast_if_small(large), "bucket", "left_anti")
         small = settled if small is None else small.union(settled)
         if large.isEmpty():
             return _brute_force(small, limit)
-        members = materialize(members.join(broadcast_if_small(large), "group"))
-        crowded = members.groupBy("id").agg(F.collect_set("group").alias("groups")).join(sets, "id")
+        members = materialize(members.join(broadcast_if_small(large), "bucket"))
+        crowded = members.groupBy("id").agg(F.collect_set("bucket").alias("buckets")).join(sets, "id")
 
     # A bucket that splitting does not shrink is mostly near copies. Those near its first member need no more proof.
-    pivots = members.groupBy("group").agg(F.min(F.struct("id", *_SKETCH)).alias("pivot"), F.count("*").alias("size"))
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("id", *_SKETCH)).alias("pivot"), F.count("*").alias("size"))
     distance = sum(F.bit_count(F.col(name).bitwiseXOR(F.col("pivot")[name])) for name in _SKETCH)
-    members = materialize(join_groups(members, pivots, ["group"], "size").withColumn("core", distance <= limit))
-    tiled = tiles(deal_parts(members, F.lit(1 / join.bucket_size))).withColumn("group", F.xxhash64(*TILE))
+    members = materialize(join_groups(members, pivots, ["bucket"], "size").withColumn("core", distance <= limit))
+    parts = deal_parts(members.withColumnRenamed("bucket", "group"), F.lit(1 / join.bucket_size))
+    tiled = tiles(parts).withColumn("bucket", F.xxhash64(*TILE))
     edges = _brute_force(small.union(tiled.select(small.columns)), limit)
     return edges.union(members.where("core").select("id", "pivot.id"))
 

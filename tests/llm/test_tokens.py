@@ -38,7 +38,7 @@ def test_encoding_distinct_words_once_changes_no_id(spark, name):
 @pytest.mark.parametrize(("end_id", "bits"), [(0, 16), (70_000, 17)])
 def test_odd_rows_come_back_from_token_files_in_order(spark, tmp_path, end_id, bits):
     folder = tmp_path / "odd [name] 100%"
-    write_token_files(odd_documents(spark), str(folder), end_id, file_tokens=1000)
+    write_token_files(odd_documents(spark), str(folder), end_id, file_tokens=10)
     rows = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1]))
     expected = encoded([text for _, text, *_ in rows], end_id)
     stored = records(read_token_files(spark, str(folder)).orderBy("start"))

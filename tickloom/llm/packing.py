@@ -66,8 +66,11 @@ def _tightest_pair(stock: np.ndarray, room: int, shortest: int) -> list[int]:
     return [int(larger[best]), int(smaller[best])]
 
 
-def _fill_bin(stock: np.ndarray, capacity: int, shortest: int) -> Counter:
-    """Take the longest piece that fits until none does, then trade the smallest for two that fit more tightly."""
+def _fill_bin(stock: np.ndarray, capacity: int, shortest: int) -> tuple[Counter, int]:
+    """Take the longest piece that fits until none does, then trade the smallest for two that fit more tightly.
+
+    Gives the bin's lengths, and for how many bins in a row the stock leads to the same choices.
+    """
     stock, room, taken = stock.copy(), capacity, []
     while len(fitting := np.flatnonzero(stock[: room + 1])):
         taken.append(int(fitting[-1]))
@@ -77,7 +80,9 @@ def _fill_bin(stock: np.ndarray, capacity: int, shortest: int) -> Counter:
         pair = _tightest_pair(stock, room + taken[-1], shortest)
         if sum(pair) > taken[-1]:
             taken[-1:] = pair
-    return Counter(taken)
+            np.subtract.at(stock, pair, 1)
+    content = Counter(taken)
+    return content, 1 + int(min(stock[length] // count for length, count in content.items()))
 
 
 def best_two_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
@@ -87,17 +92,17 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Coun
     over a sixth of the capacity. Neither rule always wins: both are planned, and the one with fewer bins is taken.
     """
 
-    def plan(shortest: int) -> Iterator[tuple[Counter, int]]:
-        stock = np.zeros(capacity + 1, np.int64)
+    def plan(shortest: int) -> Counter:
+        stock, kinds = np.zeros(capacity + 1, np.int64), Counter()
         stock[list(histogram)] = list(histogram.values())
         while stock.any():
-            content = _fill_bin(stock, capacity, shortest)
-            bins = int(min(stock[length] // count for length, count in content.items()))
+            content, bins = _fill_bin(stock, capacity, shortest)
             stock[list(content)] -= bins * np.array(list(content.values()))
-            yield content, bins
+            kinds[tuple(content.elements())] += bins
+        return kinds
 
-    plans = [list(plan(shortest)) for shortest in (1, capacity // 6 + 1)]
-    return min(plans, key=lambda planned: sum(bins for _, bins in planned))
+    best = min(plan(1), plan(capacity // 6 + 1), key=Counter.total)
+    return [(Counter(lengths), bins) for lengths, bins in best.items()]
 
 
 def _slots(plan: list[tuple[Counter, int]]) -> pa.Table:

@@ -13,6 +13,9 @@ from tickloom.sources.folders import SHARED_FOLDER
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "2",
+        "spark.driver.memory": "3g",
+        # The plans of a thousand finished queries would otherwise fill the heap.
+        "spark.sql.ui.retainedExecutions": "10",
         # Far from UTC and off the hour, so that any result which depends on the time zone fails its test.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         # Small enough for every series to run across Arrow batches.

@@ -110,6 +110,10 @@ class _Market:
         return {"received_at": row["received_at"], "sender": sender, "body": body, "payload": payload or None}
 
 
+def _a_week_later(row: dict) -> dict:
+    return {**row, "seq": 2 * row["seq"], "received_at": at(_LAST_ARRIVAL + 6 * 86_400)}
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every table, in no particular order."""
     market = _Market(seed)
@@ -137,4 +141,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     ]
     for rows in tables.values():
         market.random.shuffle(rows)
+    tables["tick_history"] = [_a_week_later(row) if row["seq"] % 5 == 0 else row for row in tables["ticks"]]
     return tables

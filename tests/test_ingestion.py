@@ -105,6 +105,16 @@ def test_indicator_records_list_their_missing_and_mistyped_fields(spark):
     assert found == [(not (missing or mistyped), missing, mistyped) for _, missing, mistyped in cases]
 
 
+def test_counts_keep_every_digit_or_are_mistyped(spark):
+    big = 2**53 + 1
+    cases = {f"{big}": big, f'"{big}"': big, f"{big}.0": big, '"5e2"': 500, "1e3": 1000, f"{2**63 - 1}": 2**63 - 1}
+    cases |= dict.fromkeys(["1e30", f"{2**63}", "4503599627370497.5", "1e-30", '"1,000"', "true"])
+    record = json.dumps({**without(A_TICK, "volume"), "moving_avg": 1, "ema": 1, "rsi": 1})
+    posts = frame(spark, POSTS, [{"seq": n, "body": f'{record[:-1]}, "volume": {text}}}'} for n, text in enumerate(cases)])
+    found = values(check_indicator_records(posts), "volume", "mistyped_fields", order="seq")
+    assert found == [(volume, "" if volume else "volume") for volume in cases.values()]
+
+
 def test_replayed_messages_parse_back_to_the_archived_rows(spark, odd_archive):
     published = records(replay_feeds_to_topic(spark, odd_archive))
     messages = {(row["kind"], row["seq"]): row for row in published}

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tickloom.plans import backtests, context, indicators, ingestion, quality, signals
+from tickloom.operators.quality import grade_ticks
+from tickloom.plans import backtests, cache, context, history, indicators, ingestion, quality, signals
+from tickloom.sources.archive import read_tables
 
 
 @pytest.fixture
@@ -45,3 +47,17 @@ def test_joins_in_time_form_no_pairs_and_window_only_within_slices(plan_of, job)
     plan = plan_of(job)
     assert not re.search("CartesianProduct|NestedLoop", plan)
     assert all("_slice" in line for line in re.findall(r"Window \[.*", plan))
+
+
+def test_runs_are_numbered_from_their_stored_starts(plan_of):
+    assert "signal_posts" not in plan_of(history.signal_runs)
+
+
+def test_only_the_candidates_among_parsed_cache_keys_are_counted(plan_of):
+    plan = plan_of(cache.approx_hot_cache_keys)
+    assert "from_json" not in plan and re.search(r"partial_count.*\n.*Filter xxhash64\(cache_key", plan)
+
+
+def test_resends_meet_their_original_under_a_salt(plan_of):
+    plan = plan_of(lambda spark, archive: grade_ticks(*read_tables(spark, archive, "ticks", "listed_symbols")))
+    assert re.search(r"Join \[stock_symbol.*volume#\w+, salt#", plan)

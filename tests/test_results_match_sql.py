@@ -25,12 +25,14 @@ from tickloom.plans import (
     performance_sql,
     quality,
     quality_sql,
+    retention,
+    retention_sql,
     signals,
     signals_sql,
 )
+from tickloom.streaming import chains, monitors, notification, results_sql, statistics
 from tickloom.streaming import indicators as live_indicators
 from tickloom.streaming import ingestion as live_ingestion
-from tickloom.streaming import monitors, notification, results_sql, statistics
 from tickloom.streaming import signals as live_signals
 
 JOBS = {
@@ -116,6 +118,9 @@ JOBS = {
     monitors.stream_sliding_sentiment: results_sql.SLIDING_SENTIMENT,
     monitors.stream_stale_alerts: results_sql.STALE_ALERTS,
     monitors.stream_news_volume: results_sql.NEWS_VOLUME,
+    chains.stream_feed_to_subscribers: results_sql.RECEIVED_SIGNALS,
+    chains.stream_decide_and_notify: results_sql.POST_OUTCOMES,
+    retention.tick_retention: retention_sql.RETAINED_TICKS,
     periods.fit_ema_period: periods_sql.BEST_EMA_PERIODS,
 }
 

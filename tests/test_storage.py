@@ -7,17 +7,20 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, at, event, frame, signal, stopping, tick, values
+from tests.support import Stopped, assert_same_rows, at, event, frame, signal, stopping, tick, values, write_archive
 from tickloom.plans.cache import Cache
 from tickloom.plans.context import ValuationHistory
-from tickloom.plans.history import SignalStates
+from tickloom.plans.history import SignalStates, signal_state_merge
 from tickloom.plans.indicators import IndicatorStore
+from tickloom.plans.retention import TickStore
 from tickloom.plans.signals import SignalDesk, forward_signals
 from tickloom.schemas import POSTS
 from tickloom.sources.archive import read_table
 from tickloom.sources.delivery import HttpSender, Outlet
 from tickloom.sources.folders import SHARED_FOLDER, scratch_folder
+from tickloom.sources.loads import ArchiveChanged
 from tickloom.sources.tables import AppendTable, MergeTable, by_date
+from tickloom.streaming.notification import stream_signal_changes
 
 DAY = 86_400
 SCHEMA = "seq bigint, stock_symbol string, ts timestamp, closing_price double"
@@ -28,7 +31,7 @@ def ticks(spark, *rows):
 
 
 def written_dates(folder, load):
-    return sorted(path.name.removeprefix("event_date=") for path in folder.glob(f"*_{load}_*/event_date=*"))
+    return sorted(path.name.removeprefix("event_date=") for path in folder.glob(f"load={load}/*/event_date=*"))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
@@ -51,7 +54,7 @@ def test_an_upsert_rewrites_only_the_dates_it_touches(spark, tmp_path):
     assert values(table.read(), "seq", "closing_price") == [(1, 1.0), (2, 20.0), (3, 3.0), (4, 4.0)]
     assert written_dates(tmp_path, "a") == ["2024-01-02"]
     (obsolete,) = table.obsolete_folders()
-    assert "_b_" in obsolete and obsolete.endswith("event_date=2024-01-02")
+    assert "load=b/" in obsolete and obsolete.endswith("event_date=2024-01-02")
 
 
 def test_the_newest_of_many_versions_is_read_past_a_failed_one(spark, tmp_path):
@@ -61,7 +64,16 @@ def test_the_newest_of_many_versions_is_read_past_a_failed_one(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         table.replace(spark.range(1).select(F.raise_error("lost").cast("bigint").alias("id")), "failing")
     assert values(table.read(), "id") == [11]
-    assert len(table.obsolete_folders()) == 11
+    assert len(table.obsolete_folders()) == 10
+
+
+def test_a_writer_removes_only_the_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+    MergeTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), "earlier_run")
+    table = MergeTable(spark, str(tmp_path), "id bigint", grace_loads=1)
+    for name in "abcda":
+        table.replace(spark.range(ord(name), ord(name) + 1), name)
+    assert values(table.read(), "id") == [ord("d")]
+    assert [folder.split("/")[-2] for folder in table.obsolete_folders()] == ["load=c", "load=earlier_run"]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -79,8 +91,9 @@ def test_a_late_tick_revises_its_window_and_the_next_however_far(spark, tmp_path
     store = IndicatorStore(spark, str(tmp_path))
     store.apply(ticks(spark, (1, "A", 0, 100.0), (2, "A", 2 * DAY, 115.0), (3, "A", 3 * DAY, 130.0)), "first")
     late = ticks(spark, (4, "A", 10, 145.0))
-    with stopping(store.windows, "upsert"), pytest.raises(Stopped):
-        store.apply(late, "late")
+    for table, step in ((store.windows, "append"), (store.latest, "merge")):
+        with stopping(table, step), pytest.raises(Stopped):
+            store.apply(late, "late")
     for _ in range(2):
         store.apply(late, "late")
     assert values(store.read(), "tick_count", "rsi", "ema", order="window_start") == [
@@ -107,6 +120,60 @@ def test_late_readings_split_and_join_versions(spark, tmp_path):
     assert load("correction", (4, 1, 1.0)) == whole
 
 
+def test_a_reading_from_1970_leaves_unrelated_dates_untouched(spark, tmp_path):
+    history = ValuationHistory(spark, str(tmp_path))
+    history.apply(frame(spark, "fundamentals", [event(n, "A", n * DAY, market_cap=n) for n in range(6)]), "first")
+    stray = [event(7, "A", -at(0).timestamp(), market_cap=9), event(8, "A", 6 * DAY, market_cap=6)]
+    history.apply(frame(spark, "fundamentals", stray), "stray")
+    assert written_dates(tmp_path / "versions", "stray") == ["1970-01-01", "2024-01-06", "2024-01-07"]
+    assert values(history.read(), "valid_to", order="valid_from") == [*(at(n * DAY) for n in range(7)), None]
+
+
+@pytest.mark.parametrize("job", [signal_state_merge, forward_signals])
+def test_a_grown_archive_adds_its_new_rows_and_an_altered_one_is_refused(spark, tmp_path, job):
+    def run(name, *signals):
+        return job(spark, write_archive(tmp_path / name, signal_posts=signals), str(tmp_path / "output"))
+
+    first, second, third = signal(10, "A", "BUY", 600), signal(20, "A", "SELL", 601), signal(30, "B", "BUY", DAY)
+    run("small", first)
+    for _ in range(2):
+        assert_same_rows(run("grown", first, second, third), job(spark, str(tmp_path / "grown")))
+    with pytest.raises(ArchiveChanged):
+        run("altered", first, signal(15, "A", "BUY", 600), second, third)
+
+
+def test_a_replay_refuses_a_grown_archive(spark, tmp_path):
+    signals, output = [signal(1, "A", "BUY"), signal(2, "A", "BUY")], str(tmp_path / "output")
+    stream_signal_changes(spark, write_archive(tmp_path / "small", signal_posts=signals[:1]), output)
+    with pytest.raises(ArchiveChanged):
+        stream_signal_changes(spark, write_archive(tmp_path / "grown", signal_posts=signals), output)
+
+
+def test_aged_and_late_ticks_join_their_summary_once(spark, tmp_path):
+    def load(day, *rows):
+        store.apply(frame(spark, "ticks", rows), at(day * DAY).date())
+
+    def shelves():
+        return sorted(path.name.partition("=")[2] for path in tmp_path.glob("ticks/*/*/tier_and_date=*"))
+
+    store = TickStore(spark, str(tmp_path), keep_days=2)
+    opening = [tick(1, "A", 10, 4.0, volume=5), tick(2, "A", 20, 2.0, volume=-1)]
+    load(0, *opening)
+    load(2, tick(4, "A", 2 * DAY, 7.0))
+    late = tick(5, "A", 5, 9.0, delay=3 * DAY, volume=1)
+    with stopping(store.table, "replace"), pytest.raises(Stopped):
+        load(3, late)
+    for _ in range(2):
+        load(3, late)
+        load(0, *opening, tick(3, "A", 20, 1.0))
+    assert values(store.read(), *store.read().columns) == [
+        ("summary", "A", at(0), 3, 4, 9.0, 1.0, 1.0, 9.0, 4.0, 6),
+        ("tick", "A", at(2 * DAY), 4, 1, 7.0, 7.0, 7.0, 7.0, 7.0, 0),
+    ]
+    assert shelves() == ["summary_2024-01-01", "tick_2024-01-03"]
+    assert list(tmp_path.glob("ticks/load=2024-01-03/*/tier_and_date=tick_2024-01-03"))
+
+
 def test_signal_loads_may_come_in_any_order_and_twice(spark, tmp_path):
     loads = {"a": [signal(1, "A", "BUY"), signal(2, "B", "SELL")], "b": [signal(3, "A", "HOLD")]}
     states = SignalStates(spark, str(tmp_path))
@@ -156,10 +223,18 @@ def test_forwarding_again_adds_no_rows(spark, odd_archive, tmp_path):
     assert values(forward_signals(spark, odd_archive, str(tmp_path)), "seq", "outcome") == first
 
 
-def test_the_http_sender_posts_json_with_a_timeout():
+def test_the_http_sender_posts_json_over_one_connection_with_a_timeout():
     # A made-up address; no request leaves the process.
-    with mock.patch("urllib.request.urlopen") as urlopen:
-        HttpSender("http://receiver.invalid/signals", timeout_seconds=3)('{"stock": "Ö"}')
-    (request,), options = urlopen.call_args
-    assert (request.get_method(), request.data, options) == ("POST", '{"stock": "Ö"}'.encode(), {"timeout": 3})
-    assert request.get_header("Content-type") == "application/json"
+    send = HttpSender("http://receiver.invalid:81/signals?to=all", timeout_seconds=3)
+    with mock.patch("http.client.HTTPConnection") as connect:
+        answers = [mock.Mock(status=200), mock.Mock(status=503), TimeoutError, mock.Mock(status=204)]
+        connect.return_value.getresponse.side_effect = answers
+        send("{}")
+        for error in (ConnectionError, TimeoutError):
+            with pytest.raises(error):
+                send("{}")
+        send('{"stock": "Ö"}')
+    connect.assert_called_once_with("receiver.invalid:81", timeout=3)
+    connect.return_value.close.assert_called_once()
+    expected = "POST", "/signals?to=all", '{"stock": "Ö"}'.encode(), {"Content-Type": "application/json"}
+    connect.return_value.request.assert_called_with(*expected)

@@ -9,46 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.feeder import Feeder
 from tests.support import assert_same_rows, at, event, frame, run_sql, signal, stopping, tick, values
 from tickloom.functions.times import MINUTE, on_time
 from tickloom.operators.history import signal_counts
 from tickloom.operators.signals import Strategy, trading_signals
-from tickloom.schemas import TABLES
+from tickloom.schemas import NEWS, TABLES, TICK
 from tickloom.sources.archive import read_table, read_tables
-from tickloom.sources.landing import END_OF_INPUT, Landing, read_event_lines
+from tickloom.sources.landing import Landing, read_event_lines
 from tickloom.streaming import results_sql
 from tickloom.streaming.indicators import LiveEma, LiveIndicators, LiveMovingAverage
 from tickloom.streaming.ingestion import EventPublisher, TickDeduplicator
-from tickloom.streaming.monitors import OrderBursts, StaleAlerts
+from tickloom.streaming.monitors import NewsVolume, OrderBursts, SlidingSentiment, StaleAlerts
 from tickloom.streaming.notification import ChangeAlerts, Notifier, SnapshotPublisher
 from tickloom.streaming.replay import replay
+from tickloom.streaming.settling import OUT_OF_ORDER
 from tickloom.streaming.signals import LivePipeline, LiveSignals
-from tickloom.streaming.statistics import SignalAggregator
-
-
-class Feeder:
-    """Lands rows for a job and lets it catch up, each time from its checkpoint."""
-
-    def __init__(self, job, *tables, file_format="parquet"):
-        self.job = job
-        self.landings = {
-            name: Landing(job.spark, f"{job.output}/in/{name}", TABLES[name], file_format) for name in tables
-        }
-
-    def send(self, *batches):
-        for (name, landing), rows in zip(self.landings.items(), batches):
-            landing.put(frame(self.job.spark, name, rows))
-        self.job.catch_up(*(landing.stream() for landing in self.landings.values()))
-
-    def send_but_stop_at(self, table, method, *batches):
-        with stopping(table, method), pytest.raises(StreamingQueryException):
-            self.send(*batches)
-        self.send()
-
-    def tell_time(self, epoch_micros=END_OF_INPUT):
-        for landing in self.landings.values():
-            landing.put(landing.heartbeat(epoch_micros))
-        self.send()
+from tickloom.streaming.statistics import SignalAggregator, SlidingSignalStats
 
 
 def test_a_signal_is_emitted_once_when_its_window_closes(spark, tmp_path):
@@ -79,6 +56,61 @@ def test_signals_do_not_depend_on_how_batches_fall(spark, odd_archive, tmp_path,
     assert_same_rows(signals, run_sql(results_sql.LIVE_SIGNALS, odd_archive))
 
 
+@pytest.mark.parametrize("kind", [LiveSignals, NewsVolume])
+def test_a_feed_without_news_holds_no_replay_up(spark, tmp_path, kind):
+    job, sizes = kind(spark, str(tmp_path)), []
+    feeds = {TICK: frame(spark, "ticks", [tick(n, "A", 60 * n, 1.0) for n in range(300)]), NEWS: frame(spark, "news_scores", [])}
+
+    def store(batch, load):
+        kind.store(job, batch, load)
+        sizes.append((job.held.read().count(), job.result().count()))
+
+    with mock.patch.object(job, "store", store):
+        replay(job, *map(feeds.get, job.feeds), batches=3)
+    assert len(sizes) == 3 and all(held <= 8 for held, _ in sizes)
+    assert kind is NewsVolume or 0 < sizes[0][1] < sizes[1][1] < sizes[2][1] == 60
+
+
+def test_an_idle_feed_is_not_waited_for_and_what_it_missed_is_quarantined(spark, tmp_path):
+    job = LiveSignals(spark, str(tmp_path), idle_after=MINUTE)
+    feeder = Feeder(job, "ticks", "news_scores")
+    feeder.send([tick(1, "A", 0, 1.0), tick(2, "A", 480, 1.0)])
+    assert values(job.result(), "window_start") == [at(0)]
+    feeder.send([tick(3, "A", 299, 2.0)], [event(4, "A", 10, sentiment_score=0.9)])
+    dropped = values(job.quarantine.read(), "seq", "error", "body")
+    assert [(seq, error) for seq, error, _ in dropped] == [(3, OUT_OF_ORDER), (4, OUT_OF_ORDER)]
+    assert json.loads(dropped[0][2])["closing_price"] == 2
+
+
+def test_news_volume_is_appended_when_the_minute_is_over_and_survives_a_stop(spark, tmp_path):
+    job = NewsVolume(spark, str(tmp_path))
+    feeder = Feeder(job, "news_scores", "ticks")
+    ticks = [tick(1, "A", 0, 1.0, volume=2), tick(2, "A", 60, 1.0, volume=30), tick(3, "A", 200, 1.0, volume=400)]
+    feeder.send_but_stop_at(job.held, "replace", [event(1, "A", 0), event(2, "A", 190)], ticks)
+    assert values(job.result(), "seq", "tick_count", "volume") == [(1, 1, 2)]
+    feeder.tell_time()
+    assert values(job.result(), "seq", "tick_count", "volume") == [(1, 1, 2), (2, 1, 400)]
+
+
+def test_sliding_sentiment_is_appended_as_windows_close_and_survives_a_stop(spark, tmp_path):
+    job = SlidingSentiment(spark, str(tmp_path), length=10 * MINUTE)
+    news = [(0, 1.0, 0.75), (300, -1.0, 0.25), (850, 0.0, 1.0)]
+    rows = [event(n, "A", time, sentiment_score=s, sentiment_magnitude=m) for n, (time, s, m) in enumerate(news)]
+    Feeder(job, "news_scores").send_but_stop_at(job.table, "append", rows)
+    assert values(job.result(), "window_start", "news_count", "weighted_score") == [(at(-300), 1, 1), (at(0), 2, 0.5)]
+
+
+def test_sliding_statistics_are_current_after_each_batch_and_survive_a_stop(spark, tmp_path):
+    job = SlidingSignalStats(spark, str(tmp_path), length=10 * MINUTE)
+    feeder, columns = Feeder(job, "signal_posts"), ("window_start", "total_signals", "buy_signals", "latest_reason")
+    feeder.send([signal(1, "A", "BUY", 300)])
+    assert values(job.result(), *columns) == [(at(0), 1, 1, "r1"), (at(300), 1, 1, "r1")]
+    with stopping(job.windows, "append", afterwards=True), pytest.raises(StreamingQueryException):
+        feeder.send([signal(2, "A", "SELL", 0)])
+    feeder.send()
+    assert values(job.result(), *columns) == [(at(-300), 1, 0, "r2"), (at(0), 2, 1, "r2"), (at(300), 1, 1, "r1")]
+
+
 def test_a_stopped_replay_goes_on_and_a_finished_one_adds_nothing(spark, odd_archive, tmp_path):
     posts, job = read_table(spark, odd_archive, "signal_posts"), SignalAggregator(spark, str(tmp_path))
     with stopping(job.states, "apply"), pytest.raises(StreamingQueryException):
@@ -141,6 +173,7 @@ def test_a_burst_spans_batches_and_ends_after_more_than_the_gap(spark, tmp_path)
     feeder.send([event(3, "A", 60, delay=120), event(4, "A", 120.000001, delay=60), event(5, "B", 1000)])
     bursts = values(job.result().where("stock_symbol = 'A'"), "first_ts", "order_count")
     assert bursts == [(at(0), 2), (at(120.000001), 1)]
+    assert all(spark.conf.get(name) != value for name, value in job.settings.items())
 
 
 def test_resends_are_dropped_even_if_a_stored_batch_runs_again(spark, tmp_path):
@@ -156,7 +189,7 @@ def test_a_late_tick_updates_its_moving_average(spark, tmp_path):
     job = LiveMovingAverage(spark, str(tmp_path))
     feeder = Feeder(job, "ticks")
     feeder.send([tick(1, "A", 0, 1.0), tick(2, "A", 900_000, 5.0)])
-    feeder.send_but_stop_at(job.table, "replace", [tick(3, "A", 1, 3.0, delay=900_000)])
+    feeder.send_but_stop_at(job.table, "append", [tick(3, "A", 1, 3.0, delay=900_000)])
     assert values(job.result(), "window_start", "moving_average") == [(at(0), 2.0), (at(900_000), 5.0)]
 
 
@@ -186,13 +219,14 @@ def test_indicators_follow_the_published_topic_and_outlive_a_failed_delivery(spa
 def test_bare_json_lines_are_taken_in_alike_in_batch_and_on_a_stream(spark, tmp_path):
     valuation = {"data_type": "market_data", "stock_symbol": "A", "timestamp": 1, "market_cap": 1, "pe_ratio": 1}
     (tmp_path / "lines" / "north").mkdir(parents=True)
-    # The second line is broken on purpose.
-    (tmp_path / "lines" / "north" / "events.txt").write_text(json.dumps({"seq": 7, **valuation}) + "\n{oops\n")
+    # The second line is broken on purpose, and both are sent twice.
+    (tmp_path / "lines" / "north" / "events.txt").write_text(2 * (json.dumps({"seq": 7, **valuation}) + "\n{oops\n"))
     job = EventPublisher(frame(spark, "listed_symbols", [{"stock_symbol": "A"}]), str(tmp_path / "out"))
     job.catch_up(read_event_lines(spark.readStream, str(tmp_path / "lines")))
-    assert values(job.ingestion.audit_log.read(), "seq", "sender", "kind") == [(7, "north", "market_data")]
-    in_batch = read_event_lines(spark.read, str(tmp_path / "lines"))
-    assert values(job.ingestion.answers(), "seq") == values(in_batch, "seq")
+    assert values(job.ingestion.audit_log.read(), "sender", "kind") == 2 * [("north", "market_data")]
+    assert 7 in values(job.ingestion.audit_log.read(), "seq")
+    in_batch = values(read_event_lines(spark.read, str(tmp_path / "lines")), "seq")
+    assert values(job.ingestion.answers(), "seq") == in_batch and len(set(in_batch)) == 4
 
 
 def test_snapshots_are_whole_and_a_second_apart(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one on an archive folder."""
+"""The command line: list the jobs, run one on an archive folder, or follow a landing folder."""
 
 import argparse
 import importlib
@@ -6,13 +6,19 @@ import inspect
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import models, plans, streaming
+from tickloom.schemas import TABLES
 from tickloom.session import build_session
+from tickloom.sources.archive import read_tables
+from tickloom.sources.delivery import HttpSender
+from tickloom.sources.landing import Landing, read_event_lines
+from tickloom.streaming.chains import FeedToSubscribers
 
 Job = Callable[..., DataFrame]
 
@@ -68,9 +74,25 @@ def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
     return values
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = find_jobs()
+def follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the whole system running on a landing folder, until it is interrupted or one of its queries ends."""
+    lookups = read_tables(spark, options.data_dir, "listed_symbols", "subscriber_sessions")
+    job = FeedToSubscribers(*lookups, options.output, sender=HttpSender(options.post_to) if options.post_to else None)
+    if options.bare_events:
+        requests = read_event_lines(spark.readStream, options.landing)
+    else:
+        requests = Landing(spark, options.landing, TABLES["feed_requests"], "json").stream()
+    queries = job.start_both(requests, processingTime=f"{options.every} seconds")
+    try:
+        with suppress(KeyboardInterrupt):
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Market feeds to trading signals, on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
@@ -79,13 +101,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("data_dir", help="the archive folder")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's parameters; durations in seconds")
     run.add_argument("--save", metavar="FOLDER", help="write the result as Parquet into this new folder")
-    run.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-    options = parser.parse_args(argv)
+    live = commands.add_parser("follow", help="turn requests into delivered signals as they land, until stopped")
+    live.add_argument("landing", help="the folder into which files of requests are dropped, as JSON lines")
+    live.add_argument("data_dir", help="the archive folder with listed_symbols and subscriber_sessions")
+    live.add_argument("output", help="the folder for the topic, tables and checkpoints; give it again to resume")
+    live.add_argument("--bare-events", action="store_true", help="the lines are events, not stamped requests")
+    live.add_argument("--every", type=int, default=10, metavar="SECONDS", help="how often to look for new files")
+    live.add_argument("--post-to", metavar="URL", help="post each message there, besides filing it in the outbox")
+    for command in (run, live):
+        command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    return parser
+
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    jobs = find_jobs()
+    parser = _parser(jobs)
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "follow":
+        follow(build_session(options.master), options)
+        return
     try:
         arguments = job_arguments(jobs[options.job], options.settings)
     except ValueError as error:

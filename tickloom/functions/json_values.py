@@ -12,6 +12,9 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Holds every bigint, and a fraction beside it.
+EXACT_NUMBER = "decimal(38, 18)"
+
 # JSON types by the first letters of the Spark types that variants report.
 _JSON_TYPES = "VOI:null,BOO:boolean,BIG:number,DEC:number,DOU:number,STR:string,ARR:array,OBJ:object"
 _NUMERIC_TEXT = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
@@ -29,15 +32,19 @@ def fits_type(value: Column, spark_type: Column, numeric_strings: bool = False)
     """Whether a variant has the JSON type for 'string', 'bigint' or 'double'; null for any other name.
 
     A bigint must be written as an integer that fits 64 bits. With ``numeric_strings``, decimal strings and
-    'NaN' pass as doubles.
+    'NaN' pass as doubles, and a bigint may be written in any way that leaves it whole, such as 5.0 or "5e0".
     """
     kind = F.schema_of_variant(value)
-    is_number = json_type(value) == "number"
+    is_number, is_whole = json_type(value) == "number", kind == "BIGINT"
     if numeric_strings:
         is_number |= (kind == "STRING") & value.cast("string").rlike(_NUMERIC_TEXT)
+        exact = value.try_cast(EXACT_NUMBER)
+        # The decimal has every digit of a large number, and the double notices a fraction too small for the decimal.
+        fits = (exact.try_cast("bigint") == exact) & (value.try_cast("double") % 1 == 0)
+        is_whole = is_number & fits.eqNullSafe(True)
     return (
         F.when(spark_type == "string", kind == "STRING")
-        .when(spark_type == "bigint", kind == "BIGINT")
+        .when(spark_type == "bigint", is_whole)
         .when(spark_type == "double", is_number)
     )
 

@@ -17,8 +17,9 @@ from tickloom.functions.numbers import finite_or_null, is_positive, positive_par
 from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, interval, on_time
 from tickloom.operators.feeds import identified
 from tickloom.operators.frames import union_all
-from tickloom.sources.archive import WHOLE_ARCHIVE, last_day_start, read_tables
+from tickloom.sources.archive import last_day_start, read_tables
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.loads import WHOLE_ARCHIVE, require_unchanged
 from tickloom.sources.tables import MergeTable
 from tickloom.streaming.job import ClosedWindowJob, watermarked, without_copies
 from tickloom.streaming.replay import replay
@@ -139,5 +140,6 @@ def unusual_activity_scores(spark: SparkSession, data_dir: str, output: str | No
     is_past = F.col("ts") < last_day_start(feeds[0])
     history = window_activity(*(identified(feed).where(is_past & on_time()) for feed in feeds))
     profiles = MergeTable(spark, f"{output}/profiles", PROFILES)
+    require_unchanged(profiles.path, *feeds)
     profiles.replace(learn_profiles(history), WHOLE_ARCHIVE)
     return replay(ActivityMonitor(profiles.read(), output), *(feed.where(~is_past) for feed in feeds))

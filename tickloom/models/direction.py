@@ -11,8 +11,9 @@ from tickloom.operators.bars import along_bars, bar_key, latest_bars, with_retur
 from tickloom.operators.feeds import priced_ticks, scored_news
 from tickloom.operators.indicators import join_indicators, window_indicators
 from tickloom.schemas import WINDOW_KEY
-from tickloom.sources.archive import WHOLE_ARCHIVE, last_day_start, read_tables
+from tickloom.sources.archive import last_day_start, read_tables
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.loads import WHOLE_ARCHIVE, require_unchanged
 
 
 def _features() -> dict[str, Column]:
@@ -57,6 +58,7 @@ def predict_direction(spark: SparkSession, data_dir: str, output: str | None = N
     """Train on the days before the archive's last, store the model, and score the last day's bars with it."""
     ticks, news = read_tables(spark, data_dir, "ticks", "news_scores")
     path, cutoff = f"{output or scratch_folder(spark)}/model", last_day_start(ticks)
+    require_unchanged(path, ticks, news)
     examples = materialize(direction_examples(ticks, news))
     train_direction(examples, cutoff).save(spark, path, WHOLE_ARCHIVE)
     held_out = examples.where((F.col("window_start") >= cutoff) & F.col("went_up").isNotNull())

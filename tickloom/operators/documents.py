@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, column
-from tickloom.functions.json_values import fits_type
+from tickloom.functions.json_values import EXACT_NUMBER, fits_type
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -47,7 +47,8 @@ def is_mistyped(name: str) -> Column:
 def with_members(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
     """Add the text's top-level members as a map of variants; null unless it is one object by RFC 8259.
 
-    A repeated key stands for its last value, for which this sets ``spark.sql.variant.allowDuplicateKeys``.
+    A repeated key stands for its last value, for which this sets ``spark.sql.variant.allowDuplicateKeys``. Spark
+    reads that setting when the rows are computed, so it has to stay set for the rest of the session.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
@@ -63,8 +64,8 @@ def with_document(
     """Parse JSON text for ``is_object``, ``field``, ``has_key`` and ``is_mistyped`` to use.
 
     ``types`` gives each wanted key's type: 'string', 'bigint' or 'double'. With ``numeric_strings``, a double
-    may also come as a decimal string or as 'NaN'. Keys match exactly, and only standard JSON passes: no single
-    quotes, bare NaN or trailing text.
+    may also come as a decimal string or as 'NaN', and a bigint as any number or decimal string that is whole. Keys
+    match exactly, and only standard JSON passes: no single quotes, bare NaN or trailing text.
     """
     declared = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
     quick, doubted, members = F.col("_quick"), F.col("_doubted"), F.col("_members")
@@ -75,7 +76,9 @@ def with_document(
     def fits(key: Column, value: Column) -> Column:
         return fits_type(value, F.try_element_at(wanted, key), numeric_strings)
 
-    sound = F.to_variant_object(F.map_filter(members, fits)).try_cast(f"struct<{declared}>")
+    exactly = declared.replace("` bigint", f"` {EXACT_NUMBER}") if numeric_strings else declared
+    sound = F.to_variant_object(F.map_filter(members, fits)).try_cast(f"struct<{exactly}>")
+    sound = sound.try_cast(f"struct<{declared}>")
     unsound = F.map_filter(members, lambda key, value: ~fits(key, value) & ~F.is_variant_null(value))
     none = F.array().cast("array<string>")
     # In a clean text, a key without a value holds a literal null, so most texts need no list of their keys.

@@ -9,7 +9,7 @@ from tickloom.functions.json_values import encode
 from tickloom.functions.numbers import finite_or_null, is_finite
 from tickloom.functions.times import from_epoch_seconds, to_epoch_seconds
 from tickloom.operators.documents import field, has_key, is_object, with_document
-from tickloom.operators.frames import broadcast_if_small, union_all
+from tickloom.operators.frames import join_lookup, union_all
 from tickloom.schemas import (
     EVENT_FIELDS,
     EVENTS,
@@ -35,6 +35,8 @@ MISSING_FIELD = "Invalid data: missing {field} for {kind}"
 UNUSABLE_FIELD = "Unusable data: bad {field}"
 
 _ENVELOPE = ("timestamp", "data_type", "stock_symbol")
+# The number without which an event of each kind is of no use for signals.
+SIGNAL_INPUTS = {TICK: "closing_price", NEWS: "sentiment_score"}
 
 
 def event_kind(is_tagged: Column, tag: Column) -> Column:
@@ -62,7 +64,7 @@ def _first_missing_field() -> Column:
 def with_listing(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``listed``: whether the row's ``stock_symbol`` is in the list, which may repeat symbols."""
     listings = listed.select("stock_symbol", F.lit(True).alias("listed")).distinct()
-    return rows.join(broadcast_if_small(listings), "stock_symbol", "left").fillna(False, ["listed"])
+    return join_lookup(rows, listings, "stock_symbol", "left").fillna(False, ["listed"])
 
 
 def check_events(
@@ -122,11 +124,10 @@ def reject_unusable(events: DataFrame, needs: Mapping[str, str] | None = None) -
 
 def check_signal_inputs(requests: DataFrame, listed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """``check_events`` for jobs that make signals: ticks also need a close, and news a score."""
-    needs = {TICK: "closing_price", NEWS: "sentiment_score"}
-    return reject_unusable(check_events(requests, listed, fields or list(needs.values())), needs)
+    return reject_unusable(check_events(requests, listed, fields or list(SIGNAL_INPUTS.values())), SIGNAL_INPUTS)
 
 
-def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """Decode each topic message's UTF-8 ``payload`` into typed columns, without failing on bad ones.
 
     ``parsed`` tells whether it was a JSON object, and ``is_tick`` whether that had no ``data_type`` key.
@@ -134,6 +135,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     return with_document(messages, text, field_types(*_ENVELOPE, *fields)).select(
         "seq",
+        *keep,
         is_object().alias("parsed"),
         (is_object() & ~has_key("data_type")).alias("is_tick"),
         field("data_type").alias("data_type"),
@@ -142,6 +144,15 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     )
 
 
+def topic_signal_inputs(messages: DataFrame) -> DataFrame:
+    """What ``check_signal_inputs`` gives for requests, for the messages of the topic."""
+    kind = event_kind(~F.col("is_tick"), F.col("data_type"))
+    error = F.when(~F.col("parsed"), NOT_AN_OBJECT).when(F.col("stock_symbol").isNull(), BAD_SYMBOL)
+    added = {"kind": kind, "error": error.when(kind.isNull(), UNKNOWN_KIND), "body": F.col("payload").cast("string")}
+    events = parse_messages(messages, list(SIGNAL_INPUTS.values()), keep=["received_at", "payload"])
+    return reject_unusable(events.withColumns(added).drop("payload"), SIGNAL_INPUTS)
+
+
 def price_records(messages: DataFrame, ticks_only: bool = True) -> DataFrame:
     """The topic's records that have a symbol and a time, with their close.
 

@@ -4,6 +4,7 @@ Signals have ``seq``, ``stock``, ``action``, ``reason`` and ``ts``. "Latest" alw
 that is the greatest ``seq``, whatever its ``ts``. Only the exact actions BUY and SELL move a counter.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -134,7 +135,7 @@ def hourly_stats(signals: DataFrame, hours: int = 1) -> DataFrame:
     )
 
 
-def signal_history(signals: DataFrame) -> DataFrame:
+def signal_history(signals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every signal with its number in its stock's history, and the counters as they stood after it."""
     numbered = Series.of(signals, ["stock"], ["seq"]).with_running(
         entry_number=Running("sum", F.lit(1)),
@@ -142,7 +143,7 @@ def signal_history(signals: DataFrame) -> DataFrame:
         sell_count=Running("sum", _is(SELL).cast("int")),
     )
     return numbered.to_frame().select(
-        "seq", "stock", "entry_number", "action", "reason", "ts", "buy_count", "sell_count"
+        "seq", "stock", "entry_number", "action", "reason", "ts", "buy_count", "sell_count", *keep
     )
 
 
@@ -180,6 +181,7 @@ def signal_runs(signals: DataFrame) -> DataFrame:
         _in_arrival_order(signals)
         .with_running(remaining=Running("sum", F.lit(1), reverse=True))
         .where(_changes_action())
+        .stored()
         .with_running(
             following=Running("last", F.struct("remaining", "received_at"), reverse=True, inclusive=False),
             run_number=Running("sum", F.lit(1)),

@@ -21,6 +21,8 @@ from tickloom.schemas import KIND_FIELDS, TICK
 CLEAN = "clean"
 # Ticks that agree in all of these are the same tick.
 TICK_CONTENT = ("stock_symbol", "ts", *KIND_FIELDS[TICK])
+# As many as a bigint has bits to mark them in.
+SALTS = 64
 
 
 def reject_report(checked: DataFrame) -> DataFrame:
@@ -65,15 +67,20 @@ def grade_ticks(ticks: DataFrame, listed: DataFrame) -> DataFrame:
         .when((F.col("high") < F.greatest(*ends)) | (F.col("low") > F.least(*ends)), "range")
         .when(F.col("volume").isNull() | (F.col("volume") < 0), "volume")
     )
-    # Aggregated and joined back rather than windowed, so that the resends of one tick need not meet in a task.
+    # Aggregated and joined back with a salt, so that the resends of one tick do not meet in one task.
+    salt = F.pmod(F.hash("seq"), F.lit(SALTS))
+    salts_used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), salt))
     repeated = materialize(
         ticks.groupBy(*TICK_CONTENT)
-        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("sends"))
+        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("sends"), salts_used.alias("salts"))
         .where(F.col("sends") > 1)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .where(F.getbit("salts", "salt") == 1)
     )
     return (
         with_listing(ticks, listed)
-        .join(repeated, list(TICK_CONTENT), "left")
+        .withColumn("salt", salt)
+        .join(repeated, [*TICK_CONTENT, "salt"], "left")
         .withColumn("verdict", defect.when(F.col("seq") > F.col("first_seq"), "resend").otherwise(CLEAN))
         .withColumn("original_seq", F.when(F.col("verdict") == "resend", F.col("first_seq")))
         .select(*ticks.columns, "verdict", "original_seq")

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import quote_numbers
+from tickloom.functions.json_values import encode, quote_numbers
+from tickloom.functions.times import from_epoch_seconds
 from tickloom.operators.documents import field, has_key, is_mistyped, is_object, with_document
 from tickloom.operators.events import NOT_AN_OBJECT
-from tickloom.schemas import INTEGER_FIELDS, KIND_FIELDS, MACRO, NEWS, ORDER, TEXT_FIELDS, TICK, VALUATION
+from tickloom.schemas import KIND_FIELDS, MACRO, NEWS, ORDER, TICK, VALUATION, field_types
 
 # The fields of an indicator record, in the order in which problems are listed.
 REQUIRED_FIELDS = ("stock_symbol", *KIND_FIELDS[TICK], "timestamp", "moving_avg", "ema", "rsi")
@@ -16,6 +17,7 @@ OPTIONAL_FIELDS = (*KIND_FIELDS[VALUATION], *KIND_FIELDS[ORDER], *KIND_FIELDS[NE
 RECORD_FIELDS = REQUIRED_FIELDS + OPTIONAL_FIELDS
 
 SIGNAL_FIELDS = ("stock", "action", "reason", "ts")
+WIRE_SIGNAL_FIELDS = {"stock": "string", "action": "string", "reason": "string", "timestamp": "double"}
 
 # The answers to a cache write that is refused.
 MISSING_KEY_OR_VALUE = "Invalid data: missing key or value"
@@ -25,8 +27,8 @@ MISTYPED_KEY_OR_VALUE = "Invalid data: key and value must be strings or numbers"
 def check_indicator_records(posts: DataFrame) -> DataFrame:
     """Type the fields of each posted ``body``, and list those that are missing or cannot be typed.
 
-    Numbers may come as decimal strings or 'NaN', counts must be whole, and ``moving_average`` stands in for
-    an absent ``moving_avg``. Adds ``valid``, ``missing_fields``, ``mistyped_fields`` and the fields.
+    Numbers may come as decimal strings or 'NaN', counts must be whole and fit 64 bits, and ``moving_average``
+    stands in for an absent ``moving_avg``. Adds ``valid``, ``missing_fields``, ``mistyped_fields`` and the fields.
     """
 
     def of_key(name: str, read: Callable[[str], Column]) -> Column:
@@ -37,18 +39,14 @@ def check_indicator_records(posts: DataFrame) -> DataFrame:
     def missing(name: str) -> Column:
         return F.col(name).isNull() & ~of_key(name, is_mistyped)
 
-    def mistyped(name: str) -> Column:
-        return of_key(name, is_mistyped) | (F.col(name) % 1 != 0 if name in INTEGER_FIELDS else False)
-
     problems = {
         "missing_fields": F.concat_ws(",", *(F.when(missing(name), name) for name in REQUIRED_FIELDS)),
-        "mistyped_fields": F.concat_ws(",", *(F.when(mistyped(name), name) for name in RECORD_FIELDS)),
+        "mistyped_fields": F.concat_ws(",", *(F.when(of_key(name, is_mistyped), name) for name in RECORD_FIELDS)),
     }
-    types = {name: "string" if name in TEXT_FIELDS else "double" for name in (*RECORD_FIELDS, "moving_average")}
     return (
-        with_document(posts, "body", types, numeric_strings=True)
+        with_document(posts, "body", field_types(*RECORD_FIELDS, "moving_average"), numeric_strings=True)
         .withColumns({name: of_key(name, field) for name in RECORD_FIELDS})
-        .withColumns(problems | {name: F.col(name).try_cast("bigint") for name in INTEGER_FIELDS})
+        .withColumns(problems)
         .withColumn("valid", (F.col("missing_fields") == "") & (F.col("mistyped_fields") == ""))
         .select(*posts.columns, "valid", *problems, *RECORD_FIELDS)
     )
@@ -67,6 +65,29 @@ def invalid_signals(posts: DataFrame) -> DataFrame:
     return posts.withColumn("missing_fields", missing).where(F.col("missing_fields") != "")
 
 
+def wire_signal() -> Column:
+    """A signal as the JSON that notification and the aggregator take. ``timestamp`` is in epoch seconds."""
+    return encode(*WIRE_SIGNAL_FIELDS)
+
+
+def signal_time() -> Column:
+    """A wire signal's ``timestamp`` as an instant; null if it is not a plausible time."""
+    return from_epoch_seconds(F.col("timestamp"))
+
+
+def check_wire_signals(posts: DataFrame) -> DataFrame:
+    """Type the signal in each posted ``body``, in batch or on a stream. Adds ``valid``, ``bad_fields`` and the fields.
+
+    The texts take any string, and ``timestamp`` a number or a decimal string. A field that is absent, null or of
+    another type is null and bad. A body that is not a standard JSON object has no fields.
+    """
+    values = {name: field(name) for name in WIRE_SIGNAL_FIELDS} | {"timestamp": F.nanvl(field("timestamp"), F.lit(None))}
+    bad_fields = F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in values.items()))
+    added = {"valid": bad_fields == "", "bad_fields": bad_fields, **values}
+    parsed = with_document(posts, "body", WIRE_SIGNAL_FIELDS, numeric_strings=True)
+    return parsed.withColumns(added).select(*posts.drop(*added).columns, *added)
+
+
 def check_cache_writes(posts: DataFrame) -> DataFrame:
     """Read ``cache_key`` and ``cache_value`` from each posted ``body``, or say in ``error`` why not.
 

@@ -1,15 +1,19 @@
 """Revising stored results when late rows arrive, without going through the whole history again."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from operator import gt, lt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.indicators import one_step_ema, relative_strength_index
 from tickloom.functions.numbers import finite_or_null, positive_part
-from tickloom.functions.times import shift, window_start
+from tickloom.functions.times import shift, utc_date, window_start
 from tickloom.operators.bars import along_bars, bar_key
 from tickloom.operators.feeds import identified, tick_series
+from tickloom.operators.frames import union_all
 from tickloom.operators.indicators import price_change
 from tickloom.operators.series import Running, Series
 from tickloom.schemas import INDICATORS, KIND_FIELDS, VALUATION
@@ -46,19 +50,43 @@ def summarize_windows(ticks: DataFrame, window: timedelta) -> DataFrame:
     )
 
 
-def dates_around(days: DataFrame, known_days: DataFrame) -> list[str]:
-    """The dates of some symbols' days, and of each of these symbols' known days just before and after them."""
-    along_days = Window.partitionBy("stock_symbol").orderBy("event_date").rowsBetween(-1, 1)
-    wanted = (
-        days.withColumn("asked", F.lit(True))
-        .unionByName(known_days, allowMissingColumns=True)
-        .repartition("stock_symbol")
-        .groupBy("stock_symbol", "event_date")
-        .agg(F.max("asked").alias("asked"))
-        .select(F.col("event_date").cast("string").alias("day"), F.max("asked").over(along_days).alias("near"))
-        .where("near")
+def all_dates(dates: Column) -> Column:
+    """Arrays of dates as one, sorted and without repeats."""
+    return F.sort_array(F.array_distinct(F.flatten(dates)))
+
+
+def dates_around(days: DataFrame) -> list[str]:
+    """Each row's ``event_date``, and those among its sorted ``dates`` that come just before and after it."""
+    day = F.col("event_date")
+    before, after = (F.filter("dates", lambda other: compare(other, day)) for compare in (lt, gt))
+    wanted = days.select(F.explode(F.array_compact(F.array(F.array_max(before), day, F.array_min(after)))))
+    return [str(day) for (day,) in wanted.distinct().collect()]
+
+
+def latest_windows(latest: DataFrame, changed: DataFrame) -> DataFrame:
+    """Bring up to date a table of each symbol's last two windows. The last also has the ``dates`` of all its windows."""
+    own = Window.partitionBy("stock_symbol")
+    newest_first = own.orderBy(F.desc("window_start"), F.desc("is_new"))
+    marks = {"dates": F.array(utc_date("window_start")), "is_new": F.lit(True)}
+    return (
+        latest.unionByName(changed.withColumns(marks), allowMissingColumns=True)
+        .withColumn("superseded", F.lag("window_start").over(newest_first).eqNullSafe(F.col("window_start")))
+        .withColumn("dates", F.collect_set("dates").over(own))
+        .where(~F.col("superseded"))
+        .withColumn("place", F.row_number().over(newest_first))
+        .where(F.col("place") <= 2)
+        .withColumn("dates", F.when(F.col("place") == 1, all_dates(F.col("dates"))))
+    )
+
+
+def overtaken(touched: DataFrame, latest: DataFrame) -> DataFrame:
+    """The days of the touched windows that come before their symbol's last one, each with the symbol's ``dates``."""
+    days = touched.groupBy("stock_symbol", utc_date("window_start").alias("event_date"))
+    return (
+        days.agg(F.min("window_start").alias("earliest"))
+        .join(latest.where(F.col("dates").isNotNull()), "stock_symbol")
+        .where(F.col("earliest") < F.col("window_start"))
     )
-    return [row.day for row in wanted.distinct().collect()]
 
 
 def revise_windows(stored: DataFrame, summaries: DataFrame, period: int) -> DataFrame:
@@ -96,34 +124,49 @@ def valuation_readings(valuations: DataFrame) -> DataFrame:
     return identified(valuations).select("seq", "stock_symbol", "ts", *values)
 
 
-def valuation_versions(readings: DataFrame) -> DataFrame:
-    """One row per stretch of a symbol's readings with equal values. Of simultaneous ones the last counts."""
+def version_starts(readings: DataFrame) -> DataFrame:
+    """For each moment with a reading that ``is_new``, and for the symbol's next one: whether a version ``starts``.
+
+    Nothing else can have changed. Of simultaneous readings the last to arrive counts. The readings must include
+    those just before and after each new one.
+    """
     valuation = F.max_by(F.struct(*_VALUES), "seq").alias("valuation")
-    moments = readings.groupBy("stock_symbol", "ts").agg(valuation)
+    moments = readings.groupBy("stock_symbol", "ts").agg(valuation, F.max("is_new").alias("is_new"))
+    starts = ~F.col("valuation").eqNullSafe(F.col("previous"))
     return (
-        Series.of(moments, ["stock_symbol"], ["ts"], lag={"previous": "valuation"})
-        .where(~F.col("valuation").eqNullSafe(F.col("previous")))
-        .with_running(valid_to=Running("last", "ts", reverse=True, inclusive=False))
+        Series.of(materialize(moments), ["stock_symbol"], ["ts"], lag={"previous": "valuation", "follows_new": "is_new"})
+        .where(F.col("is_new") | F.col("follows_new"))
         .to_frame()
-        .select("stock_symbol", F.col("ts").alias("valid_from"), "valid_to", "valuation.*")
+        .select("stock_symbol", F.col("ts").alias("valid_from"), "valuation", starts.alias("starts"))
     )
 
 
-def revise_versions(stored: DataFrame, readings: DataFrame, new_readings: DataFrame) -> DataFrame:
-    """The versions to store after ``new_readings`` have joined ``readings``.
+def revise_versions(stored: DataFrame, decided: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """The versions that ``version_starts`` on these dates adds or changes, and as ``withdrawn`` those that it ends.
 
-    Per symbol, versions are rebuilt from its earliest new reading on; the version in force just before that
-    stands in for all earlier readings. Stored versions that no longer exist are returned as ``withdrawn``.
+    Only the stored versions in force on the dates are shuffled. Each one's ``valid_to`` stands for its successor.
     """
-    since = new_readings.groupBy("stock_symbol").agg(F.min("ts").alias("since"))
-    affected = stored.join(since, "stock_symbol").where(F.coalesce(F.col("valid_to") >= F.col("since"), F.lit(True)))
-    in_force = affected.where(F.col("valid_from") < F.col("since")).select(
-        F.lit(0).alias("seq"), "stock_symbol", F.col("valid_from").alias("ts"), *_VALUES
+    first, last = utc_date("valid_from"), utc_date("valid_to")
+    days = F.lit(list(dates)).cast("array<date>")
+    near = stored.where(F.exists(days, lambda day: (first <= day) & F.coalesce(day <= last, F.lit(True))))
+    ends = [
+        F.struct("valid_from", F.struct("valid_to", *_VALUES).alias("stored")),
+        F.struct(F.col("valid_to").alias("valid_from"), F.lit(None).alias("stored")),
+    ]
+    moments = materialize(
+        union_all([near.select("stock_symbol", F.inline(F.array(*ends))), decided])
+        .where(F.col("valid_from").isNotNull())
+        .groupBy("stock_symbol", "valid_from")
+        .agg(*(F.max(name).alias(name) for name in ("stored", "valuation", "starts")))
+        .fillna(True, ["starts"])
     )
-    recent = readings.join(since, "stock_symbol").where(F.col("ts") >= F.col("since"))
-    rebuilt = valuation_versions(in_force.unionByName(recent.select(*in_force.columns)))
+    next_start = Running("last", F.when(F.col("starts"), F.col("valid_from")), reverse=True, inclusive=False)
+    was_stored, unchanged = F.col("stored").isNotNull(), F.struct("valid_to", "valuation.*").eqNullSafe(F.col("stored"))
     return (
-        rebuilt.withColumn("withdrawn", F.lit(False))
-        .join(affected.select("stock_symbol", "valid_from"), ["stock_symbol", "valid_from"], "full")
-        .fillna(True, ["withdrawn"])
+        Series.of(moments, ["stock_symbol"], ["valid_from"])
+        .with_running(valid_to=next_start)
+        .to_frame()
+        .withColumn("valuation", F.coalesce("valuation", F.col("stored").dropFields("valid_to")))
+        .where(F.when(F.col("starts"), F.col("valuation").isNotNull() & ~unchanged).otherwise(was_stored))
+        .select("stock_symbol", "valid_from", "valid_to", "valuation.*", (~F.col("starts")).alias("withdrawn"))
     )

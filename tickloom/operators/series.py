@@ -16,11 +16,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.execution import materialize
 from tickloom.functions.columns import ColumnOrName, column
 from tickloom.operators.slicing import SLICE, Cuts
 
 ROWS_PER_SLICE = "spark.tickloom.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
+# A task sorts about so many times the rows per slice, or one slice where they had to grow larger than that.
+SLICES_PER_TASK = 8
+
+
+def _slice_size(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
 
 
 @dataclass(frozen=True)
@@ -68,6 +75,7 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts
+    is_spread: bool = False
 
     @classmethod
     def of(
@@ -89,8 +97,7 @@ class Series:
         if lag and shaped_like is not None:
             raise ValueError("a lag needs cuts that are rows of the series itself")
         sampled, names = rows if shaped_like is None else shaped_like, [*keys, *order]
-        slice_size = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
-        cuts = Cuts.by_size(sampled, names, slice_size)
+        cuts = Cuts.by_size(sampled, names, _slice_size(rows))
         if not keys and not cuts:
             # Without keys only the slices spread the rows over tasks, so even a small table is cut.
             cuts = Cuts.into_parts(sampled, names, sampled.count(), 2)
@@ -115,28 +122,40 @@ class Series:
         """The rows that meet a condition, in the same slices."""
         return replace(self, rows=self.rows.where(condition))
 
+    def spread(self) -> "Series":
+        """Shuffle the slices over as many tasks as they need, if that is more than the session's shuffle partitions."""
+        tasks = min(len(self.cuts) + 1, int(self.cuts.estimated_rows / (SLICES_PER_TASK * _slice_size(self.rows))))
+        if self.is_spread or tasks <= int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return self
+        return replace(self, rows=self.rows.repartition(tasks, *self.groups), is_spread=True)
+
+    def stored(self) -> "Series":
+        """The rows computed once. With cuts, every further ``with_running`` would compute them twice over."""
+        return replace(self, rows=materialize(self.rows), is_spread=False) if self.cuts else self
+
     def with_ordinal(self, name: str) -> "Series":
         """Add a number that rises along each key, with gaps.
 
         ``max_by`` over one number runs as a hash aggregate, while over ``(ts, seq)`` it needs another sort.
         """
         ordinal = F.shiftleft(F.col(SLICE).cast("bigint"), 32) + F.row_number().over(self.window)
-        return replace(self, rows=self.rows.withColumn(name, ordinal))
+        spread = self.spread()
+        return replace(spread, rows=spread.rows.withColumn(name, ordinal))
 
     def with_running(self, **aggregates: Running) -> "Series":
         """Add running aggregates as columns."""
         items = aggregates.items()
-        values = self.rows.withColumns({name: column(running.value) for name, running in items})
-        rows = values.withColumns(
+        values, spread = {name: column(running.value) for name, running in items}, self.spread()
+        rows = spread.rows.withColumns(values).withColumns(
             {name: running.over(name, self.groups, self.order, running.inclusive) for name, running in items}
         )
         if self.cuts:
             rows = (
-                rows.join(F.broadcast(self._carried(values, aggregates)), self.groups, "left")
+                rows.join(F.broadcast(self._carried(self.rows.withColumns(values), aggregates)), self.groups, "left")
                 .withColumns({name: r.resume(F.col("_carried")[name], F.col(name)) for name, r in items})
                 .select(*rows.columns)
             )
-        return replace(self, rows=rows)
+        return replace(spread, rows=rows)
 
     def to_frame(self) -> DataFrame:
         """The rows without their slice numbers."""
@@ -148,14 +167,9 @@ class Series:
             return replace(self, rows=self.rows.withColumns(lags))
         # A cut is the last row of its slice. It also visits the next slice, to be seen by the first row there.
         visits = F.when(self.cuts.ends_slice(), F.lit([0, 1])).otherwise(F.lit([0]))
-        rows = (
-            self.rows.withColumn("_visiting", F.explode(visits))
-            .withColumn(SLICE, F.col(SLICE) + F.col("_visiting"))
-            .withColumns(lags)
-            .where(F.col("_visiting") == 0)
-            .drop("_visiting")
-        )
-        return replace(self, rows=rows)
+        rows = self.rows.withColumn("_visiting", F.explode(visits)).withColumn(SLICE, F.col(SLICE) + F.col("_visiting"))
+        spread = replace(self, rows=rows).spread()
+        return replace(spread, rows=spread.rows.withColumns(lags).where(F.col("_visiting") == 0).drop("_visiting"))
 
     def _carried(self, values: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
         """What each key that spans a cut brings into the slices on either side: two rows per cut at most."""

@@ -1,8 +1,11 @@
 """Summaries whose size does not grow with the data: distinct counts and heavy hitters."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.times import DAY, HOUR, window_start
 from tickloom.operators.documents import field, with_document
 from tickloom.operators.feeds import usable_ticks
@@ -46,12 +49,16 @@ def coverage_report(summaries: DataFrame) -> DataFrame:
 def hot_cache_keys(posts: DataFrame, share: float = 0.002) -> DataFrame:
     """The string keys that take at least ``share`` of all writes, with their numbers of writes.
 
-    Counting within each task first leaves one row per key and task to shuffle, so the counts can be exact.
+    The keys are parsed once. A frequent-items sketch, of which each task sends one, names the candidates, and only
+    those are then counted. The sketch errs by less than a quarter of ``share``, so no such key is missed.
     """
-    counts = (
-        with_document(posts, "body", {"key": "string"})
-        .groupBy(field("key").alias("cache_key"))
+    keys = materialize(with_document(posts, "body", {"key": "string"}).select(field("key").alias("cache_key")).dropna())
+    most = math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k(xxhash64(cache_key), {most}, {8 * most}).item")
+    candidates, writes = keys.agg(sketch, F.count("*")).first()
+    return (
+        keys.where(F.expr(f"xxhash64(cache_key) in ({', '.join(map(str, candidates or ['null']))})"))
+        .groupBy("cache_key")
         .agg(F.count("*").alias("write_estimate"))
-        .where(F.col("cache_key").isNotNull())
+        .where(F.col("write_estimate") / writes >= share)
     )
-    return counts.where(F.col("write_estimate") / counts.agg(F.sum("write_estimate")).scalar() >= share)

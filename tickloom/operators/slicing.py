@@ -6,14 +6,15 @@ come from a small sample; they decide how even the slices are, never what a resu
 """
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from tickloom.execution import cached
+
 SLICE = "_slice"
 # Bounds what is collected to place the cuts, and what is broadcast to carry values across them.
 MAX_SLICES = 2**15
@@ -27,24 +28,30 @@ class Cuts:
 
     columns: StructType
     positions: Sequence[tuple] = ()
+    estimated_rows: float = 0
 
     @classmethod
     def into_parts(cls, rows: DataFrame, names: Sequence[str], row_count: int, parts: int) -> "Cuts":
         """Cuts for a given number of slices."""
         uncut, parts = cls(rows.select(*names).schema), min(parts, MAX_SLICES)
-        return uncut._among(uncut._draw(rows, row_count / parts), parts) if parts > 1 and row_count else uncut
+        if parts <= 1 or not row_count:
+            return uncut
+        draws = uncut._positions(rows).sample(min(1.0, DRAWS_PER_SLICE * parts / row_count), seed=0)
+        return cls(uncut.columns, _quantiles(draws, parts), row_count)
 
     @classmethod
     def by_size(cls, rows: DataFrame, names: Sequence[str], slice_size: int) -> "Cuts":
-        """Cuts for slices of up to a given size, from a single scan unless that would make over ``MAX_SLICES``."""
-        uncut = cls(rows.select(*names).schema)
-        draws = uncut._draw(rows, slice_size)
-        parts = len(draws) // min(DRAWS_PER_SLICE, slice_size)
-        if parts > MAX_SLICES:
-            return cls.into_parts(rows, names, rows.count(), MAX_SLICES)
-        # A few large slices would hash unevenly to tasks, so a table that is cut at all is cut finely.
-        many = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MAX_SLICES)
-        return uncut._among(draws, max(parts, many)) if parts > 1 else uncut
+        """Cuts for slices of up to a given size, or for ``MAX_SLICES`` larger ones, from a single scan."""
+        uncut, rate = cls(rows.select(*names).schema), min(1.0, DRAWS_PER_SLICE / slice_size)
+        with cached(uncut._positions(rows).sample(rate, seed=0), fill=False) as draws:
+            count = draws.count()
+            parts = count // min(DRAWS_PER_SLICE, slice_size)
+            if parts <= 1:
+                return uncut
+            # A few large slices would hash unevenly to tasks, so a table that is cut at all is cut finely.
+            parts = min(max(parts, SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism), MAX_SLICES)
+            needed = draws.sample(min(1.0, DRAWS_PER_SLICE * parts / count), seed=1)
+            return cls(uncut.columns, _quantiles(needed, parts), count / rate)
 
     def __len__(self) -> int:
         return len(self.positions)
@@ -78,14 +85,16 @@ class Cuts:
         text = json.dumps([dict(zip(self.columns.names, position)) for position in positions])
         return F.from_json(F.lit(text), f"array<struct<{', '.join(fields)}>>")
 
-    def _draw(self, rows: DataFrame, slice_size: float) -> list[tuple]:
-        sample = rows.select(self._position().alias("position")).sample(min(1.0, DRAWS_PER_SLICE / slice_size), seed=0)
-        bounded = sample.limit(math.ceil(1.1 * MAX_SLICES * DRAWS_PER_SLICE)).sortWithinPartitions("position")
-        return [tuple(position) for (position,) in bounded.collect()]
+    def _positions(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._position().alias("position"))
+
 
-    def _among(self, draws: Sequence[tuple], parts: int) -> "Cuts":
-        chosen = {draws[len(draws) * part // parts] for part in range(1, parts)} if draws else ()
-        return Cuts(self.columns, sorted(chosen))
+def _quantiles(draws: DataFrame, parts: int) -> list[tuple]:
+    """The distinct positions that cut a bounded sample into equal parts. Only those are collected."""
+    place, count = F.row_number().over(Window.orderBy("position")), F.count("*").over(Window.partitionBy())
+    part_before, part_after = (F.floor((place + step).cast("long") * parts / (count + 1)) for step in (-1, 0))
+    cuts = draws.withColumn("is_cut", part_after > part_before).where("is_cut").select("position").collect()
+    return sorted({tuple(position) for (position,) in cuts})
 
 
 def _is_time(field: StructField) -> bool:

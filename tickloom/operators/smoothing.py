@@ -38,7 +38,7 @@ def with_decayed_sums(series: Series, sums: DecayedSums, keep: Sequence[str]) ->
     Spark cannot prune the columns that pass through Python, so keep only those that are needed.
     """
     decays = {name: decay for name, (_, decay) in sums.items()}
-    rows = series.rows.withColumns({name: value for name, (value, _) in sums.items()})
+    rows = series.spread().rows.withColumns({name: value for name, (value, _) in sums.items()})
     rows = rows.withColumn("_step", F.row_number().over(series.window))
     starts = F.col("_step") == 1
     if series.cuts:

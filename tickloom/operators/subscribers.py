@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import micros, window_start
-from tickloom.operators.frames import broadcast_if_small
+from tickloom.operators.frames import join_lookup
 
 
 def deliveries(signals: DataFrame, sessions: DataFrame, slot: timedelta = timedelta(minutes=15)) -> DataFrame:
@@ -32,7 +32,7 @@ def deliveries(signals: DataFrame, sessions: DataFrame, slot: timedelta = timede
     )
     arrival, end = F.col("received_at"), F.col("disconnected_at")
     return (
-        signals.join(broadcast_if_small(listening), "slot")
+        join_lookup(signals, listening, "slot")
         .where((F.col("connected_at") <= arrival) & (end.isNull() | (arrival < end)))
         .select("session_id", *signals.columns)
         .drop("slot")

@@ -7,8 +7,9 @@ from tickloom.operators import sketches
 from tickloom.operators.events import drop_accepted_bodies, split_by_error
 from tickloom.operators.records import check_cache_writes, last_writes
 from tickloom.schemas import REJECTS
-from tickloom.sources.archive import daily_loads, read_table
+from tickloom.sources.archive import read_table
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.loads import daily_loads
 from tickloom.sources.tables import AppendTable, MergeTable, by_hash
 
 
@@ -36,8 +37,9 @@ class Cache:
 
 def cache_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the posted writes into the cache day by day, and give each key's last value."""
-    cache = Cache(spark, output or scratch_folder(spark))
-    for posts, day in daily_loads(read_table(spark, data_dir, "cache_writes")):
+    output = output or scratch_folder(spark)
+    cache = Cache(spark, output)
+    for posts, day in daily_loads(read_table(spark, data_dir, "cache_writes"), output):
         cache.apply(posts, day)
     return cache.entries.read()
 

@@ -3,37 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, utc_date, window_start
 from tickloom.operators import context, orders, revisions
-from tickloom.sources.archive import daily_loads, read_table, read_tables
+from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.folders import scratch_folder
-from tickloom.sources.tables import AppendTable, MergeTable, by_date
+from tickloom.sources.loads import daily_loads
+from tickloom.sources.tables import MergeTable, WindowTable, by_date
 
 
 class ValuationHistory:
     """Each stock's valuation versions with their periods of validity: a slowly changing dimension.
 
-    A late reading may split a stored version or join two, so the readings are stored beside the versions.
+    A late reading may split a stored version or join two, so the readings are stored beside the versions. A load
+    reads those of its own dates and of each symbol's dates next to them, and rewrites only the dates on which a
+    version changes.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.readings = AppendTable(spark, f"{output}/readings", revisions.READINGS, by_date("ts"))
-        versions = f"{revisions.VERSIONS}, withdrawn boolean"
-        self.versions = MergeTable(spark, f"{output}/versions", versions, by_date("valid_from"))
+        self.readings = WindowTable(spark, f"{output}/readings", f"{revisions.READINGS}, window_start timestamp")
+        self.calendar = MergeTable(spark, f"{output}/calendar", "stock_symbol string, dates array<date>")
+        self.versions = MergeTable(spark, f"{output}/versions", revisions.VERSIONS, by_date("valid_from"))
 
     def apply(self, valuations: DataFrame, load: str) -> None:
         """Merge one load of valuations."""
         if self.versions.has(load):
             return
-        self.readings.append(revisions.valuation_readings(valuations), load)
-        dates = self.readings.partitions(load)
-        if dates:
-            readings = self.readings.read().where(F.col("event_date") >= min(dates))
-            changes = revisions.revise_versions(self.read(), readings, self.readings.read(load))
-            self.versions.upsert(changes, load, ["stock_symbol", "valid_from"])
+        readings = revisions.valuation_readings(valuations)
+        self.readings.append(readings.withColumn("window_start", window_start("ts", DAY)), load)
+        if not self.readings.partitions(load):
+            return
+        new = self.readings.read_load(load)
+        days = new.select("stock_symbol", utc_date("ts").alias("event_date")).distinct()
+        self.calendar.accumulate(
+            days.withColumn("dates", F.array("event_date")),
+            load,
+            lambda rows: rows.groupBy("stock_symbol").agg(revisions.all_dates(F.collect_list("dates")).alias("dates")),
+        )
+        dates = revisions.dates_around(days.join(self.calendar.read(), "stock_symbol"))
+        nearby = self.readings.read(dates).withColumn("is_new", F.lit(False))
+        decided = revisions.version_starts(nearby.unionByName(new.withColumn("is_new", F.lit(True))))
+        changes = revisions.revise_versions(self.read(), decided, dates)
+        self.versions.upsert(changes, load, ["stock_symbol", "valid_from"], F.col("withdrawn"))
 
     def read(self) -> DataFrame:
         """The current versions. The one in force has a null ``valid_to``."""
-        return self.versions.read().where(~F.col("withdrawn")).drop("withdrawn")
+        return self.versions.read()
 
 
 def asof_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +82,8 @@ def order_price_levels(spark: SparkSession, data_dir: str, depth: int = 5) -> Da
 
 def fundamentals_history_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored table of valuation versions from daily loads."""
-    history = ValuationHistory(spark, output or scratch_folder(spark))
-    for valuations, day in daily_loads(read_table(spark, data_dir, "fundamentals")):
+    output = output or scratch_folder(spark)
+    history = ValuationHistory(spark, output)
+    for valuations, day in daily_loads(read_table(spark, data_dir, "fundamentals"), output):
         history.apply(valuations, day)
     return history.read()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import history
 from tickloom.operators.records import SIGNAL_FIELDS, valid_signals
-from tickloom.sources.archive import daily_loads, last_arrival, read_table
+from tickloom.sources.archive import last_arrival, read_table
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.loads import daily_loads
 from tickloom.sources.tables import MergeTable
 
 
@@ -85,7 +86,8 @@ def signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored counters and latest signal of every stock from daily loads."""
-    states = SignalStates(spark, output or scratch_folder(spark))
-    for signals, day in daily_loads(_signals(spark, data_dir)):
+    output = output or scratch_folder(spark)
+    states = SignalStates(spark, output)
+    for signals, day in daily_loads(_signals(spark, data_dir), output):
         states.apply(signals, day)
     return states.table.read()

@@ -3,27 +3,27 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.execution import cached, materialize, materialized, together
+from tickloom.execution import materialize, materialized, together
 from tickloom.functions.indicators import DEFAULT_PERIOD
-from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, utc_date, window_start
+from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, window_start
 from tickloom.operators import indicators, revisions
 from tickloom.operators.events import price_records
 from tickloom.operators.feeds import PRICE_COLUMNS, usable_ticks
 from tickloom.schemas import INDICATORS, WINDOW_KEY, column_names
-from tickloom.sources.archive import daily_loads, read_table
+from tickloom.sources.archive import read_table
 from tickloom.sources.delivery import Outlet
 from tickloom.sources.folders import scratch_folder
-from tickloom.sources.tables import AppendTable, MergeTable, by_date
+from tickloom.sources.loads import daily_loads
+from tickloom.sources.tables import MergeTable, WindowTable
 
 
 class IndicatorStore:
     """The indicator table, kept equal to one computation over all ticks however late some of them come.
 
-    A late tick may fall between any two others, so the closes are stored too. A load reads back only the
-    dates that it touches and their neighbours, and rewrites only those on which a window has changed, so its
-    cost hardly grows with the length of the history.
+    A late tick may fall between any two others, so the closes are stored too. A load reads back the closes of the
+    windows that it touches, and writes only the windows that change. Each symbol's ``latest`` windows are kept at
+    hand, so that only ticks from before those make it look for neighbours on the stored dates.
     """
 
     def __init__(
@@ -32,30 +32,36 @@ class IndicatorStore:
         self.window = window
         self.period = period
         closes = "seq bigint, stock_symbol string, ts timestamp, closing_price double, window_start timestamp"
-        self.closes = AppendTable(spark, f"{output}/closes", closes, by_date("window_start"))
-        self.trading_days = AppendTable(spark, f"{output}/trading_days", "stock_symbol string, event_date date")
-        self.windows = MergeTable(spark, f"{output}/indicators", revisions.REVISABLE_WINDOWS, by_date("window_start"))
+        self.closes = WindowTable(spark, f"{output}/closes", closes)
+        self.windows = WindowTable(spark, f"{output}/indicators", revisions.REVISABLE_WINDOWS, WINDOW_KEY)
+        self.latest = MergeTable(spark, f"{output}/latest", f"{revisions.REVISABLE_WINDOWS}, dates array<date>")
 
     def apply(self, ticks: DataFrame, load: str, outlet: Outlet | None = None) -> None:
         """Merge one load of ticks, and send the new and changed windows to the outlet if there is one."""
-        if self.windows.has(load):
-            return
         self.closes.append(usable_ticks(ticks).withColumn("window_start", window_start("ts", self.window)), load)
-        dates = self.closes.partitions(load)
-        if not dates:
+        if not self.closes.partitions(load):
+            return
+        if not self.windows.has(load):
+            self._revise(load)
+        changed = self.windows.read_load(load)
+        sends = [lambda: outlet.send(changed, load)] if outlet else []
+        together(lambda: self.latest.merge(changed, load, revisions.latest_windows), *sends)
+
+    def _revise(self, load: str) -> None:
+        def store(closes: DataFrame, neighbours: DataFrame) -> None:
+            summaries = revisions.summarize_windows(closes.select(*PRICE_COLUMNS), self.window)
+            self.windows.append(revisions.revise_windows(neighbours, summaries, self.period), load)
+
+        new, latest = self.closes.read_load(load), self.latest.read()
+        if not self.windows.stored_partitions():
+            store(new, latest.drop("dates"))
             return
-        with materialized(self.closes.read(load).select(*WINDOW_KEY).distinct()) as touched:
-            closes = self.closes.read().where(F.col("event_date").isin(dates)).join(touched, WINDOW_KEY, "left_semi")
-            days = touched.select("stock_symbol", utc_date("window_start").alias("event_date"))
-            summaries, stored, _ = together(
-                lambda: revisions.summarize_windows(closes.select(*PRICE_COLUMNS), self.window),
-                lambda: self.windows.read(revisions.dates_around(days, self.trading_days.read())),
-                lambda: self.trading_days.append(days.distinct(), load),
+        with materialized(new.select(*WINDOW_KEY).distinct()) as touched:
+            closes, earlier = together(
+                lambda: self.closes.read_windows(touched).join(touched, WINDOW_KEY, "left_semi"),
+                lambda: self.windows.read(revisions.dates_around(revisions.overtaken(touched, latest))),
             )
-            with cached(revisions.revise_windows(stored, summaries, self.period), fill=False) as changed:
-                if outlet:
-                    outlet.send(changed, load)
-                self.windows.upsert(changed, load, WINDOW_KEY)
+            store(closes, earlier.unionByName(latest.drop("dates")))
 
     def read(self) -> DataFrame:
         """The current indicators, with each window's ``tick_count``."""
@@ -117,7 +123,8 @@ def indicator_revisions(spark: SparkSession, data_dir: str, delay: timedelta = A
 
 def indicator_backfill_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored indicator table from daily loads, correcting the windows that late ticks change."""
-    store = IndicatorStore(spark, output or scratch_folder(spark))
-    for ticks, day in daily_loads(read_table(spark, data_dir, "ticks")):
+    output = output or scratch_folder(spark)
+    store = IndicatorStore(spark, output)
+    for ticks, day in daily_loads(read_table(spark, data_dir, "ticks"), output):
         store.apply(ticks, day)
     return store.read()

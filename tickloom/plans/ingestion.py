@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tickloom.execution import cached, together
 from tickloom.operators import events
 from tickloom.schemas import ARRIVAL, EVENT_FIELDS, FEED_TABLES, MACRO, REJECTS, TABLES
-from tickloom.sources.archive import WHOLE_ARCHIVE, daily_loads, read_distinct, read_feeds, read_table, read_tables
+from tickloom.sources.archive import read_distinct, read_feeds, read_table, read_tables
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.landing import is_heartbeat
+from tickloom.sources.loads import WHOLE_ARCHIVE, daily_loads, loads, require_unchanged
 from tickloom.sources.tables import AppendTable, by_date
 from tickloom.sources.topics import FolderTopic, KafkaTopic
 
@@ -19,6 +21,7 @@ class Ingestion:
     """Publishes accepted events to a topic, keyed by symbol, and quarantines the others with their error.
 
     A published message is the posted body as it came, extra keys included. Each is also put in an audit log.
+    Heartbeats are passed on to the topic, whose readers need the time too.
     """
 
     def __init__(
@@ -39,8 +42,9 @@ class Ingestion:
         """Take in one load of requests."""
         checked = events.check_events(requests, self.listed, symbol_exempt_kinds=self.symbol_exempt_kinds)
         with cached(checked.drop("ts", "failed_check")) as checked:
-            accepted, rejected = events.split_by_error(checked)
-            messages = accepted.withColumnsRenamed({"stock_symbol": "message_key", "body": "message"})
+            accepted, rejected = events.split_by_error(checked.where(~is_heartbeat()))
+            passed_on = checked.where(F.col("error").isNull() | is_heartbeat())
+            messages = passed_on.withColumnsRenamed({"stock_symbol": "message_key", "body": "message"})
             together(
                 lambda: self.topic.publish(messages, load),
                 lambda: self.audit_log.append(accepted, load),
@@ -95,16 +99,19 @@ class FeedTables:
 def ingest_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate and publish all posted events, and give each request's answer."""
     requests, listed = read_tables(spark, data_dir, "feed_requests", "listed_symbols")
-    ingestion = Ingestion(listed, output or scratch_folder(spark))
-    ingestion.apply(requests, WHOLE_ARCHIVE)
+    output = output or scratch_folder(spark)
+    ingestion = Ingestion(listed, output)
+    for rows, load in loads(requests, output):
+        ingestion.apply(rows, load)
     return ingestion.answers()
 
 
 def load_feed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the posted events day by day into the five typed tables, and count what those hold."""
     requests, listed = read_tables(spark, data_dir, "feed_requests", "listed_symbols")
-    tables = FeedTables(listed, output or scratch_folder(spark))
-    for rows, day in daily_loads(requests):
+    output = output or scratch_folder(spark)
+    tables = FeedTables(listed, output)
+    for rows, day in daily_loads(requests, output):
         tables.apply(rows, day)
     return tables.summary()
 
@@ -121,7 +128,9 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_feeds_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the typed feeds as wire JSON, so that history can be run through the streaming jobs."""
-    topic = FolderTopic(spark, f"{output or scratch_folder(spark)}/topic")
+    output = output or scratch_folder(spark)
+    require_unchanged(output, *read_feeds(spark, data_dir).values())
+    topic = FolderTopic(spark, f"{output}/topic")
     feeds = [events.encode_feed(kind, read_distinct(spark, data_dir, name)) for kind, name in FEED_TABLES.items()]
     topic.publish(events.union_all(feeds), WHOLE_ARCHIVE)
     return topic.read().select("kind", "seq", "message_key", "message")

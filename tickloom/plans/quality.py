@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.execution import together
+from tickloom.execution import materialized, together
 from tickloom.operators import outliers, quality, sketches
 from tickloom.operators.events import check_events
 from tickloom.operators.frames import union_all
 from tickloom.schemas import FEED_TABLES, TABLES
-from tickloom.sources.archive import WHOLE_ARCHIVE, read_distinct, read_table, read_tables
+from tickloom.sources.archive import read_distinct, read_table, read_tables
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.loads import WHOLE_ARCHIVE, loads, require_unchanged
 from tickloom.sources.tables import AppendTable, by_date
 
 
@@ -28,12 +29,14 @@ def clean_tick_archive(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_folder(spark)
     clean = AppendTable(spark, f"{output}/ticks", TABLES["ticks"], by_date("ts"))
     quarantine = AppendTable(spark, f"{output}/quarantine", f"{TABLES['ticks']}, verdict string, original_seq bigint")
-    graded = quality.grade_ticks(*read_tables(spark, data_dir, "ticks", "listed_symbols"))
+    ticks, listed = read_tables(spark, data_dir, "ticks", "listed_symbols")
+    require_unchanged(output, ticks)
     is_clean = F.col("verdict") == quality.CLEAN
-    together(
-        lambda: clean.append(graded.where(is_clean), WHOLE_ARCHIVE),
-        lambda: quarantine.append(graded.where(~is_clean), WHOLE_ARCHIVE),
-    )
+    with materialized(quality.grade_ticks(ticks, listed)) as graded:
+        together(
+            lambda: clean.append(graded.where(is_clean), WHOLE_ARCHIVE, gathered=True),
+            lambda: quarantine.append(graded.where(~is_clean), WHOLE_ARCHIVE),
+        )
     stored = union_all([clean.read().withColumn("verdict", F.lit(quality.CLEAN)), quarantine.read()])
     return stored.select("seq", "verdict", "original_seq")
 
@@ -56,6 +59,8 @@ def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_market_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch per hour, and estimate from those alone how many symbols and price levels traded."""
-    summaries = AppendTable(spark, f"{output or scratch_folder(spark)}/summaries", sketches.COVERAGE_SUMMARIES)
-    summaries.append(sketches.coverage_summaries(read_table(spark, data_dir, "ticks")), WHOLE_ARCHIVE)
+    output = output or scratch_folder(spark)
+    summaries = AppendTable(spark, f"{output}/summaries", sketches.COVERAGE_SUMMARIES)
+    for ticks, load in loads(read_table(spark, data_dir, "ticks"), output):
+        summaries.append(sketches.coverage_summaries(ticks), load)
     return sketches.coverage_report(summaries.read())

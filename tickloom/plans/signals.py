@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from tickloom.schemas import (
     SIGNALS,
     TICK,
     WINDOW_SIGNALS,
+    WIRE_SIGNALS,
     declare,
 )
-from tickloom.sources.archive import WHOLE_ARCHIVE, read_table, read_tables
+from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.delivery import Outlet, Sender
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.loads import WHOLE_ARCHIVE, loads, require_unchanged
 from tickloom.sources.tables import AppendTable, MergeTable, by_date
 
 _INVALID_RECORDS = f"{POSTS}, missing_fields string, mistyped_fields string"
@@ -52,7 +55,7 @@ class SignalDesk:
         self.rules = rules
         self.quarantine = AppendTable(spark, f"{output}/quarantine", _INVALID_RECORDS)
         self.log = AppendTable(spark, f"{output}/log", schema, file_format="json")
-        self.notifications = Outlet(spark, f"{output}/notifications", schema, sender)
+        self.notifications = Outlet(spark, f"{output}/notifications", WIRE_SIGNALS, sender)
         self.latest = MergeTable(spark, f"{output}/latest", schema)
 
     def apply(self, posts: DataFrame, load: str) -> None:
@@ -60,7 +63,7 @@ class SignalDesk:
         decided = _checked_records(posts).withColumns({**self.rules.decision(), "stock": F.col("stock_symbol")})
         needed = sorted({"valid", *self.log.columns, *self.quarantine.columns})
         with cached(decided.select(*needed)) as decided:
-            made = decided.where("valid").select(*self.log.columns)
+            made = decided.where("valid")
             together(
                 lambda: self.quarantine.append(decided.where(~F.col("valid")), load),
                 lambda: self.log.append(made, load),
@@ -79,6 +82,7 @@ class SignalBackfill:
     def __init__(self, listed: DataFrame, output: str, strategy: Strategy = DEFAULT_STRATEGY):
         spark = listed.sparkSession
         self.listed = listed
+        self.output = output
         self.strategy = strategy
         self.quarantine = AppendTable(spark, f"{output}/quarantine", REJECTS)
         self.events = AppendTable(spark, f"{output}/events", EVENTS)
@@ -88,6 +92,7 @@ class SignalBackfill:
 
     def run(self, requests: DataFrame) -> DataFrame:
         """Store the signals of a whole history of requests, and read them back."""
+        require_unchanged(self.output, requests)
         with cached(drop_accepted_bodies(check_signal_inputs(requests, self.listed, EVENT_FIELDS))) as checked:
             accepted, rejected = split_by_error(checked)
             together(
@@ -128,8 +133,10 @@ def generate_signals(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: SignalRules = EXACT_RULES
 ) -> DataFrame:
     """Apply the rules to every valid posted indicator record, and give the signal log."""
-    desk = SignalDesk(spark, output or scratch_folder(spark), rules)
-    desk.apply(read_table(spark, data_dir, "indicator_posts"), WHOLE_ARCHIVE)
+    output = output or scratch_folder(spark)
+    desk = SignalDesk(spark, output, rules)
+    for posts, load in loads(read_table(spark, data_dir, "indicator_posts"), output):
+        desk.apply(posts, load)
     return desk.log.read()
 
 
@@ -138,11 +145,12 @@ def check_indicator_records(spark: SparkSession, data_dir: str, output: str | No
     output = output or scratch_folder(spark)
     typed = AppendTable(spark, f"{output}/records", f"{ARRIVAL}, {declare(*records.RECORD_FIELDS)}")
     quarantine = AppendTable(spark, f"{output}/quarantine", _INVALID_RECORDS)
-    with cached(_checked_records(read_table(spark, data_dir, "indicator_posts"))) as checked:
-        together(
-            lambda: typed.append(checked.where("valid"), WHOLE_ARCHIVE),
-            lambda: quarantine.append(checked.where(~F.col("valid")), WHOLE_ARCHIVE),
-        )
+    for posts, load in loads(read_table(spark, data_dir, "indicator_posts"), output):
+        with cached(_checked_records(posts)) as checked:
+            together(
+                partial(typed.append, checked.where("valid"), load),
+                partial(quarantine.append, checked.where(~F.col("valid")), load),
+            )
     stored = union_all([typed.read().select("seq"), quarantine.read()])
     valid = F.col("missing_fields").isNull().alias("valid")
     return stored.select("seq", valid, "missing_fields", "mistyped_fields").fillna("")
@@ -157,8 +165,10 @@ def forward_signals(
     spark: SparkSession, data_dir: str, output: str | None = None, sender: Sender = receiver_with_hourly_outage
 ) -> DataFrame:
     """Offer every valid signal once to a receiver, keeping failures as dead letters; give each outcome."""
-    outlet = Outlet(spark, f"{output or scratch_folder(spark)}/forwarded", SIGNALS, sender)
-    outlet.send(records.valid_signals(read_table(spark, data_dir, "signal_posts")), WHOLE_ARCHIVE)
+    output = output or scratch_folder(spark)
+    outlet = Outlet(spark, f"{output}/forwarded", SIGNALS, sender)
+    for posts, load in loads(read_table(spark, data_dir, "signal_posts"), output):
+        outlet.send(records.valid_signals(posts), load)
     return outlet.offered().select("seq", *records.SIGNAL_FIELDS, "outcome")
 
 

@@ -68,7 +68,7 @@ with names as (
         coalesce(json_type(doc, path), 'NULL') as type, doc ->> path as text, try_cast(text as double) as number,
         case when name in ('stock_symbol', 'order_type', 'indicator_name') then type = 'VARCHAR'
              when not regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN') then false
-             when name in ('volume', 'quantity') then isfinite(number) and number = floor(number)
+             when name in ('volume', 'quantity') then number = floor(number) and try_cast(text as bigint) is not null
              else true end as fits
     from names
 ), problems as (

@@ -39,6 +39,8 @@ POSTS = f"{ARRIVAL}, body string"
 REJECTS = f"{POSTS}, error string"
 SIGNALS = f"{ARRIVAL}, stock string, action string, reason string, ts timestamp"
 INVALID_SIGNALS = f"{SIGNALS}, missing_fields string"
+WIRE_SIGNALS = f"{ARRIVAL}, stock string, action string, reason string, timestamp double"
+BAD_WIRE_SIGNALS = f"{WIRE_SIGNALS}, body string, bad_fields string"
 INDICATORS = (
     "window_start timestamp, window_end timestamp, stock_symbol string, "
     "moving_average double, rsi double, ema double"
@@ -88,5 +90,6 @@ TABLES = {
     "listed_symbols": "stock_symbol string",
     "subscriber_sessions": "session_id bigint, connected_at timestamp, disconnected_at timestamp",
 }
+TABLES["tick_history"] = TABLES["ticks"]
 # These may hold a whole row more than once, seq included. In the other tables seq is unique.
 TABLES_WITH_COPIES = tuple(FEED_TABLES[kind] for kind in TAGGED_KINDS)

@@ -1,17 +1,11 @@
 """The archive: a folder with one Parquet table (file or directory) per feed, named ``<table>.parquet``."""
 
-from collections.abc import Iterator
-from datetime import UTC, datetime, time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, instant, utc_date, window_start
+from tickloom.functions.times import DAY, instant, window_start
 from tickloom.schemas import FEED_TABLES, TABLES, TABLES_WITH_COPIES
 
-# The name of the load in which a job takes in a whole table at once.
-WHOLE_ARCHIVE = "archive"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the archive's tables, with its declared schema."""
@@ -42,12 +36,3 @@ def last_arrival(rows: DataFrame) -> Column:
 def last_day_start(rows: DataFrame) -> Column:
     """The start of the UTC day of the last arrival. Models learn before it and are applied from it on."""
     return window_start(last_arrival(rows), DAY)
-
-
-def daily_loads(rows: DataFrame) -> Iterator[tuple[DataFrame, str]]:
-    """Split a table by UTC day of ``received_at``, oldest first. Yields each day's rows and its ISO date."""
-    days = rows.select(utc_date("received_at")).distinct().collect()
-    for (day,) in sorted(days):
-        start = datetime.combine(day, time(), UTC)
-        arrival = F.col("received_at")
-        yield rows.where((arrival >= F.lit(start)) & (arrival < F.lit(start + DAY))), day.isoformat()

@@ -1,8 +1,8 @@
 """Delivering rows as JSON messages to a receiver that may fail."""
 
-import urllib.request
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from http import client
+from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +19,32 @@ FAILED = "failed"
 Sender = Callable[[str], None]
 
 
-@dataclass(frozen=True)
 class HttpSender:
-    """Posts each message to a URL. An error status or a timeout is a failure."""
+    """Posts each message to a URL, over one connection per task. An error status or a timeout is a failure."""
 
-    url: str
-    timeout_seconds: float = 10.0
+    def __init__(self, url: str, timeout_seconds: float = 10.0):
+        self.url = urlsplit(url)
+        self.timeout_seconds = timeout_seconds
+        self._connection: client.HTTPConnection | None = None
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_connection": None}
 
     def __call__(self, message: str) -> None:
-        request = urllib.request.Request(self.url, message.encode(), {"Content-Type": "application/json"})
-        urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
+        if self._connection is None:
+            connect = client.HTTPSConnection if self.url.scheme == "https" else client.HTTPConnection
+            self._connection = connect(self.url.netloc, timeout=self.timeout_seconds)
+        target = urlunsplit(("", "", self.url.path or "/", self.url.query, ""))
+        try:
+            self._connection.request("POST", target, message.encode(), {"Content-Type": "application/json"})
+            response = self._connection.getresponse()
+            response.read()
+        except (OSError, client.HTTPException):
+            # A closed connection opens again with the next request.
+            self._connection.close()
+            raise
+        if response.status >= 300:
+            raise ConnectionError(f"the receiver answered {response.status} {response.reason}")
 
 
 class Outlet:
@@ -58,13 +74,13 @@ class Outlet:
         messages = rows.select(*self.columns, encode(*self.columns).alias("_message"))
         self._table.append(messages.mapInArrow(lambda batches: _offer(batches, sender), self._schema), load)
 
-    def offered(self) -> DataFrame:
-        """Every row that was offered, with its ``outcome`` and ``error``."""
-        return self._table.read()
+    def offered(self, load: str = "*") -> DataFrame:
+        """Every row that was offered, or those of one load, with its ``outcome`` and ``error``."""
+        return self._table.read(load)
 
-    def delivered(self) -> DataFrame:
-        """The rows that the receiver took."""
-        return self.offered().where(F.col("outcome") == DELIVERED).select(*self.columns)
+    def delivered(self, load: str = "*") -> DataFrame:
+        """Those of the offered rows that the receiver took."""
+        return self.offered(load).where(F.col("outcome") == DELIVERED).select(*self.columns)
 
     def last_delivered(self, keys: Sequence[str]) -> DataFrame:
         """For each key, the version that the receiver took last."""

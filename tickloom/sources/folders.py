@@ -1,10 +1,12 @@
 """Folders and scratch space on the cluster's shared file system."""
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -35,15 +37,45 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def find_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The paths in a folder that match a glob pattern, last name first, fetched from the JVM only as needed."""
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, sorted, on any file system that Spark can read."""
     file_system, path = _locate(spark, f"{literally(folder)}/{pattern}")
-    return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or ()))
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in a folder that match a glob pattern, sorted, on any file system that Spark can read."""
-    return sorted(find_backwards(spark, folder, pattern))
+def _locate_unchecked(spark: SparkSession, path: str):
+    """Local files have their checksums in a second file, which a rename could not replace in the same step."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system, hadoop_path
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, or None if there is none."""
+    file_system, hadoop_path = _locate_unchecked(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, such that readers see either its old content or the new."""
+    file_system, target = _locate_unchecked(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(json.dumps(content).encode())
+    if not file_system.rename(draft, target):
+        # HDFS renames onto an existing file only if it is asked in this way.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, options)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for what the caller itself has made in this run."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.delete(hadoop_path, True)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import instant
 from tickloom.sources.folders import FILE_OPTIONS, find, literally, make_folder, move
 
 # 9000-01-01 in epoch microseconds: later than any real arrival.
@@ -15,23 +14,33 @@ END_OF_INPUT = 221_845_392_000_000_000
 
 
 def is_heartbeat() -> Column:
-    """Whether a landed row only tells the time. Real rows always have a ``seq``."""
-    return F.col("seq").isNull()
+    """Whether a landed row only tells the time. Real rows have a ``seq``, and an unreadable line has no time."""
+    return F.col("seq").isNull() & F.col("received_at").isNotNull()
 
 
 def read_event_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Requests from text files with a bare JSON event per line. Pass ``spark.read`` or ``spark.readStream``.
 
     No receiver has stamped these, so ``received_at`` is the file's modification time, ``sender`` the name of its
-    folder, and ``seq`` the event's own key of that name. Without one it is a hash of file and line, which breaks
-    ties the same way in every run, though not by arrival.
+    folder, and ``seq`` the event's own key of that name. Without one, and for a line that its file repeats, it is a
+    hash of the file plus the line's number: the same in every run, and in order of arrival within a file. To number
+    the lines, each file is read as a whole, so files should stay within some tens of megabytes.
     """
-    stated = F.get_json_object("value", "$.seq").try_cast("bigint")
-    return reader.text(literally(path), recursiveFileLookup=True).select(
-        F.coalesce(stated, F.xxhash64("_metadata.file_path", "value")).alias("seq"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("sender"),
-        F.col("value").alias("body"),
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    by_text = F.sort_array(F.transform(lines, lambda line, place: F.struct(line.alias("body"), place.alias("place"))))
+    with_previous = F.arrays_zip("lines.body", "lines.place", F.array_prepend("lines.body", None).alias("previous"))
+    stated = F.when(~F.col("body").eqNullSafe(F.col("previous")), F.get_json_object("body", "$.seq").try_cast("bigint"))
+    return (
+        reader.text(literally(path), wholetext=True, recursiveFileLookup=True)
+        .select("_metadata.file_path", "_metadata.file_modification_time", by_text.alias("lines"))
+        .select("file_path", "file_modification_time", F.inline(with_previous).alias("body", "place", "previous"))
+        .where(F.col("body").isNotNull())
+        .select(
+            F.coalesce(stated, F.shiftright(F.xxhash64("file_path"), 1) + F.col("place")).alias("seq"),
+            F.col("file_modification_time").alias("received_at"),
+            F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("sender"),
+            "body",
+        )
     )
 
 
@@ -43,7 +52,8 @@ class Landing:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
-        self._options = {"recursiveFileLookup": "true", **FILE_OPTIONS[file_format]}
+        # No format is given for times, so that others may land them in any ISO 8601 form. Without a zone they are UTC.
+        self._options = {"recursiveFileLookup": "true", "timeZone": "UTC"}
         make_folder(spark, path)
 
     def read(self) -> DataFrame:
@@ -76,20 +86,21 @@ class Landing:
         for folder in find(self.spark, self.path, f"_staged/instalment={instalment}"):
             move(self.spark, folder, f"{self.path}/instalment-{instalment}")
 
-    def heartbeat(self, epoch_micros: int) -> DataFrame:
-        """A row to land which says that the feed has sent all it received before this time.
+    def heartbeat(self, *epoch_micros: int) -> DataFrame:
+        """For each time, a row to land which says that the feed has sent all that it received before then.
 
         Jobs that wait for windows to close learn the time only from their rows, so a quiet feed needs this. A
         heartbeat at ``END_OF_INPUT`` closes all windows for good.
         """
-        values = {"received_at": instant(epoch_micros), "ts": instant(epoch_micros)}
+        times = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(epoch_micros))).alias("micros"))
+        values = dict.fromkeys(["received_at", "ts"], F.timestamp_micros("micros"))
         columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema]
-        return self.spark.range(1, numPartitions=1).select(*columns)
+        return times.select(*columns)
 
     def _write_once(self, rows: DataFrame, name: str, *partitions: str) -> None:
         if find(self.spark, self.path, literally(name)):
             return
         hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names, *partitions).write.options(**self._options)
+        writer = rows.select(*self.schema.names, *partitions).write.options(**FILE_OPTIONS[self.file_format])
         writer.save(hidden, self.file_format, partitionBy=list(partitions))
         move(self.spark, hidden, f"{self.path}/{name}")

@@ -1,15 +1,18 @@
 """Output tables that take each load exactly once, on plain Parquet or JSON folders.
 
 A load is one unit of input with a name of its own: a day, or a micro-batch. Every attempt to store it is an
-ordinary Spark write into a new subfolder, which counts only once Spark has put ``_SUCCESS`` into it. So a
-stopped load leaves nothing visible, a repeated one is skipped, and no file is ever overwritten or removed.
-A table has one writer at a time and any number of readers.
+ordinary Spark write into a new folder under ``load=<name>``, which counts only once Spark has put ``_SUCCESS`` into
+it. So a stopped load leaves nothing visible, and a repeated one is skipped. One small note names the last attempt and
+the folders that are current, so that no load has to list the ones before it. A table has one writer at a time and
+any number of readers.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import ExitStack
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +21,16 @@ from pyspark.sql import functions as F
 from tickloom.execution import cached
 from tickloom.functions.times import utc_date
 from tickloom.schemas import column_names
-from tickloom.sources.folders import FILE_OPTIONS, find, find_backwards, literally
+from tickloom.sources.folders import FILE_OPTIONS, find, literally, read_note, remove, write_note
+
+# So many layers of one size on a date are merged into one of the next size.
+FAN_IN = 8
 
 _LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
-_ANY_NUMBER = "?" * 10
-_ANY_ATTEMPT = "?" * 8
+# Beyond so many windows, a scan is told their range rather than each of them.
+_LISTED_WINDOWS = 100
+
+Aggregate = Callable[[DataFrame], DataFrame]
 
 
 class Partitioning(NamedTuple):
@@ -71,115 +79,219 @@ class _Table:
             raise ValueError(f"a load's name may hold letters, digits, '_', '.' and '-', unlike {load!r}")
         return bool(self._commits(load))
 
-    def _attempts(self) -> Iterator[str]:
-        """Every attempt's folder, complete or not, newest first."""
-        return find_backwards(self.spark, self.path, "commit=*")
+    def partitions(self, load: str) -> list[str]:
+        """The values of the partition column that a load has rows for, from the folder names alone."""
+        return [partition for commit in self._commits(load) for partition in self._partition_folders(commit)]
+
+    def _commits(self, load: str = "*") -> list[str]:
+        markers = find(self.spark, self.path, f"load={load}/commit=*/_SUCCESS")
+        return ["/".join(marker.split("/")[-3:-1]) for marker in markers]
 
     def _partition_folders(self, commit: str) -> dict[str, str]:
         if not self.partitioning:
             return {"": commit}
-        return {path.rpartition("=")[2]: path for path in find(self.spark, commit, f"{self.partitioning.name}=*")}
-
-    def _commits(self, load: str = "*") -> list[str]:
-        markers = find(self.spark, self.path, f"commit={_ANY_NUMBER}_{load}_{_ANY_ATTEMPT}/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
-
-    def _write(self, rows: DataFrame, load: str) -> None:
-        if self.has(load):
-            return
-        newest = next(self._attempts(), None)
-        number = int(newest.rpartition("commit=")[2][: len(_ANY_NUMBER)]) + 1 if newest else 0
-        if self.partitioning:
-            name, _, value = self.partitioning
-            writer = rows.select(*self.columns, value.alias(name)).write.partitionBy(name)
-        else:
-            writer = rows.select(*self.columns).write
+        prefix = f"{commit}/{self.partitioning.name}="
+        values = [path.rpartition("=")[2] for path in find(self.spark, self.path, f"{prefix}*")]
+        return {value: prefix + value for value in values}
+
+    def _note(self) -> dict:
+        return read_note(self.spark, f"{self.path}/_last_attempt") or {"number": 0}
+
+    def _write(self, rows: DataFrame, load: str, **remarks: object) -> str:
+        number = self._note()["number"] + 1
+        commit = f"load={load}/commit={number:010d}_{uuid.uuid4().hex[:8]}"
+        write_note(self.spark, f"{self.path}/_last_attempt", {"number": number, "commit": commit, **remarks})
+        partition = [self.partitioning.name] if self.partitioning else []
+        writer = rows.select(*self.columns, *partition).write.options(**self._options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/commit={number:010d}_{load}_{uuid.uuid4().hex[:8]}", self.file_format, **self._options
+            f"{self.path}/{commit}", self.file_format, partitionBy=partition
         )
+        return commit
+
+    def _partitioned(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """The rows with their partition column. Unless they are ``gathered``, each task writes to each partition."""
+        if not self.partitioning:
+            return rows
+        name, _, value = self.partitioning
+        rows = rows.withColumn(name, value)
+        return rows.hint("rebalance", name) if gathered else rows
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self._schema}, commit string"
+        schema = f"{self._schema}, load string, commit string"
         if not folders:
             return self.spark.sql(f"select inline(cast(array() as array<struct<{schema}>>)) limit 0")
-        paths = [literally(folder) for folder in folders]
+        paths = [literally(f"{self.path}/{folder}") for folder in folders]
         return self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self._options)
 
+    def _newest(self, scanned: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return scanned.groupBy(*keys).agg(F.max_by(F.struct(*self.columns), "commit").alias("row")).select("row.*")
+
 
 class AppendTable(_Table):
     """A table to which each load adds rows: a log, a history or a quarantine."""
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add the rows, unless this load is already stored."""
-        self._write(rows, load)
+    def append(self, rows: DataFrame, load: str, gathered: bool = False) -> None:
+        """Add the rows, unless this load is already stored. Have them ``gathered`` if they are not in date order."""
+        if not self.has(load):
+            self._write(self._partitioned(rows, gathered), load)
 
     def read(self, load: str = "*") -> DataFrame:
         """All rows, or those of one load, with the partition column if there is one."""
-        return self._scan(self._commits(load)).drop("commit")
-
-    def partitions(self, load: str) -> list[str]:
-        """The values of the partition column that a load has rows for, from the folder names alone."""
-        return [partition for commit in self._commits(load) for partition in self._partition_folders(commit)]
+        return self._scan(self._commits(load)).drop("load", "commit")
 
     def read_latest(self, keys: Sequence[str], condition: Column) -> DataFrame:
         """For each key, its row in the last load that had one which meets the condition."""
-        newest = F.max_by(F.struct(*self.columns), "commit").alias("row")
-        return self._scan(self._commits()).where(condition).groupBy(*keys).agg(newest).select("row.*")
+        return self._newest(self._scan(self._commits()).where(condition), keys)
+
+
+class _ChangingTable(_Table):
+    """A table in which loads supersede folders. Each partition consists of layers: a folder and the loads in it.
+
+    The writer removes a superseded folder ``grace_loads`` loads later, which is the time that readers have to finish,
+    but only if it wrote that folder itself. What earlier runs have left is listed by ``obsolete_folders``.
+    """
+
+    def __init__(self, *arguments: object, grace_loads: int = 10, **options: object):
+        super().__init__(*arguments, **options)
+        self._grace_loads = grace_loads
+        self._own: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
 
+    def stored_partitions(self) -> list[str]:
+        """The values of the partition column that the table has rows for."""
+        return sorted(self._layers())
 
-class MergeTable(_Table):
+    def obsolete_folders(self) -> list[str]:
+        """The folders whose data later loads have superseded, and which may be cleared once no one reads them.
+
+        The ``_SUCCESS`` files must stay, since repeated loads are recognized by them.
+        """
+        written = {folder for commit in self._commits() for folder in self._partition_folders(commit).values()}
+        obsolete = sorted(f"{self.path}/{folder}" for folder in written - set(self._folders()))
+        return [folder for folder in obsolete if find(self.spark, folder, "part-*")]
+
+    def _layers(self) -> dict[str, list]:
+        """The layers of each partition, oldest first: those before the last attempt, changed by it if it succeeded."""
+        note = self._note()
+        layers = note.get("layers", {})
+        if note["number"] and find(self.spark, self.path, f"{note['commit']}/_SUCCESS"):
+            written = self._partition_folders(note["commit"])
+            for partition in written.keys() | note["staying"].keys():
+                before, staying = layers.get(partition, []), note["staying"].get(partition)
+                layers[partition] = self._stacked(before, written.get(partition), staying)
+        return {partition: own for partition, own in layers.items() if own}
+
+    def _stacked(self, layers: list, folder: str | None, staying: int | None) -> list:
+        """A partition's first ``staying`` layers, or all, under a new folder that stands for the others too."""
+        kept = layers[:staying]
+        return [*kept, [folder, sum(loads for _, loads in layers[len(kept) :]) or 1]] if folder else kept
+
+    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        wanted = (own for partition, own in self._layers().items() if partitions is None or partition in partitions)
+        return [folder for own in wanted for folder, _ in own]
+
+    def _change(self, rows: DataFrame, load: str, staying: Mapping[str, int]) -> None:
+        commit = self._write(rows, load, layers=self._layers(), staying=staying)
+        self._own.update(self._partition_folders(commit).values())
+        self._superseded.append(self._own - set(self._folders()))
+        self._own -= self._superseded[-1]
+        for folder in self._superseded.popleft() if len(self._superseded) > self._grace_loads else ():
+            for path in find(self.spark, self.path, folder if self.partitioning else f"{folder}/part-*"):
+                remove(self.spark, path)
+
+
+class MergeTable(_ChangingTable):
     """A table in which each load replaces the partitions that it touches, or all of an unpartitioned one."""
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
-        wanted = partitions if self.partitioning else [""]
-        current: dict[str, str] = {}
-        for partition, folder in self._versions():
-            if wanted is None or partition in wanted:
-                current.setdefault(partition, folder)
-            if wanted is not None and current.keys() >= set(wanted):
-                break
-        return self._scan(list(current.values())).select(*self.columns)
-
-    def replace(self, rows: DataFrame, load: str) -> None:
-        """Make the rows the new content of their partitions, unless this load is already stored."""
-        self._write(rows, load)
+        return self._scan(self._folders(partitions)).select(*self.columns)
+
+    def replace(self, rows: DataFrame, load: str, partitions: Collection[str] = ()) -> None:
+        """Make the rows the new content of their partitions and of those named, unless this load is already stored."""
+        if not self.has(load):
+            self._change(self._partitioned(rows, gathered=True), load, dict.fromkeys(partitions, 0))
 
     def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, rows)``, reading and rewriting only the partitions that the rows are in."""
         if self.has(load):
             return
-        if not self.partitioning:
-            self.replace(combine(self.read(), rows.select(*self.columns)), load)
-            return
-        name, _, partition = self.partitioning
         with ExitStack() as caches:
-            touched = []
-            if any(self._attempts()):
+            touched = self.stored_partitions()
+            if touched and self.partitioning:
                 caches.enter_context(cached(rows, fill=False))
-                touched = [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]
-            merged = combine(self.read(touched), rows.select(*self.columns))
-            self.replace(merged.withColumn(name, partition).hint("rebalance", name), load)
+                touched = [value for (value,) in rows.select(self.partitioning.value.cast("string")).distinct().collect()]
+            self.replace(combine(self.read(touched), rows), load, touched)
 
-    def upsert(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:
-        """Insert the rows, in place of stored ones with the same keys."""
-        self.merge(rows, load, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
+    def upsert(self, rows: DataFrame, load: str, keys: Sequence[str], withdrawn: Column | None = None) -> None:
+        """Insert the rows in place of stored ones with the same keys. Those that are ``withdrawn`` only delete."""
+        added = (rows if withdrawn is None else rows.where(~withdrawn)).select(*self.columns)
+        self.merge(rows, load, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(added))
 
-    def accumulate(self, rows: DataFrame, load: str, aggregate: Callable[[DataFrame], DataFrame]) -> None:
+    def accumulate(self, rows: DataFrame, load: str, aggregate: Aggregate) -> None:
         """Fold the rows into the table with an aggregation whose output has the columns of its input."""
-        self.merge(rows, load, lambda old, new: aggregate(old.unionByName(new)))
+        self.merge(rows.select(*self.columns), load, lambda old, new: aggregate(old.unionByName(new)))
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that later loads have replaced, which a retention job may clear once no one reads them.
+    def _stacked(self, layers: list, folder: str | None, staying: int | None) -> list:
+        return super()._stacked([], folder, 0)
 
-        It must leave the ``_SUCCESS`` files, by which repeated loads are recognized.
-        """
-        versions = list(self._versions())
-        current = set(dict(reversed(versions)).values())
-        return [folder for _, folder in versions if folder not in current]
-
-    def _versions(self) -> Iterator[tuple[str, str]]:
-        """Each complete folder with its partition value, newest first, so that a load rarely looks far back."""
-        for attempt in self._attempts():
-            if find(self.spark, attempt, "_SUCCESS"):
-                yield from self._partition_folders(attempt).items()
+
+class WindowTable(_ChangingTable):
+    """Rows of time windows (``window_start``), stored such that a load costs about as much as the windows it touches.
+
+    A load only adds a layer to its dates. With ``keys``, a row hides those with the same keys in earlier layers.
+    Layers are merged like the digits of a counter, so a date has few, and a row is rewritten only a few times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+        # The start is also stored as a number, by which scans skip row groups whatever the encoding of timestamps.
+        super().__init__(spark, path, f"{schema}, start_micros bigint", by_date("window_start"))
+        self.keys = list(keys)
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add the rows as a layer, unless this load is already stored."""
+        if not self.has(load):
+            self._compact()
+            self._change(self._partitioned(rows.withColumn("start_micros", F.unix_micros("window_start"))), load, {})
+
+    def accumulate(self, rows: DataFrame, load: str, aggregate: Aggregate) -> None:
+        """Fold rows into the stored ones with their keys, by an aggregation whose output has the columns of its input."""
+        if self.has(load) or not self._layers():
+            self.append(aggregate(rows), load)
+            return
+        with cached(rows, fill=False):
+            stored = self.read_windows(rows).join(rows, self.keys, "left_semi")
+            self.append(aggregate(stored.unionByName(rows)), load)
+
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all dates or of the given ones."""
+        return self._visible(self._scan(self._folders(dates))).drop("start_micros")
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one of the latest loads has added."""
+        return self._scan(self._commits(load)).select(*self.columns).drop("start_micros")
+
+    def read_windows(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of at least the windows that the wanted rows are in, whose number the calendar bounds."""
+        starts = [start for (start,) in wanted.select(F.unix_micros("window_start")).distinct().collect()]
+        dates = {str(date(1970, 1, 1) + timedelta(microseconds=start)) for start in starts}
+        start = F.col("start_micros")
+        is_wanted = start.isin(starts) if len(starts) <= _LISTED_WINDOWS else start.between(min(starts), max(starts))
+        return self._visible(self._scan(self._folders(dates)).where(is_wanted)).drop("start_micros")
+
+    def _visible(self, scanned: DataFrame) -> DataFrame:
+        return self._newest(scanned, self.keys) if self.keys else scanned.select(*self.columns)
+
+    def _compact(self) -> None:
+        staying, merged = {}, []
+        for partition, layers in self._layers().items():
+            first, size = len(layers) - 1, layers[-1][1]
+            while [loads for _, loads in layers[:first][1 - FAN_IN :]] == [size] * (FAN_IN - 1):
+                first, size = first - FAN_IN + 1, size * FAN_IN
+            if layers[first + 1 :]:
+                staying[partition] = first
+                merged += [folder for folder, _ in layers[first:]]
+        if merged:
+            rows = self._partitioned(self._visible(self._scan(merged)), gathered=True)
+            name = f"layers-{self._note()['number']}"
+            self._change(rows.sortWithinPartitions(self.partitioning.name, "start_micros"), name, staying)

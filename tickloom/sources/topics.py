@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import ARRIVAL
-from tickloom.sources.landing import Landing
+from tickloom.sources.landing import Landing, is_heartbeat
 
 MESSAGES = f"{ARRIVAL}, kind string, message_key string, payload binary"
 
@@ -24,7 +24,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages, with each ``payload`` also decoded as ``message``."""
-        return self._folder.read().withColumn("message", F.col("payload").cast("string"))
+        return self._folder.read().where(~is_heartbeat()).withColumn("message", F.col("payload").cast("string"))
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the first on."""

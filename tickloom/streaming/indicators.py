@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import DEFAULT_PERIOD
-from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES
+from tickloom.functions.times import ALLOWED_DELAY, FIVE_MINUTES, shift
+from tickloom.operators.bars import bar_key
 from tickloom.operators.events import price_records
 from tickloom.operators.feeds import last_rows, usable_ticks
-from tickloom.operators.indicators import moving_average, tick_emas
+from tickloom.operators.indicators import tick_emas
 from tickloom.plans.indicators import IndicatorStore
 from tickloom.schemas import INDICATORS, WINDOW_KEY
 from tickloom.sources.archive import read_table
 from tickloom.sources.delivery import Outlet, Sender
 from tickloom.sources.folders import scratch_folder
-from tickloom.sources.tables import AppendTable, MergeTable, by_date
-from tickloom.streaming.job import StatefulJob, StreamJob
+from tickloom.sources.tables import AppendTable, WindowTable
+from tickloom.streaming.job import StreamJob
 from tickloom.streaming.replay import replay
 from tickloom.streaming.settling import SettlingJob
 
@@ -49,28 +50,33 @@ class LiveIndicators(StreamJob):
         return self.outlet.last_delivered(WINDOW_KEY)
 
 
-class LiveMovingAverage(StatefulJob):
+class LiveMovingAverage(StreamJob):
     """Keeps a table of mean closes in which a window is updated whenever a tick falls into it, however late.
 
-    Its state is a sum and a count per symbol and window, and is never evicted.
+    Spark could never evict such a window from its state. The table holds each window's count and sum instead, and a
+    batch reads and writes only the windows that it changes.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str, window: timedelta = FIVE_MINUTES):
         super().__init__(spark, output)
         self.window = window
-        schema = (
-            "stock_symbol string, window_start timestamp, window_end timestamp, "
-            "tick_count bigint, moving_average double"
-        )
-        self.table = MergeTable(spark, f"{output}/averages", schema, by_date("window_start"))
+        schema = "stock_symbol string, window_start timestamp, tick_count bigint, close_sum double"
+        self.table = WindowTable(spark, f"{output}/averages", schema, WINDOW_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return moving_average(usable_ticks(stream), self.window)
+        parts = F.lit(1).alias("tick_count"), F.col("closing_price").alias("close_sum")
+        return usable_ticks(stream).select(*bar_key(self.window), *parts)
 
     def store(self, batch: DataFrame, load: str) -> None:
-        self.table.upsert(batch, load, WINDOW_KEY)
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in ("tick_count", "close_sum")))
+
+        self.table.accumulate(add_up(batch), load, add_up)
+
+    def result(self) -> DataFrame:
+        end = shift("window_start", self.window).alias("window_end")
+        mean = (F.col("close_sum") / F.col("tick_count")).alias("moving_average")
+        return self.table.read().select(*WINDOW_KEY, end, "tick_count", mean)
 
 
 class LiveEma(SettlingJob):

@@ -1,6 +1,7 @@
 """What all streaming jobs share: an output folder, a checkpoint, and exactly-once storage of each batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether the job holds rows back until it learns, from later rows or heartbeats, that they are final.
     waits_for_time = False
+    # SQL settings for this query alone.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -56,9 +59,11 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, number: self._on_batch(batch, self._load_name(number)))
             .trigger(**(trigger or {"processingTime": "1 second"}))
         )
-        sizes_state = state_partitions and isinstance(self, StatefulJob)
+        settings = dict(self.settings)
+        if state_partitions and isinstance(self, StatefulJob):
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         # A query copies the session's settings as it starts.
-        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if sizes_state else {}):
+        with overridden(self.spark, settings):
             return writer.start(checkpointLocation=checkpoint or f"{self.output}/checkpoint")
 
     def catch_up(self, *streams: DataFrame, **options: object) -> None:

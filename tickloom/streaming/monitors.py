@@ -29,12 +29,12 @@ class OrderBursts(ClosedWindowJob):
         "stock_symbol string, first_ts timestamp, last_ts timestamp, "
         "order_count bigint, buy_quantity bigint, sell_quantity bigint"
     )
+    # Merges orders into bursts before the shuffle, so that a busy symbol's orders never meet in one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = MINUTE, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output, delay)
         self.gap = gap
-        # Merges orders into bursts before the shuffle, so that a busy symbol's orders never meet in one task.
-        spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -134,8 +134,15 @@ class NewsVolume(SettlingJob):
     feeds = (NEWS, TICK)
     held_schema = "feed string, seq bigint, stock_symbol string, ts timestamp, volume bigint"
 
-    def __init__(self, spark: SparkSession, output: str, span: timedelta = MINUTE, delay: timedelta = ALLOWED_DELAY):
-        super().__init__(spark, output, delay)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        span: timedelta = MINUTE,
+        delay: timedelta = ALLOWED_DELAY,
+        idle_after: timedelta | None = None,
+    ):
+        super().__init__(spark, output, delay, idle_after)
         self.span = span
         schema = "seq bigint, stock_symbol string, ts timestamp, tick_count bigint, volume bigint"
         self.items = AppendTable(spark, f"{output}/items", schema)

@@ -5,14 +5,22 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.execution import together
+from tickloom.execution import cached, together
+from tickloom.operators.frames import union_all
 from tickloom.operators.history import action_changes, latest_signals
-from tickloom.operators.records import invalid_signals, valid_signals
+from tickloom.operators.records import (
+    WIRE_SIGNAL_FIELDS,
+    check_wire_signals,
+    invalid_signals,
+    signal_time,
+    valid_signals,
+)
 from tickloom.operators.subscribers import deliveries
-from tickloom.schemas import INVALID_SIGNALS, SIGNALS
+from tickloom.schemas import BAD_WIRE_SIGNALS, INVALID_SIGNALS, SIGNALS, WIRE_SIGNALS
 from tickloom.sources.archive import read_table, read_tables
 from tickloom.sources.delivery import Outlet, Sender
 from tickloom.sources.folders import scratch_folder
+from tickloom.sources.landing import Landing
 from tickloom.sources.tables import AppendTable, MergeTable
 from tickloom.streaming.job import StatefulJob, StreamJob
 from tickloom.streaming.replay import replay
@@ -20,6 +28,31 @@ from tickloom.streaming.replay import replay
 _LATEST = "stock string, seq bigint, action string, reason string, ts timestamp"
 
 
+class SignalIntake(StreamJob):
+    """Checks signals that are posted as JSON bodies, on a stream or, through ``store``, a table at a time.
+
+    The valid ones land typed in ``signals``, whose ``read()`` or ``stream()`` the notification and aggregator jobs
+    take as it is. The others are quarantined with their bad fields.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.signals = Landing(spark, f"{output}/signals", f"{WIRE_SIGNALS}, ts timestamp")
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", BAD_WIRE_SIGNALS)
+
+    def store(self, batch: DataFrame, load: str) -> None:
+        is_bad = ~F.col("valid")
+        with cached(check_wire_signals(batch).withColumn("body", F.when(is_bad, F.col("body")))) as checked:
+            together(
+                lambda: self.signals.put(checked.where("valid").withColumn("ts", signal_time()), load),
+                lambda: self.quarantine.append(checked.where(is_bad), load),
+            )
+
+    def result(self) -> DataFrame:
+        stored = union_all([self.signals.read().withColumn("bad_fields", F.lit("")), self.quarantine.read()])
+        return stored.select("seq", (F.col("bad_fields") == "").alias("valid"), "bad_fields", *WIRE_SIGNAL_FIELDS)
+
+
 class Notifier(StreamJob):
     """Sends every valid signal to the subscribers connected when it arrives, and to the aggregator.
 
@@ -48,7 +81,10 @@ class Notifier(StreamJob):
 
 
 class SnapshotPublisher(StatefulJob):
-    """Publishes the latest signal of every stock as one JSON snapshot, at most once a second."""
+    """Publishes the latest signal of every stock as one JSON snapshot, at most once a second.
+
+    Each snapshot is removed again ten snapshots later.
+    """
 
     output_mode = "complete"
 

@@ -3,11 +3,11 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.operators.frames import union_all
 from tickloom.operators.slicing import SLICE, Cuts
 from tickloom.sources.landing import END_OF_INPUT, Landing
+from tickloom.sources.loads import require_unchanged
 from tickloom.streaming.job import StreamJob
 
 ROWS_PER_CORE_AND_BATCH = 1_000_000
@@ -15,26 +15,34 @@ ROWS_PER_CORE_AND_BATCH = 1_000_000
 _ROWS_PER_STATE_PARTITION = 25_000
 
 
-def replay(job: StreamJob, *tables: DataFrame, order: str = "received_at", batches: int | None = None) -> DataFrame:
+def replay(
+    job: StreamJob,
+    *tables: DataFrame,
+    order: str = "received_at",
+    batches: int | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
     """Feed the tables to a job in ``order`` ('received_at' or 'seq'), and give its final result.
 
     The rows land in instalments of about equal size: by default as many as keep a batch within what the cluster
     can hold, and two at least. The job stops after each and resumes from its checkpoint for the next. A replay that
-    was itself stopped goes on where it was.
+    was itself stopped goes on where it was, but only with the same tables. For a job that waits for time, each feed
+    ends each instalment with a heartbeat, so that a quiet feed holds nothing up.
     """
+    if job.waits_for_time and order != "received_at":
+        raise ValueError("a job that waits for time must be fed in the order of received_at")
     spark = job.spark
     arrivals = union_all([table.select(order) for table in tables])
-    rows, cores = arrivals.count(), spark.sparkContext.defaultParallelism
+    rows, cores = require_unchanged(job.output, *tables), spark.sparkContext.defaultParallelism
     batches = batches or max(2, math.ceil(rows / (ROWS_PER_CORE_AND_BATCH * cores)))
     cuts = Cuts.into_parts(arrivals, [order], rows, batches)
     state_partitions = min(cores, 1 + rows // (batches * _ROWS_PER_STATE_PARTITION))
-    landings = [Landing(spark, f"{job.output}/replay-{index}", table.schema) for index, table in enumerate(tables)]
+    landings = [Landing(spark, f"{job.output}/replay-{n}", table.schema, file_format) for n, table in enumerate(tables)]
     remaining = set()
     for table, landing in zip(tables, landings):
-        due = cuts.number(table)
         if job.waits_for_time:
-            due = due.unionByName(landing.heartbeat(END_OF_INPUT).withColumn(SLICE, F.lit(len(cuts))))
-        remaining.update(landing.stage(due.withColumnRenamed(SLICE, "instalment")))
+            table = table.unionByName(landing.heartbeat(*(time for (time,) in cuts.positions), END_OF_INPUT))
+        remaining.update(landing.stage(cuts.number(table).withColumnRenamed(SLICE, "instalment")))
     # The last step is taken in any case, for a replay that was stopped after all had landed.
     for instalment in sorted(remaining or {len(cuts)}):
         for landing in landings:

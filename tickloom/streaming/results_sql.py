@@ -13,7 +13,7 @@ from tickloom.plans.common_sql import (
 from tickloom.plans.history_sql import COUNTERS, LATEST_SIGNAL, stats_of
 from tickloom.plans.indicators_sql import INDICATOR_COLUMNS
 from tickloom.plans.ingestion_sql import MESSAGES, REQUESTS
-from tickloom.plans.signals_sql import posted_signals
+from tickloom.plans.signals_sql import GENERATE_SIGNALS, posted_signals
 
 _ON_TIME = "abs(epoch_us(ts) - epoch_us(received_at)) <= 120000000"
 
@@ -111,3 +111,33 @@ from {_live("news_scores")} n
 left join {_live("ticks")} t on t.stock_symbol = n.stock_symbol and t.ts >= n.ts and t.ts < n.ts + interval 60 second
 group by all
 """
+
+_RUNNING_COUNTERS = """
+    count(*) filter (action = 'BUY') over so_far as buy_count,
+    count(*) filter (action = 'SELL') over so_far as sell_count"""
+
+
+def _listening(time: str) -> str:
+    return f"connected_at <= {time} and (disconnected_at is null or {time} < disconnected_at)"
+
+
+RECEIVED_SIGNALS = f"""
+with made as materialized ({posted_signals(_ON_TIME)})
+select 'aggregator' as recipient, stock, window_start, action, reason, last_ts as ts, {_RUNNING_COUNTERS}
+from made window so_far as (partition by stock order by window_start)
+union all
+select session_id::varchar, stock, window_start, action, reason, last_ts, null, null
+from made join subscriber_sessions on {_listening("window_end + interval 120 second")}
+"""
+
+POST_OUTCOMES = f"""
+with decided as materialized ({GENERATE_SIGNALS}), delivered as (
+    select seq, (select count(*) from subscriber_sessions where {_listening("received_at")}) as subscriber_count,
+        {_RUNNING_COUNTERS}
+    from decided join indicator_posts using (seq) where isfinite(timestamp)
+    window so_far as (partition by stock order by seq)
+)
+select seq, case when action is null then 'rejected' when buy_count is null then 'failed' else 'delivered' end as outcome,
+    stock, action, reason, timestamp, subscriber_count, buy_count, sell_count
+from indicator_posts left join decided using (seq) left join delivered using (seq)
+"""

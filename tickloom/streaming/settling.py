@@ -11,22 +11,33 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.execution import cached
-from tickloom.functions.times import ALLOWED_DELAY, instant, micros, on_time, too_early, too_late
+from tickloom.execution import cached, together
+from tickloom.functions.json_values import encode
+from tickloom.functions.times import ALLOWED_DELAY, instant, micros, too_early, too_late
+from tickloom.operators.events import split_by_error
 from tickloom.operators.frames import union_all
+from tickloom.schemas import REJECTS
 from tickloom.sources.landing import is_heartbeat
-from tickloom.sources.tables import MergeTable
+from tickloom.sources.tables import AppendTable, MergeTable
 from tickloom.streaming.job import StreamJob
 
-# 0001-01-01 in epoch microseconds: what has settled before every feed has been heard from.
-_NOTHING_SETTLED = -62_135_596_800_000_000
+# Why rows are dropped.
+NO_TIME = "Dropped: no event time"
+TOO_LATE = "Dropped: too late"
+TOO_EARLY = "Dropped: too early"
+OUT_OF_ORDER = "Dropped: its time had already settled"
+
+# 1900-01-01 in epoch microseconds: the clock of a feed that has not been heard from.
+_NOTHING_SETTLED = -2_208_988_800_000_000
 
 
 class SettlingJob(StreamJob):
-    """A job that works on rows once their event time has settled. Each feed must arrive in ``received_at`` order.
+    """A job that works on rows once their event time has settled. Each feed should arrive in ``received_at`` order.
 
     ``progress`` has a row per feed with its ``clock``, the ``last_arrival`` of a real row, and the numbers of
     rows dropped as ``too_late`` and ``too_early``. All times before the slowest clock less ``delay`` are settled.
+    With ``idle_after``, a feed that is silent or trails the fastest by more than that holds the others up no longer.
+    Every row that is dropped for its time is put into the ``quarantine`` with the reason.
     """
 
     waits_for_time = True
@@ -34,10 +45,14 @@ class SettlingJob(StreamJob):
     feeds: tuple[str, ...]
     held_schema: str
 
-    def __init__(self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY):
+    def __init__(
+        self, spark: SparkSession, output: str, delay: timedelta = ALLOWED_DELAY, idle_after: timedelta | None = None
+    ):
         super().__init__(spark, output)
         self.delay = delay
+        self.idle_after = idle_after
         self.held = MergeTable(spark, f"{output}/held", self.held_schema)
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", f"feed string, {REJECTS}")
         progress = "feed string, clock timestamp, last_arrival timestamp, too_late bigint, too_early bigint"
         self.progress = MergeTable(spark, f"{output}/progress", progress)
 
@@ -54,6 +69,7 @@ class SettlingJob(StreamJob):
         """
 
     def transform(self, *streams: DataFrame) -> DataFrame:
+        """The streams as one. If they have been checked, they come with an ``error`` and the ``body`` to quarantine."""
         named = zip(self.feeds, streams, strict=True)
         return union_all([stream.withColumn("feed", F.lit(name)) for name, stream in named])
 
@@ -62,15 +78,30 @@ class SettlingJob(StreamJob):
             return
         before = self.progress.read()
         since = self._settled(before)
-        # Only a feed that breaks arrival order can bring a row that is on time and yet before ``since``.
+        # Only a feed that breaks arrival order, or was taken for idle, can bring a row that is on time and yet missed.
         missed = F.col("ts") < since
+        accepted, dropped = split_by_error(self._with_errors(batch.where(~is_heartbeat()), missed))
         with cached(self._advance(before, batch, missed).coalesce(1), fill=False) as progress:
-            if not self.held.has(load):
-                admitted = self.admit(batch.where(on_time(self.delay) & ~missed & ~is_heartbeat()))
-                rows = union_all([self.held.read(), admitted]).select(*self.held.columns)
-                self.release(rows, since, self._settled(progress), load)
+
+            def release() -> None:
+                if not self.held.has(load):
+                    rows = union_all([self.held.read(), self.admit(accepted)]).select(*self.held.columns)
+                    self.release(rows, since, self._settled(progress), load)
+
+            together(release, lambda: self.quarantine.append(dropped, load))
             self.progress.replace(progress, load)
 
+    def _with_errors(self, rows: DataFrame, missed: Column) -> DataFrame:
+        untimely = (
+            F.when(F.col("ts").isNull(), NO_TIME)
+            .when(too_late(self.delay), TOO_LATE)
+            .when(too_early(self.delay), TOO_EARLY)
+            .when(missed, OUT_OF_ORDER)
+        )
+        if "error" in rows.columns:
+            return rows.withColumn("error", F.coalesce("error", untimely))
+        return rows.withColumns({"error": untimely, "body": encode(*rows.columns)})
+
     def _advance(self, before: DataFrame, batch: DataFrame, missed: Column) -> DataFrame:
         real = ~is_heartbeat()
         seen = batch.select(
@@ -85,5 +116,8 @@ class SettlingJob(StreamJob):
         return before.unionByName(seen).groupBy("feed").agg(*times, *counts)
 
     def _settled(self, progress: DataFrame) -> Column:
-        clocks = [clock for (clock,) in progress.select(F.unix_micros("clock")).collect()]
-        return instant(min(clocks) - micros(self.delay) if len(clocks) == len(self.feeds) else _NOTHING_SETTLED)
+        clocks = [clock for (clock,) in progress.select(F.unix_micros("clock")).dropna().collect()]
+        reached = [min(clocks) if len(clocks) == len(self.feeds) else _NOTHING_SETTLED]
+        if clocks and self.idle_after is not None:
+            reached.append(max(clocks) - micros(self.idle_after))
+        return instant(max(reached) - micros(self.delay))

@@ -1,32 +1,27 @@
 """Trading signals on live feeds: exactly one per stock and window, when the window closes."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.execution import cached, together
+from tickloom.execution import cached
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import ALLOWED_DELAY, HOUR, shift, too_early, too_late, window_start
-from tickloom.operators.events import check_signal_inputs, drop_accepted_bodies, split_by_error
+from tickloom.functions.times import ALLOWED_DELAY, HOUR, shift, window_start
+from tickloom.operators.events import SIGNAL_INPUTS, check_signal_inputs, topic_signal_inputs
 from tickloom.operators.feeds import PRICE_COLUMNS, identified, last_rows
 from tickloom.operators.frames import union_all
 from tickloom.operators.history import with_recent_stats
 from tickloom.operators.indicators import KNOWN_EMA
 from tickloom.operators.signals import DEFAULT_STRATEGY, Strategy
 from tickloom.plans.history import SignalStates
-from tickloom.schemas import NEWS, REJECTS, TICK, WINDOW_SIGNALS, column_names, declare
+from tickloom.schemas import NEWS, TICK, WINDOW_SIGNALS, column_names, declare
 from tickloom.sources.archive import last_arrival, read_tables
 from tickloom.sources.folders import scratch_folder
-from tickloom.sources.landing import is_heartbeat
 from tickloom.sources.tables import AppendTable, by_date, dated_from
 from tickloom.streaming.replay import replay
 from tickloom.streaming.settling import SettlingJob
 
-TOO_LATE = "Dropped: too late"
-TOO_EARLY = "Dropped: too early"
-
 
 class LiveSignals(SettlingJob):
     """Turns a stream of ticks and a stream of news into signals, equal to those that a batch run gives."""
@@ -41,8 +36,9 @@ class LiveSignals(SettlingJob):
         output: str,
         strategy: Strategy = DEFAULT_STRATEGY,
         delay: timedelta = ALLOWED_DELAY,
+        idle_after: timedelta | None = None,
     ):
-        super().__init__(spark, output, delay)
+        super().__init__(spark, output, delay, idle_after)
         self.strategy = strategy
         schema = f"{WINDOW_SIGNALS}, seq bigint, ts timestamp"
         self.signals = AppendTable(spark, f"{output}/signals", schema, by_date("ts"))
@@ -66,36 +62,42 @@ class LiveSignals(SettlingJob):
         return self.signals.read().select(*column_names(WINDOW_SIGNALS))
 
 
-class LivePipeline(LiveSignals):
-    """The whole system on one stream of raw requests: validation, signals, counters and statistics."""
+class _EventSignals(LiveSignals):
+    """Signals from one stream of JSON events of all kinds, which ``transform`` parses and checks."""
+
+    feeds = ("events",)
+
+    def admit(self, batch: DataFrame) -> DataFrame:
+        own_values = {name: F.when(F.col("kind") == kind, F.col(name)) for kind, name in SIGNAL_INPUTS.items()}
+        return super().admit(batch.withColumns(own_values))
+
+    def store(self, batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            super().store(batch, load)
+
+
+class TopicSignals(_EventSignals):
+    """Signals from the event topic. Ticks and news share its clock, so windows close whether or not news arrives."""
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return super().transform(topic_signal_inputs(messages))
+
 
-    feeds = ("requests",)
+class LivePipeline(_EventSignals):
+    """Validation, signals, counters and statistics in one query on a stream of raw requests."""
 
     def __init__(
         self, listed: DataFrame, output: str, strategy: Strategy = DEFAULT_STRATEGY, delay: timedelta = ALLOWED_DELAY
     ):
         super().__init__(listed.sparkSession, output, strategy, delay)
         self.listed = listed
-        self.quarantine = AppendTable(self.spark, f"{output}/quarantine", REJECTS)
         self.states = SignalStates(self.spark, output, order="ts")
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        dropped = F.when(too_late(self.delay), TOO_LATE).when(too_early(self.delay), TOO_EARLY)
-        checked = check_signal_inputs(requests, self.listed).withColumn("error", F.coalesce("error", dropped))
-        return super().transform(drop_accepted_bodies(checked))
-
-    def admit(self, batch: DataFrame) -> DataFrame:
-        own_values = {
-            name: F.when(F.col("kind") == kind, F.col(name))
-            for kind, name in ((TICK, "closing_price"), (NEWS, "sentiment_score"))
-        }
-        accepted, _ = split_by_error(batch)
-        return super().admit(accepted.withColumns(own_values))
+        return super().transform(check_signal_inputs(requests, self.listed))
 
     def store(self, batch: DataFrame, load: str) -> None:
-        _, rejected = split_by_error(batch.where(~is_heartbeat()))
-        with cached(batch):
-            together(lambda: self.quarantine.append(rejected, load), partial(super().store, batch, load))
+        super().store(batch, load)
         self.states.apply(self.signals.read(load), load)
 
     def result(self, hours: int = 1) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.plans.history import SignalStates
 from tickloom.schemas import INVALID_SIGNALS, SIGNALS
 from tickloom.sources.archive import read_table
 from tickloom.sources.folders import scratch_folder
-from tickloom.sources.tables import AppendTable, MergeTable, by_date, dated_from
+from tickloom.sources.tables import AppendTable, WindowTable, by_date, dated_from
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.replay import replay
 
@@ -51,7 +51,7 @@ class SlidingSignalStats(StreamJob):
     """Keeps the statistics of every stock and sliding window current.
 
     No signal is too late, so Spark could never evict a window from its state. The stored table is the state
-    instead: each batch's statistics are added to the dates that they fall on.
+    instead: a batch reads and writes only the windows that its signals fall into.
     """
 
     def __init__(self, spark: SparkSession, output: str, length: timedelta = HOUR, step: timedelta = FIVE_MINUTES):
@@ -64,7 +64,7 @@ class SlidingSignalStats(StreamJob):
             "stock string, window_start timestamp, total_signals bigint, buy_signals bigint, "
             "sell_signals bigint, latest_reason string, latest_seq bigint"
         )
-        self.windows = MergeTable(spark, f"{output}/windows", schema, by_date("window_start"))
+        self.windows = WindowTable(spark, f"{output}/windows", schema, ["stock", "window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_signals(stream)

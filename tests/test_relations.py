@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import at, frame, tick, values
+from tickloom.functions.times import MINUTE
 from tickloom.operators import correlation
 from tickloom.operators.components import connected_components
 from tickloom.operators.outliers import clip_bad_prints
@@ -52,9 +53,8 @@ def least_reachable(nodes, edges):
     return roots
 
 
-@pytest.mark.parametrize("block_size", [6, 512])
-def test_peers_are_the_best_among_all_pairs(spark, monkeypatch, block_size):
-    monkeypatch.setattr(correlation, "_WINDOWS_PER_PRODUCT", 16)
+@pytest.mark.parametrize(("block_size", "minutes"), [(6, 80), (512, 10), (512, 10_000)])
+def test_peers_are_the_best_among_all_pairs(spark, block_size, minutes):
     series = sector_returns()
     ranked = sorted(all_correlations(series), key=lambda pair: (pair[0], -round(pair[3], 9), pair[1]))
     expected = [
@@ -62,14 +62,26 @@ def test_peers_are_the_best_among_all_pairs(spark, monkeypatch, block_size):
         for _, pairs in itertools.groupby(ranked, lambda pair: pair[0])
         for place, (a, b, shared, value) in zip(range(1, 6), pairs)
     ]
-    peers = correlation.correlated_peers(as_bars(spark, series), block_size=block_size)
+    peers = correlation.correlated_peers(as_bars(spark, series), block_size=block_size, period=minutes * MINUTE)
     assert values(peers, *peers.columns) == expected
 
 
+def test_a_longer_history_neither_widens_rows_nor_copies_returns_more_often(spark):
+    def shuffled(weeks):
+        windows = weeks * 2016
+        bars = spark.range(20 * windows).selectExpr(
+            "string(id % 20) stock_symbol", "timestamp_seconds(id div 20 * 300) window_start", "rand(0) bar_return"
+        )
+        dealt = correlation.dealt_to_tiles(correlation.return_series(bars), block_size=5)
+        return dealt.selectExpr(f"sum(size(returns)) / {20 * windows}", "max(size(returns))").first()[:]
+
+    assert shuffled(2) == shuffled(20) == (4, 4032)
+
+
 def test_groups_follow_links_across_blocks(spark):
     series = sector_returns()
     roots = least_reachable(series, [(a, b) for a, b, _, value in all_correlations(series) if value > 0.6])
-    groups = correlation.comovement_groups(as_bars(spark, series), block_size=6)
+    groups = correlation.comovement_groups(as_bars(spark, series), block_size=6, period=80 * MINUTE)
     expected = [(symbol, root, list(roots.values()).count(root)) for symbol, root in sorted(roots.items())]
     assert values(groups, *groups.columns) == expected
 

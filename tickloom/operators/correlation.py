@@ -1,61 +1,96 @@
 """Which stocks move together, by the correlation of their bar returns over the windows that they share.
 
 Joining returns to themselves by window would shuffle a row per pair of symbols and window. Instead symbols
-are hashed into blocks, and one task correlates two blocks by a few matrix products. No pair leaves that task
-unless the result may need it: each symbol's best peers, or one link per symbol.
+are hashed into blocks and time is cut into periods. One task gets the moments of two blocks in one period by a few
+matrix products, and the periods' moments are then added up. A return is thus copied once per block, however long the
+history. No pair is written unless the result may need it: each symbol's best peers, or one link per symbol.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
+from tickloom.functions.times import DAY, window_start
 from tickloom.operators.components import connected_components
 
 MIN_SHARED_WINDOWS = 30
-# A block is sized to stay under both limits, which bounds the memory of a task.
+# Together these bound the memory of a task.
 SYMBOLS_PER_BLOCK = 512
-RETURNS_PER_BLOCK = 8_000_000
+PERIOD = 14 * DAY
 # Spreads even a small market over six tasks.
 _LEAST_BLOCKS = 3
-_WINDOWS_PER_PRODUCT = 4096
+_PERIODS_PER_TASK = 4
 _RANKING_DECIMALS = 9
 # Below this share of the sum of squares, a variance has lost too many digits to cancellation.
 _ILL_CONDITIONED = 1e-4
+_MOMENTS = "left int, right int, period bigint, symbols array<string>, peers array<string>, moments binary"
 
 
 @dataclass(frozen=True)
-class _Block:
-    """The return series of some symbols, laid end to end."""
+class _Moments:
+    """For each symbol and peer, both sorted, six ``values`` over the windows that they share.
+
+    These are the count, the two means, the two sums of squared deviations, and the sum of the deviations' products.
+    """
 
     symbols: np.ndarray
-    bounds: np.ndarray
-    windows: np.ndarray
-    returns: np.ndarray
+    peers: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "_Block":
-        windows, returns = (rows[name].combine_chunks() for name in ("windows", "returns"))
-        bounds = np.append(0, windows.value_lengths().to_numpy().cumsum())
-        return cls(rows["stock_symbol"].to_numpy(), bounds, windows.flatten().to_numpy(), returns.flatten().to_numpy())
+    def of(cls, left: pa.Table, right: pa.Table) -> "_Moments":
+        windows = np.union1d(*(rows["windows"].combine_chunks().flatten().to_numpy() for rows in (left, right)))
+        (has_x, x), (has_y, y) = _matrices(left, windows), _matrices(right, windows)
+        factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
+        n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = (a @ b.T for a, b in factors)
+        mean_x, mean_y = sum_x / n.clip(1), sum_y / n.clip(1)
+        spread_x, spread_y = sum_xx - sum_x * mean_x, sum_yy - sum_y * mean_y
+        values = np.array([n, mean_x, mean_y, spread_x, spread_y, sum_xy - sum_x * mean_y])
+        doubtful = (n > 1) & ((spread_x < _ILL_CONDITIONED * sum_xx) | (spread_y < _ILL_CONDITIONED * sum_yy))
+        for row, peer in np.argwhere(doubtful):
+            pair = np.array([x[row], y[peer]])[:, has_x[row] * has_y[peer] > 0]
+            # Measured from its first value, a constant series has exactly that mean and no spread.
+            means = pair[:, 0] + (pair - pair[:, :1]).mean(axis=1)
+            off_x, off_y = pair - means[:, None]
+            values[1:, row, peer] = *means, off_x @ off_x, off_y @ off_y, off_x @ off_y
+        return cls(left["stock_symbol"].to_numpy(), right["stock_symbol"].to_numpy(), values)
 
-    def series(self, index: int) -> tuple[np.ndarray, np.ndarray]:
-        span = slice(self.bounds[index], self.bounds[index + 1])
-        return self.windows[span], self.returns[span]
-
-    def matrices(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols by the given sorted windows: 1 where there is a return, and the returns; else 0."""
-        entries = np.flatnonzero((self.windows >= windows[0]) & (self.windows <= windows[-1]))
-        entries = entries[np.isin(self.windows[entries], windows)]
-        cells = np.searchsorted(self.bounds, entries, "right") - 1, np.searchsorted(windows, self.windows[entries])
-        present, returns = np.zeros((2, len(self.symbols), len(windows)))
-        present[cells], returns[cells] = 1.0, self.returns[entries]
-        return present, returns
+    @classmethod
+    def from_row(cls, row: dict) -> "_Moments":
+        symbols, peers = np.array(row["symbols"], object), np.array(row["peers"], object)
+        return cls(symbols, peers, np.frombuffer(row["moments"]).reshape(6, len(symbols), len(peers)))
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        """The moments over the windows of both, by the update of Chan, Golub and LeVeque, in which nothing cancels."""
+        symbols, peers = np.union1d(self.symbols, other.symbols), np.union1d(self.peers, other.peers)
+        first, second = both = np.zeros((2, 6, len(symbols), len(peers)))
+        for values, part in zip(both, (self, other)):
+            values[:, np.searchsorted(symbols, part.symbols)[:, None], np.searchsorted(peers, part.peers)] = part.values
+        merged = first + second
+        weight, (shift_x, shift_y) = second[0] / merged[0].clip(1), second[1:3] - first[1:3]
+        merged[1:3] = first[1:3] + weight * np.array([shift_x, shift_y])
+        merged[3:] += first[0] * weight * np.array([shift_x**2, shift_y**2, shift_x * shift_y])
+        return _Moments(symbols, peers, merged)
+
+
+def _matrices(rows: pa.Table, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols by sorted windows: 1 where there is a return, and the returns; else 0."""
+    own = rows["windows"].combine_chunks()
+    cells = own.value_parent_indices().to_numpy(), np.searchsorted(windows, own.flatten().to_numpy())
+    present, returns = np.zeros((2, len(rows), len(windows)))
+    present[cells], returns[cells] = 1.0, rows["returns"].combine_chunks().flatten().to_numpy()
+    return present, returns
 
 
 @dataclass(frozen=True)
@@ -73,39 +108,37 @@ class _Tile:
         return [self] if self.symbols is self.peers else [self, mirrored]
 
 
-def _correlate_pair(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:
-    _, in_first, in_second = np.intersect1d(first[0], second[0], return_indices=True)
-    x, y = first[1][in_first], second[1][in_second]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
-
-
-def _correlate(left: _Block, right: _Block, min_shared: int) -> _Tile:
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, len(left.symbols), len(right.symbols)))
-    windows = np.intersect1d(left.windows, right.windows)
-    for start in range(0, len(windows), _WINDOWS_PER_PRODUCT):
-        part = windows[start : start + _WINDOWS_PER_PRODUCT]
-        (has_x, x), (has_y, y) = left.matrices(part), right.matrices(part)
-        sums += [a @ b.T for a, b in ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))]
-    comparable = (n >= min_shared) & (sum_xx > 0) & (sum_yy > 0)
-    if left is right:
+def _correlate(moments: _Moments, on_diagonal: bool, min_shared: int) -> _Tile:
+    n, _, _, spread_x, spread_y, products = moments.values
+    comparable = (n >= min_shared) & (spread_x > 0) & (spread_y > 0)
+    if on_diagonal:
         comparable = np.triu(comparable, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = sum_xx - sum_x**2 / n, sum_yy - sum_y**2 / n
-        correlation = np.where(comparable, (sum_xy - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y), np.nan)
-    doubtful = comparable & ((spread_x < _ILL_CONDITIONED * sum_xx) | (spread_y < _ILL_CONDITIONED * sum_yy))
-    for row, peer in np.argwhere(doubtful):
-        correlation[row, peer] = _correlate_pair(left.series(row), right.series(peer))
-    if left is right:
-        correlation = np.fmax(correlation, correlation.T)
-    return _Tile(left.symbols, right.symbols, n.astype(np.int64), correlation.clip(-1, 1))
-
-
-def _return_series(bars: DataFrame) -> DataFrame:
-    """One stored row per symbol with its windows and returns, whose number the calendar bounds."""
+        correlation = np.where(comparable, products / np.sqrt(spread_x * spread_y), np.nan).clip(-1, 1)
+    if on_diagonal:
+        return _Tile(moments.symbols, moments.symbols, n.astype(np.int64), np.fmax(correlation, correlation.T))
+    return _Tile(moments.symbols, moments.peers, n.astype(np.int64), correlation)
+
+
+def return_series(bars: DataFrame, period: timedelta = PERIOD) -> DataFrame:
+    """One stored row per symbol and ``period``, with its ``windows`` and ``returns`` there."""
     entry = F.when(F.col("bar_return").isNotNull(), F.struct(F.unix_micros("window_start").alias("at"), "bar_return"))
     entries = F.sort_array(F.collect_list(entry))
-    return materialize(
-        bars.groupBy("stock_symbol").agg(entries["at"].alias("windows"), entries["bar_return"].alias("returns"))
+    pieces = bars.groupBy("stock_symbol", F.unix_micros(window_start("window_start", period)).alias("period"))
+    return materialize(pieces.agg(entries["at"].alias("windows"), entries["bar_return"].alias("returns")))
+
+
+def dealt_to_tiles(series: DataFrame, block_size: int = SYMBOLS_PER_BLOCK) -> DataFrame:
+    """Each row of the series once for every pair of blocks (``left``, ``right``) that its symbol's block is in."""
+    symbols, periods = series.agg(F.count_distinct("stock_symbol"), F.count_distinct("period")).first()
+    blocks = max(_LEAST_BLOCKS, math.ceil(symbols / block_size))
+    tile = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    return (
+        series.withColumn("block", F.pmod(F.hash("stock_symbol"), F.lit(blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns(tile)
+        # Tiles are small but slow, so they must not be coalesced by size.
+        .repartition(blocks * (blocks + 1) // 2 * (1 + periods // _PERIODS_PER_TASK), *tile, "period")
     )
 
 
@@ -113,29 +146,36 @@ def _map_tiles(
     series: DataFrame, extract: Callable[[_Tile], pa.Table], schema: str, min_shared: int, block_size: int
 ) -> DataFrame:
     """Correlate every block with itself and every other block, and return what ``extract`` keeps."""
-    series = series.where(F.size("windows") >= min_shared)
-    symbols, returns = series.agg(F.count("*"), F.sum(F.size("windows"))).first()
-    blocks = max(_LEAST_BLOCKS, math.ceil(symbols / block_size), math.ceil((returns or 0) / RETURNS_PER_BLOCK))
 
-    def correlate(key: tuple, rows: pa.Table) -> pa.Table:
-        left = _Block.of(rows.filter(rows["is_left"]))
-        right = left if key[0] == key[1] else _Block.of(rows.filter(~rows["is_left"].to_numpy()))
-        return extract(_correlate(left, right, min_shared))
+    def measure(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("stock_symbol")
+        moments = _Moments.of(*(rows.filter(pc.equal(rows["block"], rows[side])) for side in ("left", "right")))
+        names = {name: pa.array([getattr(moments, name)], pa.list_(pa.string())) for name in ("symbols", "peers")}
+        key = {name: rows[name][:1] for name in ("left", "right", "period")}
+        return pa.table({**key, **names, "moments": [moments.values.tobytes()]})
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (left, right), periods in groupby(rows, itemgetter("left", "right")):
+            moments = reduce(_Moments.merge, map(_Moments.from_row, periods))
+            yield from extract(_correlate(moments, left == right, min_shared)).to_batches()
 
-    tile = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     return (
-        series.withColumn("block", F.pmod(F.hash("stock_symbol"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({**tile, "is_left": F.col("block") <= F.col("partner")})
-        # Tiles are small but slow, so they must not be coalesced by size.
-        .repartition(blocks * (blocks + 1) // 2, *tile)
-        .groupBy(*tile)
-        .applyInArrow(correlate, schema)
+        dealt_to_tiles(series, block_size)
+        .groupBy("left", "right", "period")
+        .applyInArrow(measure, _MOMENTS)
+        .repartition("left", "right")
+        .sortWithinPartitions("left", "right", "period")
+        .mapInArrow(correlate, schema)
     )
 
 
 def correlated_peers(
-    bars: DataFrame, peers: int = 5, min_shared: int = MIN_SHARED_WINDOWS, block_size: int = SYMBOLS_PER_BLOCK
+    bars: DataFrame,
+    peers: int = 5,
+    min_shared: int = MIN_SHARED_WINDOWS,
+    block_size: int = SYMBOLS_PER_BLOCK,
+    period: timedelta = PERIOD,
 ) -> DataFrame:
     """Each symbol's most correlated peers among all others, from bars with a ``bar_return``.
 
@@ -159,7 +199,7 @@ def correlated_peers(
         )
 
     candidates = _map_tiles(
-        _return_series(bars),
+        return_series(bars, period),
         lambda tile: pa.concat_tables(map(best, tile.views())),
         "stock_symbol string, peer_symbol string, shared_windows bigint, correlation double",
         min_shared,
@@ -190,17 +230,23 @@ def _spanning_links(tile: _Tile, threshold: float) -> pa.Table:
 
 
 def comovement_groups(
-    bars: DataFrame, threshold: float = 0.6, min_shared: int = MIN_SHARED_WINDOWS, block_size: int = SYMBOLS_PER_BLOCK
+    bars: DataFrame,
+    threshold: float = 0.6,
+    min_shared: int = MIN_SHARED_WINDOWS,
+    block_size: int = SYMBOLS_PER_BLOCK,
+    period: timedelta = PERIOD,
 ) -> DataFrame:
     """Group the symbols that chains of correlations above the threshold connect, under their least symbol."""
-    series = _return_series(bars)
+    series = return_series(bars, period)
     links = _map_tiles(
         series, lambda tile: _spanning_links(tile, threshold), "member string, anchor string", min_shared, block_size
     )
     roots = connected_components(links)
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
     return (
-        series.join(roots.withColumnRenamed("node", "stock_symbol"), "stock_symbol", "left")
+        series.select("stock_symbol")
+        .distinct()
+        .join(roots.withColumnRenamed("node", "stock_symbol"), "stock_symbol", "left")
         .select("stock_symbol", F.coalesce("root", "stock_symbol").alias("group_symbol"))
         .join(sizes, "group_symbol", "left")
         .select("stock_symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"))

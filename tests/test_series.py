@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, event, frame, tick, values
 from tickloom.functions.times import FIVE_MINUTES
 from tickloom.operators import slicing
-from tickloom.operators.alerts import price_move_alerts
+from tickloom.operators.alerts import price_move_alerts, slice_summaries
 from tickloom.operators.asof import asof_join
 from tickloom.operators.indicators import tick_emas, trailing_average
 from tickloom.operators.series import Running, Series
@@ -55,6 +55,21 @@ def test_lags_and_running_aggregates_equal_plain_windows(spark, slice_size, size
     assert_same_rows(sliced.to_frame(), ticks.withColumns(expected))
 
 
+def test_a_huge_table_is_cut_in_one_scan_and_spread_over_more_tasks(spark, slice_size, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.slicing.MAX_SLICES", 16)
+    slice_size(10)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    series = Series.of(spark.range(5000).mapInArrow(counted, "id long"), [], ["id"], lag={"before": "id"})
+    assert (scanned.value, len(series.cuts)) == (5000, 15)
+    assert series.to_frame().rdd.getNumPartitions() == 16
+
+
 def test_one_instant_of_one_symbol_is_spread_over_slices(spark, slice_size):
     slice_size(1000)
     is_hot = F.col("id") % 3 == 0
@@ -109,6 +124,14 @@ def test_move_alerts_equal_a_sequential_pass(spark, slice_size, size, step):
     assert values(price_move_alerts(frame(spark, "ticks", rows)), "seq", "anchor_price", "direction") == expected
 
 
+def test_records_that_lead_to_one_anchor_shrink_to_a_few(spark, slice_size):
+    slice_size(10_000)
+    # The price creeps up, so every close is a record, until a jump after each hundred resets all anchors.
+    ticks = spark.range(64_000).selectExpr("'A' stock_symbol", "id seq", "if(id % 100 = 99, 2d, 1 + id / 1e7) closing_price")
+    summaries = slice_summaries(Series.of(ticks, ["stock_symbol"], ["seq"]), 0.05)
+    assert max(map(len, values(summaries, "records"))) == 3
+
+
 @pytest.mark.parametrize("size", [1, 100_000])
 def test_asof_join_includes_both_ends_and_prefers_the_last_arrival(spark, slice_size, size):
     slice_size(size)

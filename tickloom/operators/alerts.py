@@ -4,20 +4,18 @@ Every alert moves the anchor that later closes are compared with, so a symbol's
 sequential pass. Yet whatever anchor a slice is entered with, its first alert falls on a close that sets a new
 high or low within the slice, and from there on the slice alone decides. So the work is done in three steps:
 
-1. For each such record close, every slice works out the anchor it would end with.
-2. Per symbol, only these records are followed, which gives the anchor that each slice is entered with.
+1. Every slice works out the anchor that each record close leads to, and keeps one record per stretch that agrees.
+2. Per symbol, one lookup in each slice's summary gives the anchor that the next slice is entered with.
 3. All slices raise their alerts in parallel.
 """
 
-import math
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from functools import partial
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import TOLERANCE
@@ -25,130 +23,123 @@ from tickloom.operators.feeds import PRICE_COLUMNS, priced_ticks
 from tickloom.operators.series import Series
 from tickloom.operators.slicing import SLICE
 
-_RECORDS = f"stock_symbol string, {SLICE} bigint, number bigint, close double, final_anchor double"
-_ENTRIES = f"stock_symbol string, {SLICE} bigint, entry_anchor double"
-_BATCH_ROWS = 10_000
-
-_Slices = Iterator[tuple[tuple[str, int], Iterator[tuple]]]
-
-
-@dataclass(frozen=True)
-class _Band:
-    """The closes that do not alert, relative to an anchor."""
-
-    move: float
-
-    def limits(self, anchor: float) -> tuple[float, float]:
-        return anchor * (1 - self.move) - TOLERANCE, anchor * (1 + self.move) + TOLERANCE
-
-    def alerts(self, anchor: float, close: float) -> bool:
-        low, high = self.limits(anchor)
-        return not low <= close <= high
+_SUMMARIES = f"stock_symbol string, {SLICE} int, records array<double>, final_anchors array<double>"
+_ENTRIES = f"stock_symbol string, {SLICE} int, entry_anchor double"
 
 
 def price_move_alerts(ticks: DataFrame, move: float = 0.05) -> DataFrame:
     """The ticks whose close is more than ``move`` away from the symbol's last alert, or its first close."""
-    band = _Band(move)
     series = Series.of(priced_ticks(ticks).select(*PRICE_COLUMNS), ["stock_symbol"], ["ts", "seq"])
-    rows = series.rows.repartition(*series.groups).sortWithinPartitions(*series.groups, *series.order)
-    entry_anchor = F.col("closing_price")
+    rows, entry_anchor = series.spread().rows, F.col("closing_price")
     if series.cuts:
-        cut_symbols = {symbol for symbol, *_ in series.cuts.positions}
         entries = (
-            rows.select(*series.groups, "closing_price")
-            .mapInArrow(lambda batches: _to_batches(_records(_slices(batches), cut_symbols, band)), _RECORDS)
+            slice_summaries(series, move)
             .repartition("stock_symbol")
-            .sortWithinPartitions(*series.groups, "number")
-            .mapInArrow(lambda batches: _to_batches(_entries(_slices(batches), band)), _ENTRIES)
+            .sortWithinPartitions(*series.groups)
+            .mapInArrow(partial(_entries, move=move), _ENTRIES)
         )
-        # There is one entry per cut at most.
+        # There are two entries per cut at most.
         rows = rows.join(F.broadcast(entries), series.groups, "left")
         entry_anchor = F.coalesce("entry_anchor", entry_anchor)
     restart = F.when(F.row_number().over(series.window) == 1, entry_anchor)
     rows = rows.select(*PRICE_COLUMNS, restart.alias("anchor_price"))
     direction = F.when(F.col("closing_price") > F.col("anchor_price"), "up").otherwise("down")
-    return rows.mapInArrow(lambda batches: _alerts(batches, band), rows.schema).withColumn("direction", direction)
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> _Slices:
-    """Stream sorted batches as rows, grouped by their first two columns: symbol and slice."""
-    rows = (zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch)) for batch in batches)
-    return groupby(chain.from_iterable(rows), itemgetter(0, 1))
-
-
-def _to_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(rows, _BATCH_ROWS):
-        yield pa.record_batch({str(index): values for index, values in enumerate(zip(*chunk))})
-
-
-def _records(slices: _Slices, symbols: set[str], band: _Band) -> Iterator[tuple]:
-    """Step 1: the record closes of the symbols' slices, numbered, with the final anchor that each leads to."""
-    for (symbol, slice_number), rows in slices:
-        if symbol in symbols:
-            for number, outcome in enumerate(_final_anchors(map(itemgetter(2), rows), band)):
-                yield symbol, slice_number, number, *outcome
-
-
-def _final_anchors(closes: Iterator[float], band: _Band) -> list[tuple[float, float]]:
-    """For each close that could be the first to alert, the anchor after the last close.
-
-    All these possibilities are followed in one pass. Those that alert at the same close merge for good.
-    """
-    records: list[float] = []
-    anchors: list[float] = []  # ascending
-    origins: list[list[int]] = []  # for each anchor, the records that lead to it
-    lowest, highest, open_ended = math.inf, -math.inf, True
-    quiet_low, quiet_high = math.inf, -math.inf
-    for close in closes:
-        if quiet_low <= close <= quiet_high:
-            continue
-        merged: list[int] = []
-        for end in (0, -1):
-            while anchors and band.alerts(anchors[end], close):
-                anchors.pop(end)
-                smaller, merged = sorted((merged, origins.pop(end)), key=len)
-                merged += smaller
-        if open_ended and not lowest <= close <= highest:
-            merged.append(len(records))
-            records.append(close)
-            lowest, highest = min(lowest, close), max(highest, close)
-            # Once the closes span more than a whole band, every anchor has had its first alert.
-            open_ended = (highest - 2 * TOLERANCE) * (1 - band.move) <= (lowest + 2 * TOLERANCE) * (1 + band.move)
-        if merged:
-            place = bisect_left(anchors, close)
-            anchors.insert(place, close)
-            origins.insert(place, merged)
-        quiet_low, quiet_high = band.limits(anchors[-1])[0], band.limits(anchors[0])[1]
-        if open_ended:
-            quiet_low, quiet_high = max(quiet_low, lowest), min(quiet_high, highest)
-    final = {number: anchor for anchor, numbers in zip(anchors, origins) for number in numbers}
-    return [(close, final[number]) for number, close in enumerate(records)]
-
-
-def _entries(slices: _Slices, band: _Band) -> Iterator[tuple]:
-    """Step 2: the anchor with which a symbol enters each of its slices but the first."""
-    current_symbol, anchor = None, math.nan
-    for (symbol, slice_number), records in slices:
-        if symbol == current_symbol:
-            yield symbol, slice_number, anchor
-            anchor = next((final for *_, close, final in records if band.alerts(anchor, close)), anchor)
-        else:
-            current_symbol, anchor = symbol, next(records)[-1]
-
-
-def _alerts(batches: Iterator[pa.RecordBatch], band: _Band) -> Iterator[pa.RecordBatch]:
-    """Step 3: the alerting rows. On the way in, only the first row of a slice has an ``anchor_price``."""
-    anchor = low = high = math.nan
+    return rows.mapInArrow(partial(_alerts, move=move), rows.schema).withColumn("direction", direction)
+
+
+def slice_summaries(series: Series, move: float) -> DataFrame:
+    """Step 1, for the symbols that span a cut: one row per slice with its ``records`` and their ``final_anchors``."""
+    cut_symbols = F.broadcast(series.cuts.to_frame(series.rows.sparkSession).select("stock_symbol"))
+    close, before = F.col("closing_price"), series.window.rowsBetween(Window.unboundedPreceding, -1)
+    lowest, highest = F.min(close).over(before), F.max(close).over(before)
+    # Once the closes span more than a whole band, every anchor has had its first alert.
+    open_ended = (highest - 2 * TOLERANCE) * (1 - move) <= (lowest + 2 * TOLERANCE) * (1 + move)
+    is_record = F.coalesce(open_ended & ~close.between(lowest, highest), F.lit(True))
+    return (
+        series.spread()
+        .rows.join(cut_symbols, "stock_symbol", "left_semi")
+        .select(*series.groups, close, lowest.isNull().alias("is_first"), is_record.alias("is_record"))
+        .mapInArrow(partial(_summaries, move=move), _SUMMARIES)
+    )
+
+
+def _limits(anchor: np.ndarray | float, move: float) -> tuple:
+    return anchor * (1 - move) - TOLERANCE, anchor * (1 + move) + TOLERANCE
+
+
+class _Closes:
+    """A batch of closes, with the extremes of every stretch whose length is a power of two."""
+
+    def __init__(self, batch: pa.RecordBatch, move: float):
+        self.values, self.move = batch["closing_price"].to_numpy(), move
+        self.extremes = [(np.append(self.values, -np.inf), np.append(self.values, np.inf))]
+        for level in range(len(batch).bit_length() - 1):
+            (lows, highs), ahead = self.extremes[-1], np.minimum(np.arange(len(batch) + 1) + 2**level, len(batch))
+            self.extremes.append((np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])))
+        self.next_alerts = self.first_alerts(np.arange(len(batch)), self.values)
+
+    def first_alerts(self, starts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """For each anchor, the first place from its start on that alerts; the number of closes if none does."""
+        low, high = _limits(anchors, self.move)
+        for level, (lows, highs) in reversed(list(enumerate(self.extremes))):
+            starts = starts + 2**level * ((lows[starts] >= low) & (highs[starts] <= high))
+        return starts
+
+    def final_anchors(self, starts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """For each anchor, what it has become after the last close."""
+        count = len(self.values)
+        last = np.where(self.next_alerts < count, self.next_alerts, np.arange(count))
+        while not np.array_equal(last, further := last[last]):
+            last = further
+        first = self.first_alerts(starts, anchors)
+        return np.where(first < count, self.values[last.take(first, mode="clip")], anchors)
+
+
+def _slice_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(batch["is_first"]).tolist()
+        yield from (batch[first:end] for first, end in pairwise(sorted({0, *starts, len(batch)})))
+
+
+def _summaries(batches: Iterator[pa.RecordBatch], move: float) -> Iterator[pa.RecordBatch]:
+    for key, parts in groupby(_slice_parts(batches), lambda part: part.select(["stock_symbol", SLICE])[:1]):
+        records = anchors = np.empty(0)
+        for part in parts:
+            closes, places = _Closes(part, move), np.flatnonzero(part["is_record"])
+            starts, records = np.pad(places, (len(records), 0)), np.append(records, closes.values[places])
+            anchors = closes.final_anchors(starts, np.append(anchors, closes.values[places]))
+        # A record says nothing new if the next one on its side leads to the same anchor.
+        needed = np.ones(len(records), bool)
+        for side in map(np.flatnonzero, (records[:-1] > records[0], records[:-1] < records[0])):
+            needed[side[:-1]] = np.diff(anchors[side]) != 0
+        summary = key.append_column("records", pa.array([records[needed]]))
+        yield summary.append_column("final_anchors", pa.array([anchors[needed]]))
+
+
+def _entries(batches: Iterator[pa.RecordBatch], move: float) -> Iterator[pa.RecordBatch]:
+    """Step 2: the anchor with which a symbol enters each of its slices; null for the first."""
+    symbol = anchor = None
     for batch in batches:
-        closes = batch["closing_price"].to_numpy().tolist()
-        restarts = batch["anchor_price"].fill_null(0.0).to_numpy().tolist()
+        entries = []
+        for name, records, finals in zip(batch["stock_symbol"].to_pylist(), batch["records"], batch["final_anchors"]):
+            records, finals = records.values.to_numpy(), finals.values.to_numpy()
+            entries.append(anchor if name == symbol else None)
+            low, high = _limits(anchor, move) if name == symbol else (np.inf, np.inf)
+            symbol, anchor = name, next(iter(finals[(records < low) | (records > high)]), anchor)
+        yield batch.select(["stock_symbol", SLICE]).append_column("entry_anchor", pa.array(entries, pa.float64()))
+
+
+def _alerts(batches: Iterator[pa.RecordBatch], move: float) -> Iterator[pa.RecordBatch]:
+    """Step 3: the alerting rows. On the way in, only the first row of a slice has an ``anchor_price``."""
+    anchor = None
+    for batch in filter(len, batches):
+        closes, starts = _Closes(batch, move), np.union1d(0, np.flatnonzero(batch["anchor_price"].is_valid()))
+        entries = batch["anchor_price"].take(starts).fill_null(anchor).to_numpy()
         alerting, anchors = [], []
-        for index, (close, restart) in enumerate(zip(closes, restarts)):
-            if restart:
-                anchor, (low, high) = restart, band.limits(restart)
-            if not low <= close <= high:
-                alerting.append(index)
+        for place, end, anchor in zip(closes.first_alerts(starts, entries), [*starts[1:], len(batch)], entries):
+            while place < end:
+                alerting.append(place)
                 anchors.append(anchor)
-                anchor, (low, high) = close, band.limits(close)
+                anchor, place = closes.values[place], closes.next_alerts[place]
         if alerting:
             yield batch.drop_columns("anchor_price").take(alerting).append_column("anchor_price", pa.array(anchors))

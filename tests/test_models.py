@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,12 @@ from tickloom.models.factor import factor_loadings
 from tickloom.models.kmeans import cluster
 from tickloom.models.regimes import label_regimes, market_regimes, regime_report
 from tickloom.models.stock_types import TRAITS, cluster_symbols
-from tickloom.models.tuning import DEFAULTS, LARGEST_MOVE, Grid, daily_results, walk_forward
+from tickloom.models.tuning import DEFAULTS, Grid, daily_results, walk_forward, walk_forward_rule_tuning
 from tickloom.models.volume import forecast_volume, volume_forecasts
 from tickloom.operators.bars import bar_returns
 from tickloom.operators.feeds import plausible_ticks
 from tickloom.operators.signals import Strategy, trading_signals
+from tickloom.plans.common_sql import BARS, SIGNALS
 from tickloom.plans.common_sql import BAR_ORDER, BARS, CLOSES, window_of
 from tickloom.sources.archive import read_table, read_tables
 
@@ -152,6 +154,13 @@ def test_the_factor_of_awkward_markets(spark, series):
     assert_strongest_factor(frame(spark, RETURNS, rows))
 
 
+def test_a_factor_that_cannot_reach_its_tolerance_raises(spark):
+    moves = np.random.default_rng(0).normal(size=(4, 9))
+    rows = [{"stock_symbol": f"S{s}", "window_start": at(300 * n), "bar_return": x} for (s, n), x in np.ndenumerate(moves)]
+    with pytest.raises(ArithmeticError, match="stopped improving"):
+        factor_loadings(frame(spark, RETURNS, rows), tolerance=-1)
+
+
 def test_tuning_equals_running_the_strategies_one_by_one(spark, odd_archive):
     ticks, news = read_tables(spark, odd_archive, "ticks", "news_scores")
     ticks, grid = plausible_ticks(ticks), Grid((2, 5), (3, 14), (30, 45), (70, 90), (0.002, 0.05), (0.2, 0.5))
@@ -159,9 +168,10 @@ def test_tuning_equals_running_the_strategies_one_by_one(spark, odd_archive):
     report = records(walk_forward(ticks, news, grid).orderBy("trade_date"))
     assert [row["trade_date"] for row in report] == sorted(set(days.trade_date))[1:]
     for row in report:
-        earlier = days[days.trade_date < row["trade_date"]].groupby(list(DEFAULTS)).gain.sum()
-        assert row["training_gain"] == pytest.approx(earlier.max())
-        assert earlier[tuple(row[name] for name in DEFAULTS)] == pytest.approx(earlier.max())
+        earlier = days[days.trade_date < row["trade_date"]].groupby(list(DEFAULTS))[["lead", "gain"]].sum()
+        chosen = earlier.loc[tuple(row[name] for name in DEFAULTS)]
+        assert row["training_lead"] == chosen.lead == earlier.lead.max()
+        assert row["training_gain"] == pytest.approx(chosen.gain)
 
     last = report[-1]
     for prefix, chosen in (("tuned", last), ("default", DEFAULTS)):
@@ -170,11 +180,27 @@ def test_tuning_equals_running_the_strategies_one_by_one(spark, odd_archive):
         bars = table(trading_signals(ticks, news, strategy).orderBy("window_start"))
         bars = bars[bars.window_start.dt.date == last["trade_date"]]
         moves = np.log(bars.groupby("stock").closing_price.shift(-1) / bars.closing_price)
-        gains = (moves.clip(-LARGEST_MOVE, LARGEST_MOVE) * bars.action.map({"BUY": 1, "SELL": -1})).dropna()
+        gains = (moves * bars.action.map({"BUY": 1, "SELL": -1})).dropna()
         reported = [last[f"{prefix}_{name}"] for name in ("trades", "hit_rate", "gain")]
         assert reported == pytest.approx([len(gains), (gains > 0).mean(), gains.sum()])
 
 
+def test_a_large_move_is_reported_at_its_true_return(spark, tmp_path):
+    # The fall to 100 makes the stock oversold, and the next window closes 30% higher.
+    ticks = [tick(1, "A", 0, 101.0), tick(2, "A", 86_400, 100.0), tick(3, "A", 86_700, 130.0, high=1.0)]
+    report = walk_forward_rule_tuning(spark, write_archive(tmp_path, ticks=ticks))
+    assert values(report, "default_trades", "default_gain") == [(1, pytest.approx(math.log(1.3)))]
+
+
+def test_a_uniform_market_is_never_turbulent_and_later_bars_change_no_label(spark):
+    chance = random.Random(1)
+    moves = [(-1) ** n * chance.uniform(1, 2) * (1 if n < 200 else 50) for n in range(300)]
+    rows = [{"stock_symbol": "A", "window_start": at(300 * n), "bar_return": move} for n, move in enumerate(moves)]
+    early, whole = (values(label_regimes(frame(spark, RETURNS, own)), "regime", order=KEY) for own in (rows[:200], rows))
+    assert early == whole[:200] == ["unclassified"] * 7 + ["calm"] * 193
+    assert whole[210] == "turbulent"
+
+
 @pytest.mark.parametrize("trend", [1.5, 20])
 def test_planted_regimes_are_recovered(spark, trend):
     chance, rows, planted = random.Random(4), [], {}
@@ -204,10 +230,14 @@ def test_a_signal_counts_in_the_regime_of_the_last_finished_bar(spark):
     ]
 
 
-def test_regimes_cope_with_odd_rows(spark, odd_archive):
+def test_regimes_account_for_every_bar_and_signal_among_odd_rows(spark, odd_archive):
     report = table(market_regimes(spark, odd_archive))
-    assert set(report.regime) == {"calm", "trending", "turbulent"}
-    assert list(report[report.stock_symbol == "PEG"].regime) == ["calm"]
+    assert set(report.regime) == {"calm", "trending", "turbulent", "unclassified"}
+    assert sorted(report[report.stock_symbol == "PEG"].regime) == ["calm", "unclassified"]
+    bars = run_sql(f"with {BARS} select stock_symbol from bars", odd_archive).to_pandas()
+    assert report.groupby("stock_symbol").bar_count.sum().loc[lambda n: n > 0].to_dict() == Counter(bars.stock_symbol)
+    trades = run_sql(f"with {SIGNALS} from signals where action in ('BUY', 'SELL')", odd_archive)
+    assert report.signal_count.sum() + report.unpriced_signals.sum() == len(trades)
     assert np.isfinite(report.mean_gain.dropna()).all() and report.signal_count.sum() > 0
 
 

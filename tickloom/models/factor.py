@@ -22,13 +22,15 @@ _WIDTH = 3 * _LEADERS
 _TRIALS = [f"trial_{index}" for index in range(_WIDTH)]
 _IMAGES = [f"image_{index}" for index in range(_WIDTH)]
 _VECTORS = _TRIALS + _IMAGES
+_MOST_IDLE_STEPS = 3
 
 
 def factor_loadings(returns: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Each symbol's ``loading`` in the unit vector that explains most of the returns, and the share explained.
 
     Missing returns count as 0, and each symbol's returns are scaled to length 1. Symbols that never move are
-    left out. ``tolerance`` is the estimated share by which the result may fall short of the best possible.
+    left out. ``tolerance`` is the estimated share by which the result may fall short of the best possible;
+    if rounding keeps the steps from getting that close, this raises ArithmeticError.
     """
     length = F.sqrt(F.sum(F.col("bar_return") ** 2).over(Window.partitionBy("stock_symbol")))
     scaled = returns.select("stock_symbol", "window_start", F.try_divide("bar_return", length).alias("entry"))
@@ -37,6 +39,7 @@ def factor_loadings(returns: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     noise = [F.xxhash64("stock_symbol", F.lit(index)) / 2.0**63 for index in range(1, _WIDTH)]
     trials = entries.select("stock_symbol").distinct().withColumns(dict(zip(_TRIALS, [F.lit(1.0), *noise])))
     earlier = np.zeros((2 * _WIDTH, 0))
+    reached, idle_steps = 0.0, 0
     while True:
         vectors = materialize(_with_images(entries, trials))
         products = _inner_products(vectors.withColumn("one", F.lit(1.0)), [*_VECTORS, "one"])
@@ -51,6 +54,10 @@ def factor_loadings(returns: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         gap = max(strengths[-1] - strengths[0], tolerance * strengths[-1])
         if residuals[:, -1] @ gram @ residuals[:, -1] <= tolerance * strengths[-1] * gap:
             break
+        idle_steps = 0 if strengths[-1] > reached * (1 + 1e-14) else idle_steps + 1
+        if idle_steps == _MOST_IDLE_STEPS:
+            raise ArithmeticError(f"the factor has stopped improving before reaching a tolerance of {tolerance}")
+        reached = max(reached, strengths[-1])
         last_steps = leaders - earlier @ (earlier.T @ gram @ leaders)
         following = _orthonormal(np.hstack([leaders, residuals / strengths[-1], last_steps]), gram)
         following = np.pad(following, ((0, 0), (0, _WIDTH - following.shape[1])))

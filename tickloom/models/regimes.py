@@ -1,14 +1,14 @@
 """Calm, trending and turbulent phases of each stock, and how signals fare in them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.execution import materialize
 from tickloom.functions.rules import direction
 from tickloom.functions.times import FIVE_MINUTES, HOUR, shift
-from tickloom.models.kmeans import cluster
 from tickloom.operators.asof import asof_join
 from tickloom.operators.backtests import gain_summary, trade_signals
-from tickloom.operators.bars import along_bars, bar_returns, latest_bars
+from tickloom.operators.bars import along_bars, bar_closes, latest_bars, with_returns
 from tickloom.operators.context import with_later_returns
 from tickloom.operators.feeds import plausible_ticks
 from tickloom.operators.records import valid_signals
@@ -18,60 +18,84 @@ from tickloom.sources.archive import read_table
 CALM = "calm"
 TRENDING = "trending"
 TURBULENT = "turbulent"
+UNCLASSIFIED = "unclassified"
+
+# However uniform the market, a trend nets half of its path, and turbulence is twice the stock's usual volatility.
+_LEAST_LIMITS = {"efficiency": 1 / 2, "agitation": 1 / 3}
+# How many standard deviations above its mean a measure counts as high.
+_DEVIATIONS = {"efficiency": 1.0, "agitation": 0.5}
+
+
+def _is_trendless() -> Column:
+    return F.abs("drift") < _LEAST_LIMITS["efficiency"] * F.col("volatility")
 
 
 def label_regimes(returns: DataFrame, length: int = 8) -> DataFrame:
-    """The ``regime`` of every bar, from the ``length`` returns that end with it.
+    """The ``regime`` of every bar, from the ``length`` returns that end with it and from nothing that came later.
 
-    Two measures are clustered across all stocks. ``agitation`` sets the mean absolute return against the stock's
-    own median of it, so that a jumpy stock is not always turbulent. ``efficiency`` is the net move as a share of
-    the path travelled. The most efficient cluster is trending, and the more agitated of the other two turbulent.
-    A price that has not moved at all is always calm.
+    ``efficiency`` is the net move as a share of the path travelled. ``agitation`` sets the mean absolute return against
+    what has been usual in the stock's trendless bars so far, so that a jumpy stock is not always turbulent.
+    What is high for each is learned from all stocks' earlier bars. A bar of high efficiency is trending, any other of
+    high agitation is turbulent, and the rest are calm. A stock's bars are unclassified until it has enough returns.
     """
     recent, volatility = latest_bars(length), F.col("volatility")
-    usual = F.median(volatility).over(Window.partitionBy("stock_symbol"))
+    level = F.when(_is_trendless(), F.log(volatility))
+    # Half a deviation below the mean, so that a long turbulent phase does not come to pass for usual.
+    usual = F.exp(F.avg(level).over(along_bars()) - F.stddev_pop(level).over(along_bars()) / 2)
     measures = {
-        "agitation": F.coalesce(F.try_divide(volatility - usual, volatility + usual), F.lit(0.0)),
-        "efficiency": F.coalesce(F.try_divide(F.abs("drift"), volatility), F.lit(0.0)),
+        "agitation": F.try_divide(volatility - usual, volatility + usual),
+        "efficiency": F.try_divide(F.abs("drift"), volatility),
     }
-    bars = (
+    is_complete = F.count("bar_return").over(recent) == length
+    bars = materialize(
         returns.select(
             *WINDOW_KEY,
-            F.count("*").over(recent).alias("returns"),
-            F.avg(F.abs("bar_return")).over(recent).alias("volatility"),
+            F.when(is_complete, F.avg(F.abs("bar_return")).over(recent)).alias("volatility"),
             F.avg("bar_return").over(recent).alias("drift"),
-        )
-        .where(F.col("returns") == length)
-        .withColumns(measures)
+        ).withColumns(measures)
+    )
+    regime = (
+        F.when(volatility.isNull(), UNCLASSIFIED)
+        .when(F.col("efficiency") >= F.col("efficiency_limit"), TRENDING)
+        .when(F.col("agitation") >= F.col("agitation_limit"), TURBULENT)
+        .otherwise(CALM)
     )
-    clustered, centres = cluster(bars, WINDOW_KEY, list(measures), k=3, tolerance=1e-2)
-    regime = F.when(volatility == 0, CALM).otherwise(F.get(F.lit(_names(centres)), "cluster_id"))
-    return clustered.select(*WINDOW_KEY, volatility, *measures, regime.alias("regime"))
+    limited = bars.join(_learned_limits(bars), "window_start")
+    return limited.select(*WINDOW_KEY, volatility, *measures, regime.alias("regime"))
 
 
-def _names(centres: list[tuple[float, ...]]) -> list[str]:
-    """The regime of each cluster, given the centres in order of agitation."""
-    names = [CALM, TURBULENT]
-    if len(centres) > len(names):
-        efficiencies = [efficiency for _, efficiency in centres]
-        names.insert(efficiencies.index(max(efficiencies)), TRENDING)
-    return names
+def _learned_limits(bars: DataFrame) -> DataFrame:
+    """Per window, where each measure begins to be high among all earlier bars: at most halfway from their mean to 1."""
+    # This window sees one row per five minutes of the calendar.
+    earlier = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+
+    def limit(name: str) -> Column:
+        count, total, squares = (F.sum(F.col(name)[power]).over(earlier) for power in range(3))
+        mean = total / count
+        deviation = F.sqrt(F.greatest(squares / count - mean**2, F.lit(0.0)))
+        learned = F.round(F.least(mean + _DEVIATIONS[name] * deviation, (mean + 1) / 2), 6)
+        return F.greatest(learned, F.lit(_LEAST_LIMITS[name])).alias(f"{name}_limit")
+
+    moments = [F.array(*(F.sum(F.pow(name, power)) for power in range(3))).alias(name) for name in _LEAST_LIMITS]
+    bars = bars.withColumn("agitation", F.when(_is_trendless(), F.col("agitation")))
+    return bars.groupBy("window_start").agg(*moments).select("window_start", *map(limit, _LEAST_LIMITS))
 
 
 def regime_report(regimes: DataFrame, signals: DataFrame, ticks: DataFrame, minutes: int = 15) -> DataFrame:
     """Per stock and regime: its bars and phases, and the gains of the BUY and SELL signals given in it.
 
-    A signal belongs to the regime of its stock's last bar that had ended, if that was within the hour.
+    A signal belongs to the regime of its stock's last bar that had ended, if that was within the hour, and is
+    unclassified if not. Each counts once: in ``signal_count`` if there are prices for its gain, else as unpriced.
     """
     ended = regimes.withColumns({"ts": shift("window_start", FIVE_MINUTES), "seq": F.lit(0)})
     trades = trade_signals(signals).drop("reason")
     placed = asof_join(trades, ended, ["stock_symbol"], {"regime": "regime"}, max_age=HOUR)
     gains = (
         with_later_returns(trades, ticks, [minutes])
-        .join(placed.select("seq", "regime"), "seq")
+        .join(placed.select("seq", "regime").fillna(UNCLASSIFIED), "seq")
         .withColumn("gain", direction(F.col("action")) * F.col(f"return_{minutes}m"))
         .groupBy("stock_symbol", "regime")
-        .agg(*gain_summary())
+        .agg(*gain_summary(), F.count_if(F.col("gain").isNull()).alias("unpriced_signals"))
     )
     phases = (
         regimes.withColumn("starts", ~F.col("regime").eqNullSafe(F.lag("regime").over(along_bars())))
@@ -83,11 +107,16 @@ def regime_report(regimes: DataFrame, signals: DataFrame, ticks: DataFrame, minu
             F.avg("efficiency").alias("mean_efficiency"),
         )
     )
-    return phases.join(gains, ["stock_symbol", "regime"], "left").fillna(0, ["signal_count"])
+    counts = ["bar_count", "phase_count", "signal_count", "unpriced_signals"]
+    return phases.join(gains, ["stock_symbol", "regime"], "full").fillna(0, counts)
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's calm, trending and turbulent phases, and the 15-minute gains of its signals in each."""
-    ticks = plausible_ticks(read_table(spark, data_dir, "ticks"))
+def market_regimes(spark: SparkSession, data_dir: str, drop_bad_prints: bool = False) -> DataFrame:
+    """Each stock's calm, trending and turbulent phases, and the 15-minute gains of its signals in each.
+
+    ``drop_bad_prints`` leaves out the ticks whose close lies outside their own high and low.
+    """
+    ticks = read_table(spark, data_dir, "ticks")
+    ticks = plausible_ticks(ticks) if drop_bad_prints else ticks
     signals = valid_signals(read_table(spark, data_dir, "signal_posts"))
-    return regime_report(label_regimes(bar_returns(ticks)), signals, ticks)
+    return regime_report(materialize(label_regimes(with_returns(bar_closes(ticks)))), signals, ticks)

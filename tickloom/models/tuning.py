@@ -1,7 +1,8 @@
 """Walk-forward tuning of the signal rules: choose on the days so far, then trade the next day.
 
 A trade enters at a window's close in the signalled direction and leaves at the close of the stock's next window
-of the same UTC day. Its gain is the log return, without costs, and counts for at most ``LARGEST_MOVE`` either way.
+of the same UTC day. Its gain is the log return, without costs. Settings are ranked by their lead, which is their
+winning trades less their losing ones, because a few ticks under a wrong symbol would decide a ranking by gain.
 """
 
 from dataclasses import dataclass
@@ -13,13 +14,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.indicators import DEFAULT_PERIOD, log_return, one_step_ema, relative_strength_index
 from tickloom.functions.rules import DEFAULT_RULES, Rule, SignalRules
 from tickloom.functions.times import MINUTE, on_time, utc_date, window_start
-from tickloom.operators.feeds import plausible_ticks
+from tickloom.operators.feeds import plausible_ticks, priced_ticks
 from tickloom.operators.signals import DEFAULT_STRATEGY, Strategy
 from tickloom.sources.archive import read_tables
 
-# A larger move within one window is nearly always a tick under the wrong symbol, and a few would decide the tuning.
-LARGEST_MOVE = 0.1
-
 DEFAULTS = {
     "window_minutes": DEFAULT_STRATEGY.window // MINUTE,
     "ema_period": DEFAULT_PERIOD,
@@ -51,23 +49,24 @@ DEFAULT_GRID = Grid()
 
 
 def walk_forward(ticks: DataFrame, news: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """For each day but the first: the settings with the greatest total gain on all earlier days, and how they
+    """For each day but the first: the settings with the greatest lead on all earlier days, and how they
     and the defaults did on that day. On a tie the defaults stay.
     """
     past = Window.partitionBy(*DEFAULTS).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     settings = F.struct(*DEFAULTS)
     is_default = settings == F.struct(*(F.lit(value).alias(name) for name, value in DEFAULTS.items()))
-    merit = F.struct(F.round("training_gain", 9), is_default, settings)
+    merit = F.struct("training_lead", is_default, settings)
 
     def outcome(prefix: str) -> list[Column]:
         values = {"trades": F.col("trades"), "hit_rate": F.try_divide("hits", "trades"), "gain": F.col("gain")}
         return [value.alias(f"{prefix}_{name}") for name, value in values.items()]
 
-    tuned = F.struct(*DEFAULTS, "training_trades", "training_gain", *outcome("tuned"))
+    training = {f"training_{name}": F.sum(name).over(past) for name in ("trades", "lead", "gain")}
+    tuned = F.struct(*DEFAULTS, *training, *outcome("tuned"))
     default = F.struct(*outcome("default"))
     return (
         daily_results(ticks, news, grid)
-        .withColumns({"training_trades": F.sum("trades").over(past), "training_gain": F.sum("gain").over(past)})
+        .withColumns(training)
         .where(F.col("training_gain").isNotNull())
         .groupBy("trade_date")
         .agg(F.max_by(tuned, merit).alias("tuned"), F.max_by(default, is_default).alias("default"))
@@ -76,7 +75,7 @@ def walk_forward(ticks: DataFrame, news: DataFrame, grid: Grid = DEFAULT_GRID) -
 
 
 def daily_results(ticks: DataFrame, news: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """The ``trades``, ``hits`` and total ``gain`` of every combination of settings on every day.
+    """The ``trades``, ``hits``, ``lead`` and total ``gain`` of every combination of settings on every day.
 
     Bars on which each rule votes alike under all its settings trade alike, and there are only a few hundred such
     patterns. Bars are summed per pattern first, so the size of the grid never multiplies the size of the data.
@@ -113,6 +112,7 @@ def daily_results(ticks: DataFrame, news: DataFrame, grid: Grid = DEFAULT_GRID)
     return patterns.groupBy("trade_date", *DEFAULTS).agg(
         F.sum(F.abs(side) * F.col("bars")).alias("trades"),
         F.sum(F.when(side > 0, F.col("rises")).when(side < 0, F.col("falls")).otherwise(0)).alias("hits"),
+        F.sum(side * (F.col("rises") - F.col("falls"))).alias("lead"),
         F.sum(side * F.coalesce(move, F.lit(0.0))).alias("gain"),
     )
 
@@ -141,14 +141,16 @@ def _bars(ticks: DataFrame, news: DataFrame, lengths: tuple[int, ...]) -> DataFr
         )
         .withColumn("trade_date", utc_date("start"))
         .withColumn("move", log_return(F.col("closing_price"), F.lead("closing_price").over(along_day)))
-        .withColumn("move", F.signum("move") * F.least(F.abs("move"), F.lit(LARGEST_MOVE)))
     )
 
 
-def walk_forward_rule_tuning(spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def walk_forward_rule_tuning(
+    spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID, drop_bad_prints: bool = False
+) -> DataFrame:
     """Tune window, EMA period and thresholds on past days, and compare the next day's trades with the defaults.
 
     Only ticks and news that arrived on time count, since live trading would not have seen the others.
+    ``drop_bad_prints`` also leaves out the ticks whose close lies outside their own high and low.
     """
     ticks, news = (feed.where(on_time()) for feed in read_tables(spark, data_dir, "ticks", "news_scores"))
-    return walk_forward(plausible_ticks(ticks), news, grid)
+    return walk_forward(plausible_ticks(ticks) if drop_bad_prints else priced_ticks(ticks), news, grid)

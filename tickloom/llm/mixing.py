@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
 from tickloom.llm.frames import text_fingerprint
-from tickloom.operators.frames import BROADCAST_ROWS, broadcast_if_small
+from tickloom.operators.frames import BROADCAST_ROWS, SALTS, broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_NEWTON_STEPS = 100
 # A source's documents are drawn in this many bands of priority, and only one band is ever sorted.
 BANDS = 4096
-# For each pass of rounding, the part of a document by which it may exceed the target.
-_OVERSHOOTS = (0.0, 0.0, 0.5)
-_SALTS = 64
+ROUNDING_PASSES, OVERSHOOTING_PASSES = 5, 2
 
 
 def _group() -> Column:
@@ -33,8 +31,8 @@ def _with_source(rows: DataFrame, sources: DataFrame, few_sources: bool) -> Data
     """Join each row to its source's one row: by broadcast if the sources were counted as few, or else salted."""
     if few_sources:
         return rows.join(F.broadcast(sources), "group")
-    sources = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    sources = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     return rows.join(sources.hint("merge"), ["group", "salt"]).drop("salt")
 
 
@@ -101,29 +99,58 @@ def _priority() -> Column:
     return F.when(fraction > 0, draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw)))
 
 
-def _round_up(rows: DataFrame, overshoot: float, few_sources: bool) -> DataFrame:
-    """Give documents one more copy, in order of ``priority``, for as long as their source's missing words allow."""
-    size, gap = F.col("size"), F.col("gap")
-    gaps = rows.groupBy("group").agg((F.max("target") - F.sum(F.col("copies") * size)).alias("gap"))
-    band = F.when(size * (1 - overshoot) <= gap, F.floor(F.col("priority") * BANDS))
-    banded = _with_source(rows, gaps, few_sources).withColumn("band", band)
+def _turn() -> Column:
+    """A document's turn to move its source nearer to the target, which is ``gap`` words away; null if it cannot."""
+    gap = F.col("gap")
+    helps = (gap * (F.col("rate") - F.col("copies")) > 0) & (F.col("size") < 2 * F.abs(gap))
+    return F.when(helps, F.col("priority"))
 
-    bands = banded.where(F.col("band").isNotNull()).groupBy("group", "gap", "band").agg(F.sum(size).alias("words"))
-    bands = bands.withColumn("through", F.sum("words").over(Window.partitionBy("group").orderBy("band")))
-    before = F.col("through") - F.col("words")
-    last_bands = bands.where((before <= gap) & (F.col("through") > gap)).select(
-        "group", F.col("band").alias("last_band"), (gap - before).alias("room")
+
+def _closing_bands(rows: DataFrame, tolerance: float, may_overshoot: bool, few_sources: bool) -> DataFrame:
+    """Per source: its ``gap``, the ``last_band`` of turns that it needs, and the words of ``room`` left for that band.
+
+    The last two are null if the source is near enough, or if none of its documents can help. If it ``may_overshoot``,
+    the gap is widened to the shortest document that could close it.
+    """
+    gap = F.max("target") - F.sum(F.col("copies") * F.col("size"))
+    is_off = F.abs(gap) > tolerance * F.max("source_size")
+    if may_overshoot:
+        up, down = (F.min(F.when(sign * (F.col("rate") - F.col("copies")) > 0, F.col("size"))) for sign in (1, -1))
+        gap = F.when(gap > 0, F.greatest(gap, up)).otherwise(F.least(gap, -down))
+    gaps = rows.groupBy("group").agg(F.when(is_off, gap).alias("gap"))
+    bands = _with_source(rows, gaps, few_sources).groupBy("group", "gap", F.floor(_turn() * BANDS).alias("band"))
+    before = F.sum("words").over(Window.partitionBy("group").orderBy("band")) - F.col("words")
+    last_bands = (
+        bands.agg(F.sum("size").alias("words"))
+        .dropna()
+        .withColumn("room", F.abs("gap") - before)
+        .where(F.col("room") > 0)
+        .groupBy("group")
+        .agg(F.max("band").alias("last_band"), F.min("room").alias("room"))
     )
-    limits = materialize(gaps.join(last_bands, "group", "left").fillna({"last_band": BANDS + 1}))
+    return materialize(gaps.join(last_bands, "group", "left"))
+
 
-    banded = _with_source(rows, limits, few_sources).withColumn("band", band)
-    in_last_band = F.col("band").eqNullSafe(F.col("last_band"))
-    in_turn = Window.partitionBy("group").orderBy("priority", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    fits = F.sum(size).over(in_turn) - overshoot * size <= F.col("room")
-    decided = banded.where(~in_last_band).withColumn("up", F.col("band") < F.col("last_band"))
-    decided = decided.union(banded.where(in_last_band).withColumn("up", fits)).fillna({"up": False})
-    rounded = {"copies": F.col("copies") + F.col("up").cast("int"), "priority": F.when(~F.col("up"), F.col("priority"))}
-    return decided.withColumns(rounded).select(rows.columns)
+def _rounded(rows: DataFrame, tolerance: float, few_sources: bool) -> DataFrame:
+    """Add ``copies``. All rates are rounded down, then documents go up in turn while that brings their source nearer.
+
+    What a long document leaves open or takes too much, later passes make up for with shorter ones.
+    """
+    rows = rows.withColumns({"copies": F.floor("rate"), "priority": _priority()})
+    band = F.floor(F.col("turn") * BANDS)
+    in_last_band = F.coalesce(band == F.col("last_band"), F.lit(False))
+    in_turn = Window.partitionBy("group").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    fits = F.sum("size").over(in_turn) - F.col("size") / 2 < F.col("room")
+    copies = F.col("copies") + F.when(F.col("moves"), F.signum("gap").cast("int")).otherwise(0)
+    for number in range(ROUNDING_PASSES):
+        limits = _closing_bands(rows, tolerance, number < OVERSHOOTING_PASSES, few_sources)
+        if limits.dropna().isEmpty():
+            break
+        turns = _with_source(rows, limits, few_sources).withColumn("turn", _turn())
+        decided = turns.where(~in_last_band).withColumn("moves", band < F.col("last_band"))
+        decided = decided.union(turns.where(in_last_band).withColumn("moves", fits))
+        rows = materialize(decided.withColumn("copies", copies).select(rows.columns))
+    return rows
 
 
 def plan_mix(
@@ -134,7 +161,8 @@ def plan_mix(
     ``weights`` has a ``weight`` for each ``source``. No source's target exceeds ``max_copies`` times its words. Gives
     for every row: ``doc_id``, ``size`` (its words), ``source_size``, ``target``, ``taken`` (``size`` times
     ``copies``), ``source``, ``rate`` (the expected copies), ``copies`` (the rate rounded down or up) and
-    ``fingerprint``. A source's taken words miss its target by less than its longest document, mostly by far less.
+    ``fingerprint``. A source's taken words miss its target by at most half its longest document, or by
+    ``tolerance`` times its words, and mostly by far less.
 
     A null source is a source like any other, and one without a positive weight is left out of the mix. A null or
     blank text has size 0 and no copies. Rows with null or repeated ids are each decided, by a hash of id and text, so
@@ -149,9 +177,7 @@ def plan_mix(
     tilts = _balance(sizes, _targets(sources, volume, max_copies), max_copies, tolerance, few_sources)
 
     rows = _with_source(sizes, tilts, few_sources).withColumn("rate", _chance() * max_copies).drop("tilt")
-    rows = rows.withColumns({"copies": F.floor("rate"), "priority": _priority()})
-    for overshoot in _OVERSHOOTS:
-        rows = materialize(_round_up(rows, overshoot, few_sources))
+    rows = _rounded(rows, tolerance, few_sources)
     taken, source = (F.col("size") * F.col("copies")).alias("taken"), F.col("group.name").alias("source")
     return rows.select("doc_id", "size", "source_size", "target", taken, source, "rate", "copies", "fingerprint")
 
@@ -162,7 +188,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     Rows that agree in id, text and source cannot be told apart, and so the least of them makes all their copies.
     """
     name = F.struct("doc_id", F.col("source").cast("string").alias("source"), "fingerprint").alias("name")
-    counts = materialize(plan.groupBy(name).agg(F.sum("copies").cast("int").alias("copies"), F.count("*").alias("rows")))
+    counts = materialize(plan.groupBy(name).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
     rows = documents.select("doc_id", "source", text_fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
     rows = rows.select(name, "row").join(broadcast_if_small(counts.where(F.col("copies") > 0)), "name")
     taken = rows.where(F.col("rows") == 1).select("copies", "row")

@@ -49,7 +49,7 @@ def test_segments_and_their_loss_flags(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS])
 def test_no_text_or_role_breaks_out_of_its_turn(spark, template):
     draw = random.Random(0)
-    parts = [*template.controls, template.closing, template.separator, template.escape, *"<|[%+é\U0001f600", "assistant"]
+    parts = [*template.controls, template.closing, template.separator, template.escape, *"<|[%+é\U0001f600", "user"]
 
     def hostile():
         return "".join(draw.choices(parts, k=draw.randrange(8)))
@@ -69,6 +69,7 @@ def test_the_first_wrong_transition_is_named_also_across_slices(spark, slice_siz
         ["user", None],
     ]
     rows = [(n, turn, role, "") for n, roles in enumerate(orders) for turn, role in enumerate(roles)]
+    rows += [(9, 0, "user", ""), (9, 0, "user", ""), (9, 1, "assistant", "")]
     assert values(check_turn_order(conversations(spark, rows)), "valid", "error", order="conv_id") == [
         (True, None),
         (False, "'assistant' follows 'assistant'"),
@@ -76,6 +77,7 @@ def test_the_first_wrong_transition_is_named_also_across_slices(spark, slice_siz
         (False, "ends with 'user'"),
         (True, None),
         (False, "'' follows 'user'"),
+        (False, "'user' follows 'user'"),
     ]
 
 

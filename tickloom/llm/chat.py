@@ -6,7 +6,7 @@ is emitted depends on the state alone, so texts are formatted where they lie, an
 the transitions. That check runs in slices, so a conversation of any length is spread over tasks.
 
 A conversation is the rows of one ``conv_id`` (null is an id too) in the order of ``turn``, with null turns last and
-ties settled by role and a hash of the text. Repeated rows are turns of their own. A null ``text`` or ``role`` is empty.
+ties settled by role and then by text. Repeated rows are turns of their own. A null ``text`` or ``role`` is empty.
 Texts of any length stay whole, no rows give no rows, and other columns are ignored.
 """
 
@@ -25,10 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.execution import materialize
-from tickloom.llm.frames import text_fingerprint, whole_text
-from tickloom.operators.series import Running, Series
-
-_NEXT_ROLES = {"system": ("user",), "user": ("assistant",), "assistant": ("user", "tool"), "tool": ("assistant", "tool")}
+from tickloom.llm.frames import whole_text
+from tickloom.operators.series import Series
+
+_NEXT_ROLES = {
+    "system": ("user",),
+    "user": ("assistant",),
+    "assistant": ("user", "tool"),
+    "tool": ("assistant", "tool"),
+}
 _SUMMARY = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -105,13 +110,12 @@ class ChatTemplate:
 
 def _turns(conversations: DataFrame) -> DataFrame:
     role, turn = F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"), F.col("turn").cast("long")
-    order = [turn.isNull().alias("unnumbered"), F.coalesce(turn, F.lit(0)).alias("number"), role]
-    place = F.struct(*order, text_fingerprint().alias("fingerprint")).alias("place")
+    place = F.struct(turn.isNull().alias("unnumbered"), F.coalesce(turn, F.lit(0)).alias("number"), role).alias("place")
     return conversations.select(F.col("conv_id").cast("long"), place, role, whole_text())
 
 
 def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """For every row: ``conv_id``, its ``place`` (sort by it for the order of the turns), ``role`` and ``segments``.
+    """For every row: ``conv_id``, ``place``, ``role`` and ``segments``. Place and segments sort the turns.
 
     Conversations in a wrong order are formatted too; ``check_turn_order`` tells which they are.
     """
@@ -120,19 +124,21 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def check_turn_order(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """For every conversation: ``conv_id``, whether the machine accepts it as ``valid``, and else its first ``error``."""
+    """Per conversation: ``conv_id``, whether the machine accepts it as ``valid``, and else its first ``error``."""
     keys = {"anonymous": F.col("conv_id").isNull(), "conversation": F.coalesce("conv_id", F.lit(0))}
-    roles = materialize(_turns(conversations).select("conv_id", "place.*"))
-    order = roles.columns[1:]
-    series = Series.of(roles.withColumns(keys), list(keys), order)
-    steps = series.with_running(state=Running("last", "role", inclusive=False)).to_frame()
+    order = ["unnumbered", "number", "role"]
+    # Rows that tie in turn and role are folded before they are sorted. All but one of them follow their own role.
+    roles = materialize(_turns(conversations).select("conv_id", "place.*").groupBy("conv_id", *order).count())
+    steps = Series.of(roles.withColumns(keys), list(keys), order, lag={"state": "role"}).to_frame()
     state, role, place = F.col("state"), F.col("role"), F.struct(*order)
-    error = F.when(state.isNull(), F.format_string("begins with '%s'", role)).otherwise(
-        F.format_string("'%s' follows '%s'", role, state)
+    error = (
+        F.when(~template.allows(state, role) & state.isNull(), F.format_string("begins with '%s'", role))
+        .when(~template.allows(state, role), F.format_string("'%s' follows '%s'", role, state))
+        .when(~template.allows(role, role) & (F.col("count") > 1), F.format_string("'%1$s' follows '%1$s'", role))
     )
     last_role = F.max_by(role, place)
     first_error = F.coalesce(
-        F.min_by(error, F.when(~template.allows(state, role), place)),
+        F.min_by(error, F.when(error.isNotNull(), place)),
         F.when(~last_role.isin(*template.last_roles), F.format_string("ends with '%s'", last_role)),
     )
     return steps.groupBy("conv_id").agg(first_error.isNull().alias("valid"), first_error.alias("error"))
@@ -165,8 +171,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         for rows in batched(((conv_id, *_summary(turns, template)) for conv_id, turns in conversations), 1000):
             yield pa.record_batch(list(zip(*rows)), _SUMMARY)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "place").select("conv_id", "segments")
-    return in_order.mapInArrow(summarise, from_arrow_schema(_SUMMARY))
+    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "place", "segments")
+    return in_order.select("conv_id", "segments").mapInArrow(summarise, from_arrow_schema(_SUMMARY))
 
 
 def audit_formatting(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -66,5 +66,6 @@ def test_labels_name_the_least_connected_position(links):
 
 def test_groups_are_kept_whole_across_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2, 3], [3], [4])]
-    found = [rows["key"][a:b].to_pylist() for rows, bounds in whole_groups(batches, ["key"]) for a, b in pairwise(bounds)]
+    recut = whole_groups(batches, ["key"])
+    found = [rows["key"][a:b].to_pylist() for rows, bounds in recut for a, b in pairwise(bounds)]
     assert found == [[1, 1, 1], [2], [3, 3], [4]]

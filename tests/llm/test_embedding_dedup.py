@@ -37,7 +37,8 @@ def test_pairs_a_hot_cluster_and_copies_equal_brute_force(spark):
     random = np.random.default_rng(1)
     base = unit(random.normal(size=(500, 32)))
     hot = turned(np.tile(base[-1], (350, 1)), 0.95, random)
-    vectors = np.vstack([base, turned(base[:80], 0.96, random), turned(base[80:120], 0.8999, random), hot, *[hot[:2]] * 110])
+    near, too_far = turned(base[:80], 0.96, random), turned(base[80:120], 0.8999, random)
+    vectors = np.vstack([base, near, too_far, hot, *[hot[:2]] * 110])
     result = similar_vectors(embeddings(spark, vectors), GraphSearch(shard_size=150))
     assert values(result, "vec_id", "n_links", "component_id") == brute_force(vectors)
     assert set(values(result, "audit_recall")) == {1.0}
@@ -68,7 +69,8 @@ def test_pruning_drops_a_neighbour_that_lies_behind_another():
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
-    usable = [[1.0, 0.0], [1.0, 0.0], [1e300, 1e299], [1e-320, 0.0], [-1.0, 0.0], [1.0, 0.0], [2.0], [3.0], [1.0, 0.0, 0.0]]
+    usable = [[1.0, 0.0], [1.0, 0.0], [1e300, 1e299], [1e-320, 0.0], [-1.0, 0.0], [1.0, 0.0]]
+    usable += [[2.0], [3.0], [1.0, 0.0, 0.0]]
     ids = [*range(7), 10, 10, 11, 12, 13, None, 14, 15, 16]
     result = similar_vectors(with_clashing_columns(embeddings(spark, unusable + usable, ids)))
     assert values(result, "vec_id", "n_links", "component_id", "kept") == [

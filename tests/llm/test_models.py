@@ -22,7 +22,12 @@ def language_model(spark):
 
 def test_the_languages_of_a_mixed_text_and_their_proportions(spark, language_model):
     first, second, third = (prose("new", 1000, language) for language in SYLLABLES)
-    texts = [first, first[:3000] + " ein", f"{first[:1000]} {second[:3000]}", f"{first[:900]} {second[:900]} {third[:1200].upper()}"]
+    texts = [
+        first,
+        first[:3000] + " ein",
+        f"{first[:1000]} {second[:3000]}",
+        f"{first[:900]} {second[:900]} {third[:1200].upper()}",
+    ]
     found = records(identify_languages(documents(spark, enumerate(texts)), language_model).orderBy("doc_id"))
     expected = [{"aa": 1}, {"aa": 1}, {"aa": 0.25, "bb": 0.75}, {"aa": 0.3, "bb": 0.3, "cc": 0.4}]
     assert [dict(row["languages"]) for row in found] == [pytest.approx(shares, abs=0.02) for shares in expected]
@@ -48,8 +53,9 @@ def test_held_out_languages_of_the_sample_corpus(spark):
 
 def test_held_out_quality_of_the_sample_corpus(spark):
     data_dir = sample_archive("0.1")
-    held_out = document_quality(spark, data_dir).where("held_out").join(read_corpus(spark, data_dir, "labels"), "doc_id")
-    predicted, labels = np.transpose(values(held_out, "predicted", "quality"))
+    held_out = document_quality(spark, data_dir).where("held_out")
+    labelled = held_out.join(read_corpus(spark, data_dir, "labels"), "doc_id")
+    predicted, labels = np.transpose(values(labelled, "predicted", "quality"))
     assert predicted[labels == 1].mean() > 0.98 and predicted[labels == 0].mean() < 0.05
 
 
@@ -65,11 +71,13 @@ def test_quality_is_learned_across_shards_from_a_bounded_sample(spark):
 
 def test_the_quality_of_odd_rows_under_odd_labels(spark):
     docs = odd_documents(spark)
-    labels = spark.sql("values (1, 0), (5, 1), (7, 1), (7, 0), (8, 1), (4, null), (null, 1), (6, 3), (77, 1) as l(doc_id, quality)")
+    marks = "(1, 0), (5, 1), (7, 1), (7, 0), (8, 1), (4, null), (null, 1), (6, 3), (77, 1)"
+    labels = spark.sql(f"values {marks} as labels(doc_id, quality)")
     scores = values(quality.score_quality(docs, quality.train_quality_model(docs, labels)), "doc_id", "score")
     assert len(scores) == len(ODD_ROWS) and all(0 < score < 1 for _, score in scores)
     assert dict(scores)[1] == dict(scores)[2] == dict(scores)[3] < dict(scores)[5]
-    assert set(values(quality.score_quality(docs, quality.train_quality_model(docs, labels.limit(0))), "score")) == {0.5}
+    untaught = quality.train_quality_model(docs, labels.limit(0))
+    assert set(values(quality.score_quality(docs, untaught), "score")) == {0.5}
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +86,8 @@ def network():
 
 
 def test_the_probabilities_of_all_tokens_add_up_to_one(network):
-    windows = np.array([[5, 9, window_network.EDGE, 300, token] for token in range(window_network.VOCABULARY)], np.uint16)
+    context = [5, 9, window_network.EDGE, 300]
+    windows = np.array([[*context, token] for token in range(window_network.VOCABULARY)], np.uint16)
     assert np.exp(window_network.log_probabilities(network, windows)).sum() == pytest.approx(1)
 
 

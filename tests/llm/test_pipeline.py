@@ -44,7 +44,13 @@ def empty_folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job",
-    [corpus_pipeline.run, jobs.similar_embeddings, jobs.document_quality, jobs.document_likelihoods, jobs.stored_token_ids],
+    [
+        corpus_pipeline.run,
+        jobs.similar_embeddings,
+        jobs.document_quality,
+        jobs.document_likelihoods,
+        jobs.stored_token_ids,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_folder, job):
     assert job(spark, empty_folder).toArrow().num_rows == 0

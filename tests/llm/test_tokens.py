@@ -115,7 +115,8 @@ def test_packed_sequences_hold_every_odd_document_whole(spark):
         return [(doc_id, piece, a, ids[a:b]) for piece, (a, b) in enumerate(pairwise(edges))]
 
     def placed(row):
-        return row["doc_id"], row["piece"], row["start"], sequences[row["sequence_id"]][row["offset"] :][: row["length"]]
+        ids = sequences[row["sequence_id"]][row["offset"] :][: row["length"]]
+        return row["doc_id"], row["piece"], row["start"], ids
 
     doc_ids, texts, *_ = zip(*ODD_ROWS, *more)
     expected = [piece for document in zip(doc_ids, encoded(texts, 2)) for piece in cut(*document)]

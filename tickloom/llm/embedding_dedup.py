@@ -113,7 +113,8 @@ def _united_graph(parts: DataFrame, search: GraphSearch) -> DataFrame:
 
     shards = parts.select("group", "part", "id", "embedding").groupBy("group", "part")
     lists = shards.applyInArrow(build, "id long, neighbours array<long>")
-    return lists.groupBy("id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours"))
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
+    return lists.groupBy("id").agg(united.alias("neighbours"))
 
 
 def _search_tile(tile: pa.RecordBatch, search: GraphSearch) -> Iterator[Pairs]:
@@ -139,7 +140,8 @@ def _search_tile(tile: pa.RecordBatch, search: GraphSearch) -> Iterator[Pairs]:
 
 def _true_links(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
     """By brute force, the number of ``true_links`` of each sampled vector that has any."""
-    shared = vectors.sparkSession.sparkContext.broadcast((sample["digest"].to_pylist(), _unit_vectors(sample["embedding"])))
+    audited = sample["digest"].to_pylist(), _unit_vectors(sample["embedding"])
+    shared = vectors.sparkSession.sparkContext.broadcast(audited)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests, queries = pa.array(shared.value[0]), shared.value[1]
@@ -161,7 +163,8 @@ def _audited_links(vectors: DataFrame, count: int, search: GraphSearch) -> tuple
     sample = _unit_vectors(bounded_sample(vectors, "id", count, search.sample_size).toArrow()["embedding"])
     per_half = math.ceil(math.sqrt(count * search.overlap / search.shard_size))
     centres = [cluster_centres(half, per_half) for half in np.array_split(sample, 2, axis=1)]
-    truth = _true_links(vectors, bounded_sample(vectors, "digest", count, search.audit_size).toArrow(), search.threshold)
+    queries = bounded_sample(vectors, "digest", count, search.audit_size).toArrow()
+    truth = _true_links(vectors, queries, search.threshold)
     for _ in range(ATTEMPTS):
         members = _assign_shards(vectors, centres, search.overlap).withColumn("core", F.lit(False))
         parts = deal_parts(members, F.lit(0.5 / search.shard_size))
@@ -175,7 +178,7 @@ def _audited_links(vectors: DataFrame, count: int, search: GraphSearch) -> tuple
 
 
 def similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
-    """For every row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``, ``kept``, ``audit_recall``.
+    """For every ``embedding``: its ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audit_recall``.
 
     ``n_links`` counts the rows found with a cosine of at least the threshold; no pair below it is ever linked.
     ``component_id`` is the least id that links reach, and its row is kept. ``audit_recall`` is the same for all rows,

@@ -67,7 +67,7 @@ def repeated_fingerprints(rows: DataFrame, rows_per_filter: int = ROWS_PER_FILTE
 def _verified(suspects: DataFrame, keep_largest: bool) -> DataFrame:
     """Group suspects by their bytes. The filter's count tells over how many salts to spread each group's rows."""
     salts = F.ceil(F.col("occurrences") / COPIES_PER_SALT)
-    suspects = suspects.select("doc_id", "text", salts.alias("salts"), F.pmod(F.xxhash64("doc_id"), salts).alias("salt"))
+    suspects = suspects.withColumns({"salts": salts, "salt": F.pmod(F.xxhash64("doc_id"), salts)}).drop("fingerprint")
     groups = suspects.groupBy("text", "salts").agg(
         (F.max if keep_largest else F.min)("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )

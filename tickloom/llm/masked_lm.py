@@ -27,7 +27,7 @@ from tickloom.llm.words import Words
 # The first tokens stand for a rare word that begins with that byte. In spelling, this number ends a word.
 _BYTES = 256
 _COUNT_BYTES = 16 << 20
-_SCORE_WINDOWS = 1 << 14
+_SCORE_WINDOWS = 1 << 16
 _FAN_IN = 16
 # Adagrad starts with this much squared gradient, so that one sight of a rare token moves its weights little.
 _DAMPING = 10.0
@@ -137,7 +137,7 @@ def _round(examples: DataFrame, shards: int, state: np.ndarray, training: Traini
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(rows: pa.Table) -> pa.Table:
-        windows = flat_bytes(rows.sort_by("fingerprint")["windows"])[0].view(np.uint16).reshape(-1, 2 * network.REACH + 1)
+        windows = flat_bytes(rows.sort_by("fingerprint")["windows"])[0].view(np.uint16).reshape(-1, network.WIDTH)
         parameters, squares = own = shared.value.copy()
         windows = np.random.default_rng(0).permutation(windows)
         batches = np.array_split(windows, math.ceil(len(windows) / training.batch_size))
@@ -150,7 +150,8 @@ def _round(examples: DataFrame, shards: int, state: np.ndarray, training: Traini
     def average(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("weight", "ascending"), ("state", "ascending")])
         weights = np.asarray(rows["weight"])
-        return _state_row(rows["shard"][0].as_py(), weights.sum(), weights @ matrix(rows["state"], "f4") / weights.sum())
+        mean = weights @ matrix(rows["state"], "f4") / weights.sum()
+        return _state_row(rows["shard"][0].as_py(), weights.sum(), mean)
 
     states = examples.groupBy("shard").applyInArrow(learn, _STATES)
     while shards > 1:
@@ -163,7 +164,7 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
     texts = documents.select(whole_text())
     vocabulary, counts = _count(texts)
     examples = materialize(_masked_windows(texts, vocabulary, training.mask_rate))
-    windows = (examples.agg(F.sum(F.length("windows"))).first()[0] or 0) / (2 * (2 * network.REACH + 1))
+    windows = (examples.agg(F.sum(F.length("windows"))).first()[0] or 0) / (2 * network.WIDTH)
     shards = max(1, math.ceil(windows / training.rounds / training.shard_windows))
     lot = F.pmod("fingerprint", F.lit(shards * training.rounds))
     state = np.stack([network.initial_parameters(counts), np.full(network.PARAMETERS, _DAMPING, np.float32)])
@@ -174,7 +175,7 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``log_prob`` (the sum over all tokens of its ``text``), ``mean_log_prob``.
+    """For every row: ``doc_id``, ``n_tokens``, ``log_prob`` (the sum over its whole ``text``) and ``mean_log_prob``.
 
     A null or blank text has no tokens, a sum of 0 and a null mean. Rows with null or repeated ids are each scored,
     no rows give no rows, and other columns are ignored.

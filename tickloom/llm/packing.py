@@ -156,7 +156,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),

@@ -50,8 +50,10 @@ def _cosines(points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
     return np.concatenate([np.einsum("ij,ij->i", points.take(a, axis=0), points.take(b, axis=0)) for a, b in pairs])
 
 
-def greedy_search(points: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """For each query, a row of up to ``beam`` near points. The best one not yet expanded is expanded until none is left."""
+def greedy_search(
+    points: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
+    """For each query, a row of up to ``beam`` near points. They are expanded, best first, until none is left."""
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, -1] = True
     best = np.full((len(queries), beam), -1)
@@ -73,7 +75,9 @@ def greedy_search(points: np.ndarray, graph: np.ndarray, starts: np.ndarray, que
     return np.where(cosines > -np.inf, best, -1)
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Choose each node's neighbours: the nearest candidate stays, those ``alpha`` times nearer to it go, and so on."""
     chosen = np.full((len(nodes), degree), -1)
     for block in np.array_split(np.arange(len(nodes)), 1 + candidates.size * points.shape[1] // _FLOATS_AT_ONCE):

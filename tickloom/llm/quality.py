@@ -48,7 +48,8 @@ class Training:
 
     def weights(self, z: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss of all updates so far."""
-        return -np.sign(z) * np.maximum(np.abs(z) - self.l1, 0) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        stiffness = (self.beta + np.sqrt(squares)) / self.alpha + self.l2
+        return -np.sign(z) * np.maximum(np.abs(z) - self.l1, 0) / stiffness
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ _LOAD = 0.95
 
 @dataclass(frozen=True)
 class QuotientFilter:
-    """A multiset of fingerprints of ``bits`` bits. No bit is thrown away, so filters of any sizes merge without loss."""
+    """A multiset of fingerprints of ``bits`` bits. No bit is dropped, so filters of any sizes merge without loss."""
 
     bits: int
     remainder_bits: int

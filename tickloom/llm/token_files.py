@@ -37,6 +37,7 @@ BLOCK_SIZE = 4096
 _TRAILER = "<4q8s"
 _TRAILER_SIZE = struct.calcsize(_TRAILER)
 _READ_TOKENS = 1 << 18
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _MANIFEST = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 
 
@@ -143,7 +144,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``ids``."""
+    """For each stored document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``ids``."""
     source = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,4 +163,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.parquet(f"{literally(folder)}/manifest").select("file", "start")
     tasks = max(1, min(files.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    return files.repartitionByRange(tasks, "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return files.repartitionByRange(tasks, "file").mapInArrow(read, _DOCUMENTS)

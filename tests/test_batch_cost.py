@@ -1,5 +1,6 @@
 """What a micro-batch reads, writes and lists does not grow with the batches before it."""
 
+from itertools import product
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -45,7 +46,7 @@ def rows_in(file):
 
 
 def rows_of_batches(spark, kind, numbers):
-    places = [(300 * (WINDOWS * number + window), symbol) for number in numbers for window in range(WINDOWS) for symbol in SYMBOLS]
+    places = product([300 * (WINDOWS * number + window) for number in numbers for window in range(WINDOWS)], SYMBOLS)
     if kind in (LiveIndicators, LiveMovingAverage):
         return frame(spark, "ticks", [tick(time + ord(name), name, time, time % 7 + 1) for time, name in places])
     return frame(spark, "signal_posts", [signal(time + ord(name), name, "BUY", time) for time, name in places])
@@ -75,12 +76,12 @@ def test_the_last_of_many_batches_costs_no_more_than_the_first_few(spark, tmp_pa
 
 
 def test_layers_merge_like_a_counter_and_keep_each_key_s_last_row(spark, tmp_path):
-    table = WindowTable(spark, str(tmp_path), "window_start timestamp, number bigint", ["window_start"])
+    table = WindowTable(spark, str(tmp_path), "window_start timestamp, number int", ["window_start"])
     layers = []
     with mock.patch.object(tables, "FAN_IN", 2):
         for number in range(9):
             start = F.lit(at(300 * (number % 3))).alias("window_start")
-            table.append(spark.range(number, number + 1, numPartitions=1).select(start, F.col("id").alias("number")), f"n{number}")
+            table.append(spark.range(1, numPartitions=1).select(start, F.lit(number).alias("number")), f"n{number}")
             layers.append(len(table.read().inputFiles()))
     assert layers == [1 + number.bit_count() for number in range(9)]
     assert values(table.read(), "number") == [6, 7, 8]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tests.feeder import Feeder
 from tests.support import at, frame, stopping, values, write_archive
 from tickloom.cli import main
+from tickloom.operators.events import BAD_SYMBOL
 from tickloom.sources.archive import read_tables
 from tickloom.streaming.chains import DecideAndNotify, FeedToSubscribers
 from tickloom.streaming.notification import SignalIntake
@@ -43,8 +44,10 @@ def test_wire_signals_are_typed_for_the_aggregator_or_quarantined(spark, tmp_pat
     # All but the first two bodies are damaged on purpose.
     bodies = [good, {**good, "timestamp": "17e8"}, {**good, "stock": 1, "timestamp": "NaN"}, json.dumps(good) + "}"]
     intake = SignalIntake(spark, str(tmp_path / "intake"))
-    stop_at_each(Feeder(intake, "indicator_posts"), [post(n, n, body) for n, body in enumerate(bodies)], (intake.quarantine, "append"))
-    assert values(intake.result(), "bad_fields", order="seq") == ["", "", "stock,timestamp", "stock,action,reason,timestamp"]
+    posts = [post(n, n, body) for n, body in enumerate(bodies)]
+    stop_at_each(Feeder(intake, "indicator_posts"), posts, (intake.quarantine, "append"))
+    bad_fields = values(intake.result(), "bad_fields", order="seq")
+    assert bad_fields == ["", "", "stock,timestamp", "stock,action,reason,timestamp"]
     assert values(intake.quarantine.read(), "body", order="seq")[1] == bodies[3]
 
     aggregator = SignalAggregator(spark, str(tmp_path / "aggregator"))
@@ -100,7 +103,7 @@ def test_requests_become_delivered_signals_without_any_news(spark, tmp_path):
     feeder.landings["feed_requests"].put(frame(spark, "feed_requests", [post(6, 6, wire_tick(6, 5))]))
     feeder.tell_time()
     assert values(job.result(), *columns) == [*first, (at(300), "aggregator", "BUY", at(420), 1, 1)]
-    reasons = ["Invalid data: missing or invalid stock_symbol", "Unusable data: bad closing_price", TOO_LATE, OUT_OF_ORDER]
+    reasons = [BAD_SYMBOL, "Unusable data: bad closing_price", TOO_LATE, OUT_OF_ORDER]
     assert values(job.quarantined(), "error", order="seq") == reasons
 
 
@@ -117,6 +120,7 @@ def test_the_follow_command_runs_until_it_is_interrupted(spark, tmp_path, monkey
     data_dir = write_archive(tmp_path / "archive", listed_symbols=LISTED, subscriber_sessions=SESSIONS)
     with mock.patch.object(StreamingQuery, "awaitTermination", land_then_interrupt):
         main(["follow", str(tmp_path / "landing"), data_dir, str(tmp_path / "output"), "--every", "1"])
-    job = FeedToSubscribers(*read_tables(spark, data_dir, "listed_symbols", "subscriber_sessions"), str(tmp_path / "output"))
+    lookups = read_tables(spark, data_dir, "listed_symbols", "subscriber_sessions")
+    job = FeedToSubscribers(*lookups, str(tmp_path / "output"))
     assert values(job.result(), "recipient", "action") == [("7", "SELL"), ("aggregator", "SELL")]
     assert not spark.streams.active

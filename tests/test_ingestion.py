@@ -2,14 +2,16 @@
 
 import json
 import math
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, records, run_sql, values
-from tickloom.operators.events import check_events, parse_messages
+from tickloom.operators.events import BAD_SYMBOL, check_events, parse_messages
 from tickloom.operators.records import check_indicator_records
-from tickloom.plans.ingestion import Ingestion, load_feed_tables, replay_feeds_to_topic
+from tickloom.plans.ingestion import FeedTables, Ingestion, load_feed_tables, replay_feeds_to_topic
+from tickloom.plans.signals import SignalBackfill
 from tickloom.schemas import FEED_TABLES, MACRO, POSTS, TICK
 from tickloom.sources.topics import from_kafka_records, to_kafka_records
 
@@ -82,6 +84,28 @@ def test_ingestion_publishes_audits_and_quarantines_once(spark, tmp_path):
     assert values(parse_messages(ingestion.topic.read()), "ts", "volume") == [(at(0.5), 5000)]
 
 
+def test_feed_tables_hold_typed_values_under_their_own_dates(spark, tmp_path):
+    bodies = [{**A_TICK, "low": "n/a"}, A_READING, {**A_TICK, "timestamp": -1}, {**A_TICK, "stock_symbol": "acme"}]
+    feeds = FeedTables(listed(spark), str(tmp_path))
+    feeds.apply(requests(spark, bodies), "monday")
+    ticks, readings = feeds.tables[TICK].read(), feeds.tables[MACRO].read()
+    assert values(ticks, *ticks.columns) == [(0, at(0), at(0.5), "ACME", 100, 101, 102, None, 5000, date(2024, 1, 1))]
+    assert values(readings, "seq", "indicator_name", "value", "event_date") == [(1, "Growth", 2, date(1970, 1, 1))]
+    assert values(feeds.quarantine.read(), "seq", "error") == [(2, "Unusable data: bad timestamp"), (3, BAD_SYMBOL)]
+
+
+def test_a_backfill_stores_signals_by_date_and_rejects_once(spark, tmp_path):
+    next_day = {**A_TICK, "timestamp": at(86_400).timestamp(), "closing_price": 100}
+    bodies = [A_TICK, next_day, {**A_TICK, "closing_price": None}, A_READING]
+    backfill = SignalBackfill(listed(spark), str(tmp_path))
+    for _ in range(2):
+        signals = backfill.run(requests(spark, bodies))
+        assert values(signals, "window_start", "action") == [(at(0), "SELL"), (at(86_400), "BUY")]
+    folders = sorted(folder.name for folder in tmp_path.glob("signals/*/*/event_date=*"))
+    assert folders == ["event_date=2024-01-01", "event_date=2024-01-02"]
+    assert values(backfill.quarantine.read(), "error", order="seq") == ["Unusable data: bad closing_price", BAD_SYMBOL]
+
+
 def test_loading_the_feed_tables_again_changes_nothing(spark, odd_archive, tmp_path):
     first = load_feed_tables(spark, odd_archive, str(tmp_path)).toArrow()
     files = set(tmp_path.rglob("*"))
@@ -110,7 +134,8 @@ def test_counts_keep_every_digit_or_are_mistyped(spark):
     cases = {f"{big}": big, f'"{big}"': big, f"{big}.0": big, '"5e2"': 500, "1e3": 1000, f"{2**63 - 1}": 2**63 - 1}
     cases |= dict.fromkeys(["1e30", f"{2**63}", "4503599627370497.5", "1e-30", '"1,000"', "true"])
     record = json.dumps({**without(A_TICK, "volume"), "moving_avg": 1, "ema": 1, "rsi": 1})
-    posts = frame(spark, POSTS, [{"seq": n, "body": f'{record[:-1]}, "volume": {text}}}'} for n, text in enumerate(cases)])
+    bodies = [f'{record[:-1]}, "volume": {text}}}' for text in cases]
+    posts = frame(spark, POSTS, [{"seq": n, "body": body} for n, body in enumerate(bodies)])
     found = values(check_indicator_records(posts), "volume", "mistyped_fields", order="seq")
     assert found == [(volume, "" if volume else "volume") for volume in cases.values()]
 

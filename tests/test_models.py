@@ -29,14 +29,13 @@ from tickloom.models.direction import direction_examples, predict_direction
 from tickloom.models.factor import factor_loadings
 from tickloom.models.kmeans import cluster
 from tickloom.models.regimes import label_regimes, market_regimes, regime_report
-from tickloom.models.stock_types import TRAITS, cluster_symbols
+from tickloom.models.stock_types import TRAITS, cluster_symbols, symbol_traits
 from tickloom.models.tuning import DEFAULTS, Grid, daily_results, walk_forward, walk_forward_rule_tuning
 from tickloom.models.volume import forecast_volume, volume_forecasts
 from tickloom.operators.bars import bar_returns
 from tickloom.operators.feeds import plausible_ticks
 from tickloom.operators.signals import Strategy, trading_signals
-from tickloom.plans.common_sql import BARS, SIGNALS
-from tickloom.plans.common_sql import BAR_ORDER, BARS, CLOSES, window_of
+from tickloom.plans.common_sql import BAR_ORDER, BARS, CLOSES, SIGNALS, window_of
 from tickloom.sources.archive import read_table, read_tables
 
 RETURNS = "stock_symbol string, window_start timestamp, bar_return double"
@@ -59,7 +58,7 @@ def test_direction_is_predicted_better_than_chance_on_the_held_out_day(spark, tm
     ranks, ups = scored.up_probability.rank(), scored.went_up
     assert scored.up_probability.between(0, 1).all()
     assert (ranks[ups].mean() - (ups.sum() + 1) / 2) / (~ups).sum() > 0.6
-    assert list((tmp_path / "model").glob("*/*.json"))
+    assert list((tmp_path / "model").glob("*/*/*.json"))
 
 
 def test_volume_is_forecast_better_than_by_the_previous_bar(spark):
@@ -96,6 +95,21 @@ def test_models_without_history_fall_back_to_no_opinion(spark, tmp_path):
     assert values(forecast_volume(spark, data_dir), "volume", "volume_forecast") == [(10, 0.0), (20, 10.0)]
 
 
+@pytest.mark.parametrize("job", [predict_direction, cluster_symbols])
+def test_reruns_agree(spark, odd_archive, slice_size, job):
+    first = job(spark, odd_archive).toArrow()
+    slice_size(100)
+    assert first.num_rows > 0
+    assert_same_rows(job(spark, odd_archive), first)
+
+
+def test_the_traits_of_a_stock_that_swings_between_two_prices(spark):
+    ticks = [tick(n, "A", n, (2.0, 8.0)[n % 2]) for n in range(20)] + [tick(20, "A", 5, 0.0)]
+    ticks += [tick(100 + n, "THIN", n, 1.0) for n in range(19)]
+    (traits,) = values(symbol_traits(frame(spark, "ticks", ticks)), *TRAITS)
+    assert traits == pytest.approx(np.log([20, 4, 4]))
+
+
 def test_each_symbol_is_nearest_to_its_own_cluster(spark):
     symbols = table(cluster_symbols(spark, sample_archive("0.1")))
     traits = symbols[list(TRAITS)]
@@ -155,8 +169,8 @@ def test_the_factor_of_awkward_markets(spark, series):
 
 
 def test_a_factor_that_cannot_reach_its_tolerance_raises(spark):
-    moves = np.random.default_rng(0).normal(size=(4, 9))
-    rows = [{"stock_symbol": f"S{s}", "window_start": at(300 * n), "bar_return": x} for (s, n), x in np.ndenumerate(moves)]
+    moves = np.ndenumerate(np.random.default_rng(0).normal(size=(4, 9)))
+    rows = [{"stock_symbol": f"S{s}", "window_start": at(300 * n), "bar_return": x} for (s, n), x in moves]
     with pytest.raises(ArithmeticError, match="stopped improving"):
         factor_loadings(frame(spark, RETURNS, rows), tolerance=-1)
 
@@ -196,7 +210,7 @@ def test_a_uniform_market_is_never_turbulent_and_later_bars_change_no_label(spar
     chance = random.Random(1)
     moves = [(-1) ** n * chance.uniform(1, 2) * (1 if n < 200 else 50) for n in range(300)]
     rows = [{"stock_symbol": "A", "window_start": at(300 * n), "bar_return": move} for n, move in enumerate(moves)]
-    early, whole = (values(label_regimes(frame(spark, RETURNS, own)), "regime", order=KEY) for own in (rows[:200], rows))
+    early, whole = (values(label_regimes(frame(spark, RETURNS, rows[:n])), "regime", order=KEY) for n in (200, 300))
     assert early == whole[:200] == ["unclassified"] * 7 + ["calm"] * 193
     assert whole[210] == "turbulent"
 

@@ -127,7 +127,8 @@ def test_move_alerts_equal_a_sequential_pass(spark, slice_size, size, step):
 def test_records_that_lead_to_one_anchor_shrink_to_a_few(spark, slice_size):
     slice_size(10_000)
     # The price creeps up, so every close is a record, until a jump after each hundred resets all anchors.
-    ticks = spark.range(64_000).selectExpr("'A' stock_symbol", "id seq", "if(id % 100 = 99, 2d, 1 + id / 1e7) closing_price")
+    close = "if(id % 100 = 99, 2d, 1 + id / 1e7) closing_price"
+    ticks = spark.range(64_000).selectExpr("'A' stock_symbol", "id seq", close)
     summaries = slice_summaries(Series.of(ticks, ["stock_symbol"], ["seq"]), 0.05)
     assert max(map(len, values(summaries, "records"))) == 3
 

@@ -59,7 +59,8 @@ def test_signals_do_not_depend_on_how_batches_fall(spark, odd_archive, tmp_path,
 @pytest.mark.parametrize("kind", [LiveSignals, NewsVolume])
 def test_a_feed_without_news_holds_no_replay_up(spark, tmp_path, kind):
     job, sizes = kind(spark, str(tmp_path)), []
-    feeds = {TICK: frame(spark, "ticks", [tick(n, "A", 60 * n, 1.0) for n in range(300)]), NEWS: frame(spark, "news_scores", [])}
+    ticks = [tick(n, "A", 60 * n, 1.0) for n in range(300)]
+    feeds = {TICK: frame(spark, "ticks", ticks), NEWS: frame(spark, "news_scores", [])}
 
     def store(batch, load):
         kind.store(job, batch, load)

@@ -81,7 +81,8 @@ def check_wire_signals(posts: DataFrame) -> DataFrame:
     The texts take any string, and ``timestamp`` a number or a decimal string. A field that is absent, null or of
     another type is null and bad. A body that is not a standard JSON object has no fields.
     """
-    values = {name: field(name) for name in WIRE_SIGNAL_FIELDS} | {"timestamp": F.nanvl(field("timestamp"), F.lit(None))}
+    values = {name: field(name) for name in WIRE_SIGNAL_FIELDS}
+    values["timestamp"] = F.nanvl(values["timestamp"], F.lit(None))
     bad_fields = F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in values.items()))
     added = {"valid": bad_fields == "", "bad_fields": bad_fields, **values}
     parsed = with_document(posts, "body", WIRE_SIGNAL_FIELDS, numeric_strings=True)

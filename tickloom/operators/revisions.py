@@ -64,7 +64,7 @@ def dates_around(days: DataFrame) -> list[str]:
 
 
 def latest_windows(latest: DataFrame, changed: DataFrame) -> DataFrame:
-    """Bring up to date a table of each symbol's last two windows. The last also has the ``dates`` of all its windows."""
+    """Update a table of each symbol's last two windows. The last also has the ``dates`` of all its windows."""
     own = Window.partitionBy("stock_symbol")
     newest_first = own.orderBy(F.desc("window_start"), F.desc("is_new"))
     marks = {"dates": F.array(utc_date("window_start")), "is_new": F.lit(True)}
@@ -133,8 +133,9 @@ def version_starts(readings: DataFrame) -> DataFrame:
     valuation = F.max_by(F.struct(*_VALUES), "seq").alias("valuation")
     moments = readings.groupBy("stock_symbol", "ts").agg(valuation, F.max("is_new").alias("is_new"))
     starts = ~F.col("valuation").eqNullSafe(F.col("previous"))
+    lag = {"previous": "valuation", "follows_new": "is_new"}
     return (
-        Series.of(materialize(moments), ["stock_symbol"], ["ts"], lag={"previous": "valuation", "follows_new": "is_new"})
+        Series.of(materialize(moments), ["stock_symbol"], ["ts"], lag)
         .where(F.col("is_new") | F.col("follows_new"))
         .to_frame()
         .select("stock_symbol", F.col("ts").alias("valid_from"), "valuation", starts.alias("starts"))

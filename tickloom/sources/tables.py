@@ -220,7 +220,8 @@ class MergeTable(_ChangingTable):
             touched = self.stored_partitions()
             if touched and self.partitioning:
                 caches.enter_context(cached(rows, fill=False))
-                touched = [value for (value,) in rows.select(self.partitioning.value.cast("string")).distinct().collect()]
+                partitions = rows.select(self.partitioning.value.cast("string")).distinct()
+                touched = [value for (value,) in partitions.collect()]
             self.replace(combine(self.read(touched), rows), load, touched)
 
     def upsert(self, rows: DataFrame, load: str, keys: Sequence[str], withdrawn: Column | None = None) -> None:
@@ -255,7 +256,7 @@ class WindowTable(_ChangingTable):
             self._change(self._partitioned(rows.withColumn("start_micros", F.unix_micros("window_start"))), load, {})
 
     def accumulate(self, rows: DataFrame, load: str, aggregate: Aggregate) -> None:
-        """Fold rows into the stored ones with their keys, by an aggregation whose output has the columns of its input."""
+        """Fold rows into the stored ones with their keys, by an aggregation that keeps the columns."""
         if self.has(load) or not self._layers():
             self.append(aggregate(rows), load)
             return

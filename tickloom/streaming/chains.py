@@ -65,7 +65,8 @@ class Dispatch:
                 lambda: self.refused.append(checked.where(~F.col("valid")), load),
             )
         if not self.history.has(load):
-            self.history.append(self._counted(self.outbox.delivered(load).where(F.col("recipient") == AGGREGATOR)), load)
+            taken = self.outbox.delivered(load).where(F.col("recipient") == AGGREGATOR)
+            self.history.append(self._counted(taken), load)
         self.states.apply(self.history.read(load), load)
 
     def received(self) -> DataFrame:

@@ -137,7 +137,8 @@ with decided as materialized ({GENERATE_SIGNALS}), delivered as (
     from decided join indicator_posts using (seq) where isfinite(timestamp)
     window so_far as (partition by stock order by seq)
 )
-select seq, case when action is null then 'rejected' when buy_count is null then 'failed' else 'delivered' end as outcome,
+select seq,
+    case when action is null then 'rejected' when buy_count is null then 'failed' else 'delivered' end as outcome,
     stock, action, reason, timestamp, subscriber_count, buy_count, sell_count
 from indicator_posts left join decided using (seq) left join delivered using (seq)
 """

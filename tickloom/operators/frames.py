@@ -36,11 +36,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(SALTS))).join(salted, [key, "_salt"], how).drop("_salt")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Left-join rows to the one row of their group, whose column ``size`` tells how many rows the group has.
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "left") -> DataFrame:
+    """Join rows to the one row of their group, whose column ``size`` tells how many rows the group has.
 
     Rows of the largest groups are not shuffled at all, and no other group holds over a ``HOT_GROUPS``-th of the rows.
+    ``how`` is 'left', 'inner' or 'left_anti'.
     """
     keys = list(keys)
     hot = F.broadcast(groups.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_GROUPS))
-    return rows.join(hot, keys, "left_anti").join(groups, keys, "left").unionByName(rows.join(hot, keys))
+    others = rows.join(hot, keys, "left_anti").join(groups, keys, how)
+    return others if how == "left_anti" else others.unionByName(rows.join(hot, keys))

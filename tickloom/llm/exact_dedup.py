@@ -19,7 +19,6 @@ from tickloom.llm.quotient_filter import QuotientFilter
 from tickloom.operators.frames import join_groups
 
 ROWS_PER_FILTER = 1 << 20
-COPIES_PER_SALT = 200
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[np.ndarray]:
@@ -65,8 +64,8 @@ def repeated_fingerprints(rows: DataFrame, rows_per_filter: int = ROWS_PER_FILTE
 
 
 def _verified(suspects: DataFrame, keep_largest: bool) -> DataFrame:
-    """Group suspects by their bytes. The filter's count tells over how many salts to spread each group's rows."""
-    salts = F.ceil(F.col("occurrences") / COPIES_PER_SALT)
+    """Group suspects by their bytes. A group's rows are spread over as many salts as the root of the filter's count."""
+    salts = F.floor(F.sqrt("occurrences"))
     suspects = suspects.withColumns({"salts": salts, "salt": F.pmod(F.xxhash64("doc_id"), salts)}).drop("fingerprint")
     groups = suspects.groupBy("text", "salts").agg(
         (F.max if keep_largest else F.min)("doc_id").alias("keep_id"), F.count("*").alias("group_size")

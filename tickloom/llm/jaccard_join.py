@@ -160,12 +160,12 @@ def _candidate_edges(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     crowded, small = sets.withColumn("buckets", F.lit(list(range(join.runs()))).cast("array<long>")), None
     for _ in range(SPLITS):
         members = _split(crowded, join)
-        large = materialize(members.groupBy("bucket").count().where(F.col("count") > join.bucket_size).select("bucket"))
-        settled = members.join(broadcast_if_small(large), "bucket", "left_anti")
+        large = materialize(members.groupBy("bucket").count().where(F.col("count") > join.bucket_size))
+        settled = join_groups(members, large, ["bucket"], "count", "left_anti")
         small = settled if small is None else small.union(settled)
         if large.isEmpty():
             return _brute_force(small, limit)
-        members = materialize(members.join(broadcast_if_small(large), "bucket"))
+        members = materialize(join_groups(members, large, ["bucket"], "count", "inner"))
         crowded = members.groupBy("id").agg(F.collect_set("bucket").alias("buckets")).join(sets, "id")
 
     # A bucket that splitting does not shrink is mostly near copies. Those near its first member need no more proof.

@@ -1,13 +1,16 @@
 """Stored tables take each load exactly once, also when a load is stopped halfway."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, at, event, frame, signal, stopping, tick, values, write_archive
+from tickloom.execution import Generations
 from tickloom.plans.cache import Cache
 from tickloom.plans.context import ValuationHistory
 from tickloom.plans.history import SignalStates, signal_state_merge
@@ -15,9 +18,10 @@ from tickloom.plans.indicators import IndicatorStore
 from tickloom.plans.retention import TickStore
 from tickloom.plans.signals import SignalDesk, forward_signals
 from tickloom.schemas import POSTS
+from tickloom.sources import folders
 from tickloom.sources.archive import read_table
 from tickloom.sources.delivery import HttpSender, Outlet
-from tickloom.sources.folders import SHARED_FOLDER, scratch_folder
+from tickloom.sources.folders import SHARED_FOLDER, read_note, scratch_folder, write_note
 from tickloom.sources.loads import ArchiveChanged
 from tickloom.sources.tables import AppendTable, MergeTable, by_date
 from tickloom.streaming.notification import stream_signal_changes
@@ -81,6 +85,22 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared.rstrip("/"))
 
 
+def test_a_loop_keeps_only_its_last_results(spark):
+    store = Generations(keep=2)
+    files = [store(spark.range(1, numPartitions=1)).inputFiles()[0] for _ in range(4)]
+    assert [Path(urlsplit(file).path).exists() for file in files] == [False, False, True, True]
+
+
+def test_a_note_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
+    path = str(tmp_path / "note")
+    write_note(spark, path, "old")
+    file_system, target = folders._locate_unchecked(spark, path)
+    refusing = mock.Mock(wraps=file_system, **{"rename.return_value": False})
+    with mock.patch.object(folders, "_locate_unchecked", return_value=(refusing, target)):
+        write_note(spark, path, {"new": "ö"})
+    assert read_note(spark, path) == {"new": "ö"}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=SHARED_FOLDER):

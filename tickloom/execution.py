@@ -1,5 +1,6 @@
 """Ways to compute rows once and use them several times, and to run independent actions side by side."""
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.folders import FILE_OPTIONS, literally, scratch_folder, temporary_folder
+from tickloom.sources.folders import FILE_OPTIONS, literally, remove, scratch_folder, temporary_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,6 +28,21 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+class Generations:
+    """``materialize`` for loops: only the last ``keep`` results stay readable, and the folders of older ones go."""
+
+    def __init__(self, keep: int = 1):
+        self.keep = keep
+        self._folders: deque[str] = deque()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(scratch_folder(rows.sparkSession))
+        written = _written(rows, self._folders[-1])
+        if len(self._folders) > self.keep:
+            remove(rows.sparkSession, self._folders.popleft())
+        return written
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.options(**FILE_OPTIONS["parquet"]).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{literally(folder)}/rows")

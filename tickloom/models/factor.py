@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.execution import materialize
+from tickloom.execution import Generations, materialize
 from tickloom.operators.bars import bar_returns
 from tickloom.sources.archive import read_table
 
@@ -39,9 +39,9 @@ def factor_loadings(returns: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     noise = [F.xxhash64("stock_symbol", F.lit(index)) / 2.0**63 for index in range(1, _WIDTH)]
     trials = entries.select("stock_symbol").distinct().withColumns(dict(zip(_TRIALS, [F.lit(1.0), *noise])))
     earlier = np.zeros((2 * _WIDTH, 0))
-    reached, idle_steps = 0.0, 0
+    reached, idle_steps, store = 0.0, 0, Generations()
     while True:
-        vectors = materialize(_with_images(entries, trials))
+        vectors = store(_with_images(entries, trials))
         products = _inner_products(vectors.withColumn("one", F.lit(1.0)), [*_VECTORS, "one"])
         if products is None:
             return vectors.select("stock_symbol", "return_count").withColumns(

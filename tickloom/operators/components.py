@@ -8,21 +8,21 @@ edges never meet in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.execution import materialize
+from tickloom.execution import Generations
 from tickloom.operators.frames import join_groups
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges in two columns: each ``node`` but the least of its component, and that ``root``."""
-    ends = edges.columns
+    ends, store = edges.columns, Generations(keep=2)
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    links = store(links.where(F.col("node") != F.col("root")).distinct())
     while True:
-        nodes = materialize(_neighbourhoods(links))
+        nodes = store(_neighbourhoods(links))
         # In a forest of stars, a node that points to a root has no other neighbour.
         if nodes.where(F.col("least").isNotNull() & (F.col("degree") > 1)).isEmpty():
             return links
-        links = materialize(_small_star(materialize(_large_star(links, nodes))))
+        links = store(_small_star(store(_large_star(links, nodes))))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.execution import materialize
+from tickloom.execution import Generations, materialize
 from tickloom.llm.frames import text_fingerprint
 from tickloom.operators.frames import BROADCAST_ROWS, SALTS, broadcast_if_small
 
@@ -70,7 +70,7 @@ def _balance(sizes: DataFrame, targets: DataFrame, max_copies: int, tolerance: f
     histogram = materialize(sizes.groupBy("group", "size").agg((F.sum("size") * max_copies).alias("words")))
     target, infinity = F.col("target"), float("inf")
     start = F.when(target <= 0, -infinity).when(target >= F.col("source_size") * max_copies, infinity).otherwise(0.0)
-    sources = targets.withColumn("tilt", start)
+    sources, store = targets.withColumn("tilt", start), Generations()
     for _ in range(MAX_NEWTON_STEPS):
         derivatives = (
             _with_source(histogram, sources, few_sources)
@@ -83,7 +83,7 @@ def _balance(sizes: DataFrame, targets: DataFrame, max_copies: int, tolerance: f
         is_off = F.abs("gradient") > tolerance * F.col("source_size")
         tilt = F.col("tilt") - F.when(is_off, F.col("gradient") / F.col("curvature")).otherwise(0)
         # In single precision, the order in which tasks were summed leaves no trace, and so reruns agree.
-        sources = materialize(derivatives.withColumns({"tilt": tilt.cast("float"), "moved": is_off}))
+        sources = store(derivatives.withColumns({"tilt": tilt.cast("float"), "moved": is_off}))
         if sources.where("moved").isEmpty():
             return sources.select("group", "source_size", "target", "tilt")
     raise ArithmeticError(f"the rates did not reach their targets within {MAX_NEWTON_STEPS} steps")
@@ -142,6 +142,7 @@ def _rounded(rows: DataFrame, tolerance: float, few_sources: bool) -> DataFrame:
     in_turn = Window.partitionBy("group").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     fits = F.sum("size").over(in_turn) - F.col("size") / 2 < F.col("room")
     copies = F.col("copies") + F.when(F.col("moves"), F.signum("gap").cast("int")).otherwise(0)
+    store = Generations()
     for number in range(ROUNDING_PASSES):
         limits = _closing_bands(rows, tolerance, number < OVERSHOOTING_PASSES, few_sources)
         if limits.dropna().isEmpty():
@@ -149,7 +150,7 @@ def _rounded(rows: DataFrame, tolerance: float, few_sources: bool) -> DataFrame:
         turns = _with_source(rows, limits, few_sources).withColumn("turn", _turn())
         decided = turns.where(~in_last_band).withColumn("moves", band < F.col("last_band"))
         decided = decided.union(turns.where(in_last_band).withColumn("moves", fits))
-        rows = materialize(decided.withColumn("copies", copies).select(rows.columns))
+        rows = store(decided.withColumn("copies", copies).select(rows.columns))
     return rows
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.llm.arrays import bounds_of, merge_labels
+from tickloom.llm.arrays import bounds_of
 from tickloom.llm.frames import bounded_sample
 from tickloom.llm.linking import Pairs, deal_parts, distinct_items, link_tiles, no_links, tiles, with_classes
 from tickloom.llm.proximity_graph import as_rows, build_graph, closeness, cluster_centres, range_search
@@ -123,19 +123,18 @@ def _search_tile(tile: pa.RecordBatch, search: GraphSearch) -> Iterator[Pairs]:
     sources = pc.list_parent_indices(tile["neighbours"]).to_numpy()
     targets = pc.index_in(tile["neighbours"].flatten(), tile["id"]).fill_null(-1).to_numpy()
     graph = as_rows(sources[targets >= 0], targets[targets >= 0], len(tile))
-    labels = np.arange(len(tile))
-    for query, match in range_search(unit.astype(np.float32), graph, search.beam, search.threshold - _SLACK):
-        labels = merge_labels(labels, query, match)
+    labels = range_search(unit.astype(np.float32), graph, search.beam, search.threshold - _SLACK)
 
     shards = tile["shards"].flatten().to_numpy().reshape(len(tile), -1)
-    earlier = np.where(shards < tile["group"][0].as_py(), shards, -1)
     matched = np.flatnonzero(np.bincount(labels)[labels] > 1)
     for first in range(0, len(matched), _ROWS_AT_ONCE):
         some, others = matched[first : first + _ROWS_AT_ONCE], matched[first:]
         linked = (labels[some, None] == labels[others]) & (unit[some] @ unit[others].T >= search.threshold)
-        left, right = (others[side] for side in np.nonzero(np.triu(linked, 1)))
-        counted_before = np.any([(shard[left, None] == shards[right]).any(axis=1) for shard in earlier.T], axis=0)
-        yield left[~counted_before], right[~counted_before]
+        for earlier in np.unique(shards[some][shards[some] < tile["group"][0].as_py()]):
+            is_there = (shards[others] == earlier).any(axis=1)
+            linked[is_there[: len(some)]] &= ~is_there
+        left, right = np.nonzero(np.triu(linked, 1))
+        yield some[left], others[right]
 
 
 def _true_links(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:

@@ -4,11 +4,9 @@ See Subramanya et al., "DiskANN" (2019), and for inserting in batches Manohar et
 a matrix with one row of neighbours per point, filled up with -1.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from tickloom.llm.arrays import ranges
+from tickloom.llm.arrays import merge_labels, ranges
 
 ENTRY_POINTS = 8
 _QUERIES_AT_ONCE = 512
@@ -112,21 +110,22 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     return graph
 
 
-def range_search(points: np.ndarray, graph: np.ndarray, beam: int, least_cosine: float) -> Iterator[tuple]:
-    """Search from the medoids for every point, and yield the pairs of it and each point found in range.
+def range_search(points: np.ndarray, graph: np.ndarray, beam: int, least_cosine: float) -> np.ndarray:
+    """Search from the medoids for every point's matches, and give each point the least that matches connect it with.
 
     Once the greedy search has ended, its beam grows to hold every point in range, and these are expanded in turn until
-    no new one appears. The number of matches is thus not limited by the beam.
+    no new one appears. The number of matches is thus not limited by the beam. A match that is known to be connected
+    with the query is not expanded again, so a crowd of near copies is not walked once for each of its members.
     """
-    starts = medoids(points)
+    starts, labels = medoids(points), np.arange(len(points))
     for queries in np.array_split(np.arange(len(points)), -(-len(points) // _QUERIES_AT_ONCE)):
         reached, checked = np.zeros((2, len(queries), len(points) + 1), bool)
-        beams = np.column_stack([queries, greedy_search(points, graph, starts, queries, beam)])
+        beams = np.hstack([graph[queries], greedy_search(points, graph, starts, queries, beam)])
         reached[np.arange(len(queries))[:, None], beams] = checked[:, -1] = True
         while len((fresh := np.nonzero(reached & ~checked))[0]):
             checked |= reached
-            in_range = _cosines(points, queries[fresh[0]], fresh[1]) >= least_cosine
-            row, match = fresh[0][in_range], fresh[1][in_range]
-            for neighbours in graph.T:
-                reached[row, neighbours[match]] = True
-            yield queries[row], match
+            query, met = queries[fresh[0]], fresh[1]
+            is_new = (labels[query] != labels[met]) & (_cosines(points, query, met) >= least_cosine)
+            reached[fresh[0][is_new, None], graph[met[is_new]]] = True
+            labels = merge_labels(labels, query[is_new], met[is_new])
+    return labels

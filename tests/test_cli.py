@@ -22,7 +22,8 @@ def test_settings_reach_into_nested_objects():
     settings = ["strategy.window=60", "strategy.recursive_ema=true", "strategy.rules.overbought=80.5"]
     expected = Strategy(window=MINUTE, recursive_ema=True, rules=SignalRules(overbought=80.5))
     assert job_arguments(trading_signals, settings) == {"strategy": expected}
-    assert job_arguments(walk_forward_rule_tuning, ["grid.ema_period=9,14"]) == {"grid": Grid(ema_period=(9, 14))}
+    expected = {"grid": Grid(ema_period=(9, 14)), "drop_bad_prints": False}
+    assert job_arguments(walk_forward_rule_tuning, ["grid.ema_period=9,14"]) == expected
 
 
 @pytest.mark.parametrize("setting", ["hours=1", "strategy=1", "strategy.period=x", "strategy.period.days=1"])

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "3g",
+        # On a few rows, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         # The plans of a thousand finished queries would otherwise fill the heap.
         "spark.sql.ui.retainedExecutions": "10",
         # Far from UTC and off the hour, so that any result which depends on the time zone fails its test.

@@ -184,8 +184,8 @@ def similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch())
     and 1 if no audited vector has a link.
 
     A vector that is null, empty or zero, holds a null, NaN or infinity, or has a null id links with nothing and is
-    kept. Vectors of different lengths never link. Repeated rows are copies of each other, and rows that share an id
-    share a component. No rows give no rows, and other columns are ignored.
+    kept. Vectors of different lengths never link. Rows that share an id each link by their own vector, so repeated
+    rows are copies. No rows give no rows, and other columns are ignored.
     """
     rows = _with_digests(embeddings)
     vectors = materialize(distinct_items(rows))

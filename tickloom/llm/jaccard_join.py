@@ -248,8 +248,8 @@ def near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     counts the rows linked directly, copies included. ``class_id`` is the least id that links reach, and its row is
     kept. A text shorter than a shingle is one shingle.
 
-    A row whose text is null or blank, or whose id is null, links with nothing and is kept. Repeated rows are copies
-    of each other, and rows that share an id share a class. No rows give no rows, and other columns are ignored.
+    A row whose text is null or blank, or whose id is null, links with nothing and is kept. Rows that share an id
+    each link by their own text, so repeated rows are copies. No rows give no rows, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signatures = materialize(_signatures(texts, join))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.execution import Generations, materialize
-from tickloom.llm.frames import text_fingerprint
-from tickloom.operators.frames import BROADCAST_ROWS, SALTS, broadcast_if_small
+from tickloom.llm.frames import join_documents, text_fingerprint
+from tickloom.operators.frames import BROADCAST_ROWS, SALTS
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_NEWTON_STEPS = 100
@@ -186,14 +186,13 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as many times as the plan takes it.
 
-    Rows that agree in id, text and source cannot be told apart, and so the least of them makes all their copies.
+    Rows that agree in id and text count as one document, and so the least of them makes all their copies.
     """
-    name = F.struct("doc_id", F.col("source").cast("string").alias("source"), "fingerprint").alias("name")
+    name = ["doc_id", "fingerprint"]
     counts = materialize(plan.groupBy(name).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
-    rows = documents.select("doc_id", "source", text_fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
-    rows = rows.select(name, "row").join(broadcast_if_small(counts.where(F.col("copies") > 0)), "name")
+    rows = join_documents(documents.select("doc_id", "text", F.struct("*").alias("row")), counts.where("copies > 0"))
     taken = rows.where(F.col("rows") == 1).select("copies", "row")
     if not counts.where(F.col("rows") > 1).isEmpty():
-        alike = rows.where(F.col("rows") > 1).groupBy("name", "copies").agg(F.min_by("row", F.to_json("row")))
-        taken = taken.union(alike.drop("name"))
+        alike = rows.where(F.col("rows") > 1).groupBy("doc_id", "text", "copies").agg(F.min_by("row", F.to_json("row")))
+        taken = taken.union(alike.drop("doc_id", "text"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

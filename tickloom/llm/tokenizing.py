@@ -69,6 +69,8 @@ class Encoder:
             encoded = map(self._one_by_one, texts) if self.widths is None else self._by_words(texts)
             for step, (ids, bounds) in zip(steps, encoded, strict=True):
                 yield step, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+            # Spark reuses the worker, in which Arrow would otherwise keep the memory of the batch's words.
+            pa.default_memory_pool().release_unused()
 
     def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self.tokenizer.encode_batch_fast

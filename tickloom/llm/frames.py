@@ -1,9 +1,22 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.frames import broadcast_if_small
+from tickloom.session import overridden
+
+SMALL_BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For the jobs that run in a block, hand rows to Python a few megabytes at a time.
+
+    An executor holds several copies of each batch outside its heap, and keeps that memory for later tasks.
+    """
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SMALL_BATCH_BYTES)})
 
 
 def whole_text() -> Column:

@@ -11,7 +11,7 @@ shingles themselves.
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -22,8 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.llm.arrays import binary_column, matrix, merge_labels, mix, owners, ranges, text_slices, whole_groups
-from tickloom.llm.frames import join_documents, text_fingerprint, whole_text
+from tickloom.llm.arrays import (
+    binary_column,
+    bounds_of,
+    matrix,
+    merge_labels,
+    mix,
+    owners,
+    ranges,
+    text_slices,
+    whole_groups,
+)
+from tickloom.llm.frames import join_documents, small_batches, text_fingerprint, whole_text
 from tickloom.llm.linking import TILE, Pairs, deal_parts, distinct_items, link_tiles, tiles, with_classes
 from tickloom.llm.words import Words, ngrams
 from tickloom.operators.components import connected_components
@@ -178,8 +188,15 @@ def _candidate_edges(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return edges.union(members.where("core").select("id", "pivot.id"))
 
 
-def _similarities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of every two of some sets, as matrix products over the shingles that any two share."""
+def _all_shingles(batches: Iterable[pa.RecordBatch], join: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of many texts and their bounds. Making them takes many times their size, so it goes by slices."""
+    shingles, bounds = zip(*(join.shingles(rows["text"]) for rows in text_slices(batches)))
+    return np.concatenate(shingles), bounds_of(np.concatenate(list(map(np.diff, bounds))))
+
+
+def _similarities(batches: Iterable[pa.RecordBatch], join: JaccardJoin) -> np.ndarray:
+    """The Jaccard similarity of every two of some texts, as matrix products over the shingles that any two share."""
+    shingles, bounds = _all_shingles(batches, join)
     sets, order = len(bounds) - 1, np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owners(bounds)[order]
     is_new = np.concatenate([[True], shingles[1:] != shingles[:-1]])
@@ -208,7 +225,7 @@ def _cores(parts: DataFrame, join: JaccardJoin) -> DataFrame:
 
     def near_pivot(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("is_pivot", "descending")])
-        distances = 1 - _similarities(*join.shingles(rows["text"]))[0, 1:]
+        distances = 1 - _similarities(rows.to_batches(), join)[0, 1:]
         return rows[1:].filter(distances < (1 - join.threshold) / 2 - 1e-9).select(["group", "id", "digest", "copies"])
 
     pivots = (
@@ -225,7 +242,7 @@ def _verified_links(members: DataFrame, join: JaccardJoin) -> DataFrame:
     """Decide every link within each ``group`` of stored texts."""
 
     def compare(tile: pa.RecordBatch) -> Iterator[Pairs]:
-        yield np.nonzero(np.triu(_similarities(*join.shingles(tile["text"])) >= join.threshold, 1))
+        yield np.nonzero(np.triu(_similarities([tile], join) >= join.threshold, 1))
 
     parts = deal_parts(members.withColumn("core", F.lit(False)), _load(join))
     several_parts = parts.where(F.col("partners") > 1)
@@ -241,6 +258,15 @@ def _verified_links(members: DataFrame, join: JaccardJoin) -> DataFrame:
     return link_tiles(tiles(parts), compare).union(materialize(among_cores))
 
 
+def _neighbourhoods(texts: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Store the text of each set that has a candidate, with the ``group`` of all sets that candidates connect."""
+    stars = connected_components(_candidate_edges(sets, join))
+    groups = stars.union(stars.select("root", "root").distinct()).toDF("id", "group")
+    wanted = sets.join(groups, "id").select("group", "id", "fingerprint", "digest", "copies", "shingles")
+    members = join_documents(texts, materialize(wanted).withColumn("doc_id", F.col("id")))
+    return materialize(members.select("group", "id", "digest", "copies", "shingles", whole_text()).distinct())
+
+
 def near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """For every row: ``doc_id``, ``class_id``, ``n_links``, ``kept`` and ``fingerprint``.
 
@@ -252,16 +278,11 @@ def near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     each link by their own text, so repeated rows are copies. No rows give no rows, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    signatures = materialize(_signatures(texts, join))
-    sets = materialize(distinct_items(signatures))
-
-    stars = connected_components(_candidate_edges(sets, join))
-    neighbourhoods = stars.union(stars.select("root", "root").distinct()).toDF("id", "group")
-    wanted = sets.join(neighbourhoods, "id").select("group", "id", "fingerprint", "digest", "copies", "shingles")
-    members = join_documents(texts, materialize(wanted).withColumn("doc_id", F.col("id")))
-    members = materialize(members.select("group", "id", "digest", "copies", "shingles", whole_text()).distinct())
-
-    classes = with_classes(signatures.select("id", "fingerprint", "digest"), sets, _verified_links(members, join))
+    with small_batches(documents.sparkSession):
+        signatures = materialize(_signatures(texts, join))
+        sets = materialize(distinct_items(signatures))
+        links = _verified_links(_neighbourhoods(texts, sets, join), join)
+    classes = with_classes(signatures.select("id", "fingerprint", "digest"), sets, links)
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links", "kept", "fingerprint")
 
 

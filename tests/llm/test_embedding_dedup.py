@@ -44,6 +44,16 @@ def test_pairs_a_hot_cluster_and_copies_equal_brute_force(spark):
     assert set(values(result, "audit_recall")) == {1.0}
 
 
+def test_links_are_decided_on_whole_vectors_where_their_codes_cannot_tell(spark):
+    random = np.random.default_rng(4)
+    base = unit(random.normal(size=(101, 32)))
+    above, below = turned(base[:50], 0.9 + 1e-9, random), turned(base[50:100], 0.9 - 1e-9, random)
+    equal_codes = turned(np.tile(base[-1], (200, 1)), 1 - 1e-12, random)
+    vectors = np.vstack([base, above, below, equal_codes])
+    result = similar_vectors(embeddings(spark, vectors))
+    assert values(result, "vec_id", "n_links", "component_id") == brute_force(vectors)
+
+
 def test_the_audit_widens_a_search_that_misses_too_much(spark):
     random = np.random.default_rng(2)
     base = unit(random.normal(size=(300, 32)))

@@ -4,9 +4,11 @@
 2. Each vector joins the shards of its few nearest cluster centres. A centre is a pair of centres for the two halves
    of a vector, so a small sample is enough to place millions of them.
 3. Every shard builds a robust-pruned graph, and a vector's adjacency lists from all its shards are united.
-4. Every shard searches its part of the united graph for each of its vectors, and verifies in double precision.
-   A pair that shares several shards is counted by the first of them.
-5. A sample of vectors is compared with all others by brute force. If too many of their links were missed, the steps
+4. Every shard searches its part of the united graph for each of its vectors. Building and searching need only
+   directions, so the vectors travel to their shards as codes of one byte per component.
+5. The vectors that matched are fetched whole and verified in double precision. A pair that shares several shards is
+   counted by the first of them.
+6. A sample of vectors is compared with all others by brute force. If too many of their links were missed, the steps
    are repeated with more overlap and a wider beam.
 """
 
@@ -15,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
-from tickloom.llm.arrays import bounds_of
+from tickloom.llm.arrays import binary_column, bounds_of, matrix, merge_labels, whole_groups
 from tickloom.llm.frames import bounded_sample
-from tickloom.llm.linking import Pairs, deal_parts, distinct_items, link_tiles, no_links, tiles, with_classes
+from tickloom.llm.linking import TILE, Pairs, deal_parts, distinct_items, link_tiles, no_links, tiles, with_classes
 from tickloom.llm.proximity_graph import as_rows, build_graph, closeness, cluster_centres, range_search
-from tickloom.operators.frames import union_all
+from tickloom.operators.frames import broadcast_if_small, union_all
 
 ATTEMPTS = 4
 # The search also passes through vectors whose cosine is this much below the threshold.
@@ -62,6 +65,16 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _encoded(unit: np.ndarray) -> pa.Array:
+    """Directions in one signed byte per component. That changes cosines by far less than the search's slack."""
+    return binary_column(np.rint(127 * unit / np.abs(unit).max(axis=1, keepdims=True)).astype(np.int8))
+
+
+def _decoded(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    points = matrix(codes, np.int8).astype(np.float32)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def _with_digests(embeddings: DataFrame) -> DataFrame:
     """Each row's ``id`` and ``embedding``, and a ``digest`` of the vector unless it has no direction."""
 
@@ -79,11 +92,11 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
 
 
 def _assign_shards(vectors: DataFrame, centres: list[np.ndarray], overlap: int) -> DataFrame:
-    """One row for each vector and each ``group`` among its nearest ``shards``."""
+    """Store each vector with its nearest ``shards`` and its ``code``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-    def nearest_shards(embeddings: pa.Array) -> np.ndarray:
-        halves = np.array_split(_unit_vectors(embeddings), 2, axis=1)
+    def nearest_shards(unit: np.ndarray) -> np.ndarray:
+        halves = np.array_split(unit, 2, axis=1)
         scores = [closeness(half, own) for half, own in zip(halves, shared.value)]
         first, second = (np.argsort(-each, axis=1, kind="stable")[:, :overlap] for each in scores)
         totals = np.take_along_axis(scores[0], first, 1)[:, :, None] + np.take_along_axis(scores[1], second, 1)[:, None]
@@ -95,10 +108,11 @@ def _assign_shards(vectors: DataFrame, centres: list[np.ndarray], overlap: int)
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch.slice(first, _ROWS_AT_ONCE)
-                yield rows.append_column("shards", pa.array(list(nearest_shards(rows["embedding"]))))
+                unit = _unit_vectors(rows["embedding"])
+                shards = pa.array(list(nearest_shards(unit)))
+                yield rows.append_column("shards", shards).append_column("code", _encoded(unit))
 
-    assigned = materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, shards array<long>"))
-    return assigned.withColumn("group", F.explode("shards"))
+    return materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, shards array<long>, code binary"))
 
 
 def _united_graph(parts: DataFrame, search: GraphSearch) -> DataFrame:
@@ -106,35 +120,59 @@ def _united_graph(parts: DataFrame, search: GraphSearch) -> DataFrame:
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
-        points = _unit_vectors(rows["embedding"]).astype(np.float32)
-        graph = build_graph(points, search.degree, search.beam, search.alpha)
+        graph = build_graph(_decoded(rows["code"]), search.degree, search.beam, search.alpha)
         bounds, neighbours = bounds_of((graph >= 0).sum(axis=1)), rows["id"].to_numpy()[graph[graph >= 0]]
         return pa.table({"id": rows["id"], "neighbours": pa.ListArray.from_arrays(bounds.astype(np.int32), neighbours)})
 
-    shards = parts.select("group", "part", "id", "embedding").groupBy("group", "part")
+    shards = parts.select("group", "part", "id", "code").groupBy("group", "part")
     lists = shards.applyInArrow(build, "id long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     return lists.groupBy("id").agg(united.alias("neighbours"))
 
 
-def _search_tile(tile: pa.RecordBatch, search: GraphSearch) -> Iterator[Pairs]:
-    """Search for each vector of a tile, then verify every pair that the matches connect."""
-    unit = _unit_vectors(tile["embedding"])
-    sources = pc.list_parent_indices(tile["neighbours"]).to_numpy()
-    targets = pc.index_in(tile["neighbours"].flatten(), tile["id"]).fill_null(-1).to_numpy()
-    graph = as_rows(sources[targets >= 0], targets[targets >= 0], len(tile))
-    labels = range_search(unit.astype(np.float32), graph, search.beam, search.threshold - _SLACK)
+def _matches(tiled: DataFrame, search: GraphSearch) -> DataFrame:
+    """Search each tile for all its vectors. Store those with a match, under one ``label`` if matches connect them."""
+
+    def search_tile(tile: pa.RecordBatch) -> pa.RecordBatch:
+        sources = pc.list_parent_indices(tile["neighbours"]).to_numpy()
+        targets = pc.index_in(tile["neighbours"].flatten(), tile["id"]).fill_null(-1).to_numpy()
+        graph = as_rows(sources[targets >= 0], targets[targets >= 0], len(tile))
+        labels = range_search(_decoded(tile["code"]), graph, search.beam, search.threshold - _SLACK)
+        # Pruning leaves few edges between vectors with equal codes, and they need none to match.
+        labels = merge_labels(labels, np.arange(len(tile)), pc.index_in(tile["code"], tile["code"]).to_numpy())
+        labelled = tile.select([*TILE, "part", "digest"]).append_column("label", pa.array(labels))
+        return labelled.filter(np.bincount(labels)[labels] > 1)
 
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, TILE):
+            yield pa.concat_batches([search_tile(rows[first:end]) for first, end in pairwise(bounds)])
+
+    schema = "group long, low long, high long, part long, digest binary, label long"
+    return materialize(tiled.repartition(*TILE).sortWithinPartitions(*TILE, "id").mapInArrow(search_all, schema))
+
+
+def _verified_pairs(tile: pa.RecordBatch, threshold: float) -> Iterator[Pairs]:
+    """The pairs of one label whose whole vectors reach the threshold, unless an earlier shard holds both."""
+    unit, labels = _unit_vectors(tile["embedding"]), tile["label"].to_numpy()
     shards = tile["shards"].flatten().to_numpy().reshape(len(tile), -1)
-    matched = np.flatnonzero(np.bincount(labels)[labels] > 1)
-    for first in range(0, len(matched), _ROWS_AT_ONCE):
-        some, others = matched[first : first + _ROWS_AT_ONCE], matched[first:]
-        linked = (labels[some, None] == labels[others]) & (unit[some] @ unit[others].T >= search.threshold)
+    for first in range(0, len(tile), _ROWS_AT_ONCE):
+        some, others = slice(first, first + _ROWS_AT_ONCE), slice(first, None)
+        linked = (labels[some, None] == labels[others]) & (unit[some] @ unit[others].T >= threshold)
         for earlier in np.unique(shards[some][shards[some] < tile["group"][0].as_py()]):
             is_there = (shards[others] == earlier).any(axis=1)
-            linked[is_there[: len(some)]] &= ~is_there
+            linked[is_there[: len(linked)]] &= ~is_there
         left, right = np.nonzero(np.triu(linked, 1))
-        yield some[left], others[right]
+        yield first + left, first + right
+
+
+def _found_links(vectors: DataFrame, centres: list[np.ndarray], search: GraphSearch) -> DataFrame:
+    """Build the graph over all vectors, search it for each of them, and verify the matches."""
+    assigned = _assign_shards(vectors, centres, search.overlap)
+    members = assigned.select("id", "digest", "code", F.explode("shards").alias("group"), F.lit(False).alias("core"))
+    parts = deal_parts(members, F.lit(0.5 / search.shard_size))
+    matches = _matches(tiles(parts.join(_united_graph(parts, search), "id")), search)
+    matched = assigned.drop("code").join(broadcast_if_small(matches), "digest")
+    return link_tiles(matched, partial(_verified_pairs, threshold=search.threshold))
 
 
 def _true_links(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
@@ -165,9 +203,7 @@ def _audited_links(vectors: DataFrame, count: int, search: GraphSearch) -> tuple
     queries = bounded_sample(vectors, "digest", count, search.audit_size).toArrow()
     truth = _true_links(vectors, queries, search.threshold)
     for _ in range(ATTEMPTS):
-        members = _assign_shards(vectors, centres, search.overlap).withColumn("core", F.lit(False))
-        parts = deal_parts(members, F.lit(0.5 / search.shard_size))
-        links = link_tiles(tiles(parts.join(_united_graph(parts, search), "id")), partial(_search_tile, search=search))
+        links = _found_links(vectors, centres, search)
         found = links.join(F.broadcast(truth), "digest").agg(F.sum(F.col("links") / F.col("true_links"))).first()[0]
         recall = round((found or 0) / audited, 6) if (audited := truth.count()) else 1.0
         if recall >= search.min_recall:

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import cycle, groupby
 from operator import itemgetter
 from unittest import mock
 
@@ -60,6 +60,14 @@ def test_other_partitions_and_salted_joins_give_the_same_mix(spark, corpus, plan
         assert planned(documents(spark, corpus[::-1], partitions=3)) == plan
 
 
+def test_weights_are_dealt_in_code_point_order_across_slices(spark, slice_size):
+    slice_size(20)
+    names = [*sorted(["", "Z", "\uffff", "\U0001f600", *(f"host{n}" for n in range(300))]), None]
+    docs = documents(spark, [(n, "", None, name) for n, name in enumerate(names * 2)])
+    dealt = values(cycled_weights(docs, (3, 1, 2)), "source", "weight")
+    assert Counter(dealt) == Counter(zip(names, cycle((3, 1, 2))))
+
+
 def test_odd_rows_and_sources_without_weight(spark):
     docs, weights = odd_documents(spark), spark.sql("values ('s', 1), (null, 1), ('t', 0) as w(source, weight)")
     plan = plan_mix(docs, weights, max_copies=3)

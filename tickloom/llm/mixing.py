@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.execution import Generations, materialize
 from tickloom.llm.frames import join_documents, text_fingerprint
 from tickloom.operators.frames import BROADCAST_ROWS, SALTS
+from tickloom.operators.series import Running, Series
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_NEWTON_STEPS = 100
@@ -37,10 +38,15 @@ def _with_source(rows: DataFrame, sources: DataFrame, few_sources: bool) -> Data
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights in turn to the distinct values of ``source``, in code-point order and with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    """Deal the weights in turn to the distinct values of ``source``, in code-point order and with null last.
+
+    The sources are numbered in slices, so no task holds them all, even where every web host is a source.
+    """
+    order = {"unnamed": F.col("source").isNull(), "name": F.coalesce(F.col("source").cast("string"), F.lit(""))}
+    sources = materialize(documents.select("source").distinct().withColumns(order))
+    numbered = Series.of(sources, [], list(order)).with_running(place=Running("sum", F.lit(1), inclusive=False))
+    weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
+    return numbered.to_frame().select("source", weight.alias("weight"))
 
 
 def _targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:

@@ -22,7 +22,7 @@ def test_settings_reach_into_nested_objects():
     settings = ["strategy.window=60", "strategy.recursive_ema=true", "strategy.rules.overbought=80.5"]
     expected = Strategy(window=MINUTE, recursive_ema=True, rules=SignalRules(overbought=80.5))
     assert job_arguments(trading_signals, settings) == {"strategy": expected}
-    expected = {"grid": Grid(ema_period=(9, 14)), "drop_bad_prints": False}
+    expected = {"grid": Grid(ema_period=(9, 14)), "drop_bad_prints": False, "history": False}
     assert job_arguments(walk_forward_rule_tuning, ["grid.ema_period=9,14"]) == expected
 
 

@@ -206,6 +206,15 @@ def test_a_large_move_is_reported_at_its_true_return(spark, tmp_path):
     assert values(report, "default_trades", "default_gain") == [(1, pytest.approx(math.log(1.3)))]
 
 
+def test_tuning_can_walk_through_the_history_tables(spark, tmp_path):
+    # Only the good news turns the flat window's sale into a purchase, before a rise of 10%.
+    ticks = [tick(1, "A", 0, 100.0), tick(2, "A", 86_410, 100.0), tick(3, "A", 86_710, 110.0)]
+    news = [event(1, "A", 86_400, sentiment_score=0.9, sentiment_magnitude=1.0)]
+    data_dir = write_archive(tmp_path, tick_history=ticks, news_history=news)
+    report = walk_forward_rule_tuning(spark, data_dir, history=True)
+    assert values(report, "default_trades", "default_gain") == [(1, pytest.approx(math.log(1.1)))]
+
+
 def test_a_uniform_market_is_never_turbulent_and_later_bars_change_no_label(spark):
     chance = random.Random(1)
     moves = [(-1) ** n * chance.uniform(1, 2) * (1 if n < 200 else 50) for n in range(300)]

@@ -145,12 +145,14 @@ def _bars(ticks: DataFrame, news: DataFrame, lengths: tuple[int, ...]) -> DataFr
 
 
 def walk_forward_rule_tuning(
-    spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID, drop_bad_prints: bool = False
+    spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID, drop_bad_prints: bool = False, history: bool = False
 ) -> DataFrame:
     """Tune window, EMA period and thresholds on past days, and compare the next day's trades with the defaults.
 
     Only ticks and news that arrived on time count, since live trading would not have seen the others.
     ``drop_bad_prints`` also leaves out the ticks whose close lies outside their own high and low.
+    ``history`` walks through the weeks of the history tables instead of the few days of the current feeds.
     """
-    ticks, news = (feed.where(on_time()) for feed in read_tables(spark, data_dir, "ticks", "news_scores"))
+    tables = ("tick_history", "news_history") if history else ("ticks", "news_scores")
+    ticks, news = (feed.where(on_time()) for feed in read_tables(spark, data_dir, *tables))
     return walk_forward(plausible_ticks(ticks) if drop_bad_prints else priced_ticks(ticks), news, grid)

@@ -91,5 +91,6 @@ TABLES = {
     "subscriber_sessions": "session_id bigint, connected_at timestamp, disconnected_at timestamp",
 }
 TABLES["tick_history"] = TABLES["ticks"]
+TABLES["news_history"] = TABLES["news_scores"]
 # These may hold a whole row more than once, seq included. In the other tables seq is unique.
 TABLES_WITH_COPIES = tuple(FEED_TABLES[kind] for kind in TAGGED_KINDS)

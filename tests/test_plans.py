@@ -49,6 +49,16 @@ def test_joins_in_time_form_no_pairs_and_window_only_within_slices(plan_of, job)
     assert all("_slice" in line for line in re.findall(r"Window \[.*", plan))
 
 
+def test_both_passes_of_the_recursive_ema_share_one_scan_and_shuffle(plan_of):
+    def executed(spark, archive):
+        emas = indicators.ema_recursive(spark, archive)
+        emas.collect()
+        return emas
+
+    final_plan = plan_of(executed).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan, final_plan
+
+
 def test_runs_are_numbered_from_their_stored_starts(plan_of):
     assert "signal_posts" not in plan_of(history.signal_runs)
 

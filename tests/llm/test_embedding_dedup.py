@@ -63,6 +63,14 @@ def test_the_audit_widens_a_search_that_misses_too_much(spark):
     assert np.mean(links) == pytest.approx(recalls[0], abs=1e-5) and recalls[0] >= 0.95
 
 
+def test_links_between_shards_are_found_without_help_from_the_audit(spark):
+    random = np.random.default_rng(5)
+    base = unit(random.normal(size=(1000, 64)))
+    vectors = np.vstack([base, turned(base, 0.901, random)])
+    result = similar_vectors(embeddings(spark, vectors), GraphSearch(shard_size=30, min_recall=0))
+    assert sum(values(result, "n_links")) == len(vectors)
+
+
 def test_greedy_search_finds_the_nearest_neighbours():
     points = unit(np.random.default_rng(3).normal(size=(1000, 16))).astype(np.float32)
     graph, queries = build_graph(points, degree=16, beam=24, alpha=1.2), np.arange(0, 1000, 20)

@@ -4,25 +4,25 @@
 2. Each vector joins the shards of its few nearest cluster centres. A centre is a pair of centres for the two halves
    of a vector, so a small sample is enough to place millions of them.
 3. Every shard builds a robust-pruned graph, and a vector's adjacency lists from all its shards are united.
-4. Every shard searches its part of the united graph for each of its vectors. Building and searching need only
-   directions, so the vectors travel to their shards as codes of one byte per component.
-5. The vectors that matched are fetched whole and verified in double precision. A pair that shares several shards is
-   counted by the first of them.
+4. Every shard searches its part of the united graph for each of its vectors. A vector also visits the shards to which
+   its edges lead and all those whose border is near it, however many, and is compared with all their members.
+   Building and searching need only directions, so the vectors travel as codes of one byte per component.
+5. The matches of all shards are joined into connected groups. Their vectors are fetched whole, and every pair of a
+   group is verified in double precision, whether or not the two ever met in a shard.
 6. A sample of vectors is compared with all others by brute force. If too many of their links were missed, the steps
    are repeated with more overlap and a wider beam.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
@@ -30,12 +30,18 @@ from tickloom.llm.arrays import binary_column, bounds_of, matrix, merge_labels,
 from tickloom.llm.frames import bounded_sample
 from tickloom.llm.linking import TILE, Pairs, deal_parts, distinct_items, link_tiles, no_links, tiles, with_classes
 from tickloom.llm.proximity_graph import as_rows, build_graph, closeness, cluster_centres, range_search
-from tickloom.operators.frames import broadcast_if_small, union_all
+from tickloom.operators.components import connected_components
+from tickloom.operators.frames import broadcast_if_small, join_groups, union_all
 
 ATTEMPTS = 4
 # The search also passes through vectors whose cosine is this much below the threshold.
 _SLACK = 0.05
 _ROWS_AT_ONCE = 256
+# Whole vectors are compared in parts of about so many components, and of at most about so many rows.
+_PART_FLOATS, _PART_ROWS = 1 << 20, 4096
+
+# Pairs of row numbers, and their cosines.
+_ScoredPairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,7 @@ class GraphSearch:
     """What counts as a link, and the shape of the index.
 
     A vector lies in ``overlap`` shards of about ``shard_size`` vectors; one of over twice that is cut into parts.
+    It visits every shard whose border is within ``margin`` times the usual extent of the longest link along one axis.
     The centres are fitted on at most ``sample_size`` vectors, but every vector is indexed and searched for. The audit
     takes at most ``audit_size`` vectors, and requires that on average ``min_recall`` of each one's links were found.
     """
@@ -56,6 +63,7 @@ class GraphSearch:
     sample_size: int = 20_000
     audit_size: int = 2000
     min_recall: float = 0.95
+    margin: float = 2.0
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -91,47 +99,78 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     return rows.mapInArrow(add_digests, f"{rows.schema.toDDL()}, digest binary")
 
 
-def _assign_shards(vectors: DataFrame, centres: list[np.ndarray], overlap: int) -> DataFrame:
-    """Store each vector with its nearest ``shards`` and its ``code``."""
+def _node() -> Column:
+    """A vector's name in the graph, since ids may repeat. Vectors whose names collide are verified in one group."""
+    return F.xxhash64("digest")
+
+
+def _near_shards(unit: np.ndarray, centres: list[np.ndarray], search: GraphSearch) -> tuple[pa.Array, pa.Array]:
+    """Each vector's own shards, nearest first, and all shards whose border with the nearest is within the margin."""
+    gaps, spans = [], []
+    for half, own in zip(np.array_split(unit, 2, axis=1), centres):
+        scores, squares = closeness(half, own), (own**2).sum(axis=1)
+        nearest = scores.argmax(axis=1)
+        gaps.append(scores.max(axis=1, keepdims=True) - scores)
+        spans.append(np.maximum(squares[nearest, None] - 2 * closeness(own[nearest], own), 0))
+    # A border lies at gap / sqrt(span) from the vector, where the span is the squared distance of the two centres.
+    squared_reach = search.margin**2 * (2 - 2 * search.threshold) / unit.shape[1]
+    shards, probes = [], []
+    for row in range(len(unit)):
+        gap, span = (np.add.outer(first[row], second[row]).ravel() for first, second in (gaps, spans))
+        best = np.argpartition(gap, min(search.overlap, len(gap)) - 1)[: search.overlap]
+        shards.append(best[np.argsort(gap[best], kind="stable")])
+        probes.append(np.flatnonzero(gap**2 <= squared_reach * span))
+    return pa.array(shards), pa.array(probes)
+
+
+def _assign_shards(vectors: DataFrame, centres: list[np.ndarray], search: GraphSearch) -> DataFrame:
+    """Store each vector's node as ``id``, its ``code``, its own ``shards`` and the ``probes`` within the margin."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-    def nearest_shards(unit: np.ndarray) -> np.ndarray:
-        halves = np.array_split(unit, 2, axis=1)
-        scores = [closeness(half, own) for half, own in zip(halves, shared.value)]
-        first, second = (np.argsort(-each, axis=1, kind="stable")[:, :overlap] for each in scores)
-        totals = np.take_along_axis(scores[0], first, 1)[:, :, None] + np.take_along_axis(scores[1], second, 1)[:, None]
-        shards = first[:, :, None] * len(shared.value[1]) + second[:, None]
-        best = np.argsort(-totals.reshape(len(totals), -1), axis=1, kind="stable")[:, :overlap]
-        return np.take_along_axis(shards.reshape(len(shards), -1), best, 1)
-
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch.slice(first, _ROWS_AT_ONCE)
                 unit = _unit_vectors(rows["embedding"])
-                shards = pa.array(list(nearest_shards(unit)))
-                yield rows.append_column("shards", shards).append_column("code", _encoded(unit))
+                shards, probes = _near_shards(unit, shared.value, search)
+                yield pa.record_batch({"id": rows["id"], "code": _encoded(unit), "shards": shards, "probes": probes})
 
-    return materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, shards array<long>, code binary"))
+    nodes = vectors.select(_node().alias("id"), "embedding")
+    return materialize(nodes.mapInArrow(assign, "id long, code binary, shards array<long>, probes array<long>"))
 
 
 def _united_graph(parts: DataFrame, search: GraphSearch) -> DataFrame:
-    """Each vector's ``neighbours`` in the graphs of all its shards."""
+    """Store each vector's ``neighbours`` in the graphs of all its shards, and the ``homes`` of those."""
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         graph = build_graph(_decoded(rows["code"]), search.degree, search.beam, search.alpha)
-        bounds, neighbours = bounds_of((graph >= 0).sum(axis=1)), rows["id"].to_numpy()[graph[graph >= 0]]
-        return pa.table({"id": rows["id"], "neighbours": pa.ListArray.from_arrays(bounds.astype(np.int32), neighbours)})
+        bounds, ends = bounds_of((graph >= 0).sum(axis=1)).astype(np.int32), graph[graph >= 0]
+        neighbours, homes = (pa.ListArray.from_arrays(bounds, rows[name].to_numpy()[ends]) for name in ("id", "home"))
+        return pa.table({"id": rows["id"], "neighbours": neighbours, "homes": homes})
+
+    def united(name: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
 
-    shards = parts.select("group", "part", "id", "code").groupBy("group", "part")
-    lists = shards.applyInArrow(build, "id long, neighbours array<long>")
-    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-    return lists.groupBy("id").agg(united.alias("neighbours"))
+    shards = parts.select("group", "part", "id", "home", "code").groupBy("group", "part")
+    lists = shards.applyInArrow(build, "id long, neighbours array<long>, homes array<long>")
+    return materialize(lists.groupBy("id").agg(united("neighbours"), united("homes")))
+
+
+def _per_tile(tiled: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    def work_on_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, TILE):
+            yield pa.concat_batches([work(rows[first:end]) for first, end in pairwise(bounds)])
 
+    return tiled.repartition(*TILE).sortWithinPartitions(*TILE, "id").mapInArrow(work_on_all, schema)
 
-def _matches(tiled: DataFrame, search: GraphSearch) -> DataFrame:
-    """Search each tile for all its vectors. Store those with a match, under one ``label`` if matches connect them."""
+
+def _edges(tile: pa.RecordBatch, labels: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"id": tile["id"], "root": tile["id"].take(labels)}).filter(labels != np.arange(len(tile)))
+
+
+def _matches_within(tiled: DataFrame, search: GraphSearch) -> DataFrame:
+    """Search each tile's graph for all its vectors. Gives edges that connect those which match."""
 
     def search_tile(tile: pa.RecordBatch) -> pa.RecordBatch:
         sources = pc.list_parent_indices(tile["neighbours"]).to_numpy()
@@ -140,39 +179,83 @@ def _matches(tiled: DataFrame, search: GraphSearch) -> DataFrame:
         labels = range_search(_decoded(tile["code"]), graph, search.beam, search.threshold - _SLACK)
         # Pruning leaves few edges between vectors with equal codes, and they need none to match.
         labels = merge_labels(labels, np.arange(len(tile)), pc.index_in(tile["code"], tile["code"]).to_numpy())
-        labelled = tile.select([*TILE, "part", "digest"]).append_column("label", pa.array(labels))
-        return labelled.filter(np.bincount(labels)[labels] > 1)
+        return _edges(tile, labels)
+
+    return _per_tile(tiled.select(*TILE, "id", "code", "neighbours"), search_tile, "id long, root long")
+
+
+def _matches_across(parts: DataFrame, visitors: DataFrame, search: GraphSearch) -> DataFrame:
+    """Compare each part of a shard's visitors with each part of its members. Gives edges that connect the matches."""
+
+    def visit(tile: pa.RecordBatch) -> pa.RecordBatch:
+        points, labels, is_visitor = _decoded(tile["code"]), np.arange(len(tile)), np.asarray(tile["is_visitor"])
+        sides = np.flatnonzero(is_visitor), np.flatnonzero(~is_visitor)
+        for left, right, _ in _close_pairs(points, *sides, search.threshold - _SLACK):
+            labels = merge_labels(labels, left, right)
+        return _edges(tile, labels)
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    sizes = parts.groupBy("group").agg(F.max("partners").alias("lows"), F.count("*").alias("members"))
+    sizes = sizes.join(visitors.groupBy("group").count(), "group")
+    sizes = materialize(sizes.withColumn("rows", F.col("members") + F.col("count")))
+    lows, highs = F.col("lows"), F.ceil(F.col("count") / _PART_ROWS)
+    hosts, guests = (join_groups(side, sizes, ["group"], "rows") for side in (parts, visitors))
+    hosts = hosts.withColumn("high", each_of(highs)).withColumns({"low": F.col("part"), "is_visitor": F.lit(False)})
+    guests = guests.withColumn("low", each_of(lows))
+    guests = guests.withColumns({"high": F.pmod("id", highs), "is_visitor": F.lit(True)})
+    tiled = union_all([side.select(*TILE, "id", "code", "is_visitor") for side in (hosts, guests)])
+    return _per_tile(tiled, visit, "id long, root long")
+
+
+def _matched_groups(vectors: DataFrame, centres: list[np.ndarray], search: GraphSearch) -> DataFrame:
+    """Build the graph and search for every vector. Store those with a match, in one ``group`` if matches join them."""
+    assigned = _assign_shards(vectors, centres, search)
+    members = assigned.select("id", "code", F.col("shards")[0].alias("home"), F.explode("shards").alias("group"))
+    parts = deal_parts(members.withColumn("core", F.lit(False)), F.lit(0.5 / search.shard_size))
+    graph = _united_graph(parts, search)
+    away = F.array_except(F.array_union("probes", "homes"), "shards").alias("away")
+    routes = materialize(assigned.join(graph, "id").select("id", "code", away))
+    within = _matches_within(tiles(parts.join(graph, "id")), search)
+    across = _matches_across(parts, routes.select("id", "code", F.explode("away").alias("group")), search)
+    roots = connected_components(within.unionByName(across))
+    groups = roots.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group")).distinct()
+    matched = vectors.withColumn("node", _node()).join(broadcast_if_small(materialize(groups)), "node")
+    return materialize(matched.drop("node"))
+
+
+def _close_pairs(points: np.ndarray, some: np.ndarray, others: np.ndarray, least: float) -> Iterator[_ScoredPairs]:
+    """The pairs between two sets of rows that have at least this cosine, a block at a time."""
+    targets = points[others].T
+    for first in range(0, len(some) if len(others) else 0, _ROWS_AT_ONCE):
+        block = some[first : first + _ROWS_AT_ONCE]
+        cosines = (points[block] @ targets).ravel()
+        close = np.flatnonzero(cosines >= least)
+        yield block[close // len(others)], others[close % len(others)], cosines[close]
+
+
+def _tile_links(tile: pa.RecordBatch, threshold: float) -> Iterator[_ScoredPairs]:
+    """Each of the tile's own pairs whose whole vectors reach the threshold."""
+    low, high = (np.flatnonzero(pc.equal(tile["part"], tile[end])) for end in ("low", "high"))
+    for left, right, cosines in _close_pairs(_unit_vectors(tile["embedding"]), low, high, threshold):
+        once = (tile["low"][0] != tile["high"][0]) | (left < right)
+        yield left[once], right[once], cosines[once]
 
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_groups(batches, TILE):
-            yield pa.concat_batches([search_tile(rows[first:end]) for first, end in pairwise(bounds)])
 
-    schema = "group long, low long, high long, part long, digest binary, label long"
-    return materialize(tiled.repartition(*TILE).sortWithinPartitions(*TILE, "id").mapInArrow(search_all, schema))
+def _whole_tiles(members: DataFrame, exempt: Column) -> DataFrame:
+    """Tiles in which any two vectors of a ``group`` meet, unless both are exempt."""
+    load = F.greatest(F.size("embedding") / _PART_FLOATS, F.lit(1 / _PART_ROWS))
+    return tiles(deal_parts(members.withColumn("core", exempt), load))
 
 
-def _verified_pairs(tile: pa.RecordBatch, threshold: float) -> Iterator[Pairs]:
-    """The pairs of one label whose whole vectors reach the threshold, unless an earlier shard holds both."""
-    unit, labels = _unit_vectors(tile["embedding"]), tile["label"].to_numpy()
-    shards = tile["shards"].flatten().to_numpy().reshape(len(tile), -1)
-    for first in range(0, len(tile), _ROWS_AT_ONCE):
-        some, others = slice(first, first + _ROWS_AT_ONCE), slice(first, None)
-        linked = (labels[some, None] == labels[others]) & (unit[some] @ unit[others].T >= threshold)
-        for earlier in np.unique(shards[some][shards[some] < tile["group"][0].as_py()]):
-            is_there = (shards[others] == earlier).any(axis=1)
-            linked[is_there[: len(linked)]] &= ~is_there
-        left, right = np.nonzero(np.triu(linked, 1))
-        yield first + left, first + right
+def _verified_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Store the reports on all links within each ``group``."""
 
+    def compare(tile: pa.RecordBatch) -> Iterator[Pairs]:
+        return ((left, right) for left, right, _ in _tile_links(tile, threshold))
 
-def _found_links(vectors: DataFrame, centres: list[np.ndarray], search: GraphSearch) -> DataFrame:
-    """Build the graph over all vectors, search it for each of them, and verify the matches."""
-    assigned = _assign_shards(vectors, centres, search.overlap)
-    members = assigned.select("id", "digest", "code", F.explode("shards").alias("group"), F.lit(False).alias("core"))
-    parts = deal_parts(members, F.lit(0.5 / search.shard_size))
-    matches = _matches(tiles(parts.join(_united_graph(parts, search), "id")), search)
-    matched = assigned.drop("code").join(broadcast_if_small(matches), "digest")
-    return link_tiles(matched, partial(_verified_pairs, threshold=search.threshold))
+    return link_tiles(_whole_tiles(members, F.lit(False)), compare)
 
 
 def _true_links(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
@@ -203,7 +286,7 @@ def _audited_links(vectors: DataFrame, count: int, search: GraphSearch) -> tuple
     queries = bounded_sample(vectors, "digest", count, search.audit_size).toArrow()
     truth = _true_links(vectors, queries, search.threshold)
     for _ in range(ATTEMPTS):
-        links = _found_links(vectors, centres, search)
+        links = _verified_links(_matched_groups(vectors, centres, search), search.threshold)
         found = links.join(F.broadcast(truth), "digest").agg(F.sum(F.col("links") / F.col("true_links"))).first()[0]
         recall = round((found or 0) / audited, 6) if (audited := truth.count()) else 1.0
         if recall >= search.min_recall:

@@ -1,13 +1,16 @@
 """The graph search, against comparing all pairs."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import linked_classes, with_clashing_columns
 from tests.support import values
+from tickloom.llm import embedding_dedup
 from tickloom.llm.embedding_dedup import GraphSearch, similar_vectors
 from tickloom.llm.proximity_graph import build_graph, greedy_search, medoids, robust_prune
 
@@ -44,13 +47,14 @@ def test_pairs_a_hot_cluster_and_copies_equal_brute_force(spark):
     assert set(values(result, "audit_recall")) == {1.0}
 
 
-def test_links_are_decided_on_whole_vectors_where_their_codes_cannot_tell(spark):
+@pytest.mark.parametrize("search", [GraphSearch(), GraphSearch(min_recall=0)], ids=["all pairs", "graph"])
+def test_links_are_decided_on_whole_vectors_where_their_codes_cannot_tell(spark, search):
     random = np.random.default_rng(4)
     base = unit(random.normal(size=(101, 32)))
     above, below = turned(base[:50], 0.9 + 1e-9, random), turned(base[50:100], 0.9 - 1e-9, random)
     equal_codes = turned(np.tile(base[-1], (200, 1)), 1 - 1e-12, random)
     vectors = np.vstack([base, above, below, equal_codes])
-    result = similar_vectors(embeddings(spark, vectors))
+    result = similar_vectors(embeddings(spark, vectors), search)
     assert values(result, "vec_id", "n_links", "component_id") == brute_force(vectors)
 
 
@@ -71,6 +75,29 @@ def test_links_between_shards_are_found_without_help_from_the_audit(spark):
     assert sum(values(result, "n_links")) == len(vectors)
 
 
+def test_no_link_is_missed_where_the_audited_vectors_have_none(spark):
+    random = np.random.default_rng(6)
+    base = unit(random.normal(size=(600, 64)))
+    vectors = np.vstack([base, turned(base[:12], 0.901, random)])
+    with mock.patch.object(embedding_dedup, "_PART_ROWS", 200):
+        result = similar_vectors(embeddings(spark, vectors), GraphSearch(overlap=1, shard_size=20, audit_size=2))
+    assert values(result, "vec_id", "n_links", "component_id") == brute_force(vectors)
+
+
+def test_easy_links_do_not_hide_the_loss_of_those_near_the_threshold(spark):
+    random = np.random.default_rng(7)
+    easy, hard = np.split(unit(random.normal(size=(2070, 64))), [2000])
+    vectors = np.vstack([easy, turned(easy, 0.99, random), hard, turned(hard, 0.91, random)])
+
+    def only_easy_pairs(rows, *_):
+        return rows.where("id < 4000").withColumn("group", F.col("id") % 2)
+
+    with mock.patch.object(embedding_dedup, "_matched_groups", side_effect=only_easy_pairs) as searches:
+        result = similar_vectors(embeddings(spark, vectors), GraphSearch(audit_every=1))
+    assert searches.call_count == embedding_dedup.ATTEMPTS
+    assert sum(values(result, "n_links")) == len(vectors)
+
+
 def test_greedy_search_finds_the_nearest_neighbours():
     points = unit(np.random.default_rng(3).normal(size=(1000, 16))).astype(np.float32)
     graph, queries = build_graph(points, degree=16, beam=24, alpha=1.2), np.arange(0, 1000, 20)

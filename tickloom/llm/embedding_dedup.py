@@ -9,8 +9,9 @@
    Building and searching need only directions, so the vectors travel as codes of one byte per component.
 5. The matches of all shards are joined into connected groups. Their vectors are fetched whole, and every pair of a
    group is verified in double precision, whether or not the two ever met in a shard.
-6. A sample of vectors is compared with all others by brute force. If too many of their links were missed, the steps
-   are repeated with more overlap and a wider beam.
+6. A share of the vectors is compared with all others by brute force. If too many of their links were missed, in all or
+   near the threshold, the steps are repeated with more overlap, a wider beam and a wider margin. If that does not
+   help, or if the audited vectors have too few links near the threshold to judge a search by, all pairs are compared.
 """
 
 import hashlib
@@ -36,6 +37,8 @@ from tickloom.operators.frames import broadcast_if_small, join_groups, union_all
 ATTEMPTS = 4
 # The search also passes through vectors whose cosine is this much below the threshold.
 _SLACK = 0.05
+# A link is weak, and so the hardest to find, if it lies in this share of the way from the threshold to 1.
+_WEAK = 0.2
 _ROWS_AT_ONCE = 256
 # Whole vectors are compared in parts of about so many components, and of at most about so many rows.
 _PART_FLOATS, _PART_ROWS = 1 << 20, 4096
@@ -51,7 +54,8 @@ class GraphSearch:
     A vector lies in ``overlap`` shards of about ``shard_size`` vectors; one of over twice that is cut into parts.
     It visits every shard whose border is within ``margin`` times the usual extent of the longest link along one axis.
     The centres are fitted on at most ``sample_size`` vectors, but every vector is indexed and searched for. The audit
-    takes at most ``audit_size`` vectors, and requires that on average ``min_recall`` of each one's links were found.
+    takes one vector in ``audit_every``, or more if that gives under about ``audit_size``. It requires that on average
+    ``min_recall`` of each one's links were found, and as much of its links near the threshold.
     """
 
     threshold: float = 0.9
@@ -64,6 +68,7 @@ class GraphSearch:
     audit_size: int = 2000
     min_recall: float = 0.95
     margin: float = 2.0
+    audit_every: int = 20
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -258,49 +263,58 @@ def _verified_links(members: DataFrame, threshold: float) -> DataFrame:
     return link_tiles(_whole_tiles(members, F.lit(False)), compare)
 
 
-def _true_links(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
-    """By brute force, the number of ``true_links`` of each sampled vector that has any."""
-    audited = sample["digest"].to_pylist(), _unit_vectors(sample["embedding"])
-    shared = vectors.sparkSession.sparkContext.broadcast(audited)
+def _audited_counts(members: DataFrame, is_audited: Column, threshold: float) -> DataFrame:
+    """Store how many ``links`` and ``weak_links`` each audited vector has within its ``group``, if it has any."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests, queries = pa.array(shared.value[0]), shared.value[1]
-        links = np.zeros(len(queries), np.int64)
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch.slice(first, _ROWS_AT_ONCE)
-                row, query = np.nonzero(_unit_vectors(rows["embedding"]) @ queries.T >= threshold)
-                others = np.asarray(pc.not_equal(rows["digest"].take(row), digests.take(query)))
-                np.add.at(links, query[others], rows["copies"].to_numpy()[row[others]])
-        yield pa.record_batch({"digest": digests, "links": links}).filter(links > 0)
+    def count(tile: pa.RecordBatch) -> pa.RecordBatch:
+        copies, (links, weak_links) = tile["copies"].to_numpy(), np.zeros((2, len(tile)), np.int64)
+        for left, right, cosines in _tile_links(tile, threshold):
+            is_weak = cosines <= threshold + _WEAK * (1 - threshold)
+            for own, other in ((left, right), (right, left)):
+                np.add.at(links, own, copies[other])
+                np.add.at(weak_links, own[is_weak], copies[other[is_weak]])
+        counts = pa.record_batch({"digest": tile["digest"], "links": links, "weak_links": weak_links})
+        return counts.filter((links > 0) & ~np.asarray(tile["core"]))
 
-    counts = vectors.mapInArrow(compare, "digest binary, links long")
-    return materialize(counts.groupBy("digest").agg(F.sum("links").alias("true_links")))
+    counts = _per_tile(_whole_tiles(members, ~is_audited), count, "digest binary, links long, weak_links long")
+    return materialize(counts.groupBy("digest").agg(*(F.sum(name).alias(name) for name in ("links", "weak_links"))))
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The mean share of a vector's links that were found, or that of its weak links if it is lower."""
+    shares = (
+        F.avg(F.try_divide(F.coalesce(f"found.{name}", F.lit(0)), f"truth.{name}")) for name in ("links", "weak_links")
+    )
+    return round(min(truth.alias("truth").join(found.alias("found"), "digest", "left").agg(*shares).first()), 6)
 
 
 def _audited_links(vectors: DataFrame, count: int, search: GraphSearch) -> tuple[DataFrame, float]:
-    """The links between so many distinct vectors of one length, and the recall that the audit measured."""
-    sample = _unit_vectors(bounded_sample(vectors, "id", count, search.sample_size).toArrow()["embedding"])
-    per_half = math.ceil(math.sqrt(count * search.overlap / search.shard_size))
-    centres = [cluster_centres(half, per_half) for half in np.array_split(sample, 2, axis=1)]
-    queries = bounded_sample(vectors, "digest", count, search.audit_size).toArrow()
-    truth = _true_links(vectors, queries, search.threshold)
-    for _ in range(ATTEMPTS):
-        links = _verified_links(_matched_groups(vectors, centres, search), search.threshold)
-        found = links.join(F.broadcast(truth), "digest").agg(F.sum(F.col("links") / F.col("true_links"))).first()[0]
-        recall = round((found or 0) / audited, 6) if (audited := truth.count()) else 1.0
-        if recall >= search.min_recall:
-            return links, recall
-        search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
-    raise RuntimeError(f"the audit found a recall of only {recall:.3f}; try larger shards or a higher degree")
+    """The links between so many distinct vectors of one length, and their recall."""
+    everything = vectors.withColumn("group", F.lit(0).cast("long"))
+    one_in = max(1, min(search.audit_every, count // search.audit_size))
+    is_audited = F.pmod(F.xxhash64("digest", F.lit("audit")), F.lit(one_in)) == 0
+    truth = _audited_counts(everything, is_audited, search.threshold)
+    # By the rule of three, n trials without a miss only show that under 3 / n are missed. A link has two ends.
+    if truth.where(F.col("weak_links") > 0).count() / 2 * (1 - search.min_recall) >= 3:
+        sample = _unit_vectors(bounded_sample(vectors, "id", count, search.sample_size).toArrow()["embedding"])
+        per_half = math.ceil(math.sqrt(count * search.overlap / search.shard_size))
+        centres = [cluster_centres(half, per_half) for half in np.array_split(sample, 2, axis=1)]
+        for _ in range(ATTEMPTS):
+            groups = _matched_groups(vectors, centres, search)
+            recall = _recall(_audited_counts(groups, is_audited, search.threshold), truth)
+            if recall >= search.min_recall:
+                return _verified_links(groups, search.threshold), recall
+            search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam, margin=search.margin + 1)
+    return _verified_links(everything, search.threshold), 1.0
 
 
 def similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
     """For every ``embedding``: its ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audit_recall``.
 
     ``n_links`` counts the rows found with a cosine of at least the threshold; no pair below it is ever linked.
-    ``component_id`` is the least id that links reach, and its row is kept. ``audit_recall`` is the same for all rows,
-    and 1 if no audited vector has a link.
+    ``component_id`` is the least id that links reach, and its row is kept. ``audit_recall`` is the same for all rows:
+    the audited recall of all links or of those near the threshold, whichever is lower. Where the audit cannot vouch for
+    the graph search, all pairs are compared instead, so that no link is missed and the recall is 1.
 
     A vector that is null, empty or zero, holds a null, NaN or infinity, or has a null id links with nothing and is
     kept. Vectors of different lengths never link. Rows that share an id each link by their own vector, so repeated

@@ -118,6 +118,25 @@ def test_tokens_are_predicted_from_both_sides(spark):
     assert fluent > -math.log(20) / 4 and fluent > disordered > foreign
 
 
+def test_rare_words_are_scored_by_their_counts_and_only_unseen_ones_by_spelling(spark):
+    common = " ".join(f"common{n}" for n in range(4000))
+    # Made-up words that differ only in the order of their letters: seen five times, once and never.
+    often, once, never = "xabcdefg", "xgfedcba", "xbadcfeg"
+    model = masked_lm.train_masked_model(documents(spark, enumerate([common] * 6 + [often] * 5 + [once])))
+    scored = masked_lm.score_documents(documents(spark, enumerate([often, once, never])), model)
+    scores = values(scored, "log_prob", order="doc_id")
+    assert 0 > scores[0] > scores[1] > scores[2] + 10
+    assert model.word_counts.count() == 4002
+
+
+def test_the_probabilities_of_all_words_of_a_large_vocabulary_add_up_to_nearly_one(spark):
+    words = [f"word{n}" for n in range(20_000)]
+    corpus = documents(spark, enumerate([" ".join(words)] * 30))
+    model = masked_lm.train_masked_model(corpus)
+    total = np.exp(values(masked_lm.score_documents(documents(spark, enumerate(words)), model), "log_prob")).sum()
+    assert 0.98 < total <= 1
+
+
 def test_the_likelihood_of_odd_rows_is_the_same_in_every_run(spark):
     docs = odd_documents(spark)
     columns = "doc_id", "n_tokens", "log_prob", "mean_log_prob"

@@ -1,8 +1,11 @@
 """Score documents by masked pseudo-likelihood under a window network that is trained on the corpus itself.
 
 See Salazar et al., "Masked Language Model Scoring" (2020). A document's score is the sum, over all its tokens, of the
-log-probability of the token given its neighbours on both sides. Tokens are words and runs of punctuation. The network
-knows the corpus's commonest; any other it predicts by its first byte, and the rest is spelled out by byte frequencies.
+log-probability of the token given its neighbours on both sides. Tokens are words and runs of punctuation.
+
+Every word of the corpus is in the vocabulary. The commonest have a token of the network to themselves. The others are
+hashed into classes that share one, as target and as context, and a word's probability within its class comes from the
+table of all word counts, which stays in Spark. Only a word that the corpus lacks is spelled out by byte frequencies.
 
 The vocabulary is counted over all documents, and every distinct text is trained on. Training is local Adagrad: in each
 round, shards continue from the shared parameters, and their results are averaged in a tree.
@@ -23,9 +26,15 @@ from tickloom.llm import window_network as network
 from tickloom.llm.arrays import binary_column, bounds_of, flat_bytes, matrix, mix, ranges, sums, text_slices
 from tickloom.llm.frames import text_fingerprint, whole_text
 from tickloom.llm.words import Words
+from tickloom.operators.frames import broadcast_if_small
 
-# The first tokens stand for a rare word that begins with that byte. In spelling, this number ends a word.
+# So many words have a token of their own. The tokens before theirs are the classes of all other words.
+_OWN_TOKENS = 3840
+_WORD_CLASSES = network.VOCABULARY - _OWN_TOKENS
+# In spelling, this number ends a word.
 _BYTES = 256
+# Spark adds log-probabilities as whole multiples of this, so that their order does not matter.
+_STEP = 2.0**-24
 _COUNT_BYTES = 16 << 20
 _SCORE_WINDOWS = 1 << 16
 _FAN_IN = 16
@@ -50,41 +59,40 @@ class Training:
 
 
 def _word_keys(words: Words) -> np.ndarray:
-    """A hash of each word whose lowest byte is the word's first."""
-    return (words.hashes() << 8 | words.data[words.starts]).view(np.int64)
+    return words.hashes().view(np.int64)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys of the commonest words, and the log-probability of each further byte, or the end, of any other."""
+    """The keys of the commonest words, how often each token occurs, and the log-probability of each byte or the end."""
 
     keys: np.ndarray
+    counts: np.ndarray
     spelling: np.ndarray
 
-    def tokens(self, words: Words) -> np.ndarray:
-        """The token of each word."""
-        ranks = pc.index_in(pa.array(_word_keys(words)), pa.array(self.keys)).fill_null(-1).to_numpy()
-        return np.where(ranks < 0, words.data[words.starts], ranks + _BYTES)
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The token of each word's key."""
+        ranks = pc.index_in(pa.array(keys), pa.array(self.keys)).fill_null(-1).to_numpy()
+        return np.where(ranks < 0, keys % _WORD_CLASSES, ranks + _WORD_CLASSES)
 
-    def spelled(self, words: Words, tokens: np.ndarray) -> np.ndarray:
-        """For each word, the log-probability of what its token leaves open."""
-        rare, result = np.flatnonzero(tokens < _BYTES), np.zeros(len(tokens))
-        rest = words.lengths[rare] - 1
-        letters = self.spelling.take(words.data[ranges(words.starts[rare] + 1, rest)])
-        result[rare] = sums(letters, bounds_of(rest)) + self.spelling[_BYTES]
-        return result
+    def spelled(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """The log-probability of the words at these places, byte by byte."""
+        lengths = words.lengths[places]
+        letters = self.spelling.take(words.data[ranges(words.starts[places], lengths)])
+        return sums(letters, bounds_of(lengths)) + self.spelling[_BYTES]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the parameters of the network."""
+    """A vocabulary, the stored ``count`` of every word's ``key``, and the parameters of the network."""
 
     vocabulary: Vocabulary
+    word_counts: DataFrame
     parameters: np.ndarray
 
 
-def _count(texts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary of all texts, and how often each of its tokens occurs."""
+def _count(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of all texts, and how often each of their words occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _COUNT_BYTES):
@@ -99,17 +107,18 @@ def _count(texts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
 
     partial_counts = texts.mapInArrow(count, "is_word boolean, key long, count long")
     totals = materialize(partial_counts.groupBy("is_word", "key").agg(F.sum("count").alias("count")))
-    commonest = totals.where("is_word").orderBy(F.desc("count"), "key").limit(network.VOCABULARY - _BYTES).toArrow()
+    word_counts = totals.where("is_word").drop("is_word")
+    commonest = word_counts.orderBy(F.desc("count"), "key").limit(_OWN_TOKENS).toArrow()
     keys, frequencies = np.asarray(commonest["key"]), np.asarray(commonest["count"])
-    letters, initials = by_byte = np.zeros((2, _BYTES))
-    for is_word, byte, total in totals.groupBy("is_word", F.col("key").bitwiseAND(_BYTES - 1)).sum("count").collect():
-        by_byte[int(is_word), byte] = total
+    letters, classes = np.zeros(_BYTES), np.zeros(_WORD_CLASSES)
+    for is_word, place, total in totals.groupBy("is_word", F.pmod("key", F.lit(_WORD_CLASSES))).sum("count").collect():
+        (classes if is_word else letters)[place] = total
 
-    counts = np.zeros(network.VOCABULARY)
-    counts[: _BYTES + len(keys)] = [*initials - np.bincount(keys % _BYTES, frequencies, _BYTES), *frequencies]
+    counts = np.concatenate([classes - np.bincount(keys % _WORD_CLASSES, frequencies, _WORD_CLASSES), frequencies])
+    counts = np.pad(counts, (0, network.VOCABULARY - len(counts)))
     letters[[byte for byte in range(_BYTES) if bytes([byte]).isspace()]] = 0
-    spelling = np.append(letters - initials, initials.sum()) + 1
-    return Vocabulary(keys, np.log(spelling / spelling.sum())), counts
+    spelling = np.append(letters, classes.sum()) + 1
+    return Vocabulary(keys, counts, np.log(spelling / spelling.sum())), word_counts
 
 
 def _masked_windows(texts: DataFrame, vocabulary: Vocabulary, mask_rate: float) -> DataFrame:
@@ -120,7 +129,7 @@ def _masked_windows(texts: DataFrame, vocabulary: Vocabulary, mask_rate: float)
             words = Words.of(rows["text"], split_symbols=True)
             draws = mix(ranges(rows["fingerprint"].to_numpy() >> 1, np.diff(words.bounds))) / 2.0**64
             masked = np.flatnonzero(draws <= mask_rate)
-            windows = network.windows(vocabulary.tokens(words), words.bounds)[masked]
+            windows = network.windows(vocabulary.tokens(_word_keys(words)), words.bounds)[masked]
             column = binary_column(windows, np.searchsorted(masked, words.bounds) * windows.shape[1])
             yield pa.record_batch({"fingerprint": rows["fingerprint"], "windows": column})
 
@@ -162,37 +171,65 @@ def _round(examples: DataFrame, shards: int, state: np.ndarray, training: Traini
 def train_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
     """Train on the whole ``text`` of all documents. Without any token, every token is equally likely."""
     texts = documents.select(whole_text())
-    vocabulary, counts = _count(texts)
+    vocabulary, word_counts = _count(texts)
     examples = materialize(_masked_windows(texts, vocabulary, training.mask_rate))
     windows = (examples.agg(F.sum(F.length("windows"))).first()[0] or 0) / (2 * network.WIDTH)
     shards = max(1, math.ceil(windows / training.rounds / training.shard_windows))
     lot = F.pmod("fingerprint", F.lit(shards * training.rounds))
-    state = np.stack([network.initial_parameters(counts), np.full(network.PARAMETERS, _DAMPING, np.float32)])
+    parameters = network.initial_parameters(vocabulary.counts)
+    state = np.stack([parameters, np.full_like(parameters, _DAMPING)])
     for number in range(training.rounds):
         own = examples.where(lot % training.rounds == number).withColumn("shard", F.floor(lot / training.rounds))
         state = _round(own, shards, state, training)
-    return MaskedModel(vocabulary, state[0])
+    return MaskedModel(vocabulary, word_counts, state[0])
 
 
-def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``log_prob`` (the sum over its whole ``text``) and ``mean_log_prob``.
+def _token_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Store for each ``row`` its ``log_prob`` so far, and ``key`` and ``spelled`` of its words that share a token.
 
-    A null or blank text has no tokens, a sum of 0 and a null mean. Rows with null or repeated ids are each scored,
-    no rows give no rows, and other columns are ignored.
+    Within a class of ``n`` occurrences, a word has the probability ``count / (n + 1)``, and unseen words share the rest
+    by their spelling. The numerators are still to be added.
     """
-    vocabulary, parameters = model.vocabulary, documents.sparkSession.sparkContext.broadcast(model.parameters)
+    vocabulary, parameters = model.vocabulary, texts.sparkSession.sparkContext.broadcast(model.parameters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words.of(rows["text"], split_symbols=True)
-            tokens = vocabulary.tokens(words)
-            windows, scores = network.windows(tokens, words.bounds), vocabulary.spelled(words, tokens)
+            keys = _word_keys(words)
+            tokens = vocabulary.tokens(keys)
+            windows, scores = network.windows(tokens, words.bounds), np.zeros(len(tokens))
             for first in range(0, len(tokens), _SCORE_WINDOWS):
                 some = slice(first, first + _SCORE_WINDOWS)
-                scores[some] += network.log_probabilities(parameters.value, windows[some])
-            columns = {"n_tokens": np.diff(words.bounds), "log_prob": sums(scores, words.bounds)}
+                scores[some] = network.log_probabilities(parameters.value, windows[some])
+            rare = np.flatnonzero(tokens < _WORD_CLASSES)
+            scores[rare] -= np.log1p(vocabulary.counts[tokens[rare]])
+            bounds = np.searchsorted(rare, words.bounds).astype(np.int32)
+            columns = {
+                "n_tokens": np.diff(words.bounds),
+                "log_prob": sums(scores, words.bounds),
+                "key": pa.ListArray.from_arrays(bounds, keys[rare]),
+                "spelled": pa.ListArray.from_arrays(bounds, vocabulary.spelled(words, rare).astype(np.float32)),
+            }
             yield pa.record_batch({"doc_id": rows["doc_id"], **columns})
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    scores = texts.mapInArrow(score, "doc_id long, n_tokens long, log_prob double")
-    return scores.withColumn("mean_log_prob", F.try_divide("log_prob", "n_tokens"))
+    schema = "doc_id long, n_tokens long, log_prob double, key array<long>, spelled array<float>"
+    return materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+
+
+def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
+    """For every row: ``doc_id``, ``n_tokens``, ``log_prob`` (the sum over its whole ``text``) and ``mean_log_prob``.
+
+    A null or blank text has no tokens, a sum of 0 and a null mean. Rows with null or repeated ids are each scored,
+    no rows give no rows, and other columns are ignored.
+    """
+    scores = _token_scores(documents.select(F.col("doc_id").cast("long"), whole_text()), model)
+    words = scores.select("row", F.inline(F.arrays_zip("key", "spelled")))
+    in_class = F.coalesce(F.log("count"), F.col("spelled"))
+    choices = (
+        words.join(broadcast_if_small(model.word_counts), "key", "left")
+        .groupBy("row")
+        .agg(F.sum(F.rint(in_class / _STEP).cast("long")).alias("steps"))
+    )
+    log_prob = F.col("log_prob") + F.coalesce("steps", F.lit(0)) * _STEP
+    totals = scores.join(choices, "row", "left").select("doc_id", "n_tokens", log_prob.alias("log_prob"))
+    return totals.withColumn("mean_log_prob", F.try_divide("log_prob", "n_tokens"))

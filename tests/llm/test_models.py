@@ -2,8 +2,10 @@
 
 import math
 import random
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tests.support import records, sample_archive, values
 from tickloom.llm import masked_lm, quality, window_network
 from tickloom.llm.jobs import document_languages, document_quality, read_corpus
 from tickloom.llm.language import drop_unidentified, identify_languages, train_language_model
+from tickloom.llm.words import Words
 
 
 @pytest.fixture(scope="module")
@@ -120,12 +123,15 @@ def test_tokens_are_predicted_from_both_sides(spark):
 
 def test_rare_words_are_scored_by_their_counts_and_only_unseen_ones_by_spelling(spark):
     common = " ".join(f"common{n}" for n in range(4000))
-    # Made-up words that differ only in the order of their letters: seen five times, once and never.
-    often, once, never = "xabcdefg", "xgfedcba", "xbadcfeg"
+    # Made-up words of one class that differ only in the order of their letters: seen five times, once and never.
+    scrambled = pa.array(["x" + "".join(letters) for letters in permutations("abcdefgh")])
+    classes = Words.of(scrambled).hashes().view(np.int64) % masked_lm._WORD_CLASSES
+    often, once, never = scrambled.filter(classes == np.bincount(classes).argmax())[:3].to_pylist()
     model = masked_lm.train_masked_model(documents(spark, enumerate([common] * 6 + [often] * 5 + [once])))
     scored = masked_lm.score_documents(documents(spark, enumerate([often, once, never])), model)
     scores = values(scored, "log_prob", order="doc_id")
     assert 0 > scores[0] > scores[1] > scores[2] + 10
+    assert scores[0] - scores[1] == pytest.approx(math.log(5), abs=1e-4)
     assert model.word_counts.count() == 4002
 
 
@@ -137,6 +143,17 @@ def test_the_probabilities_of_all_words_of_a_large_vocabulary_add_up_to_nearly_o
     assert 0.98 < total <= 1
 
 
+@pytest.mark.parametrize("length", [1, 60])
+def test_every_position_is_a_training_target(spark, length):
+    text = " ".join(f"word{n}" for n in range(length))
+    model = masked_lm.train_masked_model(documents(spark, [(0, text)]))
+    words = Words.of(pa.array([text]))
+    windows = window_network.windows(model.vocabulary.tokens(words.hashes().view(np.int64)), words.bounds)
+    untrained = window_network.initial_parameters(model.vocabulary.counts)
+    before, after = (window_network.log_probabilities(own, windows) for own in (untrained, model.parameters))
+    assert (after > before + 0.5).all()
+
+
 def test_the_likelihood_of_odd_rows_is_the_same_in_every_run(spark):
     docs = odd_documents(spark)
     columns = "doc_id", "n_tokens", "log_prob", "mean_log_prob"

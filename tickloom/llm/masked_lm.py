@@ -7,8 +7,8 @@ Every word of the corpus is in the vocabulary. The commonest have a token of the
 hashed into classes that share one, as target and as context, and a word's probability within its class comes from the
 table of all word counts, which stays in Spark. Only a word that the corpus lacks is spelled out by byte frequencies.
 
-The vocabulary is counted over all documents, and every distinct text is trained on. Training is local Adagrad: in each
-round, shards continue from the shared parameters, and their results are averaged in a tree.
+Every position of every distinct text is trained on. Training is local Adagrad: in each round, shards continue from the
+shared parameters, and their results are averaged in a tree.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.execution import materialize
 from tickloom.llm import window_network as network
-from tickloom.llm.arrays import binary_column, bounds_of, flat_bytes, matrix, mix, ranges, sums, text_slices
+from tickloom.llm.arrays import binary_column, bounds_of, flat_bytes, matrix, ranges, sums, text_slices
 from tickloom.llm.frames import text_fingerprint, whole_text
 from tickloom.llm.words import Words
 from tickloom.operators.frames import broadcast_if_small
@@ -45,12 +45,11 @@ _STATES = "shard long, weight double, state binary"
 
 @dataclass(frozen=True)
 class Training:
-    """``mask_rate`` of each text's tokens are masked for training. Each text takes part in one of the ``rounds``.
+    """Each token of each distinct text is masked in exactly one of the ``rounds``.
 
     A shard holds about ``shard_windows`` masked tokens, and goes through them again until it has made ``min_steps``.
     """
 
-    mask_rate: float = 0.15
     rounds: int = 3
     shard_windows: int = 400_000
     batch_size: int = 1024
@@ -121,32 +120,39 @@ def _count(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     return Vocabulary(keys, counts, np.log(spelling / spelling.sum())), word_counts
 
 
-def _masked_windows(texts: DataFrame, vocabulary: Vocabulary, mask_rate: float) -> DataFrame:
-    """For each distinct text, the ``windows`` around the tokens that a hash of text and position masks."""
+def _distinct_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``fingerprint`` and the ``tokens`` of each distinct text that has any."""
 
-    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words.of(rows["text"], split_symbols=True)
-            draws = mix(ranges(rows["fingerprint"].to_numpy() >> 1, np.diff(words.bounds))) / 2.0**64
-            masked = np.flatnonzero(draws <= mask_rate)
-            windows = network.windows(vocabulary.tokens(_word_keys(words)), words.bounds)[masked]
-            column = binary_column(windows, np.searchsorted(masked, words.bounds) * windows.shape[1])
-            yield pa.record_batch({"fingerprint": rows["fingerprint"], "windows": column})
+            tokens = binary_column(vocabulary.tokens(_word_keys(words)).astype(np.uint16), words.bounds)
+            yield pa.record_batch({"fingerprint": rows["fingerprint"], "tokens": tokens})
 
-    windows = texts.withColumn("fingerprint", text_fingerprint()).mapInArrow(mask, "fingerprint long, windows binary")
-    return windows.where(F.length("windows") > 0).distinct()
+    encoded = texts.withColumn("fingerprint", text_fingerprint()).mapInArrow(encode, "fingerprint long, tokens binary")
+    return encoded.where(F.length("tokens") > 0).distinct()
+
+
+def _masked_windows(texts: pa.Table, share: int, shares: int) -> np.ndarray:
+    """The windows around one share of each text's tokens. A text deals them out in turn, from where its hash says."""
+    data, bounds = flat_bytes(texts["tokens"])
+    tokens, bounds = data.view(np.uint16), bounds // 2
+    turns = ranges(texts["fingerprint"].to_numpy() >> 32, np.diff(bounds))
+    return network.windows(tokens, bounds)[turns % shares == share]
 
 
 def _state_row(shard: int, weight: float, state: np.ndarray) -> pa.Table:
     return pa.table({"shard": [shard // _FAN_IN], "weight": [float(weight)], "state": [state.astype("f4").tobytes()]})
 
 
-def _round(examples: DataFrame, shards: int, state: np.ndarray, training: Training) -> np.ndarray:
+def _round(examples: DataFrame, number: int, shards: int, state: np.ndarray, training: Training) -> np.ndarray:
     """The state, which is the parameters and their squared gradients, after each ``shard`` has trained from it."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(rows: pa.Table) -> pa.Table:
-        windows = flat_bytes(rows.sort_by("fingerprint")["windows"])[0].view(np.uint16).reshape(-1, network.WIDTH)
+        windows = _masked_windows(rows.sort_by("fingerprint"), number, training.rounds)
+        if not len(windows):
+            return _state_row(0, 0, np.zeros(0)).slice(0, 0)
         parameters, squares = own = shared.value.copy()
         windows = np.random.default_rng(0).permutation(windows)
         batches = np.array_split(windows, math.ceil(len(windows) / training.batch_size))
@@ -162,7 +168,8 @@ def _round(examples: DataFrame, shards: int, state: np.ndarray, training: Traini
         mean = weights @ matrix(rows["state"], "f4") / weights.sum()
         return _state_row(rows["shard"][0].as_py(), weights.sum(), mean)
 
-    states = examples.groupBy("shard").applyInArrow(learn, _STATES)
+    # A shard is few bytes but much work, so Spark must not pack shards into tasks by their size.
+    states = examples.repartition(shards, "shard").groupBy("shard").applyInArrow(learn, _STATES)
     while shards > 1:
         states, shards = states.groupBy("shard").applyInArrow(average, _STATES), math.ceil(shards / _FAN_IN)
     return next((np.frombuffer(row.state, "f4").reshape(state.shape) for row in states.collect()), state)
@@ -172,15 +179,14 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
     """Train on the whole ``text`` of all documents. Without any token, every token is equally likely."""
     texts = documents.select(whole_text())
     vocabulary, word_counts = _count(texts)
-    examples = materialize(_masked_windows(texts, vocabulary, training.mask_rate))
-    windows = (examples.agg(F.sum(F.length("windows"))).first()[0] or 0) / (2 * network.WIDTH)
+    examples = materialize(_distinct_texts(texts, vocabulary))
+    windows = (examples.agg(F.sum(F.length("tokens"))).first()[0] or 0) / 2
     shards = max(1, math.ceil(windows / training.rounds / training.shard_windows))
-    lot = F.pmod("fingerprint", F.lit(shards * training.rounds))
+    examples = examples.withColumn("shard", F.pmod("fingerprint", F.lit(shards)))
     parameters = network.initial_parameters(vocabulary.counts)
     state = np.stack([parameters, np.full_like(parameters, _DAMPING)])
     for number in range(training.rounds):
-        own = examples.where(lot % training.rounds == number).withColumn("shard", F.floor(lot / training.rounds))
-        state = _round(own, shards, state, training)
+        state = _round(examples, number, shards, state, training)
     return MaskedModel(vocabulary, word_counts, state[0])
 
 

@@ -13,7 +13,6 @@ import numpy as np
 from tickloom.llm.arrays import owners
 
 REACH, EMBEDDING, HIDDEN = 2, 16, 32
-WIDTH = 2 * REACH + 1
 CLASSES = CLASS_SIZE = 96
 VOCABULARY = CLASSES * CLASS_SIZE
 # The token beyond either end of a text.

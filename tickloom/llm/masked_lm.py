@@ -5,14 +5,16 @@ log-probability of the token given its neighbours on both sides. Tokens are word
 
 Every word of the corpus is in the vocabulary. The commonest have a token of the network to themselves. The others are
 hashed into classes that share one, as target and as context, and a word's probability within its class comes from the
-table of all word counts, which stays in Spark. Only a word that the corpus lacks is spelled out by byte frequencies.
+table of all word counts: tasks look the frequent words up, and the rest are joined in Spark. Only a word that the
+corpus lacks is spelled out by byte frequencies.
 
 Every position of every distinct text is trained on. Training is local Adagrad: in each round, shards continue from the
-shared parameters, and their results are averaged in a tree.
+shared parameters, and their results are averaged in a tree. The shards are stored once, in bundles, so that a round
+shuffles no text and only one state per bundle.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.execution import materialize
+from tickloom.execution import materialize, materialized
 from tickloom.llm import window_network as network
-from tickloom.llm.arrays import binary_column, bounds_of, flat_bytes, matrix, ranges, sums, text_slices
-from tickloom.llm.frames import text_fingerprint, whole_text
+from tickloom.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, sums, text_slices
+from tickloom.llm.frames import small_batches, text_fingerprint, whole_text
 from tickloom.llm.words import Words
-from tickloom.operators.frames import broadcast_if_small
+from tickloom.operators.frames import BROADCAST_ROWS, broadcast_if_small
 
 # So many words have a token of their own. The tokens before theirs are the classes of all other words.
 _OWN_TOKENS = 3840
@@ -36,11 +38,13 @@ _BYTES = 256
 # Spark adds log-probabilities as whole multiples of this, so that their order does not matter.
 _STEP = 2.0**-24
 _COUNT_BYTES = 16 << 20
-_SCORE_WINDOWS = 1 << 16
+_SCORE_WINDOWS = 1 << 12
 _FAN_IN = 16
+# A state is larger than the texts of its shard, so a task averages up to this many shards before it writes one.
+_BUNDLE_SHARDS = 4
 # Adagrad starts with this much squared gradient, so that one sight of a rare token moves its weights little.
 _DAMPING = 10.0
-_STATES = "shard long, weight double, state binary"
+_STATES = "bundle long, weight double, state binary"
 
 
 @dataclass(frozen=True)
@@ -138,40 +142,67 @@ def _masked_windows(texts: pa.Table, share: int, shares: int) -> np.ndarray:
     data, bounds = flat_bytes(texts["tokens"])
     tokens, bounds = data.view(np.uint16), bounds // 2
     turns = ranges(texts["fingerprint"].to_numpy() >> 32, np.diff(bounds))
-    return network.windows(tokens, bounds)[turns % shares == share]
-
-
-def _state_row(shard: int, weight: float, state: np.ndarray) -> pa.Table:
-    return pa.table({"shard": [shard // _FAN_IN], "weight": [float(weight)], "state": [state.astype("f4").tobytes()]})
-
-
-def _round(examples: DataFrame, number: int, shards: int, state: np.ndarray, training: Training) -> np.ndarray:
+    return network.windows(tokens, bounds, np.flatnonzero(turns % shares == share))
+
+
+def _bundled(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> tuple[DataFrame, int]:
+    """One stored row per ``bundle``, with the distinct ``texts`` of its shards, and the number of bundles."""
+    with materialized(_distinct_texts(texts, vocabulary)) as examples:
+        windows = (examples.agg(F.sum(F.length("tokens"))).first()[0] or 0) / 2
+        shards = max(1, math.ceil(windows / training.rounds / training.shard_windows))
+        bundles = math.ceil(shards / min(_BUNDLE_SHARDS, math.ceil(shards / _FAN_IN)))
+        dealt = (
+            examples.withColumn("shard", F.pmod("fingerprint", F.lit(shards)))
+            .withColumn("bundle", (F.col("shard") % bundles).cast("int"))
+            # A bundle is few bytes but much work, so each gets a file of its own.
+            .repartitionById(bundles, "bundle")
+            .groupBy("bundle")
+            .agg(F.collect_list(F.struct("shard", "fingerprint", "tokens")).alias("texts"))
+        )
+        return materialize(dealt), bundles
+
+
+def _mean_state(bundle: int, states: Iterable[tuple[float, np.ndarray]]) -> pa.Table:
+    """The weighted mean of the states as a row for the next level of the tree, or no row if there are none."""
+    weights, total = 0.0, np.zeros(2 * network.PARAMETERS)
+    for weight, state in states:
+        weights += weight
+        total += np.float64(weight) * state.ravel()
+    mean = (total / max(weights, 1)).astype("f4")
+    row = pa.table({"bundle": [bundle // _FAN_IN], "weight": [weights], "state": binary_column(mean[None])})
+    return row if weights else row.slice(0, 0)
+
+
+def _round(examples: DataFrame, number: int, bundles: int, state: np.ndarray, training: Training) -> np.ndarray:
     """The state, which is the parameters and their squared gradients, after each ``shard`` has trained from it."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
-    def learn(rows: pa.Table) -> pa.Table:
-        windows = _masked_windows(rows.sort_by("fingerprint"), number, training.rounds)
-        if not len(windows):
-            return _state_row(0, 0, np.zeros(0)).slice(0, 0)
-        parameters, squares = own = shared.value.copy()
-        windows = np.random.default_rng(0).permutation(windows)
-        batches = np.array_split(windows, math.ceil(len(windows) / training.batch_size))
-        for step in range(max(len(batches), training.min_steps)):
-            slopes = network.gradient(parameters, batches[step % len(batches)])
-            squares += slopes**2
-            parameters -= training.learning_rate * slopes / np.sqrt(squares)
-        return _state_row(rows["shard"][0].as_py(), len(windows), own)
+    def shard_states(texts: pa.Table) -> Iterator[tuple[float, np.ndarray]]:
+        for shard in np.unique(texts["shard"]):
+            rows = texts.filter(pc.equal(texts["shard"], shard))
+            windows = _masked_windows(rows.sort_by("fingerprint"), number, training.rounds)
+            if not len(windows):
+                continue
+            own = shared.value.copy()
+            windows = windows.take(np.random.default_rng(0).permutation(len(windows)), axis=0)
+            batches = np.array_split(windows, math.ceil(len(windows) / training.batch_size))
+            for step in range(max(len(batches), training.min_steps)):
+                network.adagrad_step(*own, batches[step % len(batches)], training.learning_rate)
+            yield len(windows), own
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for bundle, texts in zip(rows["bundle"].to_pylist(), rows["texts"]):
+                yield from _mean_state(bundle, shard_states(pa.Table.from_struct_array(texts.values))).to_batches()
 
     def average(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("weight", "ascending"), ("state", "ascending")])
-        weights = np.asarray(rows["weight"])
-        mean = weights @ matrix(rows["state"], "f4") / weights.sum()
-        return _state_row(rows["shard"][0].as_py(), weights.sum(), mean)
-
-    # A shard is few bytes but much work, so Spark must not pack shards into tasks by their size.
-    states = examples.repartition(shards, "shard").groupBy("shard").applyInArrow(learn, _STATES)
-    while shards > 1:
-        states, shards = states.groupBy("shard").applyInArrow(average, _STATES), math.ceil(shards / _FAN_IN)
+        order = pc.sort_indices(rows, [("weight", "ascending"), ("state", "ascending")]).to_pylist()
+        states = ((rows["weight"][row].as_py(), np.frombuffer(rows["state"][row].as_buffer(), "f4")) for row in order)
+        return _mean_state(rows["bundle"][0].as_py(), states)
+
+    states = examples.mapInArrow(learn, _STATES)
+    while bundles > 1:
+        states, bundles = states.groupBy("bundle").applyInArrow(average, _STATES), math.ceil(bundles / _FAN_IN)
     return next((np.frombuffer(row.state, "f4").reshape(state.shape) for row in states.collect()), state)
 
 
@@ -179,24 +210,45 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
     """Train on the whole ``text`` of all documents. Without any token, every token is equally likely."""
     texts = documents.select(whole_text())
     vocabulary, word_counts = _count(texts)
-    examples = materialize(_distinct_texts(texts, vocabulary))
-    windows = (examples.agg(F.sum(F.length("tokens"))).first()[0] or 0) / 2
-    shards = max(1, math.ceil(windows / training.rounds / training.shard_windows))
-    examples = examples.withColumn("shard", F.pmod("fingerprint", F.lit(shards)))
-    parameters = network.initial_parameters(vocabulary.counts)
-    state = np.stack([parameters, np.full_like(parameters, _DAMPING)])
-    for number in range(training.rounds):
-        state = _round(examples, number, shards, state, training)
+    with small_batches(documents.sparkSession):
+        examples, bundles = _bundled(texts, vocabulary, training)
+        parameters = network.initial_parameters(vocabulary.counts)
+        state = np.stack([parameters, np.full_like(parameters, _DAMPING)])
+        for number in range(training.rounds):
+            state = _round(examples, number, bundles, state, training)
     return MaskedModel(vocabulary, word_counts, state[0])
 
 
-def _token_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
-    """Store for each ``row`` its ``log_prob`` so far, and ``key`` and ``spelled`` of its words that share a token.
+def _split_counts(word_counts: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
+    """The words above the lowest count that leaves ``most`` of them at most, sorted by key, and all other words."""
+    cut = 0
+    for count, words in sorted(word_counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        most -= words
+        if most < 0:
+            cut = count
+            break
+    is_frequent = F.col("count") > cut
+    return word_counts.where(is_frequent).toArrow().sort_by("key"), word_counts.where(~is_frequent)
+
+
+def _look_up(known: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The count of each key among the sorted ``known`` ones, or 0."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    distinct, back = np.unique(keys, return_inverse=True)
+    places = np.searchsorted(known, distinct).clip(max=len(known) - 1)
+    return np.where(known[places] == distinct, counts[places], 0)[back]
+
+
+def _token_scores(texts: DataFrame, model: MaskedModel, frequent: pa.Table) -> DataFrame:
+    """Store for each ``row`` its ``log_prob`` so far, and ``key`` and ``spelled`` of the words that lack their count.
 
     Within a class of ``n`` occurrences, a word has the probability ``count / (n + 1)``, and unseen words share the rest
-    by their spelling. The numerators are still to be added.
+    by their spelling. ``steps`` holds the numerators of the ``frequent`` words; the others are still to be added.
     """
-    vocabulary, parameters = model.vocabulary, texts.sparkSession.sparkContext.broadcast(model.parameters)
+    vocabulary, context = model.vocabulary, texts.sparkSession.sparkContext
+    parameters = context.broadcast(model.parameters)
+    lookup = context.broadcast((frequent["key"].to_numpy(), frequent["count"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -209,33 +261,40 @@ def _token_scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
                 scores[some] = network.log_probabilities(parameters.value, windows[some])
             rare = np.flatnonzero(tokens < _WORD_CLASSES)
             scores[rare] -= np.log1p(vocabulary.counts[tokens[rare]])
-            bounds = np.searchsorted(rare, words.bounds).astype(np.int32)
+            counts = _look_up(*lookup.value, keys[rare])
+            steps_before = bounds_of(np.rint(np.log(counts.clip(1)) / _STEP).astype(np.int64))
+            pending = rare[counts == 0]
+            bounds = np.searchsorted(pending, words.bounds).astype(np.int32)
             columns = {
                 "n_tokens": np.diff(words.bounds),
                 "log_prob": sums(scores, words.bounds),
-                "key": pa.ListArray.from_arrays(bounds, keys[rare]),
-                "spelled": pa.ListArray.from_arrays(bounds, vocabulary.spelled(words, rare).astype(np.float32)),
+                "steps": np.diff(steps_before[np.searchsorted(rare, words.bounds)]),
+                "key": pa.ListArray.from_arrays(bounds, keys[pending]),
+                "spelled": pa.ListArray.from_arrays(bounds, vocabulary.spelled(words, pending).astype(np.float32)),
             }
             yield pa.record_batch({"doc_id": rows["doc_id"], **columns})
 
-    schema = "doc_id long, n_tokens long, log_prob double, key array<long>, spelled array<float>"
-    return materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    schema = "doc_id long, n_tokens long, log_prob double, steps long, key array<long>, spelled array<float>"
+    with small_batches(texts.sparkSession):
+        return materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
 
 
-def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(documents: DataFrame, model: MaskedModel, broadcast_words: int = BROADCAST_ROWS) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``log_prob`` (the sum over its whole ``text``) and ``mean_log_prob``.
 
     A null or blank text has no tokens, a sum of 0 and a null mean. Rows with null or repeated ids are each scored,
-    no rows give no rows, and other columns are ignored.
+    no rows give no rows, and other columns are ignored. The counts of up to ``broadcast_words`` words go to every
+    task and the others are joined, which changes how much is shuffled but no score.
     """
-    scores = _token_scores(documents.select(F.col("doc_id").cast("long"), whole_text()), model)
+    frequent, infrequent = _split_counts(model.word_counts, broadcast_words)
+    scores = _token_scores(documents.select(F.col("doc_id").cast("long"), whole_text()), model, frequent)
     words = scores.select("row", F.inline(F.arrays_zip("key", "spelled")))
     in_class = F.coalesce(F.log("count"), F.col("spelled"))
     choices = (
-        words.join(broadcast_if_small(model.word_counts), "key", "left")
+        words.join(broadcast_if_small(infrequent), "key", "left")
         .groupBy("row")
-        .agg(F.sum(F.rint(in_class / _STEP).cast("long")).alias("steps"))
+        .agg(F.sum(F.rint(in_class / _STEP).cast("long")).alias("joined_steps"))
     )
-    log_prob = F.col("log_prob") + F.coalesce("steps", F.lit(0)) * _STEP
+    log_prob = F.col("log_prob") + (F.col("steps") + F.coalesce("joined_steps", F.lit(0))) * _STEP
     totals = scores.join(choices, "row", "left").select("doc_id", "n_tokens", log_prob.alias("log_prob"))
     return totals.withColumn("mean_log_prob", F.try_divide("log_prob", "n_tokens"))

@@ -5,12 +5,11 @@ true class, which gives exact probabilities at a fraction of the cost of one sof
 """
 
 import math
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 
-from tickloom.llm.arrays import owners
+from tickloom.llm.arrays import bounds_of, owners
 
 REACH, EMBEDDING, HIDDEN = 2, 16, 32
 CLASSES = CLASS_SIZE = 96
@@ -23,25 +22,31 @@ _SHAPES = {
     "embeddings": (VOCABULARY + 1, EMBEDDING),
     "hidden_weights": (2 * REACH * EMBEDDING, HIDDEN),
     "hidden_biases": (HIDDEN,),
-    # One softmax per class, and last the one over the classes.
-    "output_weights": (CLASSES + 1, CLASS_SIZE, HIDDEN),
-    "output_biases": (CLASSES + 1, CLASS_SIZE),
+    # One softmax per class, and last the one over the classes. The last row of each holds its biases.
+    "outputs": (CLASSES + 1, HIDDEN + 1, CLASS_SIZE),
 }
-PARAMETERS = sum(map(math.prod, _SHAPES.values()))
+_BOUNDS = bounds_of(list(map(math.prod, _SHAPES.values()))).tolist()
+PARAMETERS = _BOUNDS[-1]
+_EMBEDDING_CELLS = np.arange(_BOUNDS[1]).reshape(_SHAPES["embeddings"])
+# Up to this size, logits neither overflow nor vanish in single precision, and need no shift.
+_SAFE_LOGIT = 40.0
+# So many parameters are updated at a time, which keeps them in the processor's cache.
+_UPDATE_SIZE = 1 << 15
 
 
-def windows(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row per token of some texts: its context, then the token itself."""
+def windows(tokens: np.ndarray, bounds: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """One row per token of some texts, or per ``chosen`` one: its context, then the token itself."""
     places = np.arange(len(tokens)) + REACH * (owners(bounds) + 1)
     padded = np.full(len(tokens) + REACH * len(bounds), EDGE, np.uint16)
     padded[places] = tokens
-    return np.column_stack([padded[places + offset] for offset in (*_CONTEXT, 0)])
+    places = places[chosen]
+    return np.column_stack([padded.take(places + offset) for offset in (*_CONTEXT, 0)])
 
 
 def _layers(parameters: np.ndarray) -> dict[str, np.ndarray]:
     """Views of a flat vector of parameters."""
-    parts = np.split(parameters, np.cumsum(list(map(math.prod, _SHAPES.values())))[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
+    spans = zip(_SHAPES.items(), pairwise(_BOUNDS))
+    return {name: parameters[first:end].reshape(shape) for (name, shape), (first, end) in spans}
 
 
 def initial_parameters(counts: np.ndarray) -> np.ndarray:
@@ -51,12 +56,16 @@ def initial_parameters(counts: np.ndarray) -> np.ndarray:
     for name in ("embeddings", "hidden_weights"):
         layers[name][:] = random.normal(0, 0.15, _SHAPES[name])
     by_class = (counts + 0.1).reshape(CLASS_SIZE, CLASSES).T
-    layers["output_biases"][:] = np.log([*by_class / by_class.sum(1, keepdims=True), by_class.sum(1) / by_class.sum()])
+    layers["outputs"][:, -1] = np.log([*by_class / by_class.sum(1, keepdims=True), by_class.sum(1) / by_class.sum()])
     return parameters
 
 
 class _Pass:
-    """The forward pass over some windows, which it sorts by the class of their token."""
+    """The forward pass over some windows, which it sorts by the class of their token.
+
+    ``odds`` has two unnormalised rows for each window: ``odds[0]`` over the tokens of its class, ``odds[1]`` over the
+    classes. ``totals`` are their sums, and ``truth`` the places of the true outcomes in the flattened odds.
+    """
 
     def __init__(self, parameters: np.ndarray, batch: np.ndarray):
         self.layers = layers = _layers(parameters)
@@ -64,40 +73,63 @@ class _Pass:
         self.batch = batch.take(self.order, axis=0)
         self.inputs = layers["embeddings"].take(self.batch[:, :-1], axis=0).reshape(len(batch), -1)
         self.hidden = np.tanh(self.inputs @ layers["hidden_weights"] + layers["hidden_biases"])
+        self.features = np.column_stack([self.hidden, np.ones(len(batch), parameters.dtype)])
 
-    def softmaxes(self) -> Iterator[tuple[int, slice, tuple, np.ndarray]]:
-        """Each softmax in use: its number, its windows, where their true outcomes are, and the unnormalised odds."""
         member, group = np.divmod(self.batch[:, -1], CLASSES)
-        spans = enumerate(pairwise(np.searchsorted(group, np.arange(CLASSES + 1))))
-        uses = [(number, slice(first, end), member[first:end]) for number, (first, end) in spans if end > first]
-        for number, rows, outcomes in [(CLASSES, slice(None), group), *uses]:
-            logits = self.layers["output_weights"][number] @ self.hidden[rows].T
-            logits += self.layers["output_biases"][number, :, None]
-            logits -= logits.max(axis=0)
-            yield number, rows, (outcomes, np.arange(len(outcomes))), np.exp(logits, out=logits)
+        self.odds = odds = np.empty((2, len(batch), CLASS_SIZE), parameters.dtype)
+        spans = enumerate(pairwise(np.searchsorted(group, np.arange(CLASSES + 1)).tolist()))
+        self.classes = [(number, slice(first, end)) for number, (first, end) in spans if end > first]
+        # A class has few windows, so only the matrix products are done class by class.
+        features, outputs, within = self.features, layers["outputs"], odds[0]
+        for number, rows in self.classes:
+            features[rows].dot(outputs[number], within[rows])
+        np.matmul(features, outputs[CLASSES], out=odds[1])
+        if max(odds.max(), -odds.min()) > _SAFE_LOGIT:
+            odds -= odds.max(axis=2, keepdims=True)
+        np.exp(odds, out=odds)
+        self.totals = odds @ np.ones(CLASS_SIZE, odds.dtype)
+        self.truth = np.arange(0, odds.size, CLASS_SIZE).reshape(2, -1) + [member, group]
 
 
 def log_probabilities(parameters: np.ndarray, batch: np.ndarray) -> np.ndarray:
     """For each window, the logarithm of its token's probability given its context."""
-    forward, result = _Pass(parameters, batch), np.zeros(len(batch))
-    for _, rows, truth, odds in forward.softmaxes():
-        result[forward.order[rows]] += np.log(np.maximum(odds[truth], 1e-37) / odds.sum(axis=0))
+    forward, result = _Pass(parameters, batch), np.empty(len(batch))
+    chances = np.maximum(forward.odds.take(forward.truth), 1e-37) / forward.totals
+    result[forward.order] = np.log(chances).sum(axis=0, dtype=np.float64)
     return result
 
 
 def gradient(parameters: np.ndarray, batch: np.ndarray) -> np.ndarray:
     """The gradient of the windows' summed negative log-probabilities."""
-    forward, result = _Pass(parameters, batch), np.zeros_like(parameters)
-    layers, slopes, hidden_slopes = forward.layers, _layers(result), np.zeros_like(forward.hidden)
-    for number, rows, truth, errors in forward.softmaxes():
-        errors /= errors.sum(axis=0)
-        errors[truth] -= 1
-        slopes["output_weights"][number] = errors @ forward.hidden[rows]
-        slopes["output_biases"][number] = errors.sum(axis=1)
-        hidden_slopes[rows] += errors.T @ layers["output_weights"][number]
+    forward, result = _Pass(parameters, batch), np.zeros(PARAMETERS, parameters.dtype)
+    layers, slopes, features = forward.layers, _layers(result), forward.features
+    within, between = errors = forward.odds
+    errors *= 1 / forward.totals[:, :, None]
+    errors.reshape(-1)[forward.truth] -= 1
+
+    weights, output_slopes = layers["outputs"][:, :HIDDEN].transpose(0, 2, 1), slopes["outputs"]
+    hidden_slopes = np.empty_like(forward.hidden)
+    for number, rows in forward.classes:
+        own = within[rows]
+        features[rows].T.dot(own, output_slopes[number])
+        own.dot(weights[number], hidden_slopes[rows])
+    output_slopes[CLASSES] = features.T @ between
+    hidden_slopes += between @ weights[CLASSES]
     hidden_slopes *= 1 - forward.hidden**2
     slopes["hidden_weights"][:] = forward.inputs.T @ hidden_slopes
     slopes["hidden_biases"][:] = hidden_slopes.sum(axis=0)
-    cells = forward.batch[:, :-1, None].astype(np.int64) * EMBEDDING + np.arange(EMBEDDING)
+    cells = _EMBEDDING_CELLS.take(forward.batch[:, :-1], axis=0)
     np.add.at(slopes["embeddings"].reshape(-1), cells.ravel(), (hidden_slopes @ layers["hidden_weights"].T).ravel())
     return result
+
+
+def adagrad_step(parameters: np.ndarray, squares: np.ndarray, batch: np.ndarray, learning_rate: float) -> None:
+    """Learn from some windows, changing the parameters and the sums of their squared gradients in place."""
+    slopes = gradient(parameters, batch)
+    for first in range(0, PARAMETERS, _UPDATE_SIZE):
+        values, summed, steps = (array[first : first + _UPDATE_SIZE] for array in (parameters, squares, slopes))
+        scale = np.square(steps)
+        summed += scale
+        steps *= learning_rate
+        steps /= np.sqrt(summed, out=scale)
+        values -= steps

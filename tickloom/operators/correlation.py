@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,16 @@ from pyspark.sql import functions as F
 from tickloom.execution import materialize
 from tickloom.functions.times import DAY, window_start
 from tickloom.operators.components import connected_components
+from tickloom.session import overridden
 
 MIN_SHARED_WINDOWS = 30
 # Together these bound the memory of a task.
 SYMBOLS_PER_BLOCK = 512
 PERIOD = 14 * DAY
+# Working arrays cover only so many symbols of a block at a time.
+_STRIP = 128
+# The moments of two full blocks take 12 MB, so they reach Python one row at a time.
+_BATCH_BYTES = 1 << 20
 # Spreads even a small market over six tasks.
 _LEAST_BLOCKS = 3
 _PERIODS_PER_TASK = 4
@@ -50,40 +54,68 @@ class _Moments:
 
     @classmethod
     def of(cls, left: pa.Table, right: pa.Table) -> "_Moments":
-        windows = np.union1d(*(rows["windows"].combine_chunks().flatten().to_numpy() for rows in (left, right)))
-        (has_x, x), (has_y, y) = _matrices(left, windows), _matrices(right, windows)
-        factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-        n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = (a @ b.T for a, b in factors)
-        mean_x, mean_y = sum_x / n.clip(1), sum_y / n.clip(1)
-        spread_x, spread_y = sum_xx - sum_x * mean_x, sum_yy - sum_y * mean_y
-        values = np.array([n, mean_x, mean_y, spread_x, spread_y, sum_xy - sum_x * mean_y])
-        doubtful = (n > 1) & ((spread_x < _ILL_CONDITIONED * sum_xx) | (spread_y < _ILL_CONDITIONED * sum_yy))
-        for row, peer in np.argwhere(doubtful):
-            pair = np.array([x[row], y[peer]])[:, has_x[row] * has_y[peer] > 0]
-            # Measured from its first value, a constant series has exactly that mean and no spread.
-            means = pair[:, 0] + (pair - pair[:, :1]).mean(axis=1)
-            off_x, off_y = pair - means[:, None]
-            values[1:, row, peer] = *means, off_x @ off_x, off_y @ off_y, off_x @ off_y
+        windows = np.union1d(*(pc.unique(pc.list_flatten(rows["windows"])).to_numpy() for rows in (left, right)))
+        values = np.empty((6, len(left), len(right)))
+        for rows in _strips(len(left)):
+            own = _matrices(left[rows], windows)
+            for peers in _strips(len(right)):
+                values[:, rows, peers] = _pair_moments(*own, *_matrices(right[peers], windows))
         return cls(left["stock_symbol"].to_numpy(), right["stock_symbol"].to_numpy(), values)
 
     @classmethod
-    def from_row(cls, row: dict) -> "_Moments":
-        symbols, peers = np.array(row["symbols"], object), np.array(row["peers"], object)
-        return cls(symbols, peers, np.frombuffer(row["moments"]).reshape(6, len(symbols), len(peers)))
+    def from_row(cls, row: pa.StructScalar) -> "_Moments":
+        """The moments in a row, whose bytes are not copied."""
+        symbols, peers = (np.array(row[name].as_py(), object) for name in ("symbols", "peers"))
+        return cls(symbols, peers, np.frombuffer(row["moments"].as_buffer()).reshape(6, len(symbols), len(peers)))
+
+    def to_row(self) -> dict[str, pa.Array]:
+        """The columns of one row, which shares the bytes of the values."""
+        buffers = [None, pa.py_buffer(np.array([0, self.values.nbytes], np.int32)), pa.py_buffer(self.values)]
+        names = {name: pa.array([getattr(self, name)], pa.list_(pa.string())) for name in ("symbols", "peers")}
+        return {**names, "moments": pa.Array.from_buffers(pa.binary(), 1, buffers)}
 
     def merge(self, other: "_Moments") -> "_Moments":
-        """The moments over the windows of both, by the update of Chan, Golub and LeVeque, in which nothing cancels."""
+        """The moments over the windows of both."""
         symbols, peers = np.union1d(self.symbols, other.symbols), np.union1d(self.peers, other.peers)
-        first, second = both = np.zeros((2, 6, len(symbols), len(peers)))
-        for values, part in zip(both, (self, other)):
-            values[:, np.searchsorted(symbols, part.symbols)[:, None], np.searchsorted(peers, part.peers)] = part.values
-        merged = first + second
-        weight, (shift_x, shift_y) = second[0] / merged[0].clip(1), second[1:3] - first[1:3]
-        merged[1:3] = first[1:3] + weight * np.array([shift_x, shift_y])
-        merged[3:] += first[0] * weight * np.array([shift_x**2, shift_y**2, shift_x * shift_y])
+        merged = np.zeros((6, len(symbols), len(peers)))
+        merged[:, np.searchsorted(symbols, self.symbols)[:, None], np.searchsorted(peers, self.peers)] = self.values
+        rows, columns = np.searchsorted(symbols, other.symbols), np.searchsorted(peers, other.peers)
+        for strip in _strips(len(rows)):
+            cells = np.s_[:, rows[strip, None], columns]
+            merged[cells] = _combined(merged[cells], other.values[:, strip])
         return _Moments(symbols, peers, merged)
 
 
+def _strips(symbols: int) -> list[slice]:
+    return [slice(first, first + _STRIP) for first in range(0, symbols, _STRIP)]
+
+
+def _pair_moments(has_x: np.ndarray, x: np.ndarray, has_y: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The six moments of each row of ``x`` with each row of ``y``."""
+    n, sum_x, sum_y, sum_xy = has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x @ y.T
+    sum_xx, sum_yy = (x * x) @ has_y.T, has_x @ (y * y).T
+    mean_x, mean_y = sum_x / n.clip(1), sum_y / n.clip(1)
+    spread_x, spread_y = sum_xx - sum_x * mean_x, sum_yy - sum_y * mean_y
+    values = np.array([n, mean_x, mean_y, spread_x, spread_y, sum_xy - sum_x * mean_y])
+    doubtful = (n > 1) & ((spread_x < _ILL_CONDITIONED * sum_xx) | (spread_y < _ILL_CONDITIONED * sum_yy))
+    for row, peer in np.argwhere(doubtful):
+        pair = np.array([x[row], y[peer]])[:, has_x[row] * has_y[peer] > 0]
+        # Measured from its first value, a constant series has exactly that mean and no spread.
+        means = pair[:, 0] + (pair - pair[:, :1]).mean(axis=1)
+        off_x, off_y = pair - means[:, None]
+        values[1:, row, peer] = *means, off_x @ off_x, off_y @ off_y, off_x @ off_y
+    return values
+
+
+def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Add the moments of the same pairs by the update of Chan, Golub and LeVeque, in which nothing cancels."""
+    merged = first + second
+    weight, (shift_x, shift_y) = second[0] / merged[0].clip(1), second[1:3] - first[1:3]
+    merged[1:3] = first[1:3] + weight * np.array([shift_x, shift_y])
+    merged[3:] += first[0] * weight * np.array([shift_x**2, shift_y**2, shift_x * shift_y])
+    return merged
+
+
 def _matrices(rows: pa.Table, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols by sorted windows: 1 where there is a return, and the returns; else 0."""
     own = rows["windows"].combine_chunks()
@@ -145,22 +177,20 @@ def dealt_to_tiles(series: DataFrame, block_size: int = SYMBOLS_PER_BLOCK) -> Da
 def _map_tiles(
     series: DataFrame, extract: Callable[[_Tile], pa.Table], schema: str, min_shared: int, block_size: int
 ) -> DataFrame:
-    """Correlate every block with itself and every other block, and return what ``extract`` keeps."""
+    """Correlate every block with itself and every other block, and store what ``extract`` keeps."""
 
     def measure(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("stock_symbol")
-        moments = _Moments.of(*(rows.filter(pc.equal(rows["block"], rows[side])) for side in ("left", "right")))
-        names = {name: pa.array([getattr(moments, name)], pa.list_(pa.string())) for name in ("symbols", "peers")}
-        key = {name: rows[name][:1] for name in ("left", "right", "period")}
-        return pa.table({**key, **names, "moments": [moments.values.tobytes()]})
+        blocks = (rows.filter(pc.equal(rows["block"], rows[side])) for side in ("left", "right"))
+        moments = _Moments.of(*(block.sort_by("stock_symbol") for block in blocks))
+        return pa.table({name: rows[name][:1] for name in ("left", "right", "period")} | moments.to_row())
 
     def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (left, right), periods in groupby(rows, itemgetter("left", "right")):
-            moments = reduce(_Moments.merge, map(_Moments.from_row, periods))
-            yield from extract(_correlate(moments, left == right, min_shared)).to_batches()
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for (left, right), periods in groupby(rows, lambda row: (row["left"].as_py(), row["right"].as_py())):
+            tile = _correlate(reduce(_Moments.merge, map(_Moments.from_row, periods)), left == right, min_shared)
+            yield from extract(tile).to_batches()
 
-    return (
+    kept = (
         dealt_to_tiles(series, block_size)
         .groupBy("left", "right", "period")
         .applyInArrow(measure, _MOMENTS)
@@ -168,6 +198,8 @@ def _map_tiles(
         .sortWithinPartitions("left", "right", "period")
         .mapInArrow(correlate, schema)
     )
+    with overridden(series.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
+        return materialize(kept)
 
 
 def correlated_peers(

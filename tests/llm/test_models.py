@@ -6,6 +6,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tickloom.llm import masked_lm, quality, window_network
 from tickloom.llm.jobs import document_languages, document_quality, read_corpus
 from tickloom.llm.language import drop_unidentified, identify_languages, train_language_model
 from tickloom.llm.words import Words
+from tickloom.sources import folders
 
 
 @pytest.fixture(scope="module")
@@ -154,6 +156,43 @@ def test_every_position_is_a_training_target(spark, length):
     assert (after > before + 0.5).all()
 
 
+def wordy_texts(count, vocabulary):
+    """Made-up texts in which most words are too rare to have a token of their own."""
+    words = [f"word{n}" for n in range(vocabulary)]
+    return [" ".join(random.Random(seed).choices(words, k=5000)) for seed in range(count)]
+
+
+def test_neither_training_nor_scoring_leaves_tokens_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_shared_root", lambda _: str(tmp_path))
+    corpus = documents(spark, enumerate(wordy_texts(20, 20_000)))
+    model = masked_lm.train_masked_model(corpus)
+    trained = set(tmp_path.rglob("*.parquet"))
+    assert {tuple(pq.read_schema(file).names) for file in trained} == {("is_word", "key", "count")}
+    assert values(masked_lm.score_documents(corpus, model), "n_tokens") == [5000] * 20
+    assert sum(file.stat().st_size for file in set(tmp_path.rglob("*.parquet")) - trained) < 20_000
+
+
+def test_scores_are_the_same_whether_word_counts_are_looked_up_or_joined(spark):
+    model = masked_lm.train_masked_model(documents(spark, enumerate(wordy_texts(10, 20_000))))
+    partly_unseen = documents(spark, enumerate([*wordy_texts(3, 25_000), None]))
+    joined, mixed, looked_up = (
+        values(masked_lm.score_documents(partly_unseen, model, broadcast_words), "doc_id", "n_tokens", "log_prob")
+        for broadcast_words in (0, 12_000, 20_000)
+    )
+    assert joined == mixed == looked_up and len(joined) == 4
+
+
+def test_shards_in_bundles_learn_the_same_from_a_quarter_of_the_states(spark, monkeypatch):
+    corpus = documents(spark, [(n, prose(n, 50)) for n in range(256)])
+    in_64_shards = masked_lm.Training(rounds=1, shard_windows=200, min_steps=1)
+    model = masked_lm.train_masked_model(corpus, in_64_shards)
+    dealt, bundles = masked_lm._bundled(masked_lm._distinct_texts(corpus, model.vocabulary), in_64_shards)
+    assert dealt.count() == bundles == 16
+    monkeypatch.setattr(masked_lm, "_BUNDLE_SHARDS", 1)
+    one_by_one = masked_lm.train_masked_model(corpus, in_64_shards)
+    np.testing.assert_allclose(model.parameters, one_by_one.parameters, rtol=1e-6, atol=1e-7)
+
+
 def test_the_likelihood_of_odd_rows_is_the_same_in_every_run(spark):
     docs = odd_documents(spark)
     columns = "doc_id", "n_tokens", "log_prob", "mean_log_prob"

@@ -15,6 +15,7 @@ shuffles no text and only one state per bundle.
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,21 +146,20 @@ def _masked_windows(texts: pa.Table, share: int, shares: int) -> np.ndarray:
     return network.windows(tokens, bounds, np.flatnonzero(turns % shares == share))
 
 
-def _bundled(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> tuple[DataFrame, int]:
-    """One stored row per ``bundle``, with the distinct ``texts`` of its shards, and the number of bundles."""
-    with materialized(_distinct_texts(texts, vocabulary)) as examples:
-        windows = (examples.agg(F.sum(F.length("tokens"))).first()[0] or 0) / 2
-        shards = max(1, math.ceil(windows / training.rounds / training.shard_windows))
-        bundles = math.ceil(shards / min(_BUNDLE_SHARDS, math.ceil(shards / _FAN_IN)))
-        dealt = (
-            examples.withColumn("shard", F.pmod("fingerprint", F.lit(shards)))
-            .withColumn("bundle", (F.col("shard") % bundles).cast("int"))
-            # A bundle is few bytes but much work, so each gets a file of its own.
-            .repartitionById(bundles, "bundle")
-            .groupBy("bundle")
-            .agg(F.collect_list(F.struct("shard", "fingerprint", "tokens")).alias("texts"))
-        )
-        return materialize(dealt), bundles
+def _bundled(examples: DataFrame, training: Training) -> tuple[DataFrame, int]:
+    """One row per ``bundle``, with the ``texts`` of its shards, and the number of bundles."""
+    windows = (examples.agg(F.sum(F.length("tokens"))).first()[0] or 0) / 2
+    shards = max(1, math.ceil(windows / training.rounds / training.shard_windows))
+    bundles = math.ceil(shards / min(_BUNDLE_SHARDS, math.ceil(shards / _FAN_IN)))
+    dealt = (
+        examples.withColumn("shard", F.pmod("fingerprint", F.lit(shards)))
+        .withColumn("bundle", (F.col("shard") % bundles).cast("int"))
+        # A bundle is few bytes but much work, so each gets a file of its own.
+        .repartitionById(bundles, "bundle")
+        .groupBy("bundle")
+        .agg(F.collect_list(F.struct("shard", "fingerprint", "tokens")).alias("texts"))
+    )
+    return dealt, bundles
 
 
 def _mean_state(bundle: int, states: Iterable[tuple[float, np.ndarray]]) -> pa.Table:
@@ -210,8 +210,10 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
     """Train on the whole ``text`` of all documents. Without any token, every token is equally likely."""
     texts = documents.select(whole_text())
     vocabulary, word_counts = _count(texts)
-    with small_batches(documents.sparkSession):
-        examples, bundles = _bundled(texts, vocabulary, training)
+    with small_batches(documents.sparkSession), ExitStack() as until_trained:
+        with materialized(_distinct_texts(texts, vocabulary)) as distinct:
+            dealt, bundles = _bundled(distinct, training)
+            examples = until_trained.enter_context(materialized(dealt))
         parameters = network.initial_parameters(vocabulary.counts)
         state = np.stack([parameters, np.full_like(parameters, _DAMPING)])
         for number in range(training.rounds):

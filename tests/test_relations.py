@@ -3,8 +3,11 @@
 import itertools
 import random
 import statistics
+import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import at, frame, tick, values
@@ -78,6 +81,39 @@ def test_a_longer_history_neither_widens_rows_nor_copies_returns_more_often(spar
     assert shuffled(2) == shuffled(20) == (4, 4032)
 
 
+def test_peers_are_exact_in_blocks_of_several_strips(spark):
+    chance = np.random.default_rng(6)
+    returns = np.where(chance.random((60, 450)) < 0.25, np.nan, chance.normal(size=(60, 450)))
+    table = pd.DataFrame(returns, columns=[f"S{n:03d}" for n in range(450)])
+    # These symbols start late, so the periods of a tile differ in their symbols.
+    table.iloc[:16, ::7] = np.nan
+    expected = [
+        (symbol, place, peer, (table[symbol] + table[peer]).count(), pytest.approx(value, abs=1e-9))
+        for symbol, own in table.corr(min_periods=30).items()
+        for place, (peer, value) in enumerate(own.drop(symbol).dropna().nlargest(5).items(), 1)
+    ]
+    peers = correlation.correlated_peers(as_bars(spark, table).dropna(), period=80 * MINUTE)
+    assert values(peers, *peers.columns) == expected
+
+
+def test_a_full_tile_needs_little_more_memory_than_its_moments():
+    def traced(action):
+        tracemalloc.start()
+        try:
+            return action(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    size, windows = correlation.SYMBOLS_PER_BLOCK, np.arange(1000)
+    returns = list(np.random.default_rng(7).normal(size=(size, len(windows))))
+    block = pa.table({"stock_symbol": [f"S{n:03d}" for n in range(size)], "windows": [windows] * size})
+    block = block.append_column("returns", pa.array(returns))
+    moments, measuring = traced(lambda: correlation._Moments.of(block, block))
+    merged, merging = traced(lambda: moments.merge(moments))
+    assert (merged.values[0] == 2 * len(windows)).all()
+    assert max(measuring, merging) < 2.5 * moments.values.nbytes
+
+
 def test_groups_follow_links_across_blocks(spark):
     series = sector_returns()
     roots = least_reachable(series, [(a, b) for a, b, _, value in all_correlations(series) if value > 0.6])
